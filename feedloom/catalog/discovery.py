@@ -1,0 +1,23 @@
+"""Columns that are found in a shop's data: options, metafields and translations.
+
+Every shop has its own, so they never become DataFrame columns. A record keeps its cells in a map, and a feed's
+header says which of them go where.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from feedloom.functions.sql import exprs
+
+
+def first_sightings(names: DataFrame) -> DataFrame:
+    """Each shop's distinct ``column_name`` values, with the sortable place where each is ``first_seen``."""
+    list_place = "list_place" if "list_place" in names.columns else "0"
+    first_seen = f"min(struct(file_id, line_no, {list_place} AS list_place)) AS first_seen"
+    return names.groupBy("shop_id", "column_name").agg(*exprs(first_seen))
+
+
+def cell_maps(cells: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Fold rows of distinct ``column_name`` and ``cell`` into one map per record."""
+    return cells.groupBy(*key).agg(*exprs(f"map_from_entries(collect_list(struct(column_name, cell))) AS {name}"))
