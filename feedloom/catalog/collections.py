@@ -20,14 +20,14 @@ META_COLUMNS = tuple(f"{kind}_collections_meta" for kind in COLLECTION_KINDS)
 class Collections:
     """The collection export, on request ``with_meta``, the collections' own metafields."""
 
-    def __init__(self, raw: DataFrame, *, with_meta: bool = False):
+    def __init__(self, raw: DataFrame, *, with_meta: bool = False, audited: bool = False):
         self.with_meta = with_meta
         fields = {
             COLLECTION: list(COLLECTION.fields),
             MEMBER: [],
             COLLECTION_METAFIELD: list(COLLECTION_METAFIELD.fields) if with_meta else [],
         }
-        self.export = load_export(raw, COLLECTIONS, fields)
+        self.export = load_export(raw, COLLECTIONS, fields, audited=audited)
 
     def collections(self) -> DataFrame:
         """Each collection's ``handle``, ``title`` and ``kind``, from its last line."""

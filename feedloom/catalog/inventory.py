@@ -58,8 +58,9 @@ def level_json(level: str, item_id: str) -> str:
 class Inventory:
     """Each variant's inventory item, from its first line, and the levels of that line."""
 
-    def __init__(self, raw: DataFrame):
-        self.export = load_export(raw, INVENTORY, {kind: list(kind.fields) for kind in INVENTORY.kinds})
+    def __init__(self, raw: DataFrame, *, audited: bool = False):
+        fields = {kind: list(kind.fields) for kind in INVENTORY.kinds}
+        self.export = load_export(raw, INVENTORY, fields, audited=audited)
 
     def items(self) -> DataFrame:
         """One row per variant: ``product_id``, the struct ``item`` and whether its stock is ``tracked``."""

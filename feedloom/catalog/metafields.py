@@ -19,8 +19,8 @@ OWNER_KEY = ["shop_id", "owner_type", "owner_id"]
 class Metafields:
     """The metafield export, of which only the given metafield ``fields`` are decoded."""
 
-    def __init__(self, raw: DataFrame, fields: Sequence[str] = tuple(METAFIELD.fields)):
-        self.export = load_export(raw, METAFIELDS, {METAFIELD: fields})
+    def __init__(self, raw: DataFrame, fields: Sequence[str] = tuple(METAFIELD.fields), *, audited: bool = False):
+        self.export = load_export(raw, METAFIELDS, {METAFIELD: fields}, audited=audited)
 
     def attributes(self) -> DataFrame:
         """One row per metafield line, with its owner. All lines of a repeated owner count."""

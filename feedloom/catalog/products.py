@@ -9,8 +9,7 @@ from feedloom.functions.naming import option_column
 from feedloom.functions.sql import exprs, struct
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
-from feedloom.sources.decode import decode
-from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, in_blocks, load_export
+from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, decode_in_blocks, load_export
 from feedloom.sources.formats import MEDIUM, PRESENTMENT_PRICE, PRODUCT, PRODUCTS, PUBLICATION, VARIANT, ExportFormat
 from feedloom.sources.tables import read_table
 
@@ -37,8 +36,8 @@ class Catalog:
     """Each shop's products and variants: the first line of every id, with the children of that line.
 
     ``product`` and ``variant`` name the exported fields and child lists to decode. They come as structs of the
-    same names; everything else is left in the raw lines. An ``audited`` catalog also follows the child lines
-    that it does not decode, so that its export can list every orphan.
+    same names; everything else is left in the raw lines. The export of an ``audited`` catalog also
+    knows its broken and orphan lines.
     """
 
     def __init__(
@@ -55,10 +54,9 @@ class Catalog:
             kind: {name: CHILD_LISTS[name] for name in names if name in CHILD_LISTS}
             for kind, names in wanted.items()
         }
-        fields = dict.fromkeys(PRODUCTS.kinds if audited else (), ())
-        fields |= {kind: [name for name in names if name not in CHILD_LISTS] for kind, names in wanted.items()}
+        fields = {kind: [name for name in names if name not in CHILD_LISTS] for kind, names in wanted.items()}
         fields |= {child.kind: child.fields for lists in self._lists.values() for child in lists.values()}
-        self.export = load_export(raw, PRODUCTS, fields, extras=extras)
+        self.export = load_export(raw, PRODUCTS, fields, audited=audited, extras=extras)
 
     def products(self) -> DataFrame:
         return self.export.first_records(PRODUCT, self._lists[PRODUCT]).drop(*FILE_ORDER)
@@ -107,11 +105,13 @@ def read_catalog(
     return Catalog(read_table(spark, data_dir, PRODUCTS.table), product, variant)
 
 
-def read_products(
-    spark: SparkSession, data_dir: str, fields: Sequence[str] = (), export: ExportFormat = PRODUCTS
-) -> DataFrame:
+def read_products(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    return bare_products(read_table(spark, data_dir, PRODUCTS.table), fields)
+
+
+def bare_products(raw: DataFrame, fields: Sequence[str] = (), export: ExportFormat = PRODUCTS) -> DataFrame:
     """Products without their children. No owners are needed for that, so it is one pass and one aggregate."""
-    lines = decode(in_blocks(read_table(spark, data_dir, export.table)), export, {PRODUCT: fields})
+    lines = decode_in_blocks(raw, export, {PRODUCT: fields}, [PRODUCT])
     payload = [PRODUCT.column] if fields else []
-    products = lines.where(f"kind = '{PRODUCT.name}'").selectExpr(*LINE, "record_id AS product_id", *payload)
+    products = lines.selectExpr(*LINE, "record_id AS product_id", *payload)
     return keep_first(products, PRODUCT_KEY, FILE_ORDER).drop(*FILE_ORDER)

@@ -16,8 +16,8 @@ from feedloom.sources.tables import read_table
 class Translations:
     """The translation export. A file holds one locale, so all lines of a product count."""
 
-    def __init__(self, raw: DataFrame):
-        self.export = load_export(raw, TRANSLATIONS, {TRANSLATED_PRODUCT: ["translations"]})
+    def __init__(self, raw: DataFrame, *, audited: bool = False):
+        self.export = load_export(raw, TRANSLATIONS, {TRANSLATED_PRODUCT: ["translations"]}, audited=audited)
 
     def entries(self) -> DataFrame:
         """One row per translation: ``locale``, ``key`` and ``value``, empty for null, and its ``column_name``."""

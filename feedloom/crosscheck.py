@@ -28,6 +28,10 @@ def _used_by(name: str) -> list[str]:
     return list(dict.fromkeys(used for other in direct for used in (*_used_by(other), other)))
 
 
+def has_expected_sql(name: str) -> bool:
+    return name in _statements()
+
+
 def expected_sql(name: str) -> str:
     """One complete query for the job ``name``, over views that are named like the input tables."""
     parts = [f"{used} AS MATERIALIZED (\n{_statements()[used]})" for used in (*_used_by(name), name)]

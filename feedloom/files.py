@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def matches(self) -> list[str]:
+    def matches(self) -> Iterator[str]:
         """The paths that this one matches as a glob pattern, in name order."""
-        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path) or ())
+        return (status.getPath().toString() for status in self._fs.globStatus(self._path) or ())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -52,7 +54,15 @@ class SharedPath:
             raise FileExistsError(str(self))
         self._fs.mkdirs(self._path)
 
-    def create_scratch_folder(self) -> None:
-        """Create a new folder that lasts until the application ends."""
+
+class ScratchFolder(SharedPath):
+    """A folder that this run creates for itself, and that goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.create_folder()
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

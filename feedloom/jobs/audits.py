@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.categories import decode_nodes
 from feedloom.functions.gid import gid_id, gid_type
-from feedloom.functions.sql import exprs, literal, literals, lookup, struct
+from feedloom.functions.sql import exprs, literal, lookup, struct
 from feedloom.functions.text import ascii_lower
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import union_all
@@ -15,7 +15,7 @@ from feedloom.sinks.quarantine import write_quarantine
 from feedloom.sinks.store import Store
 from feedloom.sources import formats
 from feedloom.sources.decode import UNKNOWN
-from feedloom.sources.exports import FILE, LINE, Export, read_export
+from feedloom.sources.exports import FILE, LINE, Export, is_of_kind, load_export
 from feedloom.sources.line_sets import line_bitmaps
 from feedloom.sources.tables import read_table
 from feedloom.workspace import concurrently
@@ -27,10 +27,14 @@ FATAL_ORPHANS = {
 }
 
 
+def _read_export(spark: SparkSession, data_dir: str, export: formats.ExportFormat, keep: Sequence[str] = ()) -> Export:
+    return load_export(read_table(spark, data_dir, export.table), export, {}, audited=True, keep=keep)
+
+
 def _read_exports(
     spark: SparkSession, data_dir: str, wanted: Sequence[formats.ExportFormat], keep: Sequence[str] = ()
 ) -> list[Export]:
-    return concurrently(spark, [partial(read_export, spark, data_dir, export, keep=keep) for export in wanted])
+    return concurrently(spark, [partial(_read_export, spark, data_dir, export, keep) for export in wanted])
 
 
 def _source(export: Export) -> str:
@@ -46,8 +50,8 @@ def line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def line_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record line of the product files with its kind, and the product and variant open at that place."""
-    lines = read_export(spark, data_dir, formats.PRODUCTS).lines
-    records = lines.where(f"kind IN ({literals(kind.name for kind in formats.PRODUCTS.kinds)})")
+    lines = _read_export(spark, data_dir, formats.PRODUCTS).lines
+    records = lines.where(is_of_kind(formats.PRODUCTS.kinds))
     return records.select(*LINE, "kind", "record_id", "product_id", "variant_id")
 
 
@@ -132,7 +136,7 @@ def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each shop's product and category pulls delivered, with their warnings and errors."""
-    lines = read_export(spark, data_dir, formats.PRODUCTS).lines
+    lines = _read_export(spark, data_dir, formats.PRODUCTS).lines
     nodes = decode_nodes(read_table(spark, data_dir, "category_nodes")).selectExpr(
         "shop_id", "node_id", f"'{formats.VARIANT.name}' AS kind", "IF(variant_id IS NULL, 'bad_gid', NULL) AS reason"
     )
@@ -154,7 +158,8 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and variants that stand on several lines, and how many dropped copies differ from the kept one."""
     kinds = (formats.PRODUCT, formats.VARIANT)
     digest = "unhex(sha2(line_text, 256)) AS digest"
-    export = read_export(spark, data_dir, formats.PRODUCTS, dict.fromkeys(kinds, ()), keep=[digest])
+    raw = read_table(spark, data_dir, formats.PRODUCTS.table)
+    export = load_export(raw, formats.PRODUCTS, dict.fromkeys(kinds, ()), keep=[digest])
     record = ["shop_id", "kind", "record_id"]
     return (
         export.records(*kinds)

@@ -12,7 +12,7 @@ from feedloom.functions.numbers import money, reported
 from feedloom.functions.sql import first_where, literal
 from feedloom.functions.text import compact_json, or_empty
 from feedloom.operators.joins import enrich
-from feedloom.sinks.feeds import publish_feeds, uniform_feeds, write_feeds
+from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.quarantine import QUARANTINE, quarantine_rows
 from feedloom.sinks.store import Store
 from feedloom.sources.exports import FILE_ORDER
@@ -46,11 +46,11 @@ def contextual_price_export(spark: SparkSession, data_dir: str, out_dir: str | N
                 partial(
                     uniform_feeds, prices.distinct(), ["id", "contextual_price"], FILE_ORDER, key=["shop_id", "market"]
                 ),
-                partial(release.write, QUARANTINE, quarantine_rows(lines, PRICES.table)),
+                partial(release.write, QUARANTINE, quarantine_rows(lines, PRICES.table).distinct()),
                 partial(release.write, "odd_countries", odd_countries.distinct()),
             ],
         )
-        write_feeds(release, feeds)
+        feeds.write(release)
     return feeds.rows.drop("market")
 
 
@@ -81,7 +81,7 @@ def localized_market_feed(
         "amount IS NOT NULL AS market_priced",
     )
     feeds = uniform_feeds(rows, rows.drop("shop_id").columns, ["product_id", "variant_id"])
-    return publish_feeds(Store(spark, out_dir), feeds)
+    return feeds.publish(Store(spark, out_dir))
 
 
 def market_price_gaps(spark: SparkSession, data_dir: str, *, tolerance_percent: int = 1) -> DataFrame:

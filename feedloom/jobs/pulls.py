@@ -13,7 +13,7 @@ from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_last
 from feedloom.operators.ordered import ordered_groups
 from feedloom.sinks.delimited import BACKSLASH_CSV, CSV, Dialect
-from feedloom.sinks.feeds import publish_feeds, uniform_feeds
+from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.tables import read_table
@@ -52,7 +52,7 @@ def _legacy_feed(
     cells = [f"{or_empty(pulls.legacy_field(name, variant_fields))} AS {name}" for name in columns]
     rows = listed.selectExpr("shop_id", "product_id AS product_place", "variant_id", *cells)
     feeds = uniform_feeds(rows, columns, ["product_place", "variant_id"], dialect)
-    return publish_feeds(store, feeds).select("shop_id", *columns)
+    return feeds.publish(store).select("shop_id", *columns)
 
 
 def feed_delta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def feed_delta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     )
     # A shop without changes gets an empty update, or its previous one would stay current.
     updates = uniform_feeds(changes, changes.drop("shop_id").columns, ["variant_id"], shops=fetches)
-    return publish_feeds(Store(spark, out_dir), updates)
+    return updates.publish(Store(spark, out_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

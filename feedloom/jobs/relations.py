@@ -69,16 +69,18 @@ def barcode_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings of one article across all shops, following chains of shared barcodes of any length."""
     catalog = read_catalog(spark, data_dir, variant=["barcode"])
     code = barcode_number("variant.barcode")
-    coded = catalog.variants().selectExpr("struct(product_id, shop_id) AS a", f"{code} AS code")
-    coded = stage(coded.where("code IS NOT NULL"), "barcodes")
-    # Linking each listing to the first one of its barcode connects them as well as all pairs would.
-    hubs = coded.groupBy("code").agg(*exprs("min(a) AS b", "max(a) AS last")).where("b != last")
-    components = stage(connected_components(enrich(coded, hubs, ["code"], "inner").select("a", "b")), "components")
+    coded = catalog.variants().selectExpr(*PRODUCT_KEY, f"{code} AS code").where("code IS NOT NULL").distinct()
+    shared = stage(enrich(coded, coded.groupBy("code").count().where("count > 1"), ["code"], "left_semi"), "barcodes")
+    # The graph's nodes are the shared barcodes, so one that a million listings carry is still a single node.
+    # A listing links each of its barcodes to its lowest, which connects them as well as all pairs would.
+    anchors = shared.groupBy(*PRODUCT_KEY).agg(*exprs("min(code) AS node"))
+    components = connected_components(enrich(shared, anchors, PRODUCT_KEY).selectExpr("code AS a", "node AS b"))
+    members = enrich(anchors, components, ["node"]).selectExpr(*PRODUCT_KEY, "coalesce(component, node) AS component")
 
-    groups = components.groupBy("component").agg(
-        *exprs("min(node) AS first", "count(*) AS size", "count(DISTINCT node.shop_id) AS shops")
+    groups = members.groupBy("component").agg(
+        *exprs("min(struct(product_id, shop_id)) AS first", "count(*) AS size", "count(DISTINCT shop_id) AS shops")
     )
-    linked = enrich(components, groups, ["component"]).select("node.*", "first", "size", "shops")
+    linked = enrich(members, groups, ["component"])
     products = catalog.products().join(linked, PRODUCT_KEY, "left")
     return products.selectExpr(
         *PRODUCT_KEY,

@@ -4,21 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.collections import read_collections
-from feedloom.catalog.fields import fields_read
 from feedloom.catalog.keys import PRODUCT_KEY
-from feedloom.catalog.products import read_catalog, read_products
+from feedloom.catalog.products import read_catalog
 from feedloom.files import SharedPath
 from feedloom.functions.numbers import whole_number
 from feedloom.functions.sql import exprs, or_no_items
 from feedloom.functions.text import comma_list, or_empty
 from feedloom.functions.times import utc_text
+from feedloom.jobs.feeds import PRODUCT_FEED_COLUMNS
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import unknown_rows
 from feedloom.plans import requests
 from feedloom.plans.export import write_export
-from feedloom.plans.filters import REQUEST_CONDITION, select_products
-from feedloom.plans.settings import Scope, lead_module
+from feedloom.plans.filters import select_products
+from feedloom.plans.settings import FeedSettings, Scope, lead_module
 from feedloom.sinks.feeds import FEED_INDEX
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import read_table
@@ -105,14 +104,19 @@ def access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def filtered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that pass all filters of their shop's latest request with filters."""
     latest = requests.latest_per_shop(_read_requests(spark, data_dir).where("size(product_filters) > 0"))
-    selected = select_products(
-        read_products(spark, data_dir, fields_read([REQUEST_CONDITION], "product")),
-        read_collections(spark, data_dir).members(),
-        requests.with_filters(latest).select(*_REQUEST_KEY, "filters"),
-    )
+    filters = stage(requests.with_filters(latest).select(*_REQUEST_KEY, "filters"), "shop_filters")
+    selected = select_products(partial(read_table, spark, data_dir), filters)
     return selected.select(*PRODUCT_KEY, "request_id", "product.title")
 
 
+def filtered_product_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The default feed of the :func:`filtered_products`, for exports that were not filtered at the source."""
+    tables, selected = partial(read_table, spark, data_dir), filtered_products(spark, data_dir)
+    with Store(spark, out_dir).publish("feeds") as release:
+        run = write_export(release, tables, Scope.everyone(FeedSettings()), selected)
+    return run.select(*PRODUCT_FEED_COLUMNS)
+
+
 def requested_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for particular product ids at once: each product's title and its variants in order."""
     elements = comma_list(requests.value_of("ids", "product_filters"))

@@ -26,7 +26,7 @@ def fit_category_model(examples: DataFrame) -> PipelineModel:
     scorer = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
-            NaiveBayes(labelCol="label_no", smoothing=TEXT_WEIGHTS["title"]),
+            NaiveBayes(labelCol="label_no"),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
     )

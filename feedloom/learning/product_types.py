@@ -49,7 +49,8 @@ def map_product_types(products: DataFrame, min_confidence: float = 0.6) -> DataF
     scored = enrich(candidates, own_totals, [*_OWN_TYPE, "level"]).selectExpr(
         *_OWN_TYPE, "level", "category_path", f"{blend} AS confidence"
     )
-    best = keep_last(scored, _OWN_TYPE, [f"IF(confidence >= {min_confidence}, level, -1)", "confidence", "category_path"])
+    preference = [f"IF(confidence >= {min_confidence}, level, -1)", "confidence", "-level", "category_path"]
+    best = keep_last(_capped_by_ancestors(stage(scored, "type_scores")), _OWN_TYPE, preference)
 
     types = counts.groupBy(*_OWN_TYPE, "product_type").agg(
         *exprs("sum(count) AS product_count", "sum(IF(path IS NULL, 0, count)) AS categorised_count")
@@ -68,6 +69,17 @@ def map_product_types(products: DataFrame, min_confidence: float = 0.6) -> DataF
     )
 
 
+def _capped_by_ancestors(scored: DataFrame) -> DataFrame:
+    """No path is more certain than those above it, so a short path that disagrees counts against a long one."""
+    ancestors = scored.selectExpr(*_OWN_TYPE, "category_path AS ancestor", "confidence")
+    return (
+        scored.selectExpr(*_OWN_TYPE, "level", "category_path", f"explode({leading_paths('category_path')}) AS ancestor")
+        .join(ancestors, [*_OWN_TYPE, "ancestor"], "left")
+        .groupBy(*_OWN_TYPE, "level", "category_path")
+        .agg(*exprs("min(coalesce(confidence, 0)) AS confidence"))
+    )
+
+
 def _shared_shares(own_votes: DataFrame) -> DataFrame:
     """Each path's ``share`` of all shops' votes for a type at its depth. A blank vote keeps thin evidence low."""
     path = ["level", "category_path"]

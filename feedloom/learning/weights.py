@@ -47,19 +47,12 @@ def weight_examples(catalog: Catalog) -> DataFrame:
 
 
 def fit_weight_model(examples: DataFrame) -> PipelineModel:
-    """A lasso regression on the logarithm of the weight. It keeps only the few terms that say what an article is."""
+    """A ridge regression on the logarithm of the weight, so that each term multiplies the estimate by a factor."""
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="terms", outputCol="term_features", numFeatures=TERM_FEATURES, binary=True),
             VectorAssembler(inputCols=["term_features", "log_price"], outputCol="features"),
-            LinearRegression(
-                labelCol="log_grams",
-                weightCol="influence",
-                regParam=0.001,
-                elasticNetParam=1.0,
-                standardization=False,
-                maxIter=25,
-            ),
+            LinearRegression(labelCol="log_grams", weightCol="influence", regParam=0.005, standardization=False, maxIter=15),
         ]
     )
     return pipeline.fit(examples.selectExpr("*", "ln(known_grams) AS log_grams"))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedloom.workspace import stage
+from feedloom.workspace import stage, stage_and_measure
 
 
 def carry_forward(
@@ -13,38 +13,38 @@ def carry_forward(
     """Give each row the latest non-null value of every marker expression, and drop repeats of a position.
 
     ``rows`` needs a column ``block`` that never falls as ``position`` rises and cuts a sequence into pieces
-    that fit a task. Each block is filled on its own and staged under ``name``. Only the rows before a block's
-    first opener need more; they are joined to what the last rows of the earlier blocks hand on. So a sequence
-    is never in one task, and all but a few rows per block are shuffled once.
+    that fit a task. Each block is filled on its own and staged under ``name``. Only the head of a block, the rows
+    before its first opener, needs more: it is joined to what the earlier blocks hand on. So a sequence is never
+    in one task, and all but a few rows per block are shuffled once.
 
     The first marker is the opener, and starts afresh: after it, the values of other markers from before it may
     be missing and must not be used.
     """
-    block = [*sequence, "block"]
-    in_block = f"PARTITION BY {', '.join(block)} ORDER BY {position}"
+    in_block = f"PARTITION BY {', '.join(sequence)}, block ORDER BY {position}"
     so_far = f"({in_block} ROWS UNBOUNDED PRECEDING)"
-    filled = stage(
+    filled, (has_several_blocks,) = stage_and_measure(
         rows.selectExpr(
             "*",
             *(f"last({value}, true) OVER {so_far} AS {marker}" for marker, value in markers.items()),
             f"lead({position}) OVER ({in_block}) AS next_position",
         )
         .where(f"NOT next_position <=> {position}")
-        .selectExpr(*rows.columns, *markers, "next_position IS NULL AS ends_block"),
+        .selectExpr("* EXCEPT (next_position)", "next_position IS NULL AS ends_block"),
         name,
+        "min(block) < max(block)",
     )
+    if has_several_blocks:
+        opener = next(iter(markers))
+        heads = _continue_blocks(filled.where(f"{opener} IS NULL"), filled.where("ends_block"), sequence, list(markers))
+        filled = filled.where(f"{opener} IS NOT NULL").unionByName(stage(heads, f"{name}_heads"))
+    return filled.drop("block", "ends_block")
 
-    earlier_blocks = (
-        f"(PARTITION BY {', '.join(sequence)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    handed_on = filled.where("ends_block").selectExpr(
-        *block, *(f"last({marker}, true) OVER {earlier_blocks} AS earlier_{marker}" for marker in markers)
-    )
-    opener = next(iter(markers))
-    kept = [column for column in rows.columns if column != "block"]
-    heads = (
-        filled.where(f"{opener} IS NULL")
-        .join(handed_on, block, "left")
-        .selectExpr(*kept, *(f"coalesce({marker}, earlier_{marker}) AS {marker}" for marker in markers))
+
+def _continue_blocks(heads: DataFrame, ends: DataFrame, sequence: Sequence[str], markers: Sequence[str]) -> DataFrame:
+    """Fill the missing markers of ``heads`` from the last rows of the earlier blocks."""
+    block = [*sequence, "block"]
+    earlier = f"(PARTITION BY {', '.join(sequence)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    handed_on = ends.selectExpr(*block, *(f"last({name}, true) OVER {earlier} AS earlier_{name}" for name in markers))
+    return heads.join(handed_on, block, "left").selectExpr(
+        *(f"coalesce({name}, earlier_{name}) AS {name}" if name in markers else name for name in heads.columns)
     )
-    return filled.where(f"{opener} IS NOT NULL").selectExpr(*kept, *markers).union(heads)

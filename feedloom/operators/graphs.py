@@ -1,32 +1,34 @@
 """Graph algorithms as sequences of joins. Every pass is staged, so a lost executor costs one pass at most."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 
 from feedloom.functions.sql import exprs
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first, union_all
-from feedloom.workspace import stage
+from feedloom.workspace import stage, stage_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node`` that ``links`` (columns ``a`` and ``b``) joins to another.
+    """The ``component`` of every ``node`` that ``links`` (whole numbers ``a`` and ``b``) joins to another.
 
-    A component is named after an arbitrary one of its nodes. In each pass every node moves to the lowest node in
-    its neighbourhood under a fresh hash order, and links inside a merged node vanish. That shrinks the graph by
-    a constant share per pass, so even a chain needs only logarithmically many. See Bögeholz, Brand and Todor,
+    A component is named after an arbitrary one of its nodes. In each pass every node moves to the lowest node
+    near it under a fresh hash order, and links inside a merged node vanish. That shrinks the graph by at least a
+    constant share per pass, so even a chain needs only logarithmically many. See Bögeholz, Brand and Todor,
     "In-database connected component analysis" (ICDE 2020).
     """
     moves = []
     for seed in count():
-        both_ways = links.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        edges = stage(both_ways.distinct(), "edges")
-        if edges.isEmpty():
+        distinct_links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, (edge_count,) = stage_and_measure(distinct_links, "edges", "count(*)")
+        if edge_count == 0:
             break
-        ranked = {end: f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab"}
-        lowest = edges.groupBy("a").agg(*exprs(f"min(least({ranked['a']}, {ranked['b']})).node"))
-        move = stage(lowest.toDF("node", "target"), "moves")
+        move = _moves(edges, seed)
         moves.append(move)
         half_moved = enrich(edges.toDF("node", "b"), move, ["node"]).selectExpr("target AS a", "b AS node")
         links = enrich(half_moved, move, ["node"]).selectExpr("a", "target AS b")
@@ -39,6 +41,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``target``: the lowest node that it reaches within any one batch of edges."""
+
+    def local_targets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = batch[["a", "b"]].to_numpy().ravel()
+            # The hash is one-to-one, so it orders the nodes without confusing any.
+            ranks, first_use, places = np.unique(hash_array(ends ^ seed), return_index=True, return_inverse=True)
+            root = np.arange(len(ranks))
+            while np.diff(roots := np.sort(root[places].reshape(-1, 2))).any():
+                np.minimum.at(root, roots[:, 1], roots[:, 0])
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends[first_use]
+            yield pd.DataFrame({"node": nodes, "target": nodes[root], "rank": ranks[root] / 2.0**64})
+
+    offers = edges.mapInPandas(local_targets, "node BIGINT, target BIGINT, rank DOUBLE")
+    return stage(offers.groupBy("node").agg(*exprs("min_by(target, rank) AS target")), "moves")
+
+
 def spread_labels(seeds: DataFrame, memberships: DataFrame) -> DataFrame:
     """Spread labels from ``seeds`` (``node``, ``label``) through distinct ``memberships`` (``node``, ``group_id``).
 
@@ -56,8 +78,9 @@ def spread_labels(seeds: DataFrame, memberships: DataFrame) -> DataFrame:
         verdicts = _group_verdicts(members)
         unlabelled = members.where("label IS NULL").drop("label")
         votes = enrich(unlabelled, verdicts.where("label IS NOT NULL"), ["group_id"], "inner").groupBy("node", "label")
-        reached = stage(keep_first(votes.count(), ["node"], ["-count", "label"]).drop("count"), "reached_nodes")
-        if reached.isEmpty():
+        winners = keep_first(votes.count(), ["node"], ["-count", "label"]).drop("count")
+        reached, (reached_count,) = stage_and_measure(winners, "reached_nodes", "count(*)")
+        if reached_count == 0:
             break
         waves.append(reached.selectExpr("*", f"{wave} AS wave"))
         undecided = enrich(members, verdicts.where("label IS NULL"), ["group_id"], "left_semi")

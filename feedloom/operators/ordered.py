@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from feedloom.functions.sql import exprs
 from feedloom.tuning import partitions_for, task_rows
-from feedloom.workspace import stage
+from feedloom.workspace import stage, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,9 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
 def ordered_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare ``rows`` for window steps. The ``group`` columns must not be null, and ``order`` has no ties."""
     spark = rows.sparkSession
-    table = stage(rows, "groups")
-    largest, total = table.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
-    if largest is None or largest <= task_rows(spark):
+    limit = task_rows(spark)
+    table, (total,) = stage_and_measure(rows, "groups", "count(*)")
+    if total <= limit or table.groupBy(*group).count().where(f"count > {limit}").isEmpty():
         return OrderedGroups(table, group, order, sliced=False)
     # Range bounds come from a sample, so the slices are staged to give every later step the same ones.
     slices = table.repartitionByRange(partitions_for(spark, total), *group, *order)

@@ -5,13 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.plans.modules import MODULES, Module, Tables
+from feedloom.plans.modules import MODULES, Module
 from feedloom.plans.settings import FeedSettings, Scope
 from feedloom.plans.stitch import stitch
-from feedloom.sinks.feeds import Feeds, write_feeds
+from feedloom.sinks.feeds import Feeds
 from feedloom.sinks.quarantine import write_quarantine
 from feedloom.sinks.store import Release, Store
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import Tables, read_table
 from feedloom.workspace import concurrently
 
 
@@ -28,15 +28,18 @@ class FeedRun:
         return self.feeds.rows.select("shop_id", *columns)
 
 
-def write_export(release: Release, tables: Tables, scope: Scope) -> FeedRun:
-    """Add the feeds of ``scope`` to ``release``, with a quarantine of the lines that could not be used."""
+def write_export(release: Release, tables: Tables, scope: Scope, products: DataFrame | None = None) -> FeedRun:
+    """Add the feeds of ``scope`` to ``release``, with a quarantine of the lines that could not be used.
+
+    With ``products``, the feeds hold only the rows of those.
+    """
     spark = release.store.spark
     wanted = [module for module in MODULES if module.format.data_type in scope.needs.modules]
     modules = concurrently(spark, [partial(module, tables, scope) for module in wanted])
 
     def write_files() -> Feeds:
-        feeds = stitch(spark, modules, scope)
-        write_feeds(release, feeds)
+        feeds = stitch(spark, modules, scope, products)
+        feeds.write(release)
         return feeds
 
     quarantine = partial(write_quarantine, release, [module.export for module in modules])

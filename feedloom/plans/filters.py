@@ -4,13 +4,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from feedloom.catalog.collections import Collections
+from feedloom.catalog.fields import fields_read
 from feedloom.catalog.keys import COLLECTION_KEY, PRODUCT_KEY, SHOP_KEY
+from feedloom.catalog.products import bare_products
 from feedloom.functions.numbers import whole_number
 from feedloom.functions.sql import literal, lookup
 from feedloom.functions.text import ascii_lower, comma_list
 from feedloom.functions.times import exported_time
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
+from feedloom.sources.formats import COLLECTIONS, PRODUCTS
+from feedloom.sources.tables import Tables
 
 # The filter names that a request may use.
 KNOWN_PRODUCT_FILTERS = tuple(
@@ -50,21 +55,20 @@ def product_condition(configured: Mapping[str, str], overrides: Mapping[str, str
     return _all_hold({name: literal(value) for name, value in filters.items()})
 
 
-REQUEST_CONDITION = _all_hold({name: f"filters.{name}" for name in CONDITIONS if name in KNOWN_PRODUCT_FILTERS})
-
-
-def select_products(products: DataFrame, members: DataFrame, shop_filters: DataFrame) -> DataFrame:
+def select_products(tables: Tables, shop_filters: DataFrame) -> DataFrame:
     """The products that pass the ``filters`` struct of their shop, beside the shop's row.
 
-    ``members`` are the distinct pairs of collection and product. The filter ``limit`` is applied last, and keeps
-    the lowest ids.
+    The filter ``limit`` is applied last, and keeps the lowest ids.
     """
+    condition = _all_hold({name: f"filters.{name}" for name in CONDITIONS if name in KNOWN_PRODUCT_FILTERS})
+    products = bare_products(tables(PRODUCTS.table), fields_read([condition], "product"))
+    members = Collections(tables(COLLECTIONS.table)).members()
     wanted_collection, limit = whole_number("filters.collection_id"), whole_number("filters.limit")
     wanted = shop_filters.selectExpr("shop_id", f"{wanted_collection} AS collection_id")
     in_collection = enrich(members, wanted, COLLECTION_KEY, "inner").selectExpr(*PRODUCT_KEY, "true AS is_member")
     passing = (
         enrich(products, shop_filters, SHOP_KEY, "inner")
-        .where(REQUEST_CONDITION)
+        .where(condition)
         .join(in_collection, PRODUCT_KEY, "left")
         .where(f"is_member OR {wanted_collection} IS NULL")
         .selectExpr("* EXCEPT (filters, is_member)", f"{limit} AS max_place")

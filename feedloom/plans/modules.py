@@ -1,7 +1,6 @@
 """The modules of a feed. Each turns one export into rows, columns and cells."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,8 +17,7 @@ from feedloom.operators.keyed import union_all
 from feedloom.plans.settings import Scope
 from feedloom.sources import formats
 from feedloom.sources.exports import Export
-
-type Tables = Callable[[str], DataFrame]
+from feedloom.sources.tables import Tables
 
 # The columns with which every feed starts.
 ID_CELLS = {"id": "variant_id", "item_group_id": "product_id"}
@@ -163,7 +161,7 @@ class InventoryModule(Module):
     format = formats.INVENTORY
 
     def load(self, raw: DataFrame) -> Export:
-        self.inventory = inventory.Inventory(raw)
+        self.inventory = inventory.Inventory(raw, audited=True)
         return self.inventory.export
 
     def rows(self) -> DataFrame:
@@ -196,7 +194,7 @@ class MetafieldsModule(Module):
     format = formats.METAFIELDS
 
     def load(self, raw: DataFrame) -> Export:
-        self.metafields = metafields.Metafields(raw)
+        self.metafields = metafields.Metafields(raw, audited=True)
         return self.metafields.export
 
     def _attributes(self, *, split: bool) -> DataFrame:
@@ -254,7 +252,7 @@ class TranslationsModule(Module):
     format = formats.TRANSLATIONS
 
     def load(self, raw: DataFrame) -> Export:
-        source = translations.Translations(raw)
+        source = translations.Translations(raw, audited=True)
         self._entries = self.scope.where(source.entries(), "settings.translations_locale IN ('', locale)")
         return source.export
 
@@ -281,7 +279,7 @@ class CollectionsModule(Module):
     format = formats.COLLECTIONS
 
     def load(self, raw: DataFrame) -> Export:
-        self.collections = collections.Collections(raw, with_meta=self.scope.needs.with_collection_meta)
+        self.collections = collections.Collections(raw, with_meta=self.scope.needs.with_collection_meta, audited=True)
         return self.collections.export
 
     def rows(self) -> DataFrame:

@@ -20,15 +20,18 @@ _ROW_IDS = {"shop_id": "BIGINT", "product_id": "BIGINT", "variant_id": "BIGINT",
 _LEAD = lead_module("settings.modules")
 
 
-def stitch(spark: SparkSession, modules: Sequence[Module], scope: Scope) -> Feeds:
-    """The feeds of all shops in ``scope``.
+def stitch(spark: SparkSession, modules: Sequence[Module], scope: Scope, products: DataFrame | None = None) -> Feeds:
+    """The feeds of all shops in ``scope``, with the rows of all products or only those of ``products``.
 
     Their ``rows`` have a text column for every fixed column of the modules, and ``level_no``. Rows go by product
     and variant id, or by variant id and level where inventory leads.
     """
     cells = ID_CELLS | {name: sql for module in reversed(modules) for name, sql in module.cells().items()}
     maps = [sql for module in modules for sql in module.found_cells()]
-    rows = scope.attach(_joined_rows(spark, modules, scope)).selectExpr(
+    joined = _joined_rows(spark, modules, scope)
+    if products is not None:
+        joined = enrich(joined, products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+    rows = scope.attach(joined).selectExpr(
         "shop_id",
         f"IF({_LEAD} = 'inventory_item', NULL, product_id) AS product_place",
         "variant_id AS variant_place",
@@ -37,7 +40,7 @@ def stitch(spark: SparkSession, modules: Sequence[Module], scope: Scope) -> Feed
         *(f"{sql} AS found_{number}" for number, sql in enumerate(maps)),
     )
     rows = stage(rows, "feed_rows")
-    layouts = stage(_layouts(rows, modules, scope, list(cells)), "feed_layouts")
+    layouts = _layouts(rows, modules, scope, list(cells))
 
     found = [f"try_element_at(found_{number}, slot.name)" for number in range(len(maps))]
     cell = f"coalesce({', '.join(['get(fixed, slot.fixed_no)', *found])}, '')"

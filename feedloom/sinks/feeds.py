@@ -5,7 +5,7 @@ part files; in name order they concatenate to the whole feed, gzip ones too.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +17,9 @@ from feedloom.operators.ordered import ordered_groups
 from feedloom.sinks.delimited import CSV, Dialect, record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
-from feedloom.sources.jsonl import number_lines
+from feedloom.sources.jsonl import read_numbered_lines
 from feedloom.tuning import partitions_for, task_rows
-from feedloom.workspace import concurrently, stage
+from feedloom.workspace import concurrently, stage, stage_and_measure
 
 FEED_FILES = "feeds"
 _FORMAT = ("row_count", "compressed", "dialect")
@@ -33,7 +33,6 @@ FEED_INDEX = ShopTable(
 )
 
 
-@dataclass(frozen=True)
 class Feeds:
     """Feeds that are ready to be written, one for each value of ``key``.
 
@@ -41,27 +40,64 @@ class Feeds:
     is the SQL for a row's array of texts, and ``order`` for its sort keys; both may use the layout's columns.
     """
 
-    rows: DataFrame
-    layouts: DataFrame
-    cells: str
-    order: Sequence[str]
-    key: Sequence[str] = ("shop_id",)
+    def __init__(
+        self, rows: DataFrame, layouts: DataFrame, cells: str, order: Sequence[str], key: Sequence[str] = ("shop_id",)
+    ):
+        self.rows = rows
+        self._cells, self._order, self._key = cells, order, key
+        self.layouts, (self._largest, self._total, self._compressions, dialect) = stage_and_measure(
+            layouts,
+            "feed_layouts",
+            "max(row_count)",
+            "sum(row_count)",
+            "collect_set(compressed)",
+            "IF(min(dialect) = max(dialect), min(dialect), NULL)",
+        )
+        # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
+        self._text = record_text("cells", Dialect(*dialect).as_sql() if dialect else "dialect") + " AS record_text"
 
     def data_records(self) -> DataFrame:
         """The ``cells`` of every row, with its sortable ``place`` in the feed."""
-        return enrich(self.rows, self.layouts, self.key).selectExpr(
-            *self.key, *_FORMAT, f"{self.cells} AS cells", f"struct({', '.join(self.order)}) AS place"
+        return enrich(self.rows, self.layouts, self._key).selectExpr(
+            *self._key, *_FORMAT, f"{self._cells} AS cells", f"struct({', '.join(self._order)}) AS place"
         )
 
     def records(self) -> DataFrame:
         """The data records and the headers, whose place is null and so sorts first."""
-        return self.data_records().union(self.layouts.selectExpr(*self.key, *_FORMAT, "header", "NULL"))
+        return self.data_records().union(self.layouts.selectExpr(*self._key, *_FORMAT, "header", "NULL"))
 
     def numbered_texts(self) -> DataFrame:
         """Every record as ``record_text``, with its ``record_no``; 0 is the header."""
-        text = f"{record_text('cells', 'dialect')} AS record_text"
-        texts = ordered_groups(self.records().selectExpr(*self.key, "place", text), self.key, ["place"])
-        return texts.numbered("line_no").rows.selectExpr(*self.key, "line_no - 1 AS record_no", "record_text")
+        texts = ordered_groups(self.records().selectExpr(*self._key, "place", self._text), self._key, ["place"])
+        return texts.numbered("line_no").rows.selectExpr(*self._key, "line_no - 1 AS record_no", "record_text")
+
+    def write(self, release: Release) -> None:
+        """Add the feed files to ``release``, and point the feed index at them."""
+        spark = self.rows.sparkSession
+        path = release.add(FEED_FILES)
+        SharedPath(spark, path).create_folder()
+        folder = ", ".join([literal(path), *(f"'/{name}=', {name}" for name in self._key)])
+        entries = self.layouts.selectExpr("*", f"concat({folder}) AS folder")
+        concurrently(spark, [partial(self._write_files, path), partial(FEED_INDEX.load, release, entries)])
+
+    def publish(self, store: Store) -> DataFrame:
+        """Publish the feeds as a release of their own, and return the rows written."""
+        with store.publish(FEED_FILES) as release:
+            self.write(release)
+        return self.rows
+
+    def _write_files(self, path: str) -> None:
+        spark = self.rows.sparkSession
+        for compressed in self._compressions:
+            records = self.records().where(f"compressed = {compressed}")
+            limit, partitions = task_rows(spark), partitions_for(spark, self._total)
+            if self._largest <= limit:
+                records = records.repartition(partitions, *self._key)
+            else:
+                records = records.repartitionByRange(partitions, *self._key, *exprs(f"IF(row_count > {limit}, place, NULL)"))
+            texts = records.sortWithinPartitions(*self._key, "place").selectExpr(*self._key, self._text)
+            writer = texts.write.mode("append").partitionBy(*self._key)
+            writer.text(path, compression="gzip" if compressed else "none", lineSep="\n")
 
 
 def count_rows(rows: DataFrame, key: Sequence[str] = ("shop_id",)) -> DataFrame:
@@ -86,52 +122,10 @@ def uniform_feeds(
         "*", f"{text_array(columns)} AS header", f"{dialect.as_sql()} AS dialect", "false AS compressed"
     )
     cells = f"array({', '.join(map(or_empty, columns))})"
-    return Feeds(staged, stage(layouts, "feed_layouts"), cells, order, key)
-
-
-def publish_feeds(store: Store, feeds: Feeds) -> DataFrame:
-    """Publish ``feeds`` as a release of their own, and return the rows written."""
-    with store.publish(FEED_FILES) as release:
-        write_feeds(release, feeds)
-    return feeds.rows
-
-
-def write_feeds(release: Release, feeds: Feeds) -> None:
-    """Add the feed files to ``release``, and point the feed index at them."""
-    spark = feeds.rows.sparkSession
-    path = release.add(FEED_FILES)
-    SharedPath(spark, path).create_folder()
-    records = feeds.records()
-    sizes = feeds.layouts.groupBy("compressed").agg(*exprs("max(row_count)", "sum(row_count)")).collect()
-
-    def write_files() -> None:
-        for compressed, largest, total in sizes:
-            batch = records.where(f"compressed = {compressed}")
-            limit, partitions = task_rows(spark), partitions_for(spark, total)
-            if largest <= limit:
-                batch = batch.repartition(partitions, *feeds.key)
-            else:
-                cut = f"IF(row_count > {limit}, place, NULL)"
-                batch = batch.repartitionByRange(partitions, *feeds.key, *exprs(cut))
-            ordered = batch.sortWithinPartitions(*feeds.key, "place")
-            texts = ordered.selectExpr(*feeds.key, f"{record_text('cells', 'dialect')} AS record_text")
-            writer = texts.write.mode("append").partitionBy(*feeds.key)
-            writer.text(path, compression="gzip" if compressed else "none", lineSep="\n")
-
-    def write_index() -> None:
-        folder = ", ".join([literal(path), *(f"'/{name}=', {name}" for name in feeds.key)])
-        FEED_INDEX.load(release, feeds.layouts.selectExpr("*", f"concat({folder}) AS folder"))
-
-    concurrently(spark, [write_files, write_index])
+    return Feeds(staged, layouts, cells, order, key)
 
 
 def read_feed_lines(release: Release) -> DataFrame:
     """The physical lines of the shops' feed files in ``release``, numbered from 0."""
-    spark = release.store.spark
-    files = spark.read.schema("value STRING, shop_id BIGINT").text(release.path(FEED_FILES), lineSep="\n")
-    part_no = "CAST(split_part(_metadata.file_name, '-', 2) AS INT)"
-    lines = files.selectExpr(
-        "shop_id", "value", f"struct({part_no}, _metadata.file_name, _metadata.file_block_start) AS split"
-    )
-    numbered = number_lines(lines, ["shop_id"], "line_no")
-    return numbered.selectExpr("shop_id", "line_no - 1 AS record_no", "value AS record_text")
+    lines = read_numbered_lines(release.store.spark, release.path(FEED_FILES), "shop_id BIGINT", ["shop_id"])
+    return lines.selectExpr("shop_id", "line_no - 1 AS record_no", "line_text AS record_text")

@@ -1,6 +1,6 @@
 """The table of lines that could not be loaded. One bad line never stops a job."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,7 @@ from feedloom.operators.keyed import empty_table, union_all
 from feedloom.sinks.store import Release
 from feedloom.sinks.tables import KeyedTable
 from feedloom.sources.exports import FILE_ORDER, LINE, Export
+from feedloom.workspace import stage
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = """source_table STRING, shop_id BIGINT, file_id BIGINT, line_no BIGINT, reason STRING,
@@ -18,13 +19,24 @@ QUARANTINED_LINES = KeyedTable(name="quarantined_lines", schema=QUARANTINE_SCHEM
 
 
 def quarantine_rows(lines: DataFrame, source_table: str) -> DataFrame:
-    """The ``lines`` that have a ``reason``, each once, in the layout of the quarantine."""
-    rejects = lines.where("reason IS NOT NULL").select(*LINE, "reason", "line_text").distinct()
+    """The ``lines`` that have a ``reason``, in the layout of the quarantine."""
     size = "CAST(octet_length(line_text) AS BIGINT) AS line_bytes"
+    rejects = lines.where("reason IS NOT NULL")
     return rejects.selectExpr(f"'{source_table}' AS source_table", *LINE, "reason", size, "line_text")
 
 
-def write_quarantine(release: Release, exports: Iterable[Export]) -> DataFrame:
-    """Set the broken and orphan lines of ``exports`` aside, with their reason and whole text."""
-    rejects = [quarantine_rows(export.rejects(), export.format.table) for export in exports]
-    return release.write(QUARANTINE, union_all([empty_table(release.store.spark, QUARANTINE_SCHEMA), *rejects]))
+def write_quarantine(release: Release, exports: Sequence[Export]) -> DataFrame:
+    """Set the broken and orphan lines of audited ``exports`` aside, with their reason and whole text.
+
+    The text is fetched from the raw lines rather than carried along with every line. The reasons are written out
+    first, because Spark then knows their size and need not shuffle the raw text to meet a few of them.
+    """
+    spark = release.store.spark
+    marked = [export.lines.selectExpr(f"{number} AS export_no", *FILE_ORDER, "reason") for number, export in enumerate(exports)]
+    parts = [empty_table(spark, QUARANTINE_SCHEMA)]
+    if marked:
+        reasons = stage(union_all(marked).where("reason IS NOT NULL").hint("rebalance"), "rejects")
+        for number, export in enumerate(exports):
+            rejects = export.raw.join(reasons.where(f"export_no = {number}"), list(FILE_ORDER))
+            parts.append(quarantine_rows(rejects, export.format.table))
+    return release.write(QUARANTINE, union_all(parts).distinct())

@@ -1,6 +1,6 @@
 """Parse raw export lines and route each to its kind. Nothing here shuffles, so it serves streams too."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +43,23 @@ def parse_objects(lines: DataFrame, fields: Mapping[str, str], *, where: str = "
     return lines.selectExpr("*", f"{parsed} AS parsed").selectExpr(*lines.columns, f"{record} AS record")
 
 
+def may_be_of_kind(kinds: Collection[Kind]) -> str:
+    """A test on the raw text that every sound line of these kinds passes, at a fraction of the cost of parsing.
+
+    Such a line spells out the field and the gid that decide its kind, unless it has a ``\\u`` escape, which can
+    hide any of their letters.
+    """
+    slash = r"\\?/"
+
+    def names(field: str, types: Iterable[str]) -> str:
+        return rf'"{field}"\s*:\s*"gid:{slash}{slash}platform{slash}(?i:{"|".join(types)}){slash}'
+
+    patterns = [names("id", sorted(kind.name for kind in kinds))]
+    if PRESENTMENT_PRICE in kinds:
+        patterns.append(names("__parentId", [VARIANT.name]))
+    return " OR ".join([*(f"line_text RLIKE r'{pattern}'" for pattern in patterns), r"contains(line_text, r'\u')"])
+
+
 def decode(lines: DataFrame, export: ExportFormat, fields: Fields, extras: Sequence[str] = ()) -> DataFrame:
     """Decode the wanted ``fields`` of each kind, keeping all input columns.
 

@@ -1,19 +1,18 @@
 """Load an export: decode its lines once, drop twice-delivered ones and find every child's owner."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feedloom.functions.gid import gid_id
 from feedloom.functions.sql import exprs, literals, lookup, ordered_list, struct
 from feedloom.operators.carry import carry_forward
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
-from feedloom.sources.decode import Fields, decode
+from feedloom.sources.decode import Fields, decode, may_be_of_kind
 from feedloom.sources.formats import COLLECTION, ExportFormat, Kind
-from feedloom.sources.tables import read_table
-from feedloom.tuning import block_lines
+from feedloom.tuning import block_lines, split_count
 from feedloom.workspace import stage
 
 FILE = ("shop_id", "file_id")
@@ -47,13 +46,7 @@ class Export:
 
     def records(self, *kinds: Kind) -> DataFrame:
         """The sound lines of the given kinds."""
-        return self.lines.where(f"kind IN ({literals(kind.name for kind in kinds)}) AND reason IS NULL")
-
-    def rejects(self) -> DataFrame:
-        """The raw rows of the broken and orphan lines, with their ``reason``."""
-        # Once staged, the rejects have a known size, so the raw text is not shuffled to meet a few of them.
-        reasons = stage(self.lines.where("reason IS NOT NULL").select(*FILE_ORDER, "reason"), "rejects")
-        return self.raw.join(reasons, list(FILE_ORDER))
+        return self.lines.where(f"{is_of_kind(kinds)} AND reason IS NULL")
 
     def first_owners(self, kind: Kind) -> DataFrame:
         """Each id of ``kind`` in each shop, with the ids of the owners of its first line."""
@@ -101,31 +94,23 @@ def _owned_by(child: Kind, owner: Kind) -> str:
     return " AND ".join(f"{other.column}_id IS NULL" for other in nearer) or "true"
 
 
-def read_export(
-    spark: SparkSession, data_dir: str, export: ExportFormat, fields: Fields | None = None, *, keep: Sequence[str] = ()
-) -> Export:
-    """:func:`load_export` for the export in a data folder."""
-    return load_export(read_table(spark, data_dir, export.table), export, fields, keep=keep)
-
-
 def load_export(
     raw: DataFrame,
     export: ExportFormat,
-    fields: Fields | None = None,
+    fields: Fields,
     *,
+    audited: bool = False,
     extras: Sequence[str] = (),
     keep: Sequence[str] = (),
 ) -> Export:
     """Decode raw lines into a staged table of their own and attach children to their owners.
 
-    ``fields`` names the kinds that the caller reads and their fields; other lines and fields are dropped before
-    the shuffle, but broken lines always stay. Without ``fields`` all lines stay, and no field is decoded.
-    ``keep`` lists further select-list items over the decoded lines.
+    ``fields`` names the kinds that the caller reads, and their fields. Lines of other kinds are not even parsed,
+    unless the export is ``audited``: then it accounts for every line, broken ones included. ``keep`` lists further
+    select-list items over the decoded lines.
     """
-    decoded = decode(in_blocks(raw), export, fields or {}, extras)
-    if fields is not None:
-        wanted = literals(kind.name for kind in export.kinds if kind in (*fields, *export.nesting, COLLECTION))
-        decoded = decoded.where(f"kind IS NULL OR kind IN ({wanted})")
+    owners = [owner for kind in fields for owner in kind.owners]
+    decoded = decode_in_blocks(raw, export, fields, None if audited else {*fields, *owners, *export.nesting}, extras)
     payloads = [kind.column for kind in export.kinds if kind.column in decoded.columns]
     columns = [*LINE, "block", "kind", "reason", "record_id", *payloads, *keep]
 
@@ -139,17 +124,26 @@ def load_export(
     return Export(export, raw, _mark_orphans(lines, export))
 
 
-def in_blocks(raw: DataFrame) -> DataFrame:
-    """Raw lines with the ``block`` of their file that they lie in.
+def decode_in_blocks(
+    raw: DataFrame, export: ExportFormat, fields: Fields, kinds: Collection[Kind] | None, extras: Sequence[str] = ()
+) -> DataFrame:
+    """The decoded lines of the given ``kinds``, or all lines, with the ``block`` of their file that they lie in.
 
     Lines are normally decoded where they are read, so that only the wanted fields are shuffled. An input with
-    too few splits to occupy the executors takes that same shuffle first instead, and is decoded after it.
+    too few splits to occupy the executors takes the shuffle into blocks first instead, and is decoded after it.
     """
     lines = _with_block(raw.select(*LINE, "line_text"))
+    if kinds is not None:
+        lines = lines.where(may_be_of_kind(kinds))
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.select().rdd.getNumPartitions() * 4 <= cores:
-        return lines.repartition(cores, *FILE, "block")
-    return lines
+    if split_count(raw) * 4 <= cores:
+        lines = lines.repartition(cores, *FILE, "block")
+    decoded = decode(lines, export, fields, extras)
+    return decoded if kinds is None else decoded.where(is_of_kind(kinds))
+
+
+def is_of_kind(kinds: Iterable[Kind]) -> str:
+    return f"kind IN ({literals(sorted(kind.name for kind in kinds))})"
 
 
 def _with_block(lines: DataFrame) -> DataFrame:

@@ -4,49 +4,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.files import SharedPath
 from feedloom.functions.sql import exprs
+from feedloom.operators.keyed import empty_table
 from feedloom.workspace import stage
 
-EXPORT_FILE_NAMES = "*.{jsonl,jsonl.gz}"
+# Parts sort by name, shorter stems first, so that part-9 precedes part-10. Splits of a part sort by offset.
+_SPLIT = """struct(
+    length(substring_index(_metadata.file_name, '.', 1)) AS stem_length, _metadata.file_name, _metadata.file_block_start)"""
 
 
 def read_export_files(spark: SparkSession, folder: str, *, by_country: bool = False) -> DataFrame:
-    """Read ``<folder>/shop_id=<shop>/<file_id>.jsonl[.gz]`` as one row per line.
+    """Read the JSON-lines files, plain or gzip, in ``<folder>/shop_id=<shop>/file_id=<export>/`` as raw lines.
 
-    Price exports have one more level, ``country=<code>``, below the shop.
+    Price exports have one more level, ``country=<code>``, between the two.
     """
-    markets = ["country"] if by_country else []
-    schema = ", ".join(["value STRING", "shop_id BIGINT", *(f"{name} STRING" for name in markets)])
-    files = spark.read.schema(schema).text(folder, lineSep="\n", pathGlobFilter=EXPORT_FILE_NAMES)
-    file_id = """coalesce(
-        try_cast(substring_index(_metadata.file_name, '.', 1) AS BIGINT),
-        raise_error(concat('An export file must be named after its numeric id: ', _metadata.file_path)))"""
-    lines = files.selectExpr(
-        f"{file_id} AS file_id",
-        "shop_id",
-        "_metadata.file_modification_time AS received_at",
-        "value AS line_text",
-        *markets,
-        "_metadata.file_block_start AS split",
-    )
-    numbered = number_lines(lines, ["shop_id", "file_id"], "line_no")
-    return numbered.select("file_id", "line_no", "shop_id", "received_at", "line_text", *markets)
+    levels = "shop_id BIGINT, country STRING, file_id BIGINT" if by_country else "shop_id BIGINT, file_id BIGINT"
+    return read_numbered_lines(spark, folder, levels, ["shop_id", "file_id"])
+
 
+def read_numbered_lines(spark: SparkSession, folder: str, levels: str, document: Sequence[str]) -> DataFrame:
+    """Each ``line_text`` of the documents in a partitioned folder, with its ``line_no`` from 1 and ``received_at``.
 
-def number_lines(lines: DataFrame, document: Sequence[str], name: str) -> DataFrame:
-    """Number the freshly scanned lines of each document from 1.
+    ``levels`` is the schema of the partition folders, and ``document`` names those that identify a document. It
+    is one file, or several parts in name order.
 
-    The column ``split`` must tell apart and order the pieces in which a document is read. A task reads a piece
-    in order, so a line's number is its place in the piece plus the lengths of the pieces before it. Staging
-    pins those places, and inflates a gzip file once into a table that later steps read in parallel.
+    A task reads a split in order, so a line's number is its place in the split plus the lengths of the splits
+    before it. Staging pins those places, and inflates gzip once into a table that later steps read in parallel.
     """
-    scanned = stage(lines.selectExpr("*", "monotonically_increasing_id() AS scan_no"), "scanned_lines")
-    piece = [*document, "split"]
-    lines_so_far = f"sum(length) OVER (PARTITION BY {', '.join(document)} ORDER BY split)"
+    if not any(SharedPath(spark, f"{folder}/*=*").matches()):
+        return empty_table(spark, f"line_text STRING, {levels}, received_at TIMESTAMP, line_no BIGINT")
+    files = spark.read.schema(f"line_text STRING, {levels}").text(folder, lineSep="\n")
+    scanned = files.selectExpr(
+        "*", "_metadata.file_modification_time AS received_at", f"{_SPLIT} AS split", "monotonically_increasing_id() AS scan_no"
+    )
+    scanned = stage(scanned, "scanned_lines")
+    split = [*document, "split"]
+    lines_so_far = f"sum(line_count) OVER (PARTITION BY {', '.join(document)} ORDER BY split)"
     shifts = (
-        scanned.groupBy(*piece)
-        .agg(*exprs("count(*) AS length", "max(scan_no) AS last_scan_no"))
-        .selectExpr(*piece, f"{lines_so_far} - last_scan_no AS shift")
+        scanned.groupBy(*split)
+        .agg(*exprs("count(*) AS line_count", "max(scan_no) AS last_scan_no"))
+        .selectExpr(*split, f"{lines_so_far} - last_scan_no AS shift")
     )
-    numbered = scanned.join(shifts, piece).selectExpr("*", f"scan_no + shift AS {name}")
+    numbered = scanned.join(stage(shifts, "split_shifts"), split).selectExpr("*", "scan_no + shift AS line_no")
     return numbered.drop("split", "scan_no", "shift")

@@ -1,10 +1,15 @@
 """The input tables of a data folder, with their declared schemas."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.files import SharedPath
 from feedloom.sources.jsonl import read_export_files
 
+# Gives an input table by its name.
+type Tables = Callable[[str], DataFrame]
+
 _LINES = "file_id BIGINT, line_no BIGINT, shop_id BIGINT, received_at TIMESTAMP, line_text STRING"
 _PAIRS = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 

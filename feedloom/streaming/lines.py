@@ -1,20 +1,21 @@
 """Streams of product export lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.catalog.keys import VARIANT_KEY
-from feedloom.functions.sql import exprs, literals
+from feedloom.functions.sql import exprs
 from feedloom.functions.times import utc_hour
 from feedloom.operators.joins import enrich
 from feedloom.sinks.quarantine import QUARANTINED_LINES, quarantine_rows
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import CounterTable, KeyedTable, Table
 from feedloom.sources.decode import decode
-from feedloom.sources.exports import FILE, LINE, owners_by_position
+from feedloom.sources.exports import FILE, LINE, is_of_kind, owners_by_position
 from feedloom.sources.formats import PRESENTMENT_PRICE, PRODUCT, PRODUCTS, VARIANT
 from feedloom.sources.line_sets import line_bitmaps, lines_not_in
 from feedloom.streaming.runner import Loads, StreamJob
-from feedloom.workspace import stage
+from feedloom.workspace import stage_and_measure
 
 STAGED_VARIANTS = KeyedTable(
     name="staged_variants",
@@ -38,10 +39,10 @@ HOURLY_COUNTS = CounterTable(
 COUNTED_LINES = Table(name="counted_lines", schema="file_id BIGINT, word_no BIGINT, bitmap BIGINT")
 
 
-def _of_same_files(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Narrow ``stored`` to the file ids between those of ``lines``, so that the scan skips finished exports."""
-    lowest, highest = lines.selectExpr("min(file_id)", "max(file_id)").first()
-    return stored.where(stored["file_id"].between(lowest, highest))
+def _stage_batch(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """A batch's decoded lines, and a condition for their range of files, by which a scan skips finished exports."""
+    staged, (lowest, highest) = stage_and_measure(lines, "batch_lines", "min(file_id)", "max(file_id)")
+    return staged, F.col("file_id").between(lowest, highest)
 
 
 def stage_variants(batch: DataFrame, store: Store) -> Loads:
@@ -52,17 +53,15 @@ def stage_variants(batch: DataFrame, store: Store) -> Loads:
     New lines never remove a variant, which makes every correction an upsert.
     """
     decoded = decode(batch, PRODUCTS, {VARIANT: ["sku", "price"]})
-    outlined_kinds = literals(kind.name for kind in (PRODUCT, VARIANT, PRESENTMENT_PRICE))
-    lines = stage(
-        decoded.where(f"kind IS NULL OR kind IN ({outlined_kinds})").selectExpr(
+    lines, in_batch_files = _stage_batch(
+        decoded.where(f"kind IS NULL OR {is_of_kind([PRODUCT, VARIANT, PRESENTMENT_PRICE])}").selectExpr(
             *LINE, "kind", "record_id", "variant.*", "reason", "IF(kind IS NULL, line_text, NULL) AS line_text"
-        ),
-        "batch_lines",
+        )
     )
     new = lines.where("kind IS NOT NULL").drop("reason", "line_text")
 
     spans = new.groupBy(*FILE).agg(*exprs("min(line_no) AS first_new", "max(line_no) AS last_new"))
-    known = _of_same_files(FILE_OUTLINES.read(store), new)
+    known = FILE_OUTLINES.read(store).where(in_batch_files)
     borders = (
         enrich(known.where(f"kind = '{PRODUCT.name}'"), spans, FILE, "inner")
         .groupBy(*FILE)
@@ -101,8 +100,8 @@ def count_lines(batch: DataFrame, store: Store) -> Loads:
         "reason IS NOT NULL AS is_broken",
         f"kind <=> '{PRODUCT.name}' AS is_product",
     )
-    lines = stage(facts.distinct(), "batch_lines")
-    new = lines_not_in(lines, _of_same_files(COUNTED_LINES.read(store), lines), ["file_id"])
+    lines, in_batch_files = _stage_batch(facts.distinct())
+    new = lines_not_in(lines, COUNTED_LINES.read(store).where(in_batch_files), ["file_id"])
     counts = new.groupBy(*HOURLY_COUNTS.key).agg(
         *exprs(
             "count(*) AS line_count",

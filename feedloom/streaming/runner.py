@@ -12,7 +12,8 @@ from feedloom.files import SharedPath
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import Table
 from feedloom.sources.tables import SCHEMAS, read_table
-from feedloom.workspace import concurrently
+from feedloom.tuning import split_count
+from feedloom.workspace import concurrently, short_lived_stages
 
 type Loads = list[tuple[Table, DataFrame]]
 
@@ -46,7 +47,7 @@ class StreamJob:
                 # Stateful operators still have to see the batch to move their state on.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.publish(label) as release:
+            with short_lived_stages(), store.publish(label) as release:
                 writes = [partial(table.load, release, rows) for table, rows in self.loads(batch, store)]
                 concurrently(store.spark, writes)
 
@@ -78,7 +79,7 @@ class StreamJob:
 
     def _cut_into_files(self, rows: DataFrame, folder: str, batches: int) -> None:
         spark = rows.sparkSession
-        splits = max(1, rows.select().rdd.getNumPartitions())
+        splits = max(1, split_count(rows))
         # The leading columns identify a row and break ties, since a whole download arrives at one instant.
         rows.repartitionByRange(batches * splits, self.arrival, *rows.columns[:2]).write.parquet(folder)
         # A file stream takes the oldest files first.
@@ -88,4 +89,4 @@ class StreamJob:
 
 
 def _files_in(spark: SparkSession, folder: str) -> list[str]:
-    return SharedPath(spark, f"{folder}/part-*").matches()
+    return list(SharedPath(spark, f"{folder}/part-*").matches())

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_LINES = "spark.feedloom.blockLines"
 TASK_ROWS = "spark.feedloom.taskRows"
@@ -10,7 +10,7 @@ TASK_ROWS = "spark.feedloom.taskRows"
 
 def block_lines(spark: SparkSession) -> int:
     """The most lines of one export file that are attached to their owners together."""
-    return int(spark.conf.get(BLOCK_LINES, "8192"))
+    return int(spark.conf.get(BLOCK_LINES, "32768"))
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -22,3 +22,8 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     """Enough partitions to occupy every core, and more for many rows, up to the session's shuffle width."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(row_count / task_rows(spark)), width))
+
+
+def split_count(rows: DataFrame) -> int:
+    """Into how many tasks Spark cuts the scan of ``rows``."""
+    return rows.select().rdd.getNumPartitions()

@@ -1,18 +1,23 @@
 """Intermediate tables in the cluster's shared folder.
 
 A result that several steps read is written as Parquet under ``spark.checkpoint.dir``. That cuts its lineage,
-survives the loss of any executor, and lets each reader take only the columns it needs.
+survives the loss of any executor, lets each reader take only the columns it needs, and tells Spark its size.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from feedloom.files import SharedPath
+from feedloom.files import ScratchFolder
+
+_short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,23 +37,39 @@ def unused_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/feedloom/{name}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """Create a folder for this run alone; it goes away when the application ends."""
-    path = unused_path(spark, f"scratch/{name}")
-    SharedPath(spark, path).create_scratch_folder()
-    return path
-
-
 def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` now, into a table of their own, and return that table."""
+    """Compute ``rows`` now, into a table of their own that lasts until the application ends, and return it."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, name)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, unused_path(spark, f"scratch/{name}"))
+    _short_lived.get([]).append(folder)
+    # Dictionaries cost a quarter of the write and save little on ids and free text.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+def stage_and_measure(rows: DataFrame, name: str, *aggregates: str) -> tuple[DataFrame, list]:
+    """:func:`stage`, also returning the values of SQL ``aggregates`` over the rows, taken while they are written."""
+    observation = Observation()
+    measures = [F.expr(f"{aggregate} AS measure_{number}") for number, aggregate in enumerate(aggregates)]
+    table = stage(rows.observe(observation, *measures), name)
+    return table, list(observation.get.values())
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Discard the tables staged inside the block when it ends, as an application that runs for weeks must."""
+    folders: list[ScratchFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
