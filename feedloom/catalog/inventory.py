@@ -1,6 +1,6 @@
-"""Inventory items and their stock by location."""
+"""Inventory items and their stock by location. A variant's first line counts, with the levels of that line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feedloom.catalog.keys import VARIANT_KEY
 from feedloom.functions.gid import gid_id
@@ -8,88 +8,82 @@ from feedloom.functions.sql import exprs, first_where, struct
 from feedloom.functions.text import ascii_lower, compact_json, or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
-from feedloom.sources.exports import ChildList, load_export
+from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, decode_in_blocks, load_export
 from feedloom.sources.formats import INVENTORY, LEVEL, STOCKED_VARIANT
-from feedloom.sources.tables import read_table
 
-_QUANTITIES = "transform(level.quantities, q -> struct(q.name AS name, coalesce(q.quantity, 0) AS quantity))"
+ALL_FIELDS = {kind: list(kind.fields) for kind in INVENTORY.kinds}
 
-# A level with its ``available`` quantity, which is null only if the level lists none.
-_LEVEL = struct(
-    location_id=f"coalesce({gid_id('level.location.id')}, 0)",
-    available=first_where(_QUANTITIES, f"q -> {ascii_lower('q.name')} = 'available'") + ".quantity",
-    location_name=or_empty("level.location.name"),
-    service="level.location.fulfillmentService",
-)
-_STOCK = f"coalesce({_LEVEL}.available, 0)"
 _OWNER_LINE = ("file_id", "variant_line")
-
-_ITEM = struct(
-    id=f"coalesce({gid_id('variant.inventoryItem.id')}, 0)",
-    sku="variant.inventoryItem.sku",
-    cost="variant.inventoryItem.unitCost.amount",
-    currency="variant.inventoryItem.unitCost.currencyCode",
-)
-_ITEM_COLUMNS = (
-    *VARIANT_KEY,
-    f"{gid_id('variant.product.id')} AS product_id",
-    f"{_ITEM} AS item",
-    "variant.inventoryItem.tracked <=> true AS tracked",
+_PRODUCT_ID = f"{gid_id('variant.product.id')} AS product_id"
+_LOCATION_ID = f"coalesce({gid_id('level.location.id')}, 0)"
+
+# Null only if the level lists no such quantity.
+_AVAILABLE = (
+    first_where(
+        "transform(level.quantities, q -> struct(q.name AS name, coalesce(q.quantity, 0) AS quantity))",
+        f"q -> {ascii_lower('q.name')} = 'available'",
+    )
+    + ".quantity"
 )
+_STOCK = f"coalesce({_AVAILABLE}, 0)"
 
+# Feed fields over a row of :func:`items_with_levels`.
+_ITEM_ID = f"coalesce({gid_id('item.id')}, 0)"
 _ONLY_SERVICE = "IF(size(levels) = 1, get(levels, 0).service, NULL)"
 _OUTSOURCED = f"{_ONLY_SERVICE}.handle = 'THIRD_PARTY' AND NOT {_ONLY_SERVICE}.permitsSkuSharing"
-
-# Feed fields over a row of ``Inventory.items_with_levels``.
+ITEM_JSON = compact_json(
+    struct(id=_ITEM_ID, sku="item.sku", cost="item.unitCost.amount", currency="item.unitCost.currencyCode")
+)
 FULFILLMENT_SERVICE = f"IF({_OUTSOURCED}, 'THIRD_PARTY', 'manual')"
-INVENTORY_MANAGEMENT = f"IF(tracked, IF({_OUTSOURCED}, 'THIRD_PARTY', 'platform'), '')"
+INVENTORY_MANAGEMENT = f"IF(item.tracked, IF({_OUTSOURCED}, 'THIRD_PARTY', 'platform'), '')"
 
 
-def level_json(level: str, item_id: str) -> str:
-    """One level as JSON. Its service is an object, or ``""`` if it has none."""
+def level_json(level: str) -> str:
+    """One of an item's levels as JSON. Its service is an object, or ``""`` if it has none."""
 
     def with_service(service: str) -> str:
         details = {name: f"{level}.{name}" for name in ("location_id", "available", "location_name")}
-        return compact_json(struct(inventory_item_id=item_id, **details, fulfillment_service=service))
+        return compact_json(struct(inventory_item_id=_ITEM_ID, **details, fulfillment_service=service))
 
     return f"""IF({level}.service IS NULL, {with_service("''")}, {with_service(f"{level}.service")})"""
 
 
-class Inventory:
-    """Each variant's inventory item, from its first line, and the levels of that line."""
-
-    def __init__(self, raw: DataFrame, *, audited: bool = False):
-        fields = {kind: list(kind.fields) for kind in INVENTORY.kinds}
-        self.export = load_export(raw, INVENTORY, fields, audited=audited)
-
-    def items(self) -> DataFrame:
-        """One row per variant: ``product_id``, the struct ``item`` and whether its stock is ``tracked``."""
-        return self.export.first_records(STOCKED_VARIANT).selectExpr(*_ITEM_COLUMNS)
-
-    def items_with_levels(self) -> DataFrame:
-        """:meth:`items` with their ``levels`` in file order."""
-        levels = {"levels": ChildList(LEVEL, tuple(LEVEL.fields), _LEVEL)}
-        return self.export.first_records(STOCKED_VARIANT, levels).selectExpr(*_ITEM_COLUMNS, "variant.levels")
-
-    def levels(self) -> DataFrame:
-        """One row per level, beside its item. Its ``stock`` is 0 if it lists no available quantity."""
-        levels = self.export.records(LEVEL).selectExpr(
-            *_OWNER_LINE, f"{_LEVEL}.location_id AS location_id", f"{_STOCK} AS stock"
-        )
-        first_lines = self.export.first_records(STOCKED_VARIANT)
-        items = first_lines.selectExpr(*_ITEM_COLUMNS, "file_id", "line_no AS variant_line")
-        return enrich(levels, items, _OWNER_LINE, "inner").drop(*_OWNER_LINE)
-
-    def stock_totals(self) -> DataFrame:
-        """Each variant's ``level_count``, and ``level_total``, the stock of those levels; null without any."""
-        is_level = f"kind = '{LEVEL.name}'"
-        per_line = (
-            self.export.records(STOCKED_VARIANT, LEVEL)
-            .groupBy(*VARIANT_KEY, *_OWNER_LINE)
-            .agg(*exprs(f"count_if({is_level}) AS level_count", f"sum(IF({is_level}, {_STOCK}, NULL)) AS level_total"))
-        )
-        return keep_first(per_line, VARIANT_KEY, _OWNER_LINE).drop(*_OWNER_LINE)
-
-
-def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
-    return Inventory(read_table(spark, data_dir, INVENTORY.table))
+def items_with_levels(export: Export) -> DataFrame:
+    """Each variant's ``product_id``, ``item`` and ``levels`` in file order, from an export with all fields."""
+    level = struct(
+        location_id=_LOCATION_ID,
+        available=_AVAILABLE,
+        location_name=or_empty("level.location.name"),
+        service="level.location.fulfillmentService",
+    )
+    variants = export.first_records(STOCKED_VARIANT, {"levels": ChildList(LEVEL, tuple(LEVEL.fields), level)})
+    return variants.selectExpr(*VARIANT_KEY, _PRODUCT_ID, "variant.inventoryItem AS item", "variant.levels")
+
+
+def stocked_products(raw: DataFrame) -> DataFrame:
+    """The ``product_id`` of each variant that names one."""
+    lines = decode_in_blocks(raw, INVENTORY, {STOCKED_VARIANT: ["product"]}, [STOCKED_VARIANT])
+    variants = keep_first(lines.selectExpr(*LINE, "record_id AS variant_id", _PRODUCT_ID), VARIANT_KEY, FILE_ORDER)
+    return variants.where("product_id IS NOT NULL").drop(*FILE_ORDER)
+
+
+def stock_levels(raw: DataFrame) -> DataFrame:
+    """One row per level with its ``location_id``, ``item`` and ``stock``, which is 0 if it lists none."""
+    export = load_export(raw, INVENTORY, ALL_FIELDS | {STOCKED_VARIANT: ["inventoryItem"]})
+    levels = export.records(LEVEL).selectExpr(*_OWNER_LINE, f"{_LOCATION_ID} AS location_id", f"{_STOCK} AS stock")
+    items = export.first_records(STOCKED_VARIANT).selectExpr(
+        *VARIANT_KEY, "variant.inventoryItem AS item", "file_id", "line_no AS variant_line"
+    )
+    return enrich(levels, items, _OWNER_LINE, "inner").drop(*_OWNER_LINE)
+
+
+def stock_totals(raw: DataFrame) -> DataFrame:
+    """Each variant's ``level_count``, and ``level_total``, the stock of those levels; null without any."""
+    is_level = f"kind = '{LEVEL.name}'"
+    per_line = (
+        load_export(raw, INVENTORY, {LEVEL: ["quantities"]})
+        .records(STOCKED_VARIANT, LEVEL)
+        .groupBy(*VARIANT_KEY, *_OWNER_LINE)
+        .agg(*exprs(f"count_if({is_level}) AS level_count", f"sum(IF({is_level}, {_STOCK}, NULL)) AS level_total"))
+    )
+    return keep_first(per_line, VARIANT_KEY, _OWNER_LINE).drop(*_OWNER_LINE)

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.keys import PRODUCT_KEY
+from feedloom.catalog.fields import OPTION_CELLS
+from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
 from feedloom.functions.naming import option_column
 from feedloom.functions.sql import exprs, struct
 from feedloom.operators.joins import enrich
@@ -86,6 +87,12 @@ class Catalog:
         )
         return options.selectExpr(*LINE, "list_place", f"{option_column('name')} AS column_name")
 
+    def option_cells(self) -> DataFrame:
+        """Each variant's ``cell`` under every option's ``column_name``."""
+        lines = self.export.records(VARIANT).selectExpr(*LINE, "variant_id", "struct(variant.selectedOptions) AS variant")
+        variants = keep_first(lines, VARIANT_KEY, FILE_ORDER)
+        return variants.selectExpr(*VARIANT_KEY, f"explode({OPTION_CELLS}) AS (column_name, cell)")
+
 
 def add_childless_products(variants: DataFrame, export: Export) -> DataFrame:
     """Add a row with only the product's key for each product without variants.

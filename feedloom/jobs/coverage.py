@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.collections import read_collections
-from feedloom.catalog.inventory import read_inventory
+from feedloom.catalog.inventory import stocked_products
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY
 from feedloom.catalog.products import bare_products, read_products
 from feedloom.catalog.translations import latest_values, read_translations
 from feedloom.functions.sql import exprs, literal, struct
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import union_all
-from feedloom.sources.formats import METAFIELDS
+from feedloom.sources.formats import INVENTORY, METAFIELDS
 from feedloom.sources.tables import read_table
 from feedloom.workspace import concurrently, stage
 
@@ -20,7 +20,7 @@ def module_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     readers = {
         "products": lambda: read_products(spark, data_dir),
         "meta": lambda: bare_products(read_table(spark, data_dir, METAFIELDS.table), export=METAFIELDS),
-        "inventory_item": lambda: read_inventory(spark, data_dir).items().where("product_id IS NOT NULL"),
+        "inventory_item": lambda: stocked_products(read_table(spark, data_dir, INVENTORY.table)),
         "translations": lambda: read_translations(spark, data_dir).entries(),
         "collections": lambda: read_collections(spark, data_dir).members(),
     }

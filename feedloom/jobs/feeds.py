@@ -6,15 +6,12 @@ All are the same export with different :class:`~feedloom.plans.settings.FeedSett
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.collections import LIST_COLUMNS, META_COLUMNS
-from feedloom.catalog.fields import OPTION_CELLS
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY, VARIANT_KEY
-from feedloom.functions.sql import exprs
 from feedloom.plans.export import export_feeds
 from feedloom.plans.modules import DEFAULT_PRODUCT_COLUMNS
 from feedloom.plans.settings import FeedSettings, comma_separated
 from feedloom.sinks.delimited import SINGLE_LINE_TSV, Dialect
 from feedloom.sinks.feeds import read_feed_lines
-from feedloom.sources.formats import VARIANT
 
 IDS = ("id", "item_group_id")
 PRODUCT_FEED_COLUMNS = (*IDS, *DEFAULT_PRODUCT_COLUMNS, "presentment_prices")
@@ -58,13 +55,11 @@ def wide_catalog_feed(
         compressed=True,
     )
     feeds = export_feeds(spark, data_dir, settings, out_dir).feeds
-    cells = feeds.data_records().selectExpr(
-        "shop_id", "posexplode(transform(cells, cell -> cell != '')) AS (slot, is_filled)"
-    )
-    filled = cells.groupBy("shop_id", "slot").agg(*exprs("count_if(is_filled) AS filled_count"))
+    cells = feeds.data_records().selectExpr("shop_id", "inline(arrays_zip(slots, cells)) AS (slot, cell)")
+    filled = cells.where("cell != ''").groupBy("shop_id", "slot").count()
     columns = feeds.layouts.selectExpr("shop_id", "row_count", "posexplode(header) AS (slot, column_name)")
-    return columns.join(filled, [*SHOP_KEY, "slot"]).selectExpr(
-        "shop_id", "slot + 1 AS column_no", "column_name", "row_count", "filled_count"
+    return columns.join(filled, [*SHOP_KEY, "slot"], "left").selectExpr(
+        "shop_id", "slot + 1 AS column_no", "column_name", "row_count", "coalesce(count, 0) AS filled_count"
     )
 
 
@@ -96,7 +91,7 @@ def metafield_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def metafield_split_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The metafield feed with one column per attribute name. Returns its filled cells, once per owner."""
     run = export_feeds(spark, data_dir, FeedSettings(modules=("meta",), metafields_split_columns=True), out_dir)
-    return run.modules["meta"].split_cells.select("shop_id", "column_name", "owner_id", "cell")
+    return run.modules["meta"].split_cells().select("shop_id", "column_name", "owner_id", "cell")
 
 
 def collection_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,14 +103,13 @@ def collection_feed(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def translation_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A feed with one column per locale and translated field. Returns its cells."""
     run = export_feeds(spark, data_dir, FeedSettings(modules=("translations",)), out_dir)
-    return run.modules["translations"].split_cells.select(*PRODUCT_KEY, "column_name", "cell")
+    return run.modules["translations"].found_cells_by(PRODUCT_KEY)
 
 
 def option_split_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The variants' feed with one column per option name in place of ``variant_names``. Returns those cells."""
     settings = FeedSettings(variant_names_split_columns=True, with_childless_products=False)
-    variants = export_feeds(spark, data_dir, settings, out_dir).modules["products"].export.first_records(VARIANT)
-    return variants.selectExpr(*VARIANT_KEY, f"explode({OPTION_CELLS}) AS (column_name, cell)")
+    return export_feeds(spark, data_dir, settings, out_dir).modules["products"].found_cells_by(VARIANT_KEY)
 
 
 def extra_fields_feed(

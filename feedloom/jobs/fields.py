@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.discovery import first_sightings
 from feedloom.catalog.fields import PRODUCT_FIELDS, VARIANT_FIELDS, fields_read
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY, VARIANT_KEY
 from feedloom.catalog.metafields import read_metafields, with_column_name
@@ -13,8 +12,8 @@ from feedloom.catalog.shops import tax_rates, with_shop
 from feedloom.catalog.translations import read_translations
 from feedloom.functions.sql import exprs, last_wins_map, or_no_items, struct, text_array
 from feedloom.functions.text import ascii_lower, or_empty
-from feedloom.operators.keyed import union_all
 from feedloom.operators.ordered import ordered_groups
+from feedloom.plans.headers import first_sightings
 from feedloom.plans.settings import FeedSettings, Scope, comma_separated
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import read_table
@@ -130,7 +129,6 @@ def discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         "meta": lambda: with_column_name(read_metafields(spark, data_dir, ["key", "namespace"]).attributes()),
         "translation": lambda: read_translations(spark, data_dir).entries(),
     }
-    found = zip(finders, concurrently(spark, finders.values()), strict=True)
-    names = union_all(first_sightings(rows).selectExpr("*", f"'{source}' AS source") for source, rows in found)
+    names = first_sightings(dict(zip(finders, concurrently(spark, finders.values()), strict=True)))
     numbered = ordered_groups(names, ["shop_id", "source"], ["first_seen"]).numbered("place").rows
     return numbered.selectExpr("shop_id", "source", "column_name", "CAST(place AS INT) AS column_no")

@@ -2,22 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.inventory import read_inventory
+from feedloom.catalog.inventory import stock_levels, stock_totals
 from feedloom.catalog.keys import VARIANT_KEY
 from feedloom.catalog.products import read_catalog
 from feedloom.functions.numbers import money, reported
 from feedloom.functions.sql import exprs
 from feedloom.functions.text import or_empty
+from feedloom.sources.formats import INVENTORY
+from feedloom.sources.tables import read_table
 from feedloom.workspace import concurrently
 
 
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's stock in the product export against the sum of its locations in the inventory export."""
-    catalog, inventory = concurrently(
+    variants, totals = concurrently(
         spark,
-        [lambda: read_catalog(spark, data_dir, variant=["inventoryQuantity"]), lambda: read_inventory(spark, data_dir)],
+        [
+            lambda: read_catalog(spark, data_dir, variant=["inventoryQuantity"]).variants(),
+            lambda: stock_totals(read_table(spark, data_dir, INVENTORY.table)),
+        ],
     )
-    both = catalog.variants().join(inventory.stock_totals(), VARIANT_KEY, "full")
+    both = variants.join(totals, VARIANT_KEY, "full")
     return both.selectExpr(
         *VARIANT_KEY,
         "variant.inventoryQuantity AS exported_quantity",
@@ -34,9 +39,10 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked stock at each location, valued at unit cost, by cost currency."""
-    levels = read_inventory(spark, data_dir).levels().where("tracked")
-    value = f"sum(greatest(stock, 0) * coalesce({money('item.cost')}, 0))"
-    return levels.groupBy("shop_id", "location_id", *exprs(f"{or_empty('item.currency')} AS currency")).agg(
+    levels = stock_levels(read_table(spark, data_dir, INVENTORY.table)).where("item.tracked")
+    value = f"sum(greatest(stock, 0) * coalesce({money('item.unitCost.amount')}, 0))"
+    currency = f"{or_empty('item.unitCost.currencyCode')} AS currency"
+    return levels.groupBy("shop_id", "location_id", *exprs(currency)).agg(
         *exprs(
             "count(*) AS level_count",
             "count_if(stock < 0) AS oversold_count",

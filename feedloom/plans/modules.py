@@ -1,22 +1,19 @@
 """The modules of a feed. Each turns one export into rows, columns and cells."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from feedloom.catalog import collections, inventory, metafields, shops, translations
-from feedloom.catalog.discovery import cell_maps
 from feedloom.catalog.fields import OPTION_CELLS, feed_field, fields_read
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY, VARIANT_KEY
 from feedloom.catalog.products import Catalog
 from feedloom.functions.sql import text_array
-from feedloom.functions.text import compact_json, json_list
+from feedloom.functions.text import json_list
 from feedloom.operators.joins import enrich
-from feedloom.operators.keyed import union_all
 from feedloom.plans.settings import Scope
 from feedloom.sources import formats
-from feedloom.sources.exports import Export
+from feedloom.sources.exports import Export, load_export
 from feedloom.sources.tables import Tables
 
 # The columns with which every feed starts.
@@ -63,15 +60,12 @@ class Module(ABC):
     def rows(self) -> DataFrame:
         """The feed's rows if this module leads: their ids, beside all that it would add to them."""
 
-    def by_product(self) -> DataFrame | None:
-        """What it adds to the rows of each product if another module leads."""
-        return None
-
-    def by_variant(self) -> DataFrame | None:
-        """What it adds to the rows of each variant if another module leads."""
+    def data_by(self, key: list[str]) -> DataFrame | None:
+        """What it adds to the rows of each product, or of each variant, if another module leads."""
         return None
 
     def add_shop_data(self, rows: DataFrame) -> DataFrame:
+        """Add what its cells need to know about each row's shop."""
         return rows
 
     def columns(self) -> str:
@@ -82,13 +76,17 @@ class Module(ABC):
         """SQL over a stitched row for each of its fixed columns."""
         return {}
 
+    def cell_maps(self) -> dict[str, str]:
+        """SQL over a stitched row for maps in which to look up its other fixed columns by name, in that order."""
+        return {}
+
     def found_names(self) -> DataFrame | None:
         """Every occurrence of a ``column_name`` that it finds in the data, with its place in the files."""
         return None
 
-    def found_cells(self) -> list[str]:
-        """SQL over a stitched row for maps from such names to cells, in the order to search them."""
-        return []
+    def found_cells_by(self, key: list[str]) -> DataFrame | None:
+        """The one ``cell`` that a product, or a variant, has under such a ``column_name``."""
+        return None
 
 
 class ProductsModule(Module):
@@ -106,8 +104,7 @@ class ProductsModule(Module):
         names += [name for name, wanted in optional.items() if wanted]
         self._computed = {name: sql for name in names if (sql := feed_field(name))}
         self._extras = [name for name in names if name not in ID_CELLS | self._computed]
-        self._options = [OPTION_CELLS] if needs.variant_names_split_columns else []
-        rules = [*self._computed.values(), *self._options]
+        rules = [*self._computed.values(), *([OPTION_CELLS] if needs.variant_names_split_columns else [])]
         self.catalog = Catalog(
             raw, fields_read(rules, "product"), fields_read(rules, "variant"), self._extras, audited=True
         )
@@ -116,11 +113,8 @@ class ProductsModule(Module):
     def rows(self) -> DataFrame:
         return self.catalog.variants_with_products(keep_childless=self.scope.needs.with_childless_products)
 
-    def by_product(self) -> DataFrame:
-        return self.catalog.products()
-
-    def by_variant(self) -> DataFrame:
-        return self.catalog.variants()
+    def data_by(self, key: list[str]) -> DataFrame:
+        return self.catalog.products() if key == PRODUCT_KEY else self.catalog.variants().drop("product_id")
 
     def add_shop_data(self, rows: DataFrame) -> DataFrame:
         if fields_read(self._computed.values(), "shop"):
@@ -146,13 +140,18 @@ class ProductsModule(Module):
         rates = {"tax_rates": "coalesce(tax_rates, '[]')"} if self.scope.needs.tax_countries else {}
         return self._computed | rates
 
+    def cell_maps(self) -> dict[str, str]:
+        return {"variant_extras": "variant.extras", "product_extras": "product.extras"} if self._extras else {}
+
     def found_names(self) -> DataFrame | None:
-        if not self._options:
+        if not self.scope.needs.variant_names_split_columns:
             return None
         return self.scope.where(self.catalog.option_names(), "settings.variant_names_split_columns")
 
-    def found_cells(self) -> list[str]:
-        return self._options + (["variant.extras", "product.extras"] if self._extras else [])
+    def found_cells_by(self, key: list[str]) -> DataFrame | None:
+        if key != VARIANT_KEY or not self.scope.needs.variant_names_split_columns:
+            return None
+        return self.scope.where(self.catalog.option_cells(), "settings.variant_names_split_columns")
 
 
 class InventoryModule(Module):
@@ -161,17 +160,16 @@ class InventoryModule(Module):
     format = formats.INVENTORY
 
     def load(self, raw: DataFrame) -> Export:
-        self.inventory = inventory.Inventory(raw, audited=True)
-        return self.inventory.export
+        return load_export(raw, self.format, inventory.ALL_FIELDS, audited=True)
 
     def rows(self) -> DataFrame:
-        texts = f"transform(reverse(levels), entry -> {inventory.level_json('entry', 'item.id')})"
+        texts = f"transform(reverse(levels), entry -> {inventory.level_json('entry')})"
         elements = f"IF(size(levels) > 0, {texts}, array('[]'))"
         by_location = "settings.with_levels AND settings.inventory_level_explode"
-        items = self.scope.attach(self.inventory.items_with_levels()).selectExpr(
+        items = self.scope.attach(inventory.items_with_levels(self.export)).selectExpr(
             *VARIANT_KEY,
             "product_id",
-            f"{compact_json('item')} AS inventory_item",
+            f"{inventory.ITEM_JSON} AS inventory_item",
             f"{inventory.FULFILLMENT_SERVICE} AS fulfillment_service",
             f"{inventory.INVENTORY_MANAGEMENT} AS inventory_management",
             f"IF({by_location}, {elements}, array({json_list(elements)})) AS level_cells",
@@ -203,32 +201,13 @@ class MetafieldsModule(Module):
         )
         return metafields.with_column_name(wanted, "settings.use_metafield_namespaces")
 
-    @cached_property
-    def split_cells(self) -> DataFrame:
-        return metafields.attribute_cells(self._attributes(split=True))
-
-    @cached_property
-    def _by_owner(self) -> DataFrame:
-        forms = [metafields.attribute_lists(self._attributes(split=False))]
-        if self.scope.needs.metafields_split_columns:
-            forms.append(cell_maps(self.split_cells, metafields.OWNER_KEY, "meta_cells"))
-        return union_all(forms)
-
-    def _by(self, owner: str) -> DataFrame:
-        values = [column for column in self._by_owner.columns if column not in metafields.OWNER_KEY]
-        return self._by_owner.where(f"owner_type = '{owner}'").selectExpr(
-            "shop_id", f"owner_id AS {owner}_id", *(f"{column} AS {owner}_{column}" for column in values)
-        )
-
     def rows(self) -> DataFrame:
-        with_variants = enrich(self.metafields.owners(), self.by_variant(), VARIANT_KEY)
-        return enrich(with_variants, self.by_product(), PRODUCT_KEY)
-
-    def by_product(self) -> DataFrame:
-        return self._by("product")
+        with_variants = enrich(self.metafields.owners(), self.data_by(VARIANT_KEY), VARIANT_KEY)
+        return enrich(with_variants, self.data_by(PRODUCT_KEY), PRODUCT_KEY)
 
-    def by_variant(self) -> DataFrame:
-        return self._by("variant")
+    def data_by(self, key: list[str]) -> DataFrame:
+        lists = _of_owners(metafields.attribute_lists(self._attributes(split=False)), key)
+        return lists.selectExpr(*key, f"meta AS {_owner_type(key)}_meta")
 
     def columns(self) -> str:
         return _if_on("NOT settings.metafields_split_columns", "product_meta", "variant_meta")
@@ -242,8 +221,20 @@ class MetafieldsModule(Module):
     def found_names(self) -> DataFrame | None:
         return self._attributes(split=True) if self.scope.needs.metafields_split_columns else None
 
-    def found_cells(self) -> list[str]:
-        return ["variant_meta_cells", "product_meta_cells"] if self.scope.needs.metafields_split_columns else []
+    def found_cells_by(self, key: list[str]) -> DataFrame | None:
+        return _of_owners(self.split_cells(), key) if self.scope.needs.metafields_split_columns else None
+
+    def split_cells(self) -> DataFrame:
+        return metafields.attribute_cells(self._attributes(split=True))
+
+
+def _owner_type(key: list[str]) -> str:
+    return "product" if key == PRODUCT_KEY else "variant"
+
+
+def _of_owners(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose owners have that kind of key, under it."""
+    return rows.where(f"owner_type = '{_owner_type(key)}'").withColumnRenamed("owner_id", key[-1])
 
 
 class TranslationsModule(Module):
@@ -256,21 +247,16 @@ class TranslationsModule(Module):
         self._entries = self.scope.where(source.entries(), "settings.translations_locale IN ('', locale)")
         return source.export
 
-    @cached_property
-    def split_cells(self) -> DataFrame:
-        return translations.latest_values(self._entries, ["column_name"]).withColumnRenamed("value", "cell")
-
     def rows(self) -> DataFrame:
-        return self.by_product()
-
-    def by_product(self) -> DataFrame:
-        return cell_maps(self.split_cells, PRODUCT_KEY, "translation_cells")
+        return self._entries.select(*PRODUCT_KEY).distinct()
 
     def found_names(self) -> DataFrame:
         return self._entries
 
-    def found_cells(self) -> list[str]:
-        return ["translation_cells"]
+    def found_cells_by(self, key: list[str]) -> DataFrame | None:
+        if key != PRODUCT_KEY:
+            return None
+        return translations.latest_values(self._entries, ["column_name"]).withColumnRenamed("value", "cell")
 
 
 class CollectionsModule(Module):
@@ -283,11 +269,11 @@ class CollectionsModule(Module):
         return self.collections.export
 
     def rows(self) -> DataFrame:
-        return self.by_product()
-
-    def by_product(self) -> DataFrame:
         return self.collections.by_product()
 
+    def data_by(self, key: list[str]) -> DataFrame | None:
+        return self.rows() if key == PRODUCT_KEY else None
+
     def columns(self) -> str:
         meta = _if_on("settings.with_collection_meta", *collections.META_COLUMNS)
         return f"concat({text_array(collections.LIST_COLUMNS)}, {meta})"

@@ -6,7 +6,7 @@ The rules are SQL over a row of ``export_requests``, so they serve a whole table
 from pyspark.sql import DataFrame
 
 from feedloom.catalog.keys import SHOP_KEY
-from feedloom.functions.sql import last_where, literal, literals, or_no_items, struct, text_array
+from feedloom.functions.sql import literal, literals, or_no_items, struct, text_array
 from feedloom.functions.text import comma_list, is_on, non_empty, or_empty
 from feedloom.operators.keyed import keep_last
 from feedloom.plans.filters import KNOWN_PRODUCT_FILTERS
@@ -49,7 +49,7 @@ SECRET_OPTIONS = tuple(
 
 def value_of(name: str, pairs: str = "connection_info") -> str:
     """The value of the last pair with that name; null if it is absent."""
-    return last_where(pairs, f"pair -> pair.name = {literal(name)}") + ".value"
+    return f"get(reverse({pairs}.value), CAST(array_position(reverse({pairs}.name), {literal(name)}) - 1 AS INT))"
 
 
 def _switch(name: str, default: bool = False) -> str:

@@ -5,15 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.discovery import first_sightings
-from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY, VARIANT_KEY
-from feedloom.functions.sql import exprs, let, lookup, or_no_items, ordered_list, text_array
+from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
+from feedloom.functions.sql import exprs, let, or_no_items, struct
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import empty_table, union_all
+from feedloom.plans.headers import Headers
 from feedloom.plans.modules import ID_CELLS, Module
 from feedloom.plans.settings import Scope, lead_module
-from feedloom.sinks.feeds import Feeds, count_rows
+from feedloom.sinks.feeds import Feeds
 from feedloom.workspace import stage
 
 _ROW_IDS = {"shop_id": "BIGINT", "product_id": "BIGINT", "variant_id": "BIGINT", "level_no": "INT"}
@@ -26,84 +26,69 @@ def stitch(spark: SparkSession, modules: Sequence[Module], scope: Scope, product
     Their ``rows`` have a text column for every fixed column of the modules, and ``level_no``. Rows go by product
     and variant id, or by variant id and level where inventory leads.
     """
-    cells = ID_CELLS | {name: sql for module in reversed(modules) for name, sql in module.cells().items()}
-    maps = [sql for module in modules for sql in module.found_cells()]
-    joined = _joined_rows(spark, modules, scope)
+    headers = Headers(modules, scope)
+    joined = _joined_rows(spark, modules, scope, headers)
     if products is not None:
         joined = enrich(joined, products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+
+    cells = ID_CELLS | {name: sql for module in reversed(modules) for name, sql in module.cells().items()}
+    maps = {name: sql for module in modules for name, sql in module.cell_maps().items()}
+    found = [column for column in ("found_for_product_id", "found_for_variant_id") if column in joined.columns]
     rows = scope.attach(joined).selectExpr(
         "shop_id",
         f"IF({_LEAD} = 'inventory_item', NULL, product_id) AS product_place",
         "variant_id AS variant_place",
         "level_no",
         *(f"{or_empty(sql)} AS {name}" for name, sql in cells.items()),
-        *(f"{sql} AS found_{number}" for number, sql in enumerate(maps)),
+        *(f"{sql} AS {name}" for name, sql in maps.items()),
+        *found,
     )
     rows = stage(rows, "feed_rows")
-    layouts = _layouts(rows, modules, scope, list(cells))
-
-    found = [f"try_element_at(found_{number}, slot.name)" for number in range(len(maps))]
-    cell = f"coalesce({', '.join(['get(fixed, slot.fixed_no)', *found])}, '')"
-    row_cells = let("fixed", f"array({', '.join(cells)})", f"transform(slots, slot -> {cell})")
-    return Feeds(rows, layouts, row_cells, ["product_place", "variant_place", "level_no"])
+    record = _record(list(cells), list(maps), found)
+    order = ["product_place", "variant_place", "level_no"]
+    return Feeds(rows, headers.layouts(rows, list(cells)), record, order, sparse=bool(found))
 
 
-def _joined_rows(spark: SparkSession, modules: Sequence[Module], scope: Scope) -> DataFrame:
+def _joined_rows(spark: SparkSession, modules: Sequence[Module], scope: Scope, headers: Headers) -> DataFrame:
     leads = [module for module in modules if module.name in scope.leads]
-    # A module that leads in every shop brings its data along; otherwise it is looked up like the others.
-    others = [module for module in modules if [module] != leads]
-    by_variant = _side_by_side((module.by_variant() for module in others), VARIANT_KEY)
-    by_product = _side_by_side((module.by_product() for module in others), PRODUCT_KEY)
-    lookups = [(table, key) for table, key in ((by_variant, VARIANT_KEY), (by_product, PRODUCT_KEY)) if table]
-
     no_rows = empty_table(spark, ", ".join(f"{name} {data_type}" for name, data_type in _ROW_IDS.items()))
     rows = union_all([no_rows, *(scope.where(lead.rows(), f"{_LEAD} = '{lead.name}'") for lead in leads)])
-    for table, key in lookups:
-        rows = enrich(rows.drop(*(set(table.columns) - set(_ROW_IDS))), table, key)
+
+    # A module that leads in every shop brings its data along; otherwise it is looked up like the others.
+    others = [module for module in modules if [module] != leads]
+    for key in (VARIANT_KEY, PRODUCT_KEY):
+        table = _side_by_side([*(module.data_by(key) for module in others), _found_cells(modules, headers, key)], key)
+        if table is not None:
+            rows = enrich(rows.drop(*(set(table.columns) - set(key))), table, key)
     return reduce(lambda so_far, module: module.add_shop_data(so_far), modules, rows)
 
 
-def _side_by_side(tables: Iterable[DataFrame | None], key: Sequence[str]) -> DataFrame | None:
+def _side_by_side(tables: Iterable[DataFrame | None], key: list[str]) -> DataFrame | None:
     """Tables with one row per key as one, so that the many feed rows are shuffled once for all of them."""
-    other_ids = set(_ROW_IDS) - set(key)
-    present = [table.drop(*other_ids) for table in tables if table is not None]
-    return reduce(lambda left, right: left.join(right, list(key), "full"), present) if present else None
-
-
-def _layouts(rows: DataFrame, modules: Sequence[Module], scope: Scope, computed: Sequence[str]) -> DataFrame:
-    """Each shop's header, and for each of its ``slots`` which of the ``computed`` columns fills it, if any."""
-    counts = count_rows(rows)
-    if scope.shops is None:
-        layouts = scope.attach(counts)
-    else:
-        layouts = scope.shops.join(counts, SHOP_KEY, "left").fillna(0, ["row_count"])
-
-    fixed = {module.name: module.columns() for module in modules}
-    whole = dict(fixed)
-    for module in modules:
-        if (names := module.found_names()) is not None:
-            column = f"{module.name}_names"
-            in_order = f"{ordered_list('column_name', ['first_seen'])} AS {column}"
-            found = first_sightings(names).groupBy(*SHOP_KEY).agg(*exprs(in_order))
-            layouts = layouts.join(found, SHOP_KEY, "left")
-            whole[module.name] = f"concat({fixed[module.name]}, {or_no_items(column)})"
-
-    fixed_no = f"IF(array_contains(fixed_names, name), array_position({text_array(computed)}, name), 0) - 1"
-    requests = [column for column in layouts.columns if column == "request_id"]
-    return layouts.selectExpr(
-        "*", f"{_in_request_order(whole)} AS header", f"{_in_request_order(fixed)} AS fixed_names"
-    ).selectExpr(
-        "shop_id",
-        *requests,
-        "row_count",
-        "header",
-        f"transform(header, name -> struct(name, CAST({fixed_no} AS INT) AS fixed_no)) AS slots",
-        "settings.dialect",
-        "settings.compressed",
-    )
-
-
-def _in_request_order(names_by_module: dict[str, str]) -> str:
-    """The id columns, then each requested module's names; a repeated name keeps its first place."""
-    own_names = lookup("module", names_by_module) if names_by_module else text_array(())
-    return f"array_union({text_array(ID_CELLS)}, flatten(transform(settings.modules, module -> {own_names})))"
+    present = [table for table in tables if table is not None]
+    return reduce(lambda left, right: left.join(right, key, "full"), present) if present else None
+
+
+def _found_cells(modules: Sequence[Module], headers: Headers, key: list[str]) -> DataFrame | None:
+    """Each product's or variant's cells in the columns found in the data, as one list that names their slots."""
+    ranked = [
+        cells.selectExpr(*key, "column_name", "cell AS text", f"{rank} AS rank")
+        for rank, module in enumerate(modules, 1)
+        if (cells := module.found_cells_by(key)) is not None
+    ]
+    if not ranked:
+        return None
+    placed = enrich(union_all(ranked), headers.slots, ["shop_id", "column_name"], "inner")
+    return placed.groupBy(*key).agg(*exprs(f"collect_list(struct(slot, rank, text)) AS found_for_{key[-1]}"))
+
+
+def _record(computed: Sequence[str], maps: Sequence[str], found: Sequence[str]) -> str:
+    """SQL for a row's cells in its shop's header order: all texts, or with ``found`` lists only the filled slots."""
+    sources = ["get(computed, fixed.source)", *(f"try_element_at({cells}, fixed.name)" for cells in maps), "''"]
+    text = f"coalesce({', '.join(sources)})"
+    entry = struct(slot="fixed.slot", rank="0", text=text) if found else text
+    fixed_cells = let("computed", f"array({', '.join(computed)})", f"transform(fixed_columns, fixed -> {entry})")
+    if not found:
+        return fixed_cells
+    offers = f"sort_array(concat({fixed_cells}, {', '.join(map(or_no_items, found))}))"
+    return let("offers", offers, "filter(offers, (offer, n) -> NOT offer.slot <=> get(offers, n - 1).slot)")

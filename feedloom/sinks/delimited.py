@@ -33,6 +33,21 @@ SINGLE_LINE_TSV = Dialect(delimiter="\t", escape="\\", stripped="\t\r\n", replac
 
 def record_text(cells: str, dialect: str) -> str:
     """One record, without its line feed, from an array of texts and a struct shaped like :class:`Dialect`."""
+    return f"concat_ws({dialect}.delimiter, transform({cells}, cell -> {_field(dialect)}))"
+
+
+def sparse_record_text(cells: str, slots: str, width: str, dialect: str) -> str:
+    """A record of ``width`` fields that are empty but for the ``cells`` in the ascending ``slots``.
+
+    A run of empty fields is one repeated delimiter, so a header of thousands of columns costs a row next to nothing.
+    """
+    lead_in = f"repeat({dialect}.delimiter, {slots}[n] - coalesce(get({slots}, n - 1), 0))"
+    rest = f"repeat({dialect}.delimiter, {width} - 1 - coalesce(try_element_at({slots}, -1), 0))"
+    return f"concat_ws('', transform({cells}, (cell, n) -> concat({lead_in}, {_field(dialect)})), {rest})"
+
+
+def _field(dialect: str) -> str:
+    """The lambda variable ``cell`` as it stands in a record."""
     enclosure, escape, stripped = (f"{dialect}.{name}" for name in ("enclosure", "escape", "stripped"))
     any_stripped = f"concat('[', {_regex_quoted(stripped)}, ']')"
     replaced = f"regexp_replace(cell, {any_stripped}, {_regex_quoted(f'{dialect}.replacement')})"
@@ -42,7 +57,7 @@ def record_text(cells: str, dialect: str) -> str:
     enclosed = f"IF({enclosure} = '', {clean}, concat({enclosure}, {escaped}, {enclosure}))"
     # Only stripping without a replacement can empty a field.
     filled = f"cell != '' AND ({dialect}.replacement != '' OR {clean} != '')"
-    return f"concat_ws({dialect}.delimiter, transform({cells}, cell -> IF({filled}, {enclosed}, '')))"
+    return f"IF({filled}, {enclosed}, '')"
 
 
 def _regex_quoted(text: str) -> str:

@@ -14,7 +14,7 @@ from feedloom.functions.sql import exprs, literal, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
-from feedloom.sinks.delimited import CSV, Dialect, record_text
+from feedloom.sinks.delimited import CSV, Dialect, record_text, sparse_record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.jsonl import read_numbered_lines
@@ -22,7 +22,7 @@ from feedloom.tuning import partitions_for, task_rows
 from feedloom.workspace import concurrently, stage, stage_and_measure
 
 FEED_FILES = "feeds"
-_FORMAT = ("row_count", "compressed", "dialect")
+_FORMAT = ("row_count", "width", "compressed", "dialect")
 
 # Where each shop's current feed lies. Consumers start here.
 FEED_INDEX = ShopTable(
@@ -38,15 +38,23 @@ class Feeds:
 
     ``layouts`` has a row per feed with its ``row_count``, ``header``, ``dialect`` and ``compressed``. ``cells``
     is the SQL for a row's array of texts, and ``order`` for its sort keys; both may use the layout's columns.
+    ``sparse`` cells are an array of ``slot`` and ``text`` instead, in slot order, that may leave empty ones out.
     """
 
     def __init__(
-        self, rows: DataFrame, layouts: DataFrame, cells: str, order: Sequence[str], key: Sequence[str] = ("shop_id",)
+        self,
+        rows: DataFrame,
+        layouts: DataFrame,
+        cells: str,
+        order: Sequence[str],
+        key: Sequence[str] = ("shop_id",),
+        *,
+        sparse: bool = False,
     ):
         self.rows = rows
-        self._cells, self._order, self._key = cells, order, key
+        self._cells, self._order, self._key, self._sparse = cells, order, key, sparse
         self.layouts, (self._largest, self._total, self._compressions, dialect) = stage_and_measure(
-            layouts,
+            layouts.selectExpr("*", "size(header) AS width"),
             "feed_layouts",
             "max(row_count)",
             "sum(row_count)",
@@ -54,17 +62,23 @@ class Feeds:
             "IF(min(dialect) = max(dialect), min(dialect), NULL)",
         )
         # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
-        self._text = record_text("cells", Dialect(*dialect).as_sql() if dialect else "dialect") + " AS record_text"
+        spelling = Dialect(*dialect).as_sql() if dialect else "dialect"
+        text = sparse_record_text("cells", "slots", "width", spelling) if sparse else record_text("cells", spelling)
+        self._text = f"{text} AS record_text"
 
     def data_records(self) -> DataFrame:
-        """The ``cells`` of every row, with its sortable ``place`` in the feed."""
-        return enrich(self.rows, self.layouts, self._key).selectExpr(
-            *self._key, *_FORMAT, f"{self._cells} AS cells", f"struct({', '.join(self._order)}) AS place"
+        """Every row's texts as ``cells``, their ``slots`` if they are sparse, and its sortable ``place``."""
+        records = enrich(self.rows, self.layouts, self._key).selectExpr(
+            *self._key, *_FORMAT, f"struct({', '.join(self._order)}) AS place", f"{self._cells} AS cells"
         )
+        if self._sparse:
+            return records.selectExpr("* EXCEPT (cells)", "cells.text AS cells", "cells.slot AS slots")
+        return records
 
     def records(self) -> DataFrame:
         """The data records and the headers, whose place is null and so sorts first."""
-        return self.data_records().union(self.layouts.selectExpr(*self._key, *_FORMAT, "header", "NULL"))
+        slots = ["sequence(0, width - 1)"] if self._sparse else []
+        return self.data_records().union(self.layouts.selectExpr(*self._key, *_FORMAT, "NULL", "header", *slots))
 
     def numbered_texts(self) -> DataFrame:
         """Every record as ``record_text``, with its ``record_no``; 0 is the header."""

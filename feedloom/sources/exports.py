@@ -136,7 +136,7 @@ def decode_in_blocks(
     if kinds is not None:
         lines = lines.where(may_be_of_kind(kinds))
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    if split_count(raw) * 4 <= cores:
+    if split_count(raw) * 2 <= cores:
         lines = lines.repartition(cores, *FILE, "block")
     decoded = decode(lines, export, fields, extras)
     return decoded if kinds is None else decoded.where(is_of_kind(kinds))
