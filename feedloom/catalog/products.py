@@ -80,6 +80,21 @@ class Catalog:
         """All products with their ``variant_count``."""
         return self.products().join(self.variant_counts(), PRODUCT_KEY, "left").fillna(0, ["variant_count"])
 
+    def pictured_products(self) -> DataFrame:
+        """The products with an own medium that has a url. Needs their ``media``, but builds no list of them."""
+        own_media = self.export.records(MEDIUM).where(f"variant_id IS NULL AND {_IMAGE}.url != ''")
+        pictured_lines = own_media.select(*PRODUCT_KEY, "file_id", "product_line").distinct()
+        return self.export.under_first_lines(pictured_lines, PRODUCT)
+
+    def first_prices_by_currency(self) -> DataFrame:
+        """Each variant's first presentment ``amount`` in each ``currency``. Needs its ``presentmentPrices``."""
+        key = [*VARIANT_KEY, "file_id", "variant_line"]
+        prices = self.export.records(PRESENTMENT_PRICE).selectExpr(
+            *key, "line_no", "presentment.price.currencyCode AS currency", "presentment.price.amount"
+        )
+        firsts = keep_first(prices, ["currency", *key], ["line_no"]).drop("line_no")
+        return self.export.under_first_lines(firsts, VARIANT)
+
     def option_names(self) -> DataFrame:
         """The ``column_name`` of every selected option on any variant line, with its ``list_place``."""
         options = self.export.records(VARIANT).selectExpr(
@@ -89,7 +104,8 @@ class Catalog:
 
     def option_cells(self) -> DataFrame:
         """Each variant's ``cell`` under every option's ``column_name``."""
-        lines = self.export.records(VARIANT).selectExpr(*LINE, "variant_id", "struct(variant.selectedOptions) AS variant")
+        only_options = "struct(variant.selectedOptions) AS variant"
+        lines = self.export.records(VARIANT).selectExpr(*LINE, "variant_id", only_options)
         variants = keep_first(lines, VARIANT_KEY, FILE_ORDER)
         return variants.selectExpr(*VARIANT_KEY, f"explode({OPTION_CELLS}) AS (column_name, cell)")
 

@@ -58,7 +58,8 @@ def _run(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     job = categories.category_feed_job(spark, args.data) if args.stream == CATEGORY_STREAM else STREAMS[args.stream]
-    query = job.start(Store(spark, args.out), args.incoming, files_per_batch=args.files_per_batch, interval=args.interval)
+    store = Store(spark, args.out)
+    query = job.start(store, args.incoming, files_per_batch=args.files_per_batch, interval=args.interval)
     query.awaitTermination()
 
 

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterable
+from dataclasses import is_dataclass
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +32,19 @@ def struct(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
+def constants(settings: Any, **overrides: str) -> str:
+    """A dataclass of switches, texts and such dataclasses as a struct; ``overrides`` are SQL for some of its fields."""
+
+    def constant(value: Any) -> str:
+        if is_dataclass(value):
+            return constants(value)
+        if isinstance(value, bool):
+            return str(value)
+        return literal(value) if isinstance(value, str) else text_array(value)
+
+    return struct(**{name: constant(value) for name, value in vars(settings).items()} | overrides)
+
+
 def lookup(value: str, table: dict[str, str], default: str = "NULL") -> str:
     """The expression that ``table`` holds for the text ``value``."""
     branches = " ".join(f"WHEN {literal(key)} THEN {result}" for key, result in table.items())

@@ -9,7 +9,7 @@ from feedloom.catalog.categories import decode_nodes
 from feedloom.functions.gid import gid_id, gid_type
 from feedloom.functions.sql import exprs, literal, lookup, struct
 from feedloom.functions.text import ascii_lower
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import matching
 from feedloom.operators.keyed import union_all
 from feedloom.sinks.quarantine import write_quarantine
 from feedloom.sinks.store import Store
@@ -103,8 +103,7 @@ def file_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
         def hand_on(export: Export) -> None:
             accepted = verdicts.where(f"accepted AND source_table = '{export.format.table}'").select(*FILE)
-            lines = enrich(export.raw, accepted, FILE, "left_semi").select(*export.raw.columns)
-            release.write(f"{export.format.table}.parquet", lines)
+            release.write(f"{export.format.table}.parquet", matching(export.raw, accepted))
 
         concurrently(spark, [partial(hand_on, export) for export in exports])
     return verdicts

@@ -12,6 +12,7 @@ from feedloom.catalog.shops import tax_rates, with_shop
 from feedloom.catalog.translations import read_translations
 from feedloom.functions.sql import exprs, last_wins_map, or_no_items, struct, text_array
 from feedloom.functions.text import ascii_lower, or_empty
+from feedloom.operators.joins import matching
 from feedloom.operators.ordered import ordered_groups
 from feedloom.plans.headers import first_sightings
 from feedloom.plans.settings import FeedSettings, Scope, comma_separated
@@ -106,14 +107,14 @@ def product_option_values(spark: SparkSession, data_dir: str) -> DataFrame:
     named = "filter(product.options, o -> o.name IS NOT NULL)"
     by_name = last_wins_map(f"transform({named}, o -> {struct(key=ascii_lower('o.name'), value='o')})")
     declared = catalog.products().selectExpr(*PRODUCT_KEY, f"explode({by_name}) AS (option_name, option)")
-    offered = (
-        catalog.variants()
-        .selectExpr(*PRODUCT_KEY, "inline(variant.selectedOptions)")
-        .groupBy(*PRODUCT_KEY, *exprs(f"{ascii_lower('name')} AS option_name"))
-        .agg(*exprs("collect_set(value) AS offered"))
-    )
+    key = [*PRODUCT_KEY, "option_name"]
+    selected = catalog.variants().selectExpr(*PRODUCT_KEY, "inline(variant.selectedOptions)")
+    selected = selected.selectExpr(*PRODUCT_KEY, f"{ascii_lower('name')} AS option_name", "value")
+    # Only declared values are gathered, so the list is bounded however many variants a product has.
+    in_use = matching(declared.selectExpr(*key, "explode(option.values) AS value"), selected)
+    offered = in_use.groupBy(*key).agg(*exprs("collect_set(value) AS offered"))
     values = or_no_items("option.values")
-    return declared.join(offered, [*PRODUCT_KEY, "option_name"], "left").selectExpr(
+    return declared.join(offered, key, "left").selectExpr(
         *PRODUCT_KEY,
         "option_name",
         "option.position AS option_position",

@@ -9,9 +9,10 @@ from feedloom.catalog.market_prices import decode_prices, latest_market_prices
 from feedloom.catalog.products import read_catalog
 from feedloom.catalog.translations import latest_values, read_translations
 from feedloom.functions.numbers import money, reported
-from feedloom.functions.sql import first_where, literal
+from feedloom.functions.sql import literal
 from feedloom.functions.text import compact_json, or_empty
 from feedloom.operators.joins import enrich
+from feedloom.sinks.delimited import STANDARD_CSV
 from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.quarantine import QUARANTINE, quarantine_rows
 from feedloom.sinks.store import Store
@@ -38,14 +39,13 @@ def contextual_price_export(spark: SparkSession, data_dir: str, out_dir: str | N
         "coalesce(nullif(country, ''), 'unspecified') AS market",
     )
     odd_countries = raw.where(r"NOT coalesce(country, '') RLIKE r'\A[A-Z]{2}\z'").select("shop_id", "country")
+    columns, per_market = ["id", "contextual_price"], ["shop_id", "market"]
 
     with Store(spark, out_dir).publish("market_prices") as release:
         feeds, *_ = concurrently(
             spark,
             [
-                partial(
-                    uniform_feeds, prices.distinct(), ["id", "contextual_price"], FILE_ORDER, key=["shop_id", "market"]
-                ),
+                partial(uniform_feeds, prices.distinct(), columns, FILE_ORDER, STANDARD_CSV, key=per_market),
                 partial(release.write, QUARANTINE, quarantine_rows(lines, PRICES.table).distinct()),
                 partial(release.write, "odd_countries", odd_countries.distinct()),
             ],
@@ -86,12 +86,12 @@ def localized_market_feed(
 
 def market_price_gaps(spark: SparkSession, data_dir: str, *, tolerance_percent: int = 1) -> DataFrame:
     """Variants whose price in a market differs from the feed's price in the same currency."""
-    variants = read_catalog(spark, data_dir, variant=["presentmentPrices"]).variants()
+    presented = read_catalog(spark, data_dir, variant=["presentmentPrices"]).first_prices_by_currency()
     markets = latest_market_prices(read_table(spark, data_dir, PRICES.table).where("country IS NOT NULL"))
-    same_currency = first_where("variant.presentmentPrices", "p -> p.price.currencyCode = currency")
+    key, amount = [*VARIANT_KEY, "currency"], money("amount")
+    in_feed = presented.selectExpr(*key, f"{amount} AS feed")
     return (
-        enrich(markets, variants, VARIANT_KEY, "inner")
-        .selectExpr("*", f"{money('amount')} AS market", f"{money(f'{same_currency}.price.amount')} AS feed")
+        enrich(markets.selectExpr(*key, "country", f"{amount} AS market"), in_feed, key, "inner")
         .where(f"abs(market - feed) * 100 > abs(feed) * {tolerance_percent}")
         .selectExpr(
             *VARIANT_KEY,

@@ -11,6 +11,7 @@ from feedloom.functions.sql import exprs
 from feedloom.functions.text import ascii_lower, or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
+from feedloom.sources.formats import PRODUCT
 
 _PRICE = money("variant.price")
 
@@ -20,7 +21,7 @@ ISSUES = {
     "bad_gtin": f"variant.barcode != '' AND NOT {is_valid_gtin('variant.barcode')}",
     "no_price": f"coalesce({_PRICE}, 0) = 0",
     "sale_not_lower": f"{_PRICE} >= {money('variant.compareAtPrice')}",
-    "no_image": f"{or_empty('variant.image.url')} = '' AND NOT has_media",
+    "no_image": f"{or_empty('variant.image.url')} = '' AND has_media IS NULL",
     "no_description": "NOT has_description",
     "no_weight": """variant.inventoryItem.requiresShipping
         AND coalesce(variant.inventoryItem.measurement.weight.value, 0) = 0""",
@@ -30,11 +31,10 @@ ISSUES = {
 def feed_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each reason that a sales channel has to refuse a variant."""
     catalog = read_catalog(spark, data_dir, ["descriptionHtml", "media"], fields_read(ISSUES.values(), "variant"))
-    products = catalog.products().selectExpr(
-        *PRODUCT_KEY,
-        f"{or_empty('product.descriptionHtml')} != '' AS has_description",
-        "exists(product.media, medium -> medium.src != '') AS has_media",
+    described = catalog.export.first_records(PRODUCT).selectExpr(
+        *PRODUCT_KEY, f"{or_empty('product.descriptionHtml')} != '' AS has_description"
     )
+    products = described.join(catalog.pictured_products().selectExpr("*", "true AS has_media"), PRODUCT_KEY, "left")
     found = ", ".join(f"IF({applies}, '{issue}', NULL)" for issue, applies in ISSUES.items())
     return enrich(catalog.variants(), products, PRODUCT_KEY).selectExpr(
         *VARIANT_KEY, f"explode(array_compact(array({found}))) AS issue", "product_id"

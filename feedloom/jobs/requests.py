@@ -12,7 +12,7 @@ from feedloom.functions.sql import exprs, or_no_items
 from feedloom.functions.text import comma_list, or_empty
 from feedloom.functions.times import utc_text
 from feedloom.jobs.feeds import PRODUCT_FEED_COLUMNS
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.operators.keyed import unknown_rows
 from feedloom.plans import requests
 from feedloom.plans.export import write_export
@@ -21,7 +21,7 @@ from feedloom.plans.settings import FeedSettings, Scope, lead_module
 from feedloom.sinks.feeds import FEED_INDEX
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import read_table
-from feedloom.workspace import stage, unused_path
+from feedloom.workspace import concurrently, stage, unused_path
 
 _REQUEST_KEY = ["shop_id", "request_id"]
 _MODULE_COLUMNS = (
@@ -47,8 +47,9 @@ def requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, out_dir)
     pending = Scope.per_shop(unknown_rows(due, FEED_INDEX.read(store), _REQUEST_KEY))
     with store.publish("requested_feeds") as release:
-        release.write("refused_requests", requests.refusals(checked).distinct(), restates=True)
-        write_export(release, partial(read_table, spark, data_dir), pending)
+        serve = partial(write_export, release, partial(read_table, spark, data_dir), pending)
+        refuse = partial(release.write, "refused_requests", requests.refusals(checked).distinct(), restates=True)
+        concurrently(spark, [serve, refuse])
     served = due.join(FEED_INDEX.read(store), _REQUEST_KEY)
     return served.selectExpr(*_REQUEST_KEY, *_MODULE_COLUMNS, "row_count")
 
@@ -124,7 +125,7 @@ def requested_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = _read_requests(spark, data_dir).selectExpr(*_REQUEST_KEY, f"explode({numbers}) AS product_id")
 
     catalog = read_catalog(spark, data_dir, product=["title"])
-    variants = enrich(catalog.variants(), asked.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
+    variants = matching(catalog.variants(), asked.select(*PRODUCT_KEY))
     variant_lists = variants.groupBy(*PRODUCT_KEY).agg(*exprs("sort_array(collect_list(variant_id)) AS ids"))
     answers = catalog.products().join(variant_lists, PRODUCT_KEY, "left")
     return enrich(asked.distinct(), answers, PRODUCT_KEY).selectExpr(

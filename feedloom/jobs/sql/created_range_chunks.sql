@@ -1,6 +1,7 @@
 -- uses: counted_products
 WITH starts AS (
-    SELECT shop_id, unnest(range(coalesce(created_at, '2006-01-01'), TIMESTAMP '2024-04-01', INTERVAL 90 DAY)) AS range_start
+    SELECT shop_id,
+        unnest(range(coalesce(created_at, '2006-01-01'), TIMESTAMP '2024-04-01', INTERVAL 90 DAY)) AS range_start
     FROM shops
 ),
 chunks AS (

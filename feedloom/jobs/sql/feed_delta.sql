@@ -3,7 +3,9 @@ WITH aged AS (
     SELECT *, dense_rank() OVER (PARTITION BY shop_id ORDER BY pull_no DESC) AS age FROM listings
     QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY shop_id, pull_no, product_id)
 ),
-sides AS (SELECT shop_id, variant_id, age, arg_max(v, fetch_id) AS v FROM aged WHERE variant_id IS NOT NULL GROUP BY ALL)
+sides AS (
+    SELECT shop_id, variant_id, age, arg_max(v, fetch_id) AS v FROM aged WHERE variant_id IS NOT NULL GROUP BY ALL
+)
 SELECT shop_id, variant_id,
     CASE WHEN o.age IS NULL THEN 'added' WHEN n.age IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
     if(change_type != 'changed', '', concat_ws(',',

@@ -3,7 +3,9 @@ WITH judged AS (
     SELECT shop_id, variant_id, product_id, concat(v ->> 'barcode') AS code, [
         if(code = '', 'no_gtin', NULL),
         if(code = '' OR code SIMILAR TO '[0-9]{8}|[0-9]{12,14}' AND ltrim(code, '0') != ''
-            AND list_sum([try_cast(d AS INT) * if(n % 2 = 0, 3, 1) FOR d, n IN string_split(reverse(code), '')]) % 10 = 0,
+            AND list_sum([
+                try_cast(d AS INT) * if(n % 2 = 0, 3, 1) FOR d, n IN string_split(reverse(code), '')
+            ]) % 10 = 0,
             NULL, 'bad_gtin'),
         if(amount != 0, NULL, 'no_price'),
         if(amount >= compare_at_amount, 'sale_not_lower', NULL),

@@ -3,7 +3,8 @@ WITH totals AS (
     SELECT shop_id, variant_id, count(stock) AS levels, sum(stock)::BIGINT AS level_total
     FROM inventory_items LEFT JOIN inventory_levels USING (shop_id, variant_id) GROUP BY ALL
 )
-SELECT shop_id, variant_id, (v ->> 'inventoryQuantity')::BIGINT AS exported_quantity, coalesce(levels, 0) AS level_count,
+SELECT shop_id, variant_id, (v ->> 'inventoryQuantity')::BIGINT AS exported_quantity,
+    coalesce(levels, 0) AS level_count,
     level_total,
     CASE
         WHEN levels IS NULL THEN 'only_products'

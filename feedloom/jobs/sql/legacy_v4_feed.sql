@@ -1,14 +1,15 @@
 -- uses: latest_listings, storefronts
 WITH prepared AS (
-    SELECT l.*, products_url, [v.option1, v.option2, v.option3] AS chosen, v.price != '' AND v.compare_at_price != '' AS on_sale,
-        [{'name': translate(o.name, @ascii_case), 'value': if(o.position > 0, chosen[o.position], NULL)} FOR o IN options]
+    SELECT l.*, products_url, v.price != '' AND v.compare_at_price != '' AS on_sale,
+        MAP {1: v.option1, 2: v.option2, 3: v.option3} AS chosen,
+        [{'name': translate(o.name, @ascii_case), 'value': chosen[o.position]} FOR o IN options]
             AS named
     FROM latest_listings l LEFT JOIN storefronts USING (shop_id)
 )
 SELECT shop_id, concat(COLUMNS(* EXCLUDE shop_id)) FROM (
     SELECT shop_id, product_id AS item_group_id, title AS parent_title, body_html AS description, vendor AS brand,
         product_type, products_url || concat(handle) || '?variant=' || v.id AS link, tags, v.id,
-        if(v.id IS NULL, NULL, product_id) AS product_id, v.title AS child_title,
+        product_id, v.title AS child_title,
         if(on_sale, v.compare_at_price, v.price) AS price, if(on_sale, v.price, '') AS sale_price, v.sku,
         v.fulfillment_service, if(v.id IS NULL, NULL, v.requires_shipping IS TRUE) AS requires_shipping,
         if(v.id IS NULL, NULL, v.taxable IS TRUE) AS taxable, v.barcode AS gtin, v.inventory_quantity,

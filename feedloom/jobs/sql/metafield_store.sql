@@ -15,4 +15,5 @@ cut AS (
 )
 SELECT shop_id, owner_type, owner_id, store_key, store_value, store_value != document AS truncated
 FROM cut
-QUALIFY row_number() OVER (PARTITION BY shop_id, owner_type, owner_id, store_key ORDER BY file_id DESC, line_no DESC) = 1
+WINDOW same_key AS (PARTITION BY shop_id, owner_type, owner_id, store_key ORDER BY file_id DESC, line_no DESC)
+QUALIFY row_number() OVER same_key = 1

@@ -1,7 +1,7 @@
 -- uses: product_attributes, variant_cells
 SELECT shop_id, concat(variant_id) AS id, concat(p.product_id) AS item_group_id,
     parent_title, description, brand, product_type, tags, published_status, additional_image_link, publications,
-    concat(v.product_id) AS product_id, concat(child_title) AS child_title, concat(gtin) AS gtin,
+    concat(p.product_id) AS product_id, concat(child_title) AS child_title, concat(gtin) AS gtin,
     concat(requires_shipping) AS requires_shipping, concat(taxable) AS taxable, concat(weight) AS weight,
     concat(weight_unit) AS weight_unit, concat(price) AS price, concat(inventory_item_id) AS inventory_item_id,
     concat(inventory_quantity) AS inventory_quantity, '' AS inventory_management,

@@ -14,7 +14,8 @@ WITH judged AS (
             if(coalesce(options['oauth_token'], options['password'], '') = '', 'token', NULL),
             if(regexp_full_match(options['shop_name'], '[A-Za-z0-9_-]+'), NULL, 'shop_name'),
             if(NOT string_split(options['data_types'], ',') <@ [
-                'products', 'inventory_item', 'meta', 'translations', 'collections', 'inventory_level', 'collections_meta'
+                'products', 'inventory_item', 'meta', 'translations', 'collections',
+                'inventory_level', 'collections_meta'
             ], 'data_types', NULL),
             if(len(unknown_filters) > 0, 'product_filters', NULL),
             if(len([f FOR f IN meta_filters IF f.name IS DISTINCT FROM 'namespace']) > 0, 'meta_filters', NULL),

@@ -1,7 +1,8 @@
 -- uses: request_validation, request_settings
 -- uses: product_feed, metafield_feed, translation_feed, collection_feed, inventory_feed, location_feed
 WITH served AS (
-    SELECT shop_id, s.*, if(driver = 'inventory_item' AND with_levels AND inventory_level_explode, 'levels', driver) AS feed
+    SELECT shop_id, s.*,
+        if(driver = 'inventory_item' AND with_levels AND inventory_level_explode, 'levels', driver) AS feed
     FROM requests JOIN request_validation USING (request_id) JOIN request_settings s USING (request_id)
     WHERE valid AND shop_id IS NOT NULL AND request_type IS DISTINCT FROM 'list'
     QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY requested_at DESC, request_id DESC) = 1

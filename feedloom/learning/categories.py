@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from feedloom.sinks.store import Store
 from feedloom.sources.tables import read_table
 from feedloom.workspace import stage
 
-# Words are hashed into this many features, which fixes the model's size however many products there are.
-WORD_FEATURES = 2**16
+# The model knows this many of the commonest words, which bounds its size however many products there are.
+VOCABULARY_SIZE = 2**17
 
 
 def fit_category_model(examples: DataFrame) -> PipelineModel:
@@ -25,8 +25,8 @@ def fit_category_model(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
     scorer = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
-            NaiveBayes(labelCol="label_no"),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            NaiveBayes(labelCol="label_no", smoothing=TEXT_WEIGHTS["title"]),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
     )

@@ -25,6 +25,6 @@ def product_words() -> str:
 
 
 def weighted_product_words() -> str:
-    """The words in each text of the struct ``product``, repeated by the text's weight."""
+    """The words in each text of the struct ``product``, repeated by the text's weight; never none."""
     bags = (f"flatten(array_repeat({_distinct_words(field)}, {weight}))" for field, weight in TEXT_WEIGHTS.items())
-    return f"concat({', '.join(bags)})"
+    return f"concat(array('<product>'), {', '.join(bags)})"

@@ -55,7 +55,7 @@ def map_product_types(products: DataFrame, min_confidence: float = 0.6) -> DataF
     types = counts.groupBy(*_OWN_TYPE, "product_type").agg(
         *exprs("sum(count) AS product_count", "sum(IF(path IS NULL, 0, count)) AS categorised_count")
     )
-    doubt = f"CASE WHEN confidence IS NULL THEN 'no_evidence' WHEN confidence < {min_confidence} THEN 'low_confidence' END"
+    doubt = f"IF(confidence IS NULL, 'no_evidence', IF(confidence < {min_confidence}, 'low_confidence', NULL))"
     return enrich(types, best, _OWN_TYPE).selectExpr(
         "shop_id",
         "product_type",
@@ -73,7 +73,7 @@ def _capped_by_ancestors(scored: DataFrame) -> DataFrame:
     """No path is more certain than those above it, so a short path that disagrees counts against a long one."""
     ancestors = scored.selectExpr(*_OWN_TYPE, "category_path AS ancestor", "confidence")
     return (
-        scored.selectExpr(*_OWN_TYPE, "level", "category_path", f"explode({leading_paths('category_path')}) AS ancestor")
+        scored.selectExpr("* EXCEPT (confidence)", f"explode({leading_paths('category_path')}) AS ancestor")
         .join(ancestors, [*_OWN_TYPE, "ancestor"], "left")
         .groupBy(*_OWN_TYPE, "level", "category_path")
         .agg(*exprs("min(coalesce(confidence, 0)) AS confidence"))
@@ -84,7 +84,8 @@ def _shared_shares(own_votes: DataFrame) -> DataFrame:
     """Each path's ``share`` of all shops' votes for a type at its depth. A blank vote keeps thin evidence low."""
     path = ["level", "category_path"]
     last_name = f"element_at({path_names('category_path')}, -1)"
-    namesakes = own_votes.select(*path).distinct().selectExpr(f"{type_key(last_name)} AS type_key", *path, "1L AS votes")
+    tree = own_votes.select(*path).distinct()
+    namesakes = tree.selectExpr(f"{type_key(last_name)} AS type_key", *path, "1L AS votes")
     votes = namesakes.union(own_votes.select(*namesakes.columns)).where("type_key != ''")
     tallies = votes.groupBy("type_key", *path).agg(*exprs("sum(votes) AS votes"))
     totals = tallies.groupBy("type_key", "level").agg(*exprs("sum(votes) + 1 AS total"))
@@ -100,7 +101,8 @@ def product_type_mapping(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     catalog = read_catalog(spark, data_dir, product=["productType"])
     paths = product_paths(catalog.variants(), read_table(spark, data_dir, "category_nodes"))
-    products = catalog.products().join(paths, PRODUCT_KEY, "left").selectExpr("*", "product.productType AS product_type")
+    typed = catalog.products().selectExpr(*PRODUCT_KEY, "product.productType AS product_type")
+    products = typed.join(paths, PRODUCT_KEY, "left")
     mappings = stage(map_product_types(products), "type_mappings")
     with Store(spark, out_dir).publish("product_types") as release:
         release.write("rules", mappings.where("NOT needs_review").drop("needs_review", "review_reason"))

@@ -19,7 +19,10 @@ from feedloom.sinks.store import Store
 from feedloom.workspace import stage
 
 # Terms are hashed into this many features, which fixes the model's size however many variants there are.
-TERM_FEATURES = 2**15
+TERM_FEATURES = 2**14
+# Most words say nothing about weight. The penalty that drops them shrinks, like their noise, as examples grow.
+PENALTY = 0.07
+MAX_PASSES = 12
 # The range in which an estimate is kept, should the terms of an odd listing add up to nonsense.
 MIN_GRAMS, MAX_GRAMS = 0.001, 1e9
 
@@ -46,13 +49,20 @@ def weight_examples(catalog: Catalog) -> DataFrame:
     )
 
 
-def fit_weight_model(examples: DataFrame) -> PipelineModel:
-    """A ridge regression on the logarithm of the weight, so that each term multiplies the estimate by a factor."""
+def fit_weight_model(examples: DataFrame, total_influence: float) -> PipelineModel:
+    """A lasso regression on the logarithm of the weight, so that each term multiplies the estimate by a factor."""
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="terms", outputCol="term_features", numFeatures=TERM_FEATURES, binary=True),
             VectorAssembler(inputCols=["term_features", "log_price"], outputCol="features"),
-            LinearRegression(labelCol="log_grams", weightCol="influence", regParam=0.005, standardization=False, maxIter=15),
+            LinearRegression(
+                labelCol="log_grams",
+                weightCol="influence",
+                regParam=PENALTY / math.sqrt(total_influence),
+                elasticNetParam=1.0,
+                standardization=False,
+                maxIter=MAX_PASSES,
+            ),
         ]
     )
     return pipeline.fit(examples.selectExpr("*", "ln(known_grams) AS log_grams"))
@@ -68,12 +78,12 @@ def weight_imputation(spark: SparkSession, data_dir: str, out_dir: str | None =
     variants = stage(weight_examples(catalog), "weight_examples")
     known = [*VARIANT_KEY, "known_grams", "held_out"]
     training = variants.where("known_grams IS NOT NULL AND NOT held_out")
-    (median,) = training.selectExpr("approx_percentile(known_grams, 0.5)").first()
+    median, total_influence = training.selectExpr("approx_percentile(known_grams, 0.5)", "sum(influence)").first()
     if median is None:
         return variants.selectExpr(*known, "CAST(NULL AS DOUBLE) AS predicted_grams")
 
     with Store(spark, out_dir).publish("weight_model") as release:
-        fit_weight_model(training).save(release.add("model"))
+        fit_weight_model(training, total_influence).save(release.add("model"))
         scored = PipelineModel.load(release.path("model")).transform(variants)
         estimate = f"exp(least(greatest(prediction, {math.log(MIN_GRAMS)}D), {math.log(MAX_GRAMS)}D))"
         predictions = release.write("predictions", scored.selectExpr(*known, f"{estimate} AS predicted_grams"))

@@ -16,3 +16,8 @@ def enrich(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     fingerprint = f"xxhash64({', '.join(key)}) AS key_hash"
     joined = rows.selectExpr("*", fingerprint).join(table.selectExpr("*", fingerprint), ["key_hash", *key], how)
     return joined.drop("key_hash")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all its columns."""
+    return enrich(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)

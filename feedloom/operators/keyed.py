@@ -23,7 +23,8 @@ def _keep(rows: DataFrame, key: Sequence[str], order: Sequence[str], chooser: st
     values = [column for column in rows.columns if column not in key]
     winner = f"{chooser}(struct({', '.join(values)}), struct({', '.join(order)})) AS winner"
     columns = [column if column in key else f"winner.{column}" for column in rows.columns]
-    return rows.groupBy(*key).agg(*exprs(winner)).selectExpr(*columns)
+    # This aggregate sorts by its key, which is quickest if the most varied column, by convention the last, leads.
+    return rows.groupBy(*reversed(key)).agg(*exprs(winner)).selectExpr(*columns)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -10,6 +10,9 @@ from feedloom.operators.joins import enrich
 from feedloom.tuning import task_rows
 from feedloom.workspace import stage
 
+# A member of more sets than this would pair too many of them.
+WIDESPREAD = 16
+
 _SET = ["scope", "set_id"]
 _MEMBER = ["scope", "member"]
 
@@ -55,17 +58,10 @@ def _similar_distinct_sets(members: DataFrame, min_percent: int) -> DataFrame:
     """Similar pairs of a ``small`` and a ``large`` set, by prefix filtering.
 
     A similar pair shares a known part of the smaller set, so fewer members than that can be held back and the two
-    still meet on one of the others. The most widespread members are the ones held back, which keeps a member that
-    is in every set from pairing them all. They are only looked up for the pairs that could reach the threshold if
-    all of them matched.
+    still meet on one of the others. Held-back members are only looked up for the pairs that could reach the
+    threshold if all of them matched.
     """
-    spread = members.groupBy(*_MEMBER).agg(*exprs("count(*) AS spread"))
-    # Any members will do for correctness, so a huge set is ranked in independent pieces.
-    piece = f"PARTITION BY scope, set_id, pmod(xxhash64(member), size DIV {task_rows(members.sparkSession)} + 1)"
-    rank = f"row_number() OVER ({piece} ORDER BY spread DESC, member)"
-    held_back = f"{rank} * 100L <= {min_percent} * count(*) OVER ({piece})"
-    ranked = enrich(members, spread, _MEMBER, "inner").selectExpr("*", f"{held_back} AS held_back")
-    ranked = stage(ranked.where("spread > 1").drop("spread"), "ranked_members")
+    ranked = stage(_hold_back_widespread(members, min_percent), "ranked_members")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*_MEMBER, f"set_id AS {name}", f"size AS {name}_size")
@@ -74,18 +70,19 @@ def _similar_distinct_sets(members: DataFrame, min_percent: int) -> DataFrame:
         return f"({shared}) * {100 + min_percent} >= {min_percent} * (small_size + large_size)"
 
     pair = ["scope", "small", "large"]
-    candidates = stage(
+    held_back = side(ranked.where("held_back"), "small").drop("small_size")
+    meetings = (
         side(ranked.where("NOT held_back"), "small")
         .join(side(ranked, "large"), _MEMBER)
         .where(f"array(small_size, small) < array(large_size, large) AND {is_similar('small_size')}")
         .groupBy(*pair, "small_size", "large_size")
         .agg(*exprs("count(*) AS met"))
-        .where(is_similar(f"met + small_size * {min_percent} DIV 100")),
-        "candidate_pairs",
     )
+    reserves = enrich(meetings, held_back.groupBy("scope", "small").count(), ["scope", "small"])
+    candidates = stage(reserves.where(is_similar("met + coalesce(count, 0)")).drop("count"), "candidate_pairs")
     confirmed = (
         candidates.select(*pair)
-        .join(side(ranked.where("held_back"), "small"), ["scope", "small"])
+        .join(held_back, ["scope", "small"])
         .join(side(ranked, "large"), [*_MEMBER, "large"], "left_semi")
         .groupBy(*pair)
         .count()
@@ -94,6 +91,24 @@ def _similar_distinct_sets(members: DataFrame, min_percent: int) -> DataFrame:
     return scored.where(is_similar("shared")).select(*pair, "shared")
 
 
+def _hold_back_widespread(members: DataFrame, min_percent: int) -> DataFrame:
+    """The members that are in several sets, marking as ``held_back`` the most widespread ones of each set.
+
+    That keeps a member that is in every set from pairing them all. Such members are held back up to the most that
+    is safe. Of ordinary ones fewer are, because then one chance meeting does not make a pair a candidate.
+    """
+    spread = members.groupBy(*_MEMBER).agg(*exprs("count(*) AS spread"))
+    # Any members will do for correctness, so a huge set is ranked in independent pieces.
+    piece = f"PARTITION BY scope, set_id, pmod(xxhash64(member), size DIV {task_rows(members.sparkSession)} + 1)"
+    ranked = enrich(members, spread, _MEMBER, "inner").selectExpr(
+        "*", f"row_number() OVER ({piece} ORDER BY spread DESC, member) AS rank", f"count(*) OVER ({piece}) AS peers"
+    )
+    is_usual = f"rank * 100L < {min_percent} * peers"
+    is_safe = f"rank * {100 + min_percent}L < {2 * min_percent} * peers"
+    held_back = f"{is_usual} OR {is_safe} AND spread > {WIDESPREAD}"
+    return ranked.where("spread > 1").selectExpr(*_SET, "member", "size", f"{held_back} AS held_back")
+
+
 def closest_members(memberships: DataFrame, count: int, max_set_size: int) -> DataFrame:
     """For each member, the ``count`` others that share the most sets with it, ties going to the lowest.
 

@@ -48,7 +48,8 @@ class Headers:
     @cached_property
     def slots(self) -> DataFrame:
         """The ``slot`` of every ``column_name`` in the headers of the shops in which names were found."""
-        return self._scope.attach(self._found).selectExpr("shop_id", f"posexplode({self._header}) AS (slot, column_name)")
+        shops = self._scope.attach(self._found)
+        return shops.selectExpr("shop_id", f"posexplode({self._header}) AS (slot, column_name)")
 
     def layouts(self, rows: DataFrame, computed: Sequence[str]) -> DataFrame:
         """The layout of each shop's feed. A shop with settings of its own gets one even without ``rows``.

@@ -6,7 +6,7 @@ The rules are SQL over a row of ``export_requests``, so they serve a whole table
 from pyspark.sql import DataFrame
 
 from feedloom.catalog.keys import SHOP_KEY
-from feedloom.functions.sql import literal, literals, or_no_items, struct, text_array
+from feedloom.functions.sql import constants, literal, literals, or_no_items, struct, text_array
 from feedloom.functions.text import comma_list, is_on, non_empty, or_empty
 from feedloom.operators.keyed import keep_last
 from feedloom.plans.filters import KNOWN_PRODUCT_FILTERS
@@ -126,7 +126,8 @@ def with_settings(requests: DataFrame) -> DataFrame:
         field: f"coalesce({value_of(option)}, {literal(getattr(CSV, field))})"
         for option, field in DIALECT_OPTIONS.items()
     }
-    settings = defaults.as_sql(
+    settings = constants(
+        defaults,
         modules=f"array_intersect(concat(array({switched_on}), {_DATA_TYPES}), {text_array(MODULE_PRECEDENCE)})",
         with_levels=modifier("inventory_level"),
         with_collection_meta=modifier("collections_meta"),
@@ -137,7 +138,7 @@ def with_settings(requests: DataFrame) -> DataFrame:
         currencies=_elements("presentment_currencies", "product_filters"),
         meta_namespace=or_empty(value_of("namespace", "meta_filters")),
         translations_locale=or_empty(value_of("translations_locale")),
-        dialect=struct(**dialect),
+        dialect=constants(CSV, **dialect),
         compressed=f"coalesce({is_on('output_compressed')}, false)",
     )
     return requests.selectExpr("*", f"{settings} AS settings")

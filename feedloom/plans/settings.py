@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row
 
 from feedloom.catalog.keys import SHOP_KEY
-from feedloom.functions.sql import literal, struct, text_array
+from feedloom.functions.sql import constants, text_array
 from feedloom.operators.joins import enrich
 from feedloom.sinks.delimited import CSV, Dialect
 from feedloom.workspace import stage
@@ -67,22 +67,6 @@ class FeedSettings:
         values = {name: tuple(v) if isinstance(v, list) else v for name, v in settings.asDict().items()}
         return cls(**values | {"dialect": Dialect(**settings.dialect.asDict())})
 
-    def as_sql(self, **overrides: str) -> str:
-        """A struct with these settings; ``overrides`` are SQL to use for some of them instead."""
-        return struct(**{field.name: _as_sql(getattr(self, field.name)) for field in fields(self)} | overrides)
-
-
-def _as_sql(value: bool | str | tuple[str, ...] | Dialect) -> str:
-    match value:
-        case Dialect():
-            return value.as_sql()
-        case tuple():
-            return text_array(value)
-        case str():
-            return literal(value)
-        case _:
-            return str(value)
-
 
 class Scope:
     """The shops of a run and their settings.
@@ -119,7 +103,7 @@ class Scope:
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows of the shops in scope, with their ``settings``."""
         if self.shops is None:
-            return rows.selectExpr("*", f"{self.needs.as_sql()} AS settings")
+            return rows.selectExpr("*", f"{constants(self.needs)} AS settings")
         return enrich(rows, self.shops.select("shop_id", "settings"), SHOP_KEY, "inner")
 
     def where(self, rows: DataFrame, condition: str) -> DataFrame:

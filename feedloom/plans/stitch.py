@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
 from feedloom.functions.sql import exprs, let, or_no_items, struct
 from feedloom.functions.text import or_empty
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.operators.keyed import empty_table, union_all
 from feedloom.plans.headers import Headers
 from feedloom.plans.modules import ID_CELLS, Module
@@ -29,7 +29,7 @@ def stitch(spark: SparkSession, modules: Sequence[Module], scope: Scope, product
     headers = Headers(modules, scope)
     joined = _joined_rows(spark, modules, scope, headers)
     if products is not None:
-        joined = enrich(joined, products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+        joined = matching(joined, products.select(*PRODUCT_KEY))
 
     cells = ID_CELLS | {name: sql for module in reversed(modules) for name, sql in module.cells().items()}
     maps = {name: sql for module in modules for name, sql in module.cell_maps().items()}

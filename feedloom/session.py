@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A feed compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution renders the plan as text again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

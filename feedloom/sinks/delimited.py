@@ -3,9 +3,7 @@
 Spark's CSV writer cannot produce that combination, so the records are built as text.
 """
 
-from dataclasses import asdict, dataclass
-
-from feedloom.functions.sql import literal, struct
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -13,7 +11,8 @@ class Dialect:
     """How a record is spelled.
 
     Each character of ``stripped`` is first turned into ``replacement``. Then ``escape`` is put before every
-    enclosure and escape. An empty ``enclosure`` switches both enclosing and escaping off.
+    enclosure and escape. An empty ``enclosure`` switches both enclosing and escaping off. A ``minimal`` dialect
+    encloses only the fields that could not be read back otherwise.
     """
 
     delimiter: str = ","
@@ -21,12 +20,11 @@ class Dialect:
     escape: str = '"'
     stripped: str = ""
     replacement: str = ""
-
-    def as_sql(self) -> str:
-        return struct(**{name: literal(value) for name, value in asdict(self).items()})
+    minimal: bool = False
 
 
 CSV = Dialect()
+STANDARD_CSV = Dialect(minimal=True)
 BACKSLASH_CSV = Dialect(escape="\\")
 SINGLE_LINE_TSV = Dialect(delimiter="\t", escape="\\", stripped="\t\r\n", replacement=" ")
 
@@ -54,7 +52,10 @@ def _field(dialect: str) -> str:
     clean = f"IF({stripped} = '', cell, {replaced})"
     escapes_escaped = f"replace({clean}, IF({escape} = {enclosure}, '', {escape}), concat({escape}, {escape}))"
     escaped = f"replace({escapes_escaped}, {enclosure}, concat({escape}, {enclosure}))"
-    enclosed = f"IF({enclosure} = '', {clean}, concat({enclosure}, {escaped}, {enclosure}))"
+    specials = (f"{dialect}.delimiter", enclosure, escape, "chr(10)", "chr(13)")
+    is_plain = " AND ".join(f"NOT contains({clean}, {special})" for special in specials)
+    stays_bare = f"{enclosure} = '' OR {dialect}.minimal AND {is_plain}"
+    enclosed = f"IF({stays_bare}, {clean}, concat({enclosure}, {escaped}, {enclosure}))"
     # Only stripping without a replacement can empty a field.
     filled = f"cell != '' AND ({dialect}.replacement != '' OR {clean} != '')"
     return f"IF({filled}, {enclosed}, '')"

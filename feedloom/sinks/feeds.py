@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from feedloom.files import SharedPath
-from feedloom.functions.sql import exprs, literal, text_array
+from feedloom.functions.sql import constants, exprs, literal, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
@@ -62,7 +62,7 @@ class Feeds:
             "IF(min(dialect) = max(dialect), min(dialect), NULL)",
         )
         # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
-        spelling = Dialect(*dialect).as_sql() if dialect else "dialect"
+        spelling = constants(Dialect(*dialect)) if dialect else "dialect"
         text = sparse_record_text("cells", "slots", "width", spelling) if sparse else record_text("cells", spelling)
         self._text = f"{text} AS record_text"
 
@@ -108,7 +108,9 @@ class Feeds:
             if self._largest <= limit:
                 records = records.repartition(partitions, *self._key)
             else:
-                records = records.repartitionByRange(partitions, *self._key, *exprs(f"IF(row_count > {limit}, place, NULL)"))
+                # All rows of a small feed have the same range key, so no bound falls inside it.
+                may_cut = exprs(f"IF(row_count > {limit}, place, NULL)")
+                records = records.repartitionByRange(partitions, *self._key, *may_cut)
             texts = records.sortWithinPartitions(*self._key, "place").selectExpr(*self._key, self._text)
             writer = texts.write.mode("append").partitionBy(*self._key)
             writer.text(path, compression="gzip" if compressed else "none", lineSep="\n")
@@ -133,7 +135,7 @@ def uniform_feeds(
     if shops is not None:
         counts = shops.select(*key).distinct().join(counts, list(key), "full").fillna(0, ["row_count"])
     layouts = counts.selectExpr(
-        "*", f"{text_array(columns)} AS header", f"{dialect.as_sql()} AS dialect", "false AS compressed"
+        "*", f"{text_array(columns)} AS header", f"{constants(dialect)} AS dialect", "false AS compressed"
     )
     cells = f"array({', '.join(map(or_empty, columns))})"
     return Feeds(staged, layouts, cells, order, key)

@@ -32,7 +32,7 @@ def write_quarantine(release: Release, exports: Sequence[Export]) -> DataFrame:
     first, because Spark then knows their size and need not shuffle the raw text to meet a few of them.
     """
     spark = release.store.spark
-    marked = [export.lines.selectExpr(f"{number} AS export_no", *FILE_ORDER, "reason") for number, export in enumerate(exports)]
+    marked = [export.lines.selectExpr(f"{n} AS export_no", *FILE_ORDER, "reason") for n, export in enumerate(exports)]
     parts = [empty_table(spark, QUARANTINE_SCHEMA)]
     if marked:
         reasons = stage(union_all(marked).where("reason IS NOT NULL").hint("rebalance"), "rejects")

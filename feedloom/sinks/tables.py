@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from feedloom.functions.sql import exprs
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import matching
 from feedloom.operators.keyed import empty_table, keep_last
 from feedloom.sinks.store import Release, Store
 
@@ -24,10 +24,12 @@ class Table:
     schema: str
     max_loads: int = 32
 
-    def read(self, store: Store) -> DataFrame:
-        """The table as of the newest release."""
+    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the newest release. With values of some key columns, only their rows are merged."""
         paths = store.paths(self.name)
         loads = self._scan(store, paths)
+        if keys is not None:
+            loads = matching(loads, keys)
         return (self._merge(loads) if len(paths) > 1 else loads).drop("release_no")
 
     def load(self, release: Release, rows: DataFrame) -> None:
@@ -87,8 +89,8 @@ class ShopTable(Table):
 
     id_column: str
 
-    def read(self, store: Store) -> DataFrame:
-        return super().read(store).where(f"{self.id_column} IS NOT NULL")
+    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
+        return super().read(store, keys).where(f"{self.id_column} IS NOT NULL")
 
     def replace(self, release: Release, rows: DataFrame, shops: DataFrame) -> None:
         """Load ``rows``. A row without id marks each of ``shops``, so that one left with no rows is emptied."""
@@ -96,4 +98,4 @@ class ShopTable(Table):
 
     def _merge(self, loads: DataFrame) -> DataFrame:
         newest = loads.groupBy("shop_id").agg(*exprs("max(release_no) AS release_no"))
-        return enrich(loads, newest, ["shop_id", "release_no"], "left_semi").select(*loads.columns)
+        return matching(loads, newest)

@@ -82,6 +82,13 @@ class Export:
             .selectExpr(*key, *(f"own.{name}" for name in values), f"{record} AS {kind.column}")
         )
 
+    def under_first_lines(self, children: DataFrame, owner: Kind) -> DataFrame:
+        """Of rows with the ``file_id`` and line of an ``owner``, those under the first line of its id."""
+        key, _ = self._identity(owner)
+        firsts = keep_first(self.records(owner).select(*key, *FILE_ORDER), key, FILE_ORDER)
+        owner_line = ["file_id", f"{owner.column}_line"]
+        return enrich(children, firsts.select(*FILE_ORDER).toDF(*owner_line), owner_line, "left_semi").drop(*owner_line)
+
     def _identity(self, kind: Kind) -> tuple[list[str], list[str]]:
         """The key columns of a nesting kind, and the id columns of the kinds around it."""
         around = self.format.nesting[: self.format.nesting.index(kind)]

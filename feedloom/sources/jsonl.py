@@ -11,7 +11,9 @@ from feedloom.workspace import stage
 
 # Parts sort by name, shorter stems first, so that part-9 precedes part-10. Splits of a part sort by offset.
 _SPLIT = """struct(
-    length(substring_index(_metadata.file_name, '.', 1)) AS stem_length, _metadata.file_name, _metadata.file_block_start)"""
+    length(substring_index(_metadata.file_name, '.', 1)) AS stem_length,
+    _metadata.file_name,
+    _metadata.file_block_start)"""
 
 
 def read_export_files(spark: SparkSession, folder: str, *, by_country: bool = False) -> DataFrame:
@@ -36,7 +38,10 @@ def read_numbered_lines(spark: SparkSession, folder: str, levels: str, document:
         return empty_table(spark, f"line_text STRING, {levels}, received_at TIMESTAMP, line_no BIGINT")
     files = spark.read.schema(f"line_text STRING, {levels}").text(folder, lineSep="\n")
     scanned = files.selectExpr(
-        "*", "_metadata.file_modification_time AS received_at", f"{_SPLIT} AS split", "monotonically_increasing_id() AS scan_no"
+        "*",
+        "_metadata.file_modification_time AS received_at",
+        f"{_SPLIT} AS split",
+        "monotonically_increasing_id() AS scan_no",
     )
     scanned = stage(scanned, "scanned_lines")
     split = [*document, "split"]

@@ -8,7 +8,7 @@ from feedloom.catalog.categories import decode_nodes
 from feedloom.catalog.keys import VARIANT_KEY
 from feedloom.catalog.products import read_catalog
 from feedloom.functions.gid import gid_id
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import KeyedTable
 from feedloom.streaming.runner import Loads, StreamJob
@@ -33,7 +33,9 @@ def match_nodes(variants: DataFrame, batch: DataFrame, _: Store) -> Loads:
     nodes = decode_nodes(batch).selectExpr(
         "* EXCEPT (category)", f"{gid_id('category.id')} AS category_id", "category.fullName AS category"
     )
-    matched = stage(enrich(nodes, variants, VARIANT_KEY), "batch_nodes")
+    # Narrowing the catalog first lets a small batch get by with a scan of it instead of a shuffle.
+    named_variants = matching(variants, nodes.select(*VARIANT_KEY))
+    matched = stage(enrich(nodes, named_variants, VARIANT_KEY), "batch_nodes")
     return [
         (CATEGORY_FEED, matched.where("product_id IS NOT NULL")),
         (UNMATCHED_NODES, matched.where("product_id IS NULL")),

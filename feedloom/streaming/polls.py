@@ -31,17 +31,12 @@ def export_states(polls: DataFrame) -> DataFrame:
     only the exports that it touched.
     """
     is_final = f"status IN ({literals(OUTCOMES)})"
+    ending = f"IF({is_final}, struct(polled_at AS ended_at, status, object_count, error_code), NULL)"
     outcome = lookup("deciding.status", {status: literal(name) for status, name in OUTCOMES.items()}, "'running'")
     return (
         polls.dropDuplicates(["file_id", "polled_at"])
         .groupBy(*FILE)
-        .agg(
-            *exprs(
-                "min(polled_at) AS started_at",
-                "count(*) AS poll_count",
-                f"min(IF({is_final}, struct(polled_at AS ended_at, status, object_count, error_code), NULL)) AS deciding",
-            )
-        )
+        .agg(*exprs("min(polled_at) AS started_at", "count(*) AS poll_count", f"min({ending}) AS deciding"))
         .selectExpr(*FILE, f"{outcome} AS outcome", "started_at", "poll_count", "deciding.*")
     )
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
 from feedloom.catalog.pulls import IS_SOLD_OUT, listings
 from feedloom.functions.sql import exprs, or_no_items
-from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import KeyedTable
@@ -43,17 +42,16 @@ def track_stock(batch: DataFrame, store: Store) -> Loads:
     new = listings(batch).selectExpr(
         *VARIANT_KEY, "fetch_id", "updated_at AS changed_at", "variant.inventory_quantity", f"{IS_SOLD_OUT} AS is_out"
     )
-    touched = new.select(*VARIANT_KEY).distinct()
-    known = enrich(STOCK_OBSERVATIONS.read(store), touched, VARIANT_KEY, "left_semi")
+    known = STOCK_OBSERVATIONS.read(store, keys=new.select(*VARIANT_KEY))
     observations = (
         known.selectExpr(*new.columns, "struct(change_type) AS stored")
         .unionByName(new, allowMissingColumns=True)
         .groupBy(*new.columns)
         .agg(*exprs("max(stored) AS stored"))
     )
-    histories = ordered_groups(observations, VARIANT_KEY, ["changed_at", "fetch_id"]).with_previous(["is_out"], "before")
+    histories = ordered_groups(observations, VARIANT_KEY, ["changed_at", "fetch_id"])
     change_type = "IF(is_out != before.is_out, IF(is_out, 'sold_out', 'restocked'), NULL)"
-    judged = histories.rows.selectExpr("*", f"{change_type} AS change_type")
+    judged = histories.with_previous(["is_out"], "before").rows.selectExpr("*", f"{change_type} AS change_type")
     return [(STOCK_OBSERVATIONS, judged.where("NOT stored <=> struct(change_type)"))]
 
 

@@ -1,7 +1,8 @@
 """Run a streaming job exactly once per micro-batch, on arriving files or on a replay of a stored table."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -74,7 +75,9 @@ class StreamJob:
                 self._cut_into_files(read_table(spark, data_dir, self.source), release.add(REPLAY), batches)
         (folder,) = store.paths(REPLAY)
         files_per_batch = max(1, len(_files_in(spark, folder)) // batches)
-        self.start(store, folder, files_per_batch=files_per_batch).awaitTermination()
+        with _state_partitions(spark, max(files_per_batch, spark.sparkContext.defaultParallelism)):
+            query = self.start(store, folder, files_per_batch=files_per_batch)
+        query.awaitTermination()
         return store
 
     def _cut_into_files(self, rows: DataFrame, folder: str, batches: int) -> None:
@@ -88,5 +91,17 @@ class StreamJob:
             SharedPath(spark, path).set_modified(now - age)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Size a stream that starts in the block. It keeps the shuffle width it starts with, however small a batch is."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _files_in(spark: SparkSession, folder: str) -> list[str]:
     return list(SharedPath(spark, f"{folder}/part-*").matches())

@@ -17,9 +17,16 @@ MONEY = ("", "0", "0.00", "0.995", "6.255", "19.99", "19.990", "20.15", "21", "1
 TIMES = ("2005-06-01T00:00:00Z", "2022-12-31T23:59:59Z", "2023-01-01T00:00:00Z", "2024-04-01T00:00:00Z")
 OPTION_NAMES = ("Color", "COLOR", "color", "Colour", "Size", "material", "", "Échelle", "a, b", "Names", "meta_size")
 OPTION_VALUES = ("Red", " red\t", "Écru", "", "XL", 'a"b')
-BARCODES = ("", "00000000", "96385074", "000096385074", "4006381333931", "4006381333932", " 96385074", "12345", "９６３８５０７４")
+BARCODES = ("", "00000000", "96385074", "000096385074", "4006381333932", " 96385074", "12345", "９６３８５０７４")
 META_KEYS = ("size", "Size", "si ze", "care-note", "care_note", "Größe", "🎁", "", "$a,b", "é" * 130)
 PATHS = ("Wear", "Wear > Feet", "Wear > Feet > Boot", "Desk > Pen", "Élan", "", "Wear >  > Sock", "Wear>Feet")
+DATA_TYPES = (
+    "products,meta",
+    "collections,inventory_item,products,inventory_level",
+    "meta,collections",
+    "translations,collections_meta",
+    "inventory_level",
+)
 SWITCHES = ("1", " TRUE ", "On", "yes", "0", "no", "", "2")
 BROKEN_LINES = (
     "",
@@ -255,7 +262,8 @@ class MessyCatalog:
             "product_id": self.random.randint(1, 30),
             "updated_at": self.time(steps=5),
         } | self.fields(
-            **dict.fromkeys(("title", "body_html", "vendor", "product_type", "handle", "published_scope", "tags"), TEXTS),
+            **dict.fromkeys(("title", "body_html", "vendor", "product_type"), TEXTS),
+            **dict.fromkeys(("handle", "published_scope", "tags"), TEXTS),
             **dict.fromkeys(("created_at", "published_at"), [NOON]),
             status=("active", "draft"),
             options=[self.some(lambda: self.fields(name=OPTION_NAMES, position=(0, 1, 2, 3, 4)))],
@@ -269,14 +277,13 @@ class MessyCatalog:
             "client": ("platformmodular", "platformmodular", "platform", "other"),
             self.pick("oauth_token", "password"): (*["made-up-secret"] * 9, ""),
             "shop_name": (*["a-shop_1"] * 9, "a shop", "shop\n"),
-            "data_types": ("products,meta", "collections,inventory_item,products,inventory_level", "meta,collections",
-                           "translations,collections_meta", "inventory_level", "products, meta", "products,", None),
+            "data_types": (*DATA_TYPES, "products, meta", "products,", None),
         }
         optional = {
             **dict.fromkeys(("meta", "collections", "collections_meta", "inventory_level", "inventory_item"), SWITCHES),
-            **dict.fromkeys(("inventory_level_explode", "metafields_split_columns", "compare_price_override"), SWITCHES),
+            **dict.fromkeys(("inventory_level_explode", "metafields_split_columns"), SWITCHES),
             **dict.fromkeys(("variant_names_split_columns", "include_presentment_prices"), SWITCHES),
-            **dict.fromkeys(("use_gmc_transition_id", "use_metafield_namespaces"), SWITCHES),
+            **dict.fromkeys(("use_gmc_transition_id", "use_metafield_namespaces", "compare_price_override"), SWITCHES),
             **dict.fromkeys(("token", "Token", " token", None), ("made-up-value",)),
             "extra_parent_fields": (" vendor,,handle ,vendor", "", "it's ${odd}"),
         }

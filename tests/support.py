@@ -57,6 +57,11 @@ def fetch(fetch_id: int, *variants: dict, **fields) -> dict:
     return defaults | {"fetch_id": fetch_id, "variants": list(variants), **fields}
 
 
+def category_node(node_id: int, variant_gid: str | None, path: str | None = None) -> dict:
+    category = {"productCategory": {"productTaxonomyNode": {"fullName": path}}}
+    return {"node_id": node_id, "shop_id": 1, "fetched_at": NOON, "variant_gid": variant_gid, "product": category}
+
+
 def pairs(**values) -> list[dict]:
     return [{"name": name, "value": value} for name, value in values.items()]
 

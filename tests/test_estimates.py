@@ -19,7 +19,7 @@ from feedloom.learning.product_types import map_product_types, product_type_mapp
 from feedloom.learning.weights import weight_imputation
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import read_table
-from tests.support import NOON, expected, export_file, frame, gid, product, record, variant
+from tests.support import category_node, expected, export_file, frame, product, record, variant
 
 
 def test_price_quantiles_are_prices_of_about_the_right_rank(spark, make_data):
@@ -29,11 +29,10 @@ def test_price_quantiles_are_prices_of_about_the_right_rank(spark, make_data):
         2: ["999999999999.9999", "999999999999.9997", "", None],
         3: ["", None],
     }
-    lines = [
-        row
-        for shop, texts in shops.items()
-        for row in export_file(product(1), *(variant(n, price=text) for n, text in enumerate(texts, 1)), shop_id=shop, file_id=shop)
-    ]
+    lines = []
+    for shop, texts in shops.items():
+        variants = [variant(number, price=text) for number, text in enumerate(texts, 1)]
+        lines += export_file(product(1), *variants, shop_id=shop, file_id=shop)
     result = approx_price_quantiles(spark, make_data(product_lines=lines)).collect()
     assert sorted(row.shop_id for row in result) == [1, 2]
     for row in result:
@@ -46,7 +45,8 @@ def test_price_quantiles_are_prices_of_about_the_right_rank(spark, make_data):
 
 
 def test_metafield_estimates_are_close(spark, make_data, messy_dir):
-    many = [line for n in range(1, 20_000) for line in (product(n), record("Metafield", n, key="k", value=str(n % 7000)))]
+    attributes = {n: record("Metafield", n, key="k", value=str(n % 7000)) for n in range(1, 20_000)}
+    many = [line for n, attribute in attributes.items() for line in (product(n), attribute)]
     for data_dir in (messy_dir, make_data(metafield_lines=export_file(*many))):
         truth = {row[:7]: row[7:] for row in expected("exact_metafield_profile", data_dir)[1]}
         estimates = {row[:7]: row[7:] for row in approx_metafield_profile(spark, data_dir).collect()}
@@ -55,11 +55,6 @@ def test_metafield_estimates_are_close(spark, make_data, messy_dir):
             assert estimates[key] == pytest.approx(counts, rel=0.05)
 
 
-def node(variant_id: int, path: str) -> dict:
-    category = {"productCategory": {"productTaxonomyNode": {"fullName": path}}}
-    return {"node_id": variant_id, "shop_id": 1, "fetched_at": NOON, "variant_gid": gid("ProductVariant", variant_id), "product": category}
-
-
 def test_categories_beat_the_commonest_label(spark, samples, out_dir):
     rows = category_prediction(spark, str(samples / "sf0.01"), out_dir).collect()
     training = Counter(row.label for row in rows if row.label and not row.held_out)
@@ -75,9 +70,10 @@ def test_categories_beat_the_commonest_label(spark, samples, out_dir):
 
 def test_held_out_labels_teach_nothing(spark, make_data):
     lines = export_file(product(1, title="Boot"), variant(1), product(2), product(5, title="Pen"), variant(5))
-    taught = category_prediction(spark, make_data(product_lines=lines, category_nodes=[node(1, "Wear"), node(5, "Desk")]))
+    trained, held_out = category_node(1, variant(1)["id"], "Wear"), category_node(5, variant(5)["id"], "Desk")
+    taught = category_prediction(spark, make_data(product_lines=lines, category_nodes=[trained, held_out]))
     assert {row.predicted for row in taught.collect()} == {"Wear"}
-    untaught = category_prediction(spark, make_data(product_lines=lines, category_nodes=[node(5, "Desk")]))
+    untaught = category_prediction(spark, make_data(product_lines=lines, category_nodes=[held_out]))
     assert untaught.schema.simpleString() == taught.schema.simpleString()
     assert sorted(untaught.collect())[-1] == (1, 5, "Desk", True, None, None)
 
@@ -107,7 +103,9 @@ def test_held_out_weights_teach_nothing(spark, make_data):
     assert untaught.collect() == [(1, 5, 907.18474, True, None)]
 
 
-@pytest.mark.parametrize(("job", "records"), [(category_prediction, "stage_products"), (weight_imputation, "stage_variants")])
+@pytest.mark.parametrize(
+    ("job", "records"), [(category_prediction, "stage_products"), (weight_imputation, "stage_variants")]
+)
 def test_every_messy_record_gets_a_prediction(spark, messy_dir, job, records):
     rows = job(spark, messy_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(row[:2] for row in expected(records, messy_dir)[1])
@@ -141,12 +139,14 @@ def test_type_rules_hold_for_held_out_products(spark, samples):
     data_dir = str(samples / "sf0.1")
     catalog = read_catalog(spark, data_dir, product=["productType"])
     paths = product_paths(catalog.variants(), read_table(spark, data_dir, "category_nodes"))
-    products = catalog.products().join(paths, ["shop_id", "product_id"]).selectExpr("*", "product.productType AS product_type")
+    typed = catalog.products().selectExpr("*", "product.productType AS product_type")
+    products = typed.join(paths, ["shop_id", "product_id"])
     rules = map_product_types(products.selectExpr("shop_id", "product_type", f"IF({IS_HELD_OUT}, NULL, path) AS path"))
     tested = products.where(IS_HELD_OUT).join(rules, ["shop_id", "product_type"]).collect()
     ruled = [row for row in tested if not row.needs_review]
     assert len(ruled) > 0.7 * len(tested)
-    assert mean(row.path.startswith(row.category_path) or row.category_path.startswith(row.path) for row in ruled) > 0.85
+    agreeing = [row.path.startswith(row.category_path) or row.category_path.startswith(row.path) for row in ruled]
+    assert mean(agreeing) > 0.85
     assert mean(row.depth for row in ruled) > 2.3
 
 

@@ -26,6 +26,20 @@ def test_each_shop_gets_one_ordered_file_or_parts_that_add_up_to_it(spark, cramp
     assert feed_texts(spark, split) == texts
 
 
+def test_a_product_without_variants_keeps_its_own_columns(spark, make_data):
+    picture = record("MediaImage", 1, preview={"image": {"url": "a.jpg"}})
+    data_dir = make_data(product_lines=export_file(product(7), picture, product(8), picture, variant(9)))
+    childless, with_variant = sorted(feeds.product_feed(spark, data_dir).drop("shop_id").collect())
+    assert {name: cell for name, cell in childless.asDict().items() if cell != ""} == {
+        "item_group_id": "7",
+        "product_id": "7",
+        "published_status": "unpublished",
+        "image_link": "a.jpg",
+        "additional_image_link": "a.jpg",
+    }
+    assert (with_variant.id, with_variant.image_link, with_variant.availability) == ("9", "", "in stock")
+
+
 def test_the_returned_records_are_the_file(spark, messy_dir, out_dir):
     records = sorted(feeds.feed_csv_lines(spark, messy_dir, out_dir).collect())
     for shop, text in feed_texts(spark, out_dir).items():
@@ -50,7 +64,8 @@ def test_split_columns_are_each_shops_own(spark, make_data, out_dir):
     def cell(value: str) -> str:
         return f'{{"value":"{value}","namespace":"n","description":""}}'
 
-    first = [product(1), attribute("Z", "1"), attribute("z", "2"), variant(20), variant(3), attribute("a", "3"), product(2)]
+    first = [product(1), attribute("Z", "1"), attribute("z", "2"), variant(20), variant(3), attribute("a", "3")]
+    first.append(product(2))
     second = [product(1), attribute("É", "4"), attribute("é", "5")]
     data_dir = make_data(metafield_lines=export_file(*first) + export_file(*second, shop_id=2, file_id=2))
     feeds.metafield_split_feed(spark, data_dir, out_dir)
@@ -98,18 +113,21 @@ def test_a_stopped_run_publishes_nothing_and_a_rerun_replaces(spark, make_data,
         run(*export_file(product(3)))
     assert feed_texts(spark, out_dir) == {"1": header + ',"1"\n,"2"\n', "2": header + ',"9"\n'}
 
+    # The last line is cut off on purpose.
     run(*export_file(variant(7), product(3), presentment(7), "{"))
     assert feed_texts(spark, out_dir) == {"1": header + ',"3"\n', "2": header + ',"9"\n'}
-    assert Counter(row.reason for row in Store(spark, out_dir).latest("quarantine").collect()) == {"orphan": 2, "bad_json": 1}
+    rejects = Store(spark, out_dir).latest("quarantine").collect()
+    assert Counter(row.reason for row in rejects) == {"orphan": 2, "bad_json": 1}
 
 
 def test_market_prices_go_to_one_file_per_country(spark, make_data, out_dir):
     priced = variant(7, contextualPricing={"price": {"amount": "1.50", "currencyCode": "CAD"}})
     canadian = [row | {"country": "CA"} for row in export_file(priced, "[]", {"id": "3"})]
-    markets.contextual_price_export(spark, make_data(price_lines=canadian + export_file(variant(8), file_id=2)), out_dir)
-    assert {name: parse_csv(text) for name, text in feed_texts(spark, out_dir).items()} == {
-        "1/market=CA": [["id", "contextual_price"], ["7", '{"price":{"amount":"1.50","currencyCode":"CAD"}}'], ["3", "null"]],
-        "1/market=unspecified": [["id", "contextual_price"], ["8", "null"]],
+    data_dir = make_data(price_lines=canadian + export_file(variant(8), file_id=2))
+    markets.contextual_price_export(spark, data_dir, out_dir)
+    assert feed_texts(spark, out_dir) == {
+        "1/market=CA": 'id,contextual_price\n7,"{""price"":{""amount"":""1.50"",""currencyCode"":""CAD""}}"\n3,null\n',
+        "1/market=unspecified": "id,contextual_price\n8,null\n",
     }
     store = Store(spark, out_dir)
     assert store.latest("odd_countries").collect() == [(1, None)]
@@ -138,13 +156,14 @@ def test_extra_fields_ignore_blanks_and_repeats(spark, make_data):
 
 
 def test_presentment_prices_can_be_limited_to_currencies(spark, make_data):
-    data_dir = make_data(product_lines=export_file(product(1), variant(2), presentment(2), presentment(2, "6.255", "KWD")))
+    prices = [presentment(2), presentment(2, "6.255", "KWD")]
+    data_dir = make_data(product_lines=export_file(product(1), variant(2), *prices))
     kept = fields.presentment_prices(spark, data_dir, currencies="USD, KWD").first().presentment_prices
     assert kept == '[{"price":{"amount":"6.26","currency_code":"KWD"},"compare_at_price":null}]'
 
 
 def test_shops_without_a_country_are_reported(spark, make_data, out_dir):
-    shops = [{"shop_id": number, "shop_name": "a", "country_code": code} for number, code in enumerate(["US", "", None], 1)]
+    shops = [{"shop_id": n, "shop_name": "a", "country_code": code} for n, code in enumerate(["US", "", None], 1)]
     fields.variant_links(spark, make_data(shops=shops, product_lines=export_file(product(1), shop_id=9)), out_dir)
     assert sorted(row.shop_id for row in Store(spark, out_dir).latest("shops_without_country").collect()) == [2, 3, 9]
 

@@ -3,8 +3,16 @@
 import pytest
 
 from feedloom.functions import commerce, gid, naming, numbers, text, times
-from feedloom.functions.sql import literal, text_array
-from feedloom.sinks.delimited import BACKSLASH_CSV, CSV, SINGLE_LINE_TSV, Dialect, record_text
+from feedloom.functions.sql import constants, literal, text_array
+from feedloom.sinks.delimited import (
+    BACKSLASH_CSV,
+    CSV,
+    SINGLE_LINE_TSV,
+    STANDARD_CSV,
+    Dialect,
+    record_text,
+    sparse_record_text,
+)
 
 
 @pytest.fixture
@@ -120,13 +128,15 @@ def test_gtin_check(applied, barcode, valid):
 
 
 def test_a_repeated_option_keeps_its_first_place_and_last_value(value_of):
-    options = "CAST(array(('Size', 'S'), ('size', NULL), (NULL, 'é/'), ('Size', 'M')) AS ARRAY<STRUCT<name STRING, value STRING>>)"
+    options = """CAST(array(('Size', 'S'), ('size', NULL), (NULL, 'é/'), ('Size', 'M'))
+        AS ARRAY<STRUCT<name STRING, value STRING>>)"""
     assert value_of(commerce.options_json(options)) == '{"Size":"M","size":null,"":"é/"}'
 
 
 @pytest.mark.parametrize(("color", "links"), [(" Red\t", "b,a"), ("Écru", "b"), ("", "b,a,c")])
 def test_media_are_matched_by_color(value_of, color, links):
-    media = "CAST(array(('a', 'layeRED'), ('b', 'écru'), ('c', NULL), ('', 'red')) AS ARRAY<STRUCT<src STRING, alt_text STRING>>)"
+    media = """CAST(array(('a', 'layeRED'), ('b', 'écru'), ('c', NULL), ('', 'red'))
+        AS ARRAY<STRUCT<src STRING, alt_text STRING>>)"""
     assert value_of(commerce.color_image_links("'b'", media, literal(color))) == links
 
 
@@ -139,13 +149,15 @@ def test_column_names(applied):
 def test_calendar_rules_ignore_the_session_time_zone(cramped):
     instant = "TIMESTAMP '2024-02-29T23:59:59.999999Z'"
     hour = times.utc_text(times.utc_hour(instant), "yyyy-MM-dd HH:mm:ss")
-    assert cramped.sql(f"SELECT {times.utc_text(instant, 'yyyy_MM')}, {hour}").first() == ("2024_02", "2024-02-29 23:00:00")
+    month = times.utc_text(instant, "yyyy_MM")
+    assert cramped.sql(f"SELECT {month}, {hour}").first() == ("2024_02", "2024-02-29 23:00:00")
 
 
 @pytest.mark.parametrize(
     ("dialect", "record"),
     [
         (CSV, '"a""b\\",,"\t","x\r\ny"'),
+        (STANDARD_CSV, '"a""b\\",,\t,"x\r\ny"'),
         (BACKSLASH_CSV, '"a\\"b\\\\",,"\t","x\r\ny"'),
         (SINGLE_LINE_TSV, '"a\\"b\\\\"\t\t" "\t"x  y"'),
         (Dialect(delimiter="|", enclosure=""), 'a"b\\||\t|x\r\ny'),
@@ -154,4 +166,9 @@ def test_calendar_rules_ignore_the_session_time_zone(cramped):
     ],
 )
 def test_dialects(value_of, dialect, record):
-    assert value_of(record_text(text_array(['a"b\\', "", "\t", "x\r\ny"]), dialect.as_sql())) == record
+    assert value_of(record_text(text_array(['a"b\\', "", "\t", "x\r\ny"]), constants(dialect))) == record
+
+
+@pytest.mark.parametrize(("slots", "record"), [("0, 5", '"a",,,,,"b"'), ("2, 3", ',,"a","b",,')])
+def test_a_sparse_record_has_all_its_fields(value_of, slots, record):
+    assert value_of(sparse_record_text("array('a', 'b')", f"array({slots})", "6", constants(CSV))) == record

@@ -21,7 +21,8 @@ def session(request):
 
 def test_ordered_groups(session):
     choose = random.Random(1)
-    groups = {key: [(key, n, choose.choice([None, "a", "b"])) for n in range(size)] for key, size in enumerate([1, 200, 2, 9])}
+    sizes = enumerate([1, 200, 2, 9])
+    groups = {key: [(key, n, choose.choice([None, "a", "b"])) for n in range(size)] for key, size in sizes}
     rows = frame(session, choose.sample(sum(groups.values(), []), 212), "key INT, n INT, text STRING")
     steps = ordered_groups(rows, ["key"], ["n"]).where("n NOT BETWEEN 50 AND 150").numbered("place").counted("size")
     result = steps.with_previous(["text"], "before").with_next(["n"], "after").rows.orderBy("key", "n")
@@ -100,8 +101,8 @@ def test_bisect_ranges(spark):
     choose = random.Random(3)
     scattered = [choose.randint(-(10**9), 10**11) for _ in range(40)]
     groups = [[5], [7] * 9, [1, 1, 2, 2], list(range(17)), scattered + [99] * 30 + list(range(90, 110))]
-    rows = frame(spark, [(key, point) for key, points in enumerate(groups) for point in points], "key INT, point BIGINT")
-    wanted = [(key, *found) for key, points in enumerate(groups) for found in halved(points, min(points), max(points) + 1)]
+    rows = frame(spark, [(key, spot) for key, spots in enumerate(groups) for spot in spots], "key INT, point BIGINT")
+    wanted = [(key, *found) for key, spots in enumerate(groups) for found in halved(spots, min(spots), max(spots) + 1)]
     assert sorted(bisect_ranges(rows, ["key"], "point", 3).collect()) == wanted
 
 
@@ -125,7 +126,8 @@ def test_spread_labels(spark):
     groups = [set(choose.sample(range(80), choose.randint(1, 6))) for _ in range(50)]
     groups += [set(range(80)), *({node, node + 1} for node in range(100, 105))]
     rows = [(node, number) for number, members in enumerate(groups) for node in members]
-    labelled = spread_labels(frame(spark, list(seeds.items()), "node INT, label STRING"), frame(spark, rows, "node INT, group_id INT"))
+    known = frame(spark, list(seeds.items()), "node INT, label STRING")
+    labelled = spread_labels(known, frame(spark, rows, "node INT, group_id INT"))
     assert sorted(labelled.collect()) == sorted((node, *found) for node, found in spread_by_hand(seeds, groups).items())
 
 
@@ -134,6 +136,8 @@ def test_category_propagation(cramped, messy_dir):
     groups = defaultdict(set)
     for shop_id, collection_id, product_id, _ in expected("members", messy_dir)[1]:
         groups[shop_id, collection_id] |= {(shop_id, product_id)} & products
-    labels = spread_by_hand({row[:2]: row[2] for row in expected("product_labels", messy_dir)[1]}, list(groups.values()))
+    seeds = {row[:2]: row[2] for row in expected("product_labels", messy_dir)[1]}
+    labels = spread_by_hand(seeds, list(groups.values()))
     assert any(wave for _, wave in labels.values())
-    assert bag(category_propagation(cramped, messy_dir)) == Counter((*key, *labels.get(key, (None, None))) for key in products)
+    wanted = Counter((*key, *labels.get(key, (None, None))) for key in products)
+    assert bag(category_propagation(cramped, messy_dir)) == wanted

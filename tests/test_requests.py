@@ -71,7 +71,8 @@ def test_each_shop_gets_the_feed_it_asked_for(spark, make_data, out_dir):
         request(6, 1, protocol="ftp", oauth_token=""),
     ]
     rates = [{"country_id": 1, "shop_id": 1, "code": "US", "tax": 0.00001}]
-    requested_exports(spark, make_data(export_requests=requests, tax_countries=rates, **same_exports(range(1, 7))), out_dir)
+    data_dir = make_data(export_requests=requests, tax_countries=rates, **same_exports(range(1, 7)))
+    requested_exports(spark, data_dir, out_dir)
 
     texts = feed_texts(spark, out_dir)
     taxes = '{"US":{"name":"","tax":0.00001,"provinces":[]}}'
@@ -116,7 +117,8 @@ def test_no_request_is_logged_twice(spark, make_data, out_dir):
     for requests in ([], [first, first], [first, second], [first, second]):
         access_log(spark, make_data(export_requests=requests), out_dir)
     files = Path(out_dir).glob("*/part-*")
-    logged = [(file.parent.name, json.loads(line)["request_id"]) for file in files for line in file.read_text().splitlines()]
+    entries = [(file.parent.name, line) for file in files for line in file.read_text().splitlines()]
+    logged = [(month, json.loads(line)["request_id"]) for month, line in entries]
     assert sorted(logged) == [("log_month=2024_02", 2), ("log_month=2024_03", 1)]
     assert not holds_secret(out_dir)
 

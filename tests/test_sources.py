@@ -106,7 +106,8 @@ def test_line_numbers_survive_splits_parts_and_gzip(splitting, tmp_path):
     download(shop / "file_id=1", "export.jsonl", "\n".join(lines))
     download(shop / "file_id=2", "part-9.jsonl.gz", "\n".join(lines[:100]) + "\n")
     download(shop / "file_id=2", "part-10.jsonl", "\n".join(lines[100:]) + "\n")
-    rows = read_table(splitting, str(tmp_path), "price_lines").select("shop_id", "country", "file_id", "line_no", "line_text")
+    columns = ["shop_id", "country", "file_id", "line_no", "line_text"]
+    rows = read_table(splitting, str(tmp_path), "price_lines").select(*columns)
     assert sorted(rows.collect()) == [(5, "CA", file, *line) for file in (1, 2) for line in enumerate(lines, 1)]
 
 

@@ -50,7 +50,8 @@ def test_precedence_beats_load_order(spark, out_dir, max_loads):
 
 @pytest.mark.parametrize("max_loads", [1, 32])
 def test_counters_add_up(spark, out_dir, max_loads):
-    store, table = Store(spark, out_dir), CounterTable(name="counts", schema=SCHEMA, key=["shop_id"], max_loads=max_loads)
+    store = Store(spark, out_dir)
+    table = CounterTable(name="counts", schema=SCHEMA, key=["shop_id"], max_loads=max_loads)
     load(store, table, [(1, 1), (2, 5)])
     load(store, table, [(1, 2)])
     assert load(store, table, [(1, 4)]) == [(1, 7), (2, 5)]

@@ -9,7 +9,7 @@ from feedloom.jobs.metafields import metafield_store
 from feedloom.jobs.pulls import price_history
 from feedloom.jobs.staging import stage_products, stage_variants
 from feedloom.sinks.store import Store
-from tests.support import NOON, bag, expected, export_file, fetch, gid, product, record
+from tests.support import bag, category_node, expected, export_file, fetch, gid, product, record
 
 REPEATABLE = [
     stage_variants,
@@ -45,7 +45,8 @@ def test_a_later_run_only_refreshes_price_and_stock(spark, make_data, out_dir):
 
 
 def test_strict_append_refuses_clashing_and_stored_pulls(spark, make_data, out_dir):
-    data_dir = make_data(paged_products=[fetch(1, {"id": 7}), fetch(1, {"id": 7}), fetch(2, pull_no=2), fetch(3, pull_no=2)])
+    sound, clashing = [fetch(1, {"id": 7})] * 2, [fetch(2, pull_no=2), fetch(3, pull_no=2)]
+    data_dir = make_data(paged_products=sound + clashing)
     store = Store(spark, out_dir)
     for refused_pulls in ([2], [1, 2]):
         outcomes = upserts.strict_pull_append(spark, data_dir, out_dir)
@@ -66,7 +67,7 @@ def test_each_load_of_a_pull_is_recorded(spark, make_data, out_dir):
 
 def test_invalid_nodes_are_counted_and_set_aside(spark, make_data, out_dir):
     gids = [gid("ProductVariant", 1), gid("ProductVariant", 2), None, "7"]
-    nodes = [{"node_id": number, "shop_id": 1, "fetched_at": NOON, "variant_gid": text} for number, text in enumerate(gids)]
+    nodes = [category_node(number, text) for number, text in enumerate(gids)]
     upserts.category_upsert(spark, make_data(category_nodes=nodes * 2), out_dir)
     store = Store(spark, out_dir)
     assert len(store.releases()) == 2
@@ -76,5 +77,6 @@ def test_invalid_nodes_are_counted_and_set_aside(spark, make_data, out_dir):
 
 def test_the_stored_keys_are_listed(spark, make_data, out_dir):
     attribute = record("Metafield", 1, key="Fit", namespace="app")
-    metafield_store(spark, make_data(metafield_lines=export_file(product(1), attribute, product(2), attribute)), out_dir)
+    lines = export_file(product(1), attribute, product(2), attribute)
+    metafield_store(spark, make_data(metafield_lines=lines), out_dir)
     assert Store(spark, out_dir).latest("metafield_keys").collect() == [(1, "parent_meta_app_fit")]

@@ -8,7 +8,19 @@ from feedloom.files import SharedPath
 from feedloom.sinks.quarantine import QUARANTINED_LINES
 from feedloom.sinks.store import Store
 from feedloom.streaming import categories, lines, polls, prices, pulls
-from tests.support import NOON, bag, expected, export_file, fetch, gid, presentment, product, variant, write_table
+from tests.support import (
+    NOON,
+    bag,
+    category_node,
+    expected,
+    export_file,
+    fetch,
+    gid,
+    presentment,
+    product,
+    variant,
+    write_table,
+)
 
 STREAMS = {
     "stream_variant_staging": (lines.VARIANT_STAGING, lines.STAGED_VARIANTS.read),
@@ -50,7 +62,8 @@ def test_late_lines_correct_the_staged_variants(deliver):
         table = lines.STAGED_VARIANTS.read(deliver(lines.VARIANT_STAGING, rows))
         return sorted(table.select("variant_id", "product_id", "line_no", "presentment_count").collect())
 
-    arrived = {2: variant(9), 10: product(1), 20: variant(1), 30: presentment(1), 40: variant(2), 50: product(2), 60: variant(9)}
+    arrived = {2: variant(9), 10: product(1), 20: variant(1), 30: presentment(1), 40: variant(2)}
+    arrived |= {50: product(2), 60: variant(9)}
     assert staged(arrived) == [(1, 1, 20, 1), (2, 1, 40, 0), (9, 2, 60, 0)]
     assert staged({25: product(3)}) == [(1, 1, 20, 0), (2, 3, 40, 0), (9, 2, 60, 0)]
     assert staged({1: product(4), 45: presentment(2)}) == [(1, 1, 20, 0), (2, 3, 40, 1), (9, 4, 2, 0)]
@@ -58,8 +71,8 @@ def test_late_lines_correct_the_staged_variants(deliver):
 
 def test_a_late_observation_withdraws_a_change(deliver):
     def seen(hour: int, quantity: int) -> dict:
-        stock = {"id": 1, "inventory_management": "platform", "inventory_policy": "deny", "inventory_quantity": quantity}
-        return fetch(hour, stock, updated_at=NOON.replace(hour=hour))
+        stock = {"inventory_management": "platform", "inventory_policy": "deny", "inventory_quantity": quantity}
+        return fetch(hour, {"id": 1, **stock}, updated_at=NOON.replace(hour=hour))
 
     def changes(*fetches: dict) -> list:
         table = pulls.read_stock_changes(deliver(pulls.STOCK_CHANGES, list(fetches)))
@@ -85,7 +98,8 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, messy_dir, out_d
         patch.setattr(SharedPath, "rename_to", stop_in_second_batch)
         job(spark, messy_dir, out_dir)
     assert bag(job(spark, messy_dir, out_dir)) == expected(job.__name__, messy_dir)[1]
-    assert [release.label for release in Store(spark, out_dir).releases()] == ["replay", "batch-0", "batch-1", "batch-2"]
+    labels = [release.label for release in Store(spark, out_dir).releases()]
+    assert labels == ["replay", "batch-0", "batch-1", "batch-2"]
 
 
 def test_unusable_lines_are_quarantined_once(deliver):
@@ -97,7 +111,7 @@ def test_unusable_lines_are_quarantined_once(deliver):
 
 def test_nodes_without_a_variant_are_set_aside(spark, make_data, out_dir):
     gids = [gid("ProductVariant", 2), gid("ProductVariant", 3), None]
-    nodes = [{"node_id": number, "shop_id": 1, "fetched_at": NOON, "variant_gid": text} for number, text in enumerate(gids)]
+    nodes = [category_node(number, text) for number, text in enumerate(gids)]
     data_dir = make_data(category_nodes=nodes, product_lines=export_file(product(1), variant(2)))
     assert [row.node_id for row in categories.stream_category_feed(spark, data_dir, out_dir).collect()] == [0]
     assert sorted(row.node_id for row in categories.UNMATCHED_NODES.read(Store(spark, out_dir)).collect()) == [1, 2]
