@@ -1,5 +1,6 @@
 """Serve, check and log the table of export requests."""
 
+import random
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,9 @@ def access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     unlogged = entries
     if SharedPath(spark, folder).exists():
         unlogged = unknown_rows(entries, spark.read.schema(entries.schema).json(folder), ["request_id"])
-    unlogged.write.mode("append").partitionBy("log_month").json(folder, ignoreNullFields=False)
+    # Under the default attempt number, committing would also publish the pending files of a run that was stopped.
+    writer = unlogged.write.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+    writer.mode("append").partitionBy("log_month").json(folder, ignoreNullFields=False)
     return entries
 
 

@@ -18,7 +18,7 @@ from feedloom.sinks.store import Release, Store
 
 @dataclass(frozen=True, kw_only=True)
 class Table:
-    """A table to which each load appends."""
+    """A table to which each load appends. A reader has to merge at most ``max_loads`` of them."""
 
     name: str
     schema: str
@@ -98,4 +98,6 @@ class ShopTable(Table):
 
     def _merge(self, loads: DataFrame) -> DataFrame:
         newest = loads.groupBy("shop_id").agg(*exprs("max(release_no) AS release_no"))
-        return matching(loads, newest)
+        # There are at most ``max_loads`` of these, and they let the scan skip loads that are wholly replaced.
+        live = [row.release_no for row in newest.select("release_no").distinct().collect()]
+        return matching(loads.where(loads["release_no"].isin(live)), newest)

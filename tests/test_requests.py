@@ -123,6 +123,14 @@ def test_no_request_is_logged_twice(spark, make_data, out_dir):
     assert not holds_secret(out_dir)
 
 
+def test_what_a_stopped_run_left_behind_is_not_logged(spark, make_data, out_dir):
+    pending = Path(out_dir, "_temporary", "0", "task_1_m_000000", "log_month=2024_03")
+    pending.mkdir(parents=True)
+    (pending / "part-00000-stopped.json").write_text('{"request_id":1}\n')
+    access_log(spark, make_data(export_requests=[request(1, 1)]), out_dir)
+    assert spark.read.json(out_dir).count() == 1
+
+
 def test_all_unknown_filters_are_named():
     with pytest.raises(ValueError, match="Vendor, colour"):
         product_condition({"colour": "red", "title": "Boot"}, {"Vendor": "x"})
