@@ -55,8 +55,7 @@ def wide_catalog_feed(
         compressed=True,
     )
     feeds = export_feeds(spark, data_dir, settings, out_dir).feeds
-    cells = feeds.data_records().selectExpr("shop_id", "inline(arrays_zip(slots, cells)) AS (slot, cell)")
-    filled = cells.where("cell != ''").groupBy("shop_id", "slot").count()
+    filled = feeds.cells().selectExpr("shop_id", "inline(cells)").where("text != ''").groupBy("shop_id", "slot").count()
     columns = feeds.layouts.selectExpr("shop_id", "row_count", "posexplode(header) AS (slot, column_name)")
     return columns.join(filled, [*SHOP_KEY, "slot"], "left").selectExpr(
         "shop_id", "slot + 1 AS column_no", "column_name", "row_count", "coalesce(count, 0) AS filled_count"
@@ -127,7 +126,7 @@ def extra_fields_feed(
     """
     extras = comma_separated(extra_parent_fields, extra_variant_fields)
     settings = FeedSettings(fields=IDS, extra_fields=extras, include_presentment_prices=False)
-    records = export_feeds(spark, data_dir, settings, out_dir).feeds.data_records()
+    records = export_feeds(spark, data_dir, settings, out_dir).feeds.cells()
     names = [_snake_case(name) for name in dict.fromkeys((*IDS, *extras))]
     labels = [f"merged_{name}" if f"parent_{name}" in names else name for name in names]
     cells = records.selectExpr("shop_id", *(f"cells[{slot}]" for slot in range(len(names))))

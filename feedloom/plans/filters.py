@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from feedloom.catalog.collections import Collections
 from feedloom.catalog.fields import fields_read
-from feedloom.catalog.keys import COLLECTION_KEY, PRODUCT_KEY, SHOP_KEY
+from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY
 from feedloom.catalog.products import bare_products
 from feedloom.functions.numbers import whole_number
 from feedloom.functions.sql import literal, lookup
 from feedloom.functions.text import ascii_lower, comma_list
 from feedloom.functions.times import exported_time
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.operators.ordered import ordered_groups
 from feedloom.sources.formats import COLLECTIONS, PRODUCTS
 from feedloom.sources.tables import Tables
@@ -62,16 +62,19 @@ def select_products(tables: Tables, shop_filters: DataFrame) -> DataFrame:
     """
     condition = _all_hold({name: f"filters.{name}" for name in CONDITIONS if name in KNOWN_PRODUCT_FILTERS})
     products = bare_products(tables(PRODUCTS.table), fields_read([condition], "product"))
-    members = Collections(tables(COLLECTIONS.table)).members()
-    wanted_collection, limit = whole_number("filters.collection_id"), whole_number("filters.limit")
-    wanted = shop_filters.selectExpr("shop_id", f"{wanted_collection} AS collection_id")
-    in_collection = enrich(members, wanted, COLLECTION_KEY, "inner").selectExpr(*PRODUCT_KEY, "true AS is_member")
-    passing = (
-        enrich(products, shop_filters, SHOP_KEY, "inner")
-        .where(condition)
-        .join(in_collection, PRODUCT_KEY, "left")
-        .where(f"is_member OR {wanted_collection} IS NULL")
-        .selectExpr("* EXCEPT (filters, is_member)", f"{limit} AS max_place")
-    )
-    ranked = ordered_groups(passing, SHOP_KEY, ["product_id"]).numbered("place").rows
+    passing = enrich(products, shop_filters, SHOP_KEY, "inner").where(condition)
+    passing = _in_wanted_collection(passing, tables, shop_filters)
+    limited = passing.selectExpr("* EXCEPT (filters)", f"{whole_number('filters.limit')} AS max_place")
+    ranked = ordered_groups(limited, SHOP_KEY, ["product_id"]).numbered("place").rows
     return ranked.where("max_place IS NULL OR place <= max_place").drop("place", "max_place")
+
+
+def _in_wanted_collection(products: DataFrame, tables: Tables, shop_filters: DataFrame) -> DataFrame:
+    """Apply the filter ``collection_id``. The collection export is only read if some shop sets it."""
+    collection_id = whole_number("filters.collection_id")
+    wanted = shop_filters.selectExpr("shop_id", f"{collection_id} AS collection_id").dropna()
+    if wanted.isEmpty():
+        return products
+    members = matching(Collections(tables(COLLECTIONS.table)).members(), wanted)
+    checked = products.join(members.selectExpr(*PRODUCT_KEY, "true AS is_member"), PRODUCT_KEY, "left")
+    return checked.where(f"is_member OR {collection_id} IS NULL").drop("is_member")

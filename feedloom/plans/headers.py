@@ -47,14 +47,16 @@ class Headers:
 
     @cached_property
     def slots(self) -> DataFrame:
-        """The ``slot`` of every ``column_name`` in the headers of the shops in which names were found."""
-        shops = self._scope.attach(self._found)
-        return shops.selectExpr("shop_id", f"posexplode({self._header}) AS (slot, column_name)")
+        """Each shop's ``slot`` for every found ``column_name``, unless a fixed column has that name."""
+        columns = self._scope.attach(self._found).selectExpr(
+            "shop_id", f"{self._fixed_names} AS fixed_names", f"posexplode({self._header}) AS (slot, column_name)"
+        )
+        return columns.where("NOT array_contains(fixed_names, column_name)").drop("fixed_names")
 
     def layouts(self, rows: DataFrame, computed: Sequence[str]) -> DataFrame:
         """The layout of each shop's feed. A shop with settings of its own gets one even without ``rows``.
 
-        Its ``fixed_columns`` each have a ``name``, a ``slot``, and as ``source`` their index in ``computed``, or -1.
+        Its ``fixed_columns`` each have a ``slot``, and as ``source`` their index in ``computed``, else a ``name``.
         """
         counts = count_rows(rows)
         if self._scope.shops is None:
@@ -62,7 +64,8 @@ class Headers:
         else:
             shops = self._scope.shops.join(counts, SHOP_KEY, "left").fillna(0, ["row_count"])
         described = shops if self._found is None else shops.join(self._found, SHOP_KEY, "left")
-        fixed = struct(name="name", slot=_index("header", "name"), source=_index(text_array(computed), "name"))
+        source = _index(text_array(computed), "name")
+        fixed = struct(slot=_index("header", "name"), source=source, name=f"IF({source} < 0, name, NULL)")
         return described.selectExpr("*", f"{self._header} AS header").selectExpr(
             *shops.drop("settings").columns,
             "header",

@@ -90,5 +90,6 @@ def _record(computed: Sequence[str], maps: Sequence[str], found: Sequence[str])
     fixed_cells = let("computed", f"array({', '.join(computed)})", f"transform(fixed_columns, fixed -> {entry})")
     if not found:
         return fixed_cells
-    offers = f"sort_array(concat({fixed_cells}, {', '.join(map(or_no_items, found))}))"
-    return let("offers", offers, "filter(offers, (offer, n) -> NOT offer.slot <=> get(offers, n - 1).slot)")
+    offers = f"sort_array(concat({', '.join(map(or_no_items, found))}))"
+    best_offers = let("offers", offers, "filter(offers, (offer, n) -> NOT offer.slot <=> get(offers, n - 1).slot)")
+    return f"sort_array(concat({fixed_cells}, {best_offers}))"

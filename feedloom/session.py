@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Children are folded into lists right after a window has sorted them.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Capturing a Python call site for every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A feed compiles more classes than the default cache of 100 holds.

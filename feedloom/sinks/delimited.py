@@ -5,6 +5,8 @@ Spark's CSV writer cannot produce that combination, so the records are built as
 
 from dataclasses import dataclass
 
+from feedloom.functions.sql import let
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -34,14 +36,15 @@ def record_text(cells: str, dialect: str) -> str:
     return f"concat_ws({dialect}.delimiter, transform({cells}, cell -> {_field(dialect)}))"
 
 
-def sparse_record_text(cells: str, slots: str, width: str, dialect: str) -> str:
-    """A record of ``width`` fields that are empty but for the ``cells`` in the ascending ``slots``.
+def sparse_record_text(cells: str, width: str, dialect: str) -> str:
+    """A record of ``width`` fields that are empty but for ``cells``, an array of ``slot`` and ``text`` in slot order.
 
     A run of empty fields is one repeated delimiter, so a header of thousands of columns costs a row next to nothing.
     """
-    lead_in = f"repeat({dialect}.delimiter, {slots}[n] - coalesce(get({slots}, n - 1), 0))"
-    rest = f"repeat({dialect}.delimiter, {width} - 1 - coalesce(try_element_at({slots}, -1), 0))"
-    return f"concat_ws('', transform({cells}, (cell, n) -> concat({lead_in}, {_field(dialect)})), {rest})"
+    lead_in = f"repeat({dialect}.delimiter, filled[n].slot - coalesce(get(filled, n - 1).slot, 0))"
+    rest = f"repeat({dialect}.delimiter, {width} - 1 - coalesce(try_element_at(filled, -1).slot, 0))"
+    fields = f"transform(filled.text, (cell, n) -> concat({lead_in}, {_field(dialect)}))"
+    return let("filled", cells, f"concat_ws('', {fields}, {rest})")
 
 
 def _field(dialect: str) -> str:

@@ -22,7 +22,6 @@ from feedloom.tuning import partitions_for, task_rows
 from feedloom.workspace import concurrently, stage, stage_and_measure
 
 FEED_FILES = "feeds"
-_FORMAT = ("row_count", "width", "compressed", "dialect")
 
 # Where each shop's current feed lies. Consumers start here.
 FEED_INDEX = ShopTable(
@@ -52,7 +51,7 @@ class Feeds:
         sparse: bool = False,
     ):
         self.rows = rows
-        self._cells, self._order, self._key, self._sparse = cells, order, key, sparse
+        self._cells, self._order, self._key = cells, order, key
         self.layouts, (self._largest, self._total, self._compressions, dialect) = stage_and_measure(
             layouts.selectExpr("*", "size(header) AS width"),
             "feed_layouts",
@@ -63,26 +62,16 @@ class Feeds:
         )
         # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
         spelling = constants(Dialect(*dialect)) if dialect else "dialect"
-        text = sparse_record_text("cells", "slots", "width", spelling) if sparse else record_text("cells", spelling)
-        self._text = f"{text} AS record_text"
+        row_text = sparse_record_text(cells, "width", spelling) if sparse else record_text(cells, spelling)
+        self._text = f"IF(place IS NULL, {record_text('header', spelling)}, {row_text}) AS record_text"
 
-    def data_records(self) -> DataFrame:
-        """Every row's texts as ``cells``, their ``slots`` if they are sparse, and its sortable ``place``."""
-        records = enrich(self.rows, self.layouts, self._key).selectExpr(
-            *self._key, *_FORMAT, f"struct({', '.join(self._order)}) AS place", f"{self._cells} AS cells"
-        )
-        if self._sparse:
-            return records.selectExpr("* EXCEPT (cells)", "cells.text AS cells", "cells.slot AS slots")
-        return records
-
-    def records(self) -> DataFrame:
-        """The data records and the headers, whose place is null and so sorts first."""
-        slots = ["sequence(0, width - 1)"] if self._sparse else []
-        return self.data_records().union(self.layouts.selectExpr(*self._key, *_FORMAT, "NULL", "header", *slots))
+    def cells(self) -> DataFrame:
+        """The ``cells`` that are written for every row, beside the key of its feed."""
+        return self._placed_rows().selectExpr(*self._key, f"{self._cells} AS cells")
 
     def numbered_texts(self) -> DataFrame:
         """Every record as ``record_text``, with its ``record_no``; 0 is the header."""
-        texts = ordered_groups(self.records().selectExpr(*self._key, "place", self._text), self._key, ["place"])
+        texts = ordered_groups(self._records().selectExpr(*self._key, "place", self._text), self._key, ["place"])
         return texts.numbered("line_no").rows.selectExpr(*self._key, "line_no - 1 AS record_no", "record_text")
 
     def write(self, release: Release) -> None:
@@ -100,10 +89,19 @@ class Feeds:
             self.write(release)
         return self.rows
 
+    def _placed_rows(self) -> DataFrame:
+        laid_out = enrich(self.rows, self.layouts.drop("header"), self._key)
+        return laid_out.selectExpr("*", f"struct({', '.join(self._order)}) AS place")
+
+    def _records(self) -> DataFrame:
+        """The rows, and one more for each header, whose ``place`` is null and so sorts first."""
+        return self._placed_rows().unionByName(self.layouts, allowMissingColumns=True)
+
     def _write_files(self, path: str) -> None:
+        """Records are spelled out after the shuffle, because finding range bounds reads its input once more."""
         spark = self.rows.sparkSession
         for compressed in self._compressions:
-            records = self.records().where(f"compressed = {compressed}")
+            records = self._records().where(f"compressed = {compressed}")
             limit, partitions = task_rows(spark), partitions_for(spark, self._total)
             if self._largest <= limit:
                 records = records.repartition(partitions, *self._key)

@@ -57,7 +57,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or unused_path(spark, "output")
+        self.folder = str(SharedPath(spark, folder or unused_path(spark, "output")))
         self._releases: list[Release] = []
 
     def releases(self) -> list[Release]:

@@ -30,14 +30,18 @@ class ChildList:
     item: str
     where: str = "true"
 
+    @property
+    def aggregate(self) -> str:
+        return ordered_list(self.item, ["line_no"], where=f"kind = '{self.kind.name}' AND {self.where}")
+
 
 @dataclass(frozen=True)
 class Export:
     """The lines of one export, each once.
 
-    Besides the columns of :func:`~feedloom.sources.decode.decode`, ``lines`` has ``<owner>_id`` for each kind
-    that owns others, and ``<owner>_line`` where owners go by position. A line counts as its own owner.
-    ``reason`` also marks orphans.
+    ``lines`` has each line's place, ``kind``, ``record_id`` and decoded struct, and the ``reason`` why it is broken
+    or an orphan. It also has ``<owner>_id`` for each kind that owns others, and ``<owner>_line`` where owners go by
+    position. A line counts as its own owner.
     """
 
     format: ExportFormat
@@ -62,23 +66,13 @@ class Export:
         if not lists:
             return keep_first(self.records(kind).select(*key, *values, *payload), key, FILE_ORDER)
 
-        children = [child.kind for child in lists.values()]
-        belongs = lookup("kind", {child.name: _owned_by(child, kind) for child in children}, "true")
-        # Spark applies a limit on a rank before the shuffle too, so the copies of a hot id never meet.
-        copy_no = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY file_id, {kind.column}_line)"
-        families = self.records(kind, *children).where(belongs).selectExpr("*", f"{copy_no} AS copy_no")
         own_line = f"first(IF(kind = '{kind.name}', struct({', '.join(values + payload)}), NULL), true) AS own"
-        folds = [
-            ordered_list(child.item, ["line_no"], where=f"kind = '{child.kind.name}' AND {child.where}")
-            + f" AS {name}"
-            for name, child in lists.items()
-        ]
         own_fields = self.lines.schema[kind.column].dataType.names if payload else []
-        record = struct(**{name: f"own.{kind.column}.{name}" for name in own_fields}, **{n: n for n in lists})
+        record = struct(**{name: f"own.{kind.column}.{name}" for name in own_fields}, **{name: name for name in lists})
         return (
-            families.where("copy_no = 1")
-            .groupBy(*key)
-            .agg(*exprs(own_line, *folds))
+            self._first_families(kind, [child.kind for child in lists.values()])
+            .groupBy(*reversed(key))
+            .agg(*exprs(own_line, *(f"{child.aggregate} AS {name}" for name, child in lists.items())))
             .selectExpr(*key, *(f"own.{name}" for name in values), f"{record} AS {kind.column}")
         )
 
@@ -89,6 +83,15 @@ class Export:
         owner_line = ["file_id", f"{owner.column}_line"]
         return enrich(children, firsts.select(*FILE_ORDER).toDF(*owner_line), owner_line, "left_semi").drop(*owner_line)
 
+    def _first_families(self, kind: Kind, children: Sequence[Kind]) -> DataFrame:
+        """The first line of each id, and the ``children`` that belong to that line."""
+        key, _ = self._identity(kind)
+        belongs = lookup("kind", {child.name: _owned_by(child, kind) for child in children}, "true")
+        # Spark applies a limit on a rank before the shuffle too, so the copies of a hot id never meet.
+        copy_no = f"rank() OVER (PARTITION BY {', '.join(reversed(key))} ORDER BY file_id, {kind.column}_line)"
+        ranked = self.records(kind, *children).where(belongs).selectExpr("*", f"{copy_no} AS copy_no")
+        return ranked.where("copy_no = 1")
+
     def _identity(self, kind: Kind) -> tuple[list[str], list[str]]:
         """The key columns of a nesting kind, and the id columns of the kinds around it."""
         around = self.format.nesting[: self.format.nesting.index(kind)]
@@ -182,9 +185,7 @@ def owners_by_position(lines: DataFrame, export: ExportFormat) -> DataFrame:
 
 def _owners_by_name(lines: DataFrame) -> DataFrame:
     """A line's owner is the collection it names, if any file of its shop has that collection."""
-    known = lines.where(f"kind = '{COLLECTION.name}'").selectExpr(
-        "shop_id", "named_id", "named_id AS collection_id"
-    )
+    known = lines.where(f"kind = '{COLLECTION.name}'").selectExpr("shop_id", "named_id", "named_id AS collection_id")
     return enrich(lines, known.distinct(), ["shop_id", "named_id"]).drop("named_id")
 
 

@@ -7,6 +7,7 @@ import json
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -107,7 +108,7 @@ def expected(name: str, data_dir: str) -> tuple[list[str], Counter]:
 
 def feed_parts(spark, out_dir: str) -> dict[str, list[Path]]:
     """The files of each current feed, by the part of its folder's path that names it."""
-    folders = [row.folder for row in FEED_INDEX.read(Store(spark, out_dir)).collect()]
+    folders = [urlparse(row.folder).path for row in FEED_INDEX.read(Store(spark, out_dir)).collect()]
     return {folder.split("shop_id=")[1]: sorted(Path(folder).glob("part-*")) for folder in folders}
 
 
