@@ -8,6 +8,7 @@ from feedloom.functions.sql import exprs, first_where, struct
 from feedloom.functions.text import ascii_lower, compact_json, or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
+from feedloom.operators.ordered import ordered_groups
 from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, decode_in_blocks, load_export
 from feedloom.sources.formats import INVENTORY, LEVEL, STOCKED_VARIANT
 
@@ -26,10 +27,17 @@ _AVAILABLE = (
     + ".quantity"
 )
 _STOCK = f"coalesce({_AVAILABLE}, 0)"
+_LEVEL = struct(
+    location_id=_LOCATION_ID,
+    available=_AVAILABLE,
+    location_name=or_empty("level.location.name"),
+    service="level.location.fulfillmentService",
+)
+_ITEM_COLUMNS = (*VARIANT_KEY, _PRODUCT_ID, "variant.inventoryItem AS item")
 
-# Feed fields over a row of :func:`items_with_levels`.
+# Feed fields over a row of ``items_with_levels`` or ``items_by_level``.
 _ITEM_ID = f"coalesce({gid_id('item.id')}, 0)"
-_ONLY_SERVICE = "IF(size(levels) = 1, get(levels, 0).service, NULL)"
+_ONLY_SERVICE = "IF(level_count = 1, get(levels, 0).service, NULL)"
 _OUTSOURCED = f"{_ONLY_SERVICE}.handle = 'THIRD_PARTY' AND NOT {_ONLY_SERVICE}.permitsSkuSharing"
 ITEM_JSON = compact_json(
     struct(id=_ITEM_ID, sku="item.sku", cost="item.unitCost.amount", currency="item.unitCost.currencyCode")
@@ -49,15 +57,27 @@ def level_json(level: str) -> str:
 
 
 def items_with_levels(export: Export) -> DataFrame:
-    """Each variant's ``product_id``, ``item`` and ``levels`` in file order, from an export with all fields."""
-    level = struct(
-        location_id=_LOCATION_ID,
-        available=_AVAILABLE,
-        location_name=or_empty("level.location.name"),
-        service="level.location.fulfillmentService",
+    """Each variant's ``product_id``, ``item``, ``level_count`` and ``levels``, last first. Needs all fields."""
+    variants = export.first_records(STOCKED_VARIANT, {"levels": ChildList(LEVEL, tuple(LEVEL.fields), _LEVEL)})
+    return variants.selectExpr(
+        *_ITEM_COLUMNS, "size(variant.levels) AS level_count", "reverse(variant.levels) AS levels", "1 AS level_no"
+    )
+
+
+def items_by_level(export: Export) -> DataFrame:
+    """The same with a row for each level, in which ``levels`` holds only that one and ``level_no`` is its place.
+
+    A variant's own line is numbered along, after its levels, and stays as its only row if it has none.
+    """
+    lines = export.records(STOCKED_VARIANT, LEVEL).selectExpr(
+        *_OWNER_LINE, "-line_no AS last_first", f"IF(kind = '{LEVEL.name}', array({_LEVEL}), array()) AS levels"
+    )
+    numbered = ordered_groups(lines, _OWNER_LINE, ["last_first"]).numbered("place").counted("line_count")
+    kept = numbered.rows.where("place = 1 OR place < line_count")
+    variants = export.first_records(STOCKED_VARIANT).withColumnRenamed("line_no", "variant_line")
+    return enrich(kept, variants, _OWNER_LINE, "inner").selectExpr(
+        *_ITEM_COLUMNS, "line_count - 1 AS level_count", "levels", "CAST(place AS INT) AS level_no"
     )
-    variants = export.first_records(STOCKED_VARIANT, {"levels": ChildList(LEVEL, tuple(LEVEL.fields), level)})
-    return variants.selectExpr(*VARIANT_KEY, _PRODUCT_ID, "variant.inventoryItem AS item", "variant.levels")
 
 
 def stocked_products(raw: DataFrame) -> DataFrame:

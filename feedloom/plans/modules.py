@@ -1,6 +1,7 @@
 """The modules of a feed. Each turns one export into rows, columns and cells."""
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from feedloom.catalog.products import Catalog
 from feedloom.functions.sql import text_array
 from feedloom.functions.text import json_list
 from feedloom.operators.joins import enrich
+from feedloom.operators.keyed import union_all
 from feedloom.plans.settings import Scope
 from feedloom.sources import formats
 from feedloom.sources.exports import Export, load_export
@@ -28,6 +30,8 @@ DEFAULT_PRODUCT_COLUMNS = tuple(
     variant_names""".split()
 )
 
+_BY_LEVEL = "(settings.with_levels AND settings.inventory_level_explode)"
+
 
 def _if_on(condition: str, *names: str) -> str:
     return f"IF({condition}, {text_array(names)}, array())"
@@ -163,19 +167,22 @@ class InventoryModule(Module):
         return load_export(raw, self.format, inventory.ALL_FIELDS, audited=True)
 
     def rows(self) -> DataFrame:
-        texts = f"transform(reverse(levels), entry -> {inventory.level_json('entry')})"
-        elements = f"IF(size(levels) > 0, {texts}, array('[]'))"
-        by_location = "settings.with_levels AND settings.inventory_level_explode"
-        items = self.scope.attach(inventory.items_with_levels(self.export)).selectExpr(
+        forms = [inventory.items_with_levels(self._export_of_shops(f"NOT {_BY_LEVEL}"))]
+        if self.scope.needs.with_levels and self.scope.needs.inventory_level_explode:
+            forms.append(inventory.items_by_level(self._export_of_shops(_BY_LEVEL)))
+        elements = f"IF(level_count > 0, transform(levels, entry -> {inventory.level_json('entry')}), array('[]'))"
+        return self.scope.attach(union_all(forms)).selectExpr(
             *VARIANT_KEY,
             "product_id",
+            "level_no",
             f"{inventory.ITEM_JSON} AS inventory_item",
             f"{inventory.FULFILLMENT_SERVICE} AS fulfillment_service",
             f"{inventory.INVENTORY_MANAGEMENT} AS inventory_management",
-            f"IF({by_location}, {elements}, array({json_list(elements)})) AS level_cells",
+            f"IF({_BY_LEVEL}, {elements}[0], {json_list(elements)}) AS inventory_level",
         )
-        rows = items.selectExpr("*", "posexplode(level_cells) AS (place, inventory_level)")
-        return rows.selectExpr("* EXCEPT (level_cells, place)", "place + 1 AS level_no")
+
+    def _export_of_shops(self, condition: str) -> Export:
+        return replace(self.export, lines=self.scope.where(self.export.lines, condition))
 
     def columns(self) -> str:
         by_level = _if_on("settings.with_levels", "fulfillment_service", "inventory_management", "inventory_level")

@@ -83,7 +83,7 @@ def _found_cells(modules: Sequence[Module], headers: Headers, key: list[str]) ->
 
 
 def _record(computed: Sequence[str], maps: Sequence[str], found: Sequence[str]) -> str:
-    """SQL for a row's cells in its shop's header order: all texts, or with ``found`` lists only the filled slots."""
+    """SQL for a row's cells: all texts in its shop's header order, or sparse cells if there are ``found`` lists."""
     sources = ["get(computed, fixed.source)", *(f"try_element_at({cells}, fixed.name)" for cells in maps), "''"]
     text = f"coalesce({', '.join(sources)})"
     entry = struct(slot="fixed.slot", rank="0", text=text) if found else text
@@ -92,4 +92,4 @@ def _record(computed: Sequence[str], maps: Sequence[str], found: Sequence[str])
         return fixed_cells
     offers = f"sort_array(concat({', '.join(map(or_no_items, found))}))"
     best_offers = let("offers", offers, "filter(offers, (offer, n) -> NOT offer.slot <=> get(offers, n - 1).slot)")
-    return f"sort_array(concat({fixed_cells}, {best_offers}))"
+    return f"concat({fixed_cells}, {best_offers})"

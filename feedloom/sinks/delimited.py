@@ -37,14 +37,14 @@ def record_text(cells: str, dialect: str) -> str:
 
 
 def sparse_record_text(cells: str, width: str, dialect: str) -> str:
-    """A record of ``width`` fields that are empty but for ``cells``, an array of ``slot`` and ``text`` in slot order.
+    """A record of ``width`` fields that are empty but for ``cells``, an array of distinct ``slot`` and ``text``.
 
     A run of empty fields is one repeated delimiter, so a header of thousands of columns costs a row next to nothing.
     """
     lead_in = f"repeat({dialect}.delimiter, filled[n].slot - coalesce(get(filled, n - 1).slot, 0))"
     rest = f"repeat({dialect}.delimiter, {width} - 1 - coalesce(try_element_at(filled, -1).slot, 0))"
     fields = f"transform(filled.text, (cell, n) -> concat({lead_in}, {_field(dialect)}))"
-    return let("filled", cells, f"concat_ws('', {fields}, {rest})")
+    return let("filled", f"sort_array({cells})", f"concat_ws('', {fields}, {rest})")
 
 
 def _field(dialect: str) -> str:

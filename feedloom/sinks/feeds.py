@@ -37,7 +37,7 @@ class Feeds:
 
     ``layouts`` has a row per feed with its ``row_count``, ``header``, ``dialect`` and ``compressed``. ``cells``
     is the SQL for a row's array of texts, and ``order`` for its sort keys; both may use the layout's columns.
-    ``sparse`` cells are an array of ``slot`` and ``text`` instead, in slot order, that may leave empty ones out.
+    ``sparse`` cells are an array of ``slot`` and ``text`` instead, in any order, that may leave empty ones out.
     """
 
     def __init__(

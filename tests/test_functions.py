@@ -169,7 +169,7 @@ def test_dialects(value_of, dialect, record):
     assert value_of(record_text(text_array(['a"b\\', "", "\t", "x\r\ny"]), constants(dialect))) == record
 
 
-@pytest.mark.parametrize(("slots", "record"), [((0, 5), '"a",,,,,"b"'), ((2, 3), ',,"a","b",,')])
+@pytest.mark.parametrize(("slots", "record"), [((0, 5), '"a",,,,,"b"'), ((3, 2), ',,"b","a",,')])
 def test_a_sparse_record_has_all_its_fields(value_of, slots, record):
     cells = "array(struct({} AS slot, 'a' AS text), struct({} AS slot, 'b' AS text))".format(*slots)
     assert value_of(sparse_record_text(cells, "6", constants(CSV))) == record
