@@ -250,12 +250,13 @@ class TranslationsModule(Module):
     format = formats.TRANSLATIONS
 
     def load(self, raw: DataFrame) -> Export:
-        source = translations.Translations(raw, audited=True)
-        self._entries = self.scope.where(source.entries(), "settings.translations_locale IN ('', locale)")
-        return source.export
+        self.translations = translations.Translations(raw, audited=True)
+        self._entries = self.scope.where(self.translations.entries(), "settings.translations_locale IN ('', locale)")
+        return self.translations.export
 
     def rows(self) -> DataFrame:
-        return self._entries.select(*PRODUCT_KEY).distinct()
+        """Every translated product. The requested locale chooses columns, and never removes a row."""
+        return self.translations.entries().select(*PRODUCT_KEY).distinct()
 
     def found_names(self) -> DataFrame:
         return self._entries

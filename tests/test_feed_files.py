@@ -98,6 +98,15 @@ def test_columns_follow_the_order_of_the_modules(spark, make_data, out_dir):
     ]
 
 
+def test_a_locale_chooses_columns_but_removes_no_row(spark, make_data, out_dir):
+    french, german = ({"locale": locale, "key": "title", "value": "x"} for locale in ("fr", "de"))
+    lines = export_file(product(1, translations=[german, french]), product(2, translations=[german]))
+    settings = FeedSettings(modules=("translations",), translations_locale="fr")
+    export_feeds(spark, make_data(translation_lines=lines), settings, out_dir)
+    written = parse_csv(feed_texts(spark, out_dir)["1"])
+    assert written == [["id", "item_group_id", "fr_title"], ["", "1", "x"], ["", "2", ""]]
+
+
 def test_a_stopped_run_publishes_nothing_and_a_rerun_replaces(spark, make_data, out_dir, monkeypatch):
     def run(*lines: dict) -> None:
         settings = FeedSettings(fields=("id",), include_presentment_prices=False)
