@@ -8,8 +8,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from feedloom.files import ScratchFolder
 
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,9 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     _short_lived.get([]).append(folder)
     # Dictionaries cost a quarter of the write and save little on ids and free text.
     rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _folders[table] = folder
+    return table
 
 
 def stage_and_measure(rows: DataFrame, name: str, *aggregates: str) -> tuple[DataFrame, list]:
@@ -55,6 +59,28 @@ def stage_and_measure(rows: DataFrame, name: str, *aggregates: str) -> tuple[Dat
     return table, list(observation.get.values())
 
 
+def unstage(*tables: DataFrame) -> None:
+    """Free the storage of tables that :func:`stage` returned, once nothing will read them again."""
+    for table in tables:
+        _folders.pop(table).discard()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees a query's shuffle files as it ends instead of at some later garbage collection."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Discard the tables staged inside the block when it ends, as an application that runs for weeks must."""
