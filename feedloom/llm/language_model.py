@@ -235,7 +235,7 @@ def _train_replicas(
     """Let every task train a copy of ``network`` on its texts, and average the copies by the tokens that each saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replica, seen = replace(network, state=network.state.copy()), 0
+        replica, seen = network.copy(), 0
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for rows in text_slices(batches):
             tokens = vocabulary.tokenize(utf8(rows["text"]))

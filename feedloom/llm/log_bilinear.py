@@ -6,7 +6,7 @@ neural probabilistic language models" (ICML 2012).
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -39,6 +39,10 @@ class LogBilinear:
         state[1] = 1
         return cls(noise, context_count, dimensions, state)
 
+    def copy(self) -> Self:
+        """A copy to train. The cast matters: ``add.at`` is many times slower on the dtype of an unpickled array."""
+        return replace(self, state=self.state.astype(np.float32))
+
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
         """Update the weights in place, with one pass over the examples in random order."""
         group_count = math.ceil(len(symbols) / _GROUP_EXAMPLES)
