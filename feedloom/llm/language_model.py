@@ -41,7 +41,7 @@ _BYTE_CONTEXTS, _START = 256, ord(" ")
 # A word is frequent if it makes up one in this many tokens, so there are at most this many.
 MAX_FREQUENT_WORDS = 1 << 22
 _WORDS_PER_TALLY = 1 << 21
-_TOKENS_PER_REPLICA = 1 << 28
+_TOKENS_PER_REPLICA = 1 << 22
 # The documents fall into sixteen lots. Replicas are averaged early and often at first, while they still drift apart.
 _LOTS = 16
 _AVERAGED_AFTER_LOTS = (1, 4, _LOTS)
