@@ -8,7 +8,6 @@ from feedloom.functions.sql import exprs, first_where, struct
 from feedloom.functions.text import ascii_lower, compact_json, or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
-from feedloom.operators.ordered import ordered_groups
 from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, decode_in_blocks, load_export
 from feedloom.sources.formats import INVENTORY, LEVEL, STOCKED_VARIANT
 
@@ -67,16 +66,13 @@ def items_with_levels(export: Export) -> DataFrame:
 def items_by_level(export: Export) -> DataFrame:
     """The same with a row for each level, in which ``levels`` holds only that one and ``level_no`` is its place.
 
-    A variant's own line is numbered along, after its levels, and stays as its only row if it has none.
+    A variant without levels keeps one row.
     """
-    lines = export.records(STOCKED_VARIANT, LEVEL).selectExpr(
-        *_OWNER_LINE, "-line_no AS last_first", f"IF(kind = '{LEVEL.name}', array({_LEVEL}), array()) AS levels"
-    )
-    numbered = ordered_groups(lines, _OWNER_LINE, ["last_first"]).numbered("place").counted("line_count")
-    kept = numbered.rows.where("place = 1 OR place < line_count")
-    variants = export.first_records(STOCKED_VARIANT).withColumnRenamed("line_no", "variant_line")
-    return enrich(kept, variants, _OWNER_LINE, "inner").selectExpr(
-        *_ITEM_COLUMNS, "line_count - 1 AS level_count", "levels", "CAST(place AS INT) AS level_no"
+    placed = items_with_levels(export).selectExpr("*", "posexplode_outer(levels) AS (place, level)")
+    return placed.selectExpr(
+        "* EXCEPT (levels, level_no, place, level)",
+        "IF(place IS NULL, array(), array(level)) AS levels",
+        "coalesce(place, 0) + 1 AS level_no",
     )
 
 
@@ -90,11 +86,12 @@ def stocked_products(raw: DataFrame) -> DataFrame:
 def stock_levels(raw: DataFrame) -> DataFrame:
     """One row per level with its ``location_id``, ``item`` and ``stock``, which is 0 if it lists none."""
     export = load_export(raw, INVENTORY, ALL_FIELDS | {STOCKED_VARIANT: ["inventoryItem"]})
-    levels = export.records(LEVEL).selectExpr(*_OWNER_LINE, f"{_LOCATION_ID} AS location_id", f"{_STOCK} AS stock")
+    owner = ["shop_id", *_OWNER_LINE]
+    levels = export.records(LEVEL).selectExpr(*owner, f"{_LOCATION_ID} AS location_id", f"{_STOCK} AS stock")
     items = export.first_records(STOCKED_VARIANT).selectExpr(
         *VARIANT_KEY, "variant.inventoryItem AS item", "file_id", "line_no AS variant_line"
     )
-    return enrich(levels, items, _OWNER_LINE, "inner").drop(*_OWNER_LINE)
+    return enrich(levels, items, owner, "inner").drop(*_OWNER_LINE)
 
 
 def stock_totals(raw: DataFrame) -> DataFrame:

@@ -37,17 +37,18 @@ _LISTS_VARIANT = "array_contains(image.variant_ids, variant_id)"
 _WEIGHT = plain_decimal("variant.weight")
 
 # The columns of the two older feed layouts, in order.
-V2_COLUMNS = tuple(
-    """item_group_id parent_title description brand product_type handle published_scope tags id product_id
-    child_title price sku position grams inventory_policy compare_at_price fulfillment_service
-    inventory_management option1 option2 option3 requires_shipping taxable gtin inventory_quantity
-    old_inventory_quantity weight weight_unit image_link additional_image_link""".split()
+V2_COLUMNS = (
+    "item_group_id", "parent_title", "description", "brand", "product_type", "handle", "published_scope", "tags", "id",
+    "product_id", "child_title", "price", "sku", "position", "grams", "inventory_policy", "compare_at_price",
+    "fulfillment_service", "inventory_management", "option1", "option2", "option3", "requires_shipping", "taxable",
+    "gtin", "inventory_quantity", "old_inventory_quantity", "weight", "weight_unit", "image_link",
+    "additional_image_link",
 )
-V4_COLUMNS = tuple(
-    """item_group_id parent_title description brand product_type link tags id product_id child_title price
-    sale_price sku fulfillment_service requires_shipping taxable gtin inventory_quantity inventory_management
-    inventory_policy availability shipping_weight image_link additional_image_link published_status color size
-    material""".split()
+V4_COLUMNS = (
+    "item_group_id", "parent_title", "description", "brand", "product_type", "link", "tags", "id", "product_id",
+    "child_title", "price", "sale_price", "sku", "fulfillment_service", "requires_shipping", "taxable", "gtin",
+    "inventory_quantity", "inventory_management", "inventory_policy", "availability", "shipping_weight", "image_link",
+    "additional_image_link", "published_status", "color", "size", "material",
 )
 
 PRODUCT_FIELDS = {

@@ -17,7 +17,7 @@ from feedloom.sources import formats
 from feedloom.sources.decode import UNKNOWN
 from feedloom.sources.exports import FILE, LINE, Export, is_of_kind, load_export
 from feedloom.sources.line_sets import line_bitmaps
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import Tables, read_table, tables_in
 from feedloom.workspace import concurrently
 
 # The kinds whose orphans a strict load refuses. Other orphans are dropped without complaint.
@@ -78,10 +78,27 @@ def parent_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether a strict load accepts each file, and else the first line at which it stops.
 
-    The accepted files are handed on whole under their tables' names, so the release's folder can serve as the
-    data folder of the next job.
+    The accepted files are handed on whole under their tables' names, with the shops and their tax countries, so the
+    release's folder can serve as the data folder of any feed.
     """
-    exports = _read_exports(spark, data_dir, formats.CATALOG_FORMATS)
+    tables = tables_in(spark, data_dir)
+    with Store(spark, out_dir).publish("accepted_files") as release:
+        verdicts = release.write("verdicts", judge_files(spark, tables, formats.CATALOG_FORMATS))
+        handed_on = {export.table: accepted_lines(tables, verdicts, export.table) for export in formats.CATALOG_FORMATS}
+        handed_on |= {name: tables(name) for name in ("shops", "tax_countries")}
+        concurrently(spark, [partial(release.write, f"{name}.parquet", rows) for name, rows in handed_on.items()])
+    return verdicts
+
+
+def accepted_lines(tables: Tables, verdicts: DataFrame, name: str) -> DataFrame:
+    """The raw lines of the table ``name`` in the files that ``verdicts`` accept."""
+    return matching(tables(name), verdicts.where(f"accepted AND source_table = '{name}'").select(*FILE))
+
+
+def judge_files(spark: SparkSession, tables: Tables, wanted: Sequence[formats.ExportFormat]) -> DataFrame:
+    """Each file's counts of lines and faults, whether it is ``accepted``, and its first fault."""
+    loads = [partial(load_export, tables(export.table), export, {}, audited=True) for export in wanted]
+    exports = concurrently(spark, loads)
 
     def faults(export: Export) -> DataFrame:
         fatal_orphan = " OR ".join(f"kind = '{kind.name}'" for kind in FATAL_ORPHANS.get(export.format, ()))
@@ -89,7 +106,7 @@ def file_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return export.lines.selectExpr(_source(export), *LINE, fault)
 
     files = union_all(map(faults, exports)).groupBy("source_table", *FILE)
-    summaries = files.agg(
+    return files.agg(
         *exprs(
             "count(*) AS line_count",
             "count(fault) AS fault_count",
@@ -98,15 +115,6 @@ def file_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None
             "min_by(fault, line_no) FILTER (WHERE fault IS NOT NULL) AS first_reason",
         )
     )
-    with Store(spark, out_dir).publish("accepted_files") as release:
-        verdicts = release.write("verdicts", summaries)
-
-        def hand_on(export: Export) -> None:
-            accepted = verdicts.where(f"accepted AND source_table = '{export.format.table}'").select(*FILE)
-            release.write(f"{export.format.table}.parquet", matching(export.raw, accepted))
-
-        concurrently(spark, [partial(hand_on, export) for export in exports])
-    return verdicts
 
 
 def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

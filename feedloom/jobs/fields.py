@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.catalog.fields import PRODUCT_FIELDS, VARIANT_FIELDS, fields_read
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY, VARIANT_KEY
 from feedloom.catalog.metafields import read_metafields, with_column_name
-from feedloom.catalog.products import read_catalog
+from feedloom.catalog.products import Catalog, read_catalog
 from feedloom.catalog.shops import tax_rates, with_shop
 from feedloom.catalog.translations import read_translations
 from feedloom.functions.sql import exprs, last_wins_map, or_no_items, struct, text_array
@@ -17,7 +17,7 @@ from feedloom.operators.ordered import ordered_groups
 from feedloom.plans.headers import first_sightings
 from feedloom.plans.settings import FeedSettings, Scope, comma_separated
 from feedloom.sinks.store import Store
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import Tables, read_table, tables_in
 from feedloom.workspace import concurrently
 
 
@@ -25,20 +25,26 @@ def variant_fields(
     spark: SparkSession, data_dir: str, names: Sequence[str], settings: FeedSettings | None = None
 ) -> DataFrame:
     """Any of the :data:`~feedloom.catalog.fields.VARIANT_FIELDS` for every variant, as text."""
+    return _variant_fields(tables_in(spark, data_dir), names, settings)
+
+
+def _variant_fields(tables: Tables, names: Sequence[str], settings: FeedSettings | None = None) -> DataFrame:
     rules = [VARIANT_FIELDS[name] for name in names]
     of_product = fields_read(rules, "product")
-    catalog = read_catalog(spark, data_dir, of_product, fields_read(rules, "variant"))
+    catalog = Catalog(tables("product_lines"), of_product, fields_read(rules, "variant"))
     rows = catalog.variants_with_products() if of_product else catalog.variants()
     if fields_read(rules, "shop"):
-        rows = with_shop(rows, read_table(spark, data_dir, "shops"))
+        rows = with_shop(rows, tables("shops"))
     rows = Scope.everyone(settings or FeedSettings()).attach(rows)
     return rows.selectExpr(*VARIANT_KEY, *(f"{or_empty(VARIANT_FIELDS[name])} AS {name}" for name in names))
 
 
 def product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's texts under their feed names, its tags, published status, images and sales channels."""
-    names = """parent_title description brand product_type tags published_status image_link
-        additional_image_link publications""".split()
+    names = (
+        "parent_title", "description", "brand", "product_type", "tags", "published_status", "image_link",
+        "additional_image_link", "publications",
+    )
     columns = [f"{or_empty(PRODUCT_FIELDS[name])} AS {name}" for name in names]
     products = read_catalog(spark, data_dir, product=fields_read(columns, "product")).products()
     return products.selectExpr(*PRODUCT_KEY, *columns)
@@ -63,14 +69,15 @@ def variant_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each variant's storefront link and advertising id. Reports the shops whose ids lack a country."""
-    shops = read_table(spark, data_dir, "shops").select("shop_id", "shop_name", "country_code")
-    exporting = read_table(spark, data_dir, "product_lines").select("shop_id").distinct()
+    tables = tables_in(spark, data_dir)
+    shops = tables("shops").select("shop_id", "shop_name", "country_code")
+    exporting = tables("product_lines").select("shop_id").distinct()
     lacking = shops.join(exporting, SHOP_KEY, "full").where("coalesce(country_code, '') = ''")
     with Store(spark, out_dir).publish("links") as release:
         links, _ = concurrently(
             spark,
             [
-                lambda: variant_fields(spark, data_dir, ["link", "gmc_transition_id"]),
+                lambda: _variant_fields(tables, ["link", "gmc_transition_id"]),
                 lambda: release.write("shops_without_country", lacking.drop("country_code")),
             ],
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from feedloom.operators.keyed import empty_table, union_all
 from feedloom.sinks.store import Release
 from feedloom.sinks.tables import KeyedTable
-from feedloom.sources.exports import FILE_ORDER, LINE, Export
+from feedloom.sources.exports import LINE, Export
 from feedloom.workspace import stage
 
 QUARANTINE = "quarantine"
@@ -15,7 +15,7 @@ QUARANTINE_SCHEMA = """source_table STRING, shop_id BIGINT, file_id BIGINT, line
     line_bytes BIGINT, line_text STRING"""
 
 # A batch job writes a whole quarantine with every release. A stream adds to this table instead.
-QUARANTINED_LINES = KeyedTable(name="quarantined_lines", schema=QUARANTINE_SCHEMA, key=FILE_ORDER)
+QUARANTINED_LINES = KeyedTable(name="quarantined_lines", schema=QUARANTINE_SCHEMA, key=LINE)
 
 
 def quarantine_rows(lines: DataFrame, source_table: str) -> DataFrame:
@@ -32,11 +32,11 @@ def write_quarantine(release: Release, exports: Sequence[Export]) -> DataFrame:
     first, because Spark then knows their size and need not shuffle the raw text to meet a few of them.
     """
     spark = release.store.spark
-    marked = [export.lines.selectExpr(f"{n} AS export_no", *FILE_ORDER, "reason") for n, export in enumerate(exports)]
+    marked = [export.lines.selectExpr(f"{n} AS export_no", *LINE, "reason") for n, export in enumerate(exports)]
     parts = [empty_table(spark, QUARANTINE_SCHEMA)]
     if marked:
         reasons = stage(union_all(marked).where("reason IS NOT NULL").hint("rebalance"), "rejects")
         for number, export in enumerate(exports):
-            rejects = export.raw.join(reasons.where(f"export_no = {number}"), list(FILE_ORDER))
+            rejects = export.raw.join(reasons.where(f"export_no = {number}"), list(LINE))
             parts.append(quarantine_rows(rejects, export.format.table))
     return release.write(QUARANTINE, union_all(parts).distinct())

@@ -1,5 +1,6 @@
 """Parse raw export lines and route each to its kind. Nothing here shuffles, so it serves streams too."""
 
+import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ type Fields = Mapping[Kind, Sequence[str]]
 UNKNOWN = "unknown"
 SKIPPED = "skipped"
 
+# Names the list that a line is parsed in, and its closing item. No line can know it, so none can forge either.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'damage', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
@@ -27,19 +31,19 @@ def _parse_enclosed(fields: Mapping[str, str]) -> str:
     """Parse the line as the first of two list items.
 
     ``from_json`` ignores whatever follows the first value, so two records glued together would pass for one.
-    In a list, anything between the line's object and the closing null is an error or a third item.
+    In a list, anything between the line's object and the closing item is an error or a third item.
     """
-    schema = f"items ARRAY<{_struct_type(fields)}>, damage STRING"
-    return f"""from_json(concat('{{"items":[', line_text, ',null]}}'), '{schema}', {_STRICT_JSON})"""
+    schema = f"{_SEAL} ARRAY<{_struct_type({**fields, _SEAL: 'BOOLEAN'})}>, damage STRING"
+    return f"""from_json(concat('{{"{_SEAL}":[', line_text, ',{{"{_SEAL}":true}}]}}'), '{schema}', {_STRICT_JSON})"""
 
 
 def parse_objects(lines: DataFrame, fields: Mapping[str, str], *, where: str = "true") -> DataFrame:
     """Add ``record``: the given fields of ``line_text``, or null unless it is one whole JSON object."""
-    one_item = "size(parsed.items) = 2 AND get(parsed.items, 1) IS NULL"
+    one_item = f"size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}, 1).{_SEAL}"
     # A field of an unexpected type is reported as damage too. It only makes that field null.
     well_formed = f"parsed.damage IS NULL OR {_parse_enclosed({'id': 'STRING'})}.damage IS NULL"
     parsed = evaluated_once(f"IF({where}, {_parse_enclosed(fields)}, NULL)")
-    record = evaluated_once(f"IF({one_item} AND ({well_formed}), get(parsed.items, 0), NULL)")
+    record = evaluated_once(f"IF({one_item} AND ({well_formed}), get(parsed.{_SEAL}, 0), NULL)")
     return lines.selectExpr("*", f"{parsed} AS parsed").selectExpr(*lines.columns, f"{record} AS record")
 
 

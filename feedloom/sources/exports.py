@@ -77,11 +77,11 @@ class Export:
         )
 
     def under_first_lines(self, children: DataFrame, owner: Kind) -> DataFrame:
-        """Of rows with the ``file_id`` and line of an ``owner``, those under the first line of its id."""
+        """Of rows with the shop, file and line of an ``owner``, those under the first line of its id."""
         key, _ = self._identity(owner)
         firsts = keep_first(self.records(owner).select(*key, *FILE_ORDER), key, FILE_ORDER)
-        owner_line = ["file_id", f"{owner.column}_line"]
-        return enrich(children, firsts.select(*FILE_ORDER).toDF(*owner_line), owner_line, "left_semi").drop(*owner_line)
+        owner_line = [*FILE, f"{owner.column}_line"]
+        return enrich(children, firsts.select(*LINE).toDF(*owner_line), owner_line, "left_semi").drop(*owner_line[1:])
 
     def _first_families(self, kind: Kind, children: Sequence[Kind]) -> DataFrame:
         """The first line of each id, and the ``children`` that belong to that line."""

@@ -16,27 +16,34 @@ _SPLIT = """struct(
     _metadata.file_block_start)"""
 
 
-def read_export_files(spark: SparkSession, folder: str, *, by_country: bool = False) -> DataFrame:
+def read_export_files(
+    spark: SparkSession, folder: str, *, by_country: bool = False, shop_id: int | None = None
+) -> DataFrame:
     """Read the JSON-lines files, plain or gzip, in ``<folder>/shop_id=<shop>/file_id=<export>/`` as raw lines.
 
-    Price exports have one more level, ``country=<code>``, between the two.
+    Price exports have one more level, ``country=<code>``, between the two. With ``shop_id``, no other shop's files
+    are listed or opened.
     """
     levels = "shop_id BIGINT, country STRING, file_id BIGINT" if by_country else "shop_id BIGINT, file_id BIGINT"
-    return read_numbered_lines(spark, folder, levels, ["shop_id", "file_id"])
+    within = "*=*" if shop_id is None else f"shop_id={shop_id}"
+    return read_numbered_lines(spark, folder, levels, ["shop_id", "file_id"], within)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, levels: str, document: Sequence[str]) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, folder: str, levels: str, document: Sequence[str], within: str = "*=*"
+) -> DataFrame:
     """Each ``line_text`` of the documents in a partitioned folder, with its ``line_no`` from 1 and ``received_at``.
 
     ``levels`` is the schema of the partition folders, and ``document`` names those that identify a document. It
-    is one file, or several parts in name order.
+    is one file, or several parts in name order. Only the top-level folders that match ``within`` are read.
 
     A task reads a split in order, so a line's number is its place in the split plus the lengths of the splits
     before it. Staging pins those places, and inflates gzip once into a table that later steps read in parallel.
     """
-    if not any(SharedPath(spark, f"{folder}/*=*").matches()):
+    if not any(SharedPath(spark, f"{folder}/{within}").matches()):
         return empty_table(spark, f"line_text STRING, {levels}, received_at TIMESTAMP, line_no BIGINT")
-    files = spark.read.schema(f"line_text STRING, {levels}").text(folder, lineSep="\n")
+    reader = spark.read.schema(f"line_text STRING, {levels}").option("basePath", folder)
+    files = reader.text(f"{folder}/{within}", lineSep="\n")
     scanned = files.selectExpr(
         "*",
         "_metadata.file_modification_time AS received_at",

@@ -1,6 +1,7 @@
 """The input tables of a data folder, with their declared schemas."""
 
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,13 +50,19 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
+def read_table(spark: SparkSession, data_dir: str, name: str, shop_id: int | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, or only the rows of one shop.
 
     An export may instead lie in the folder ``<data_dir>/<name>`` as the JSON-lines files that were downloaded,
     plain or gzip. Both forms give the same columns, so every job takes either.
     """
     path = f"{data_dir}/{name}"
     if name.endswith("_lines") and SharedPath(spark, path).exists():
-        return read_export_files(spark, path, by_country=name == "price_lines")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+        return read_export_files(spark, path, by_country=name == "price_lines", shop_id=shop_id)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+    return rows if shop_id is None else rows.where(rows["shop_id"] == shop_id)
+
+
+def tables_in(spark: SparkSession, data_dir: str, shop_id: int | None = None) -> Tables:
+    """The tables of a data folder for one job. Each is opened once, however many of its steps ask for it."""
+    return cache(partial(read_table, spark, data_dir, shop_id=shop_id))

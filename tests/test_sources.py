@@ -9,7 +9,7 @@ import pytest
 
 from feedloom import tuning
 from feedloom.jobs.audits import file_verdicts, line_attribution, line_quarantine
-from feedloom.jobs.feeds import full_catalog_feed
+from feedloom.jobs.feeds import full_catalog_feed, product_feed
 from feedloom.sinks.store import Store
 from feedloom.sources.decode import decode
 from feedloom.sources.formats import CATALOG_FORMATS, INVENTORY, PRODUCTS
@@ -30,6 +30,7 @@ ROUTES = [
     ({"__parentId": "7"}, "bad_gid"),
     *((text, "bad_json") for text in ("", " ", "null", "7", "[{}]", "{", "{}}", "{} x", "{},{}", "{},null", "{}]")),
     *((text, "bad_json") for text in ("{'id':'x'}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\q"}')),
+    *((json.dumps(product(1)) + tail, "bad_json") for tail in (",null]}junk", ',null],"x":[{}', '],"items":[{}')),
 ]
 
 
@@ -84,6 +85,7 @@ def test_only_accepted_files_are_handed_on(spark, make_data, out_dir):
     file_verdicts(spark, make_data(product_lines=sound + faulty), out_dir)
     handed_on = read_table(spark, Store(spark, out_dir).releases()[-1].folder, "product_lines")
     assert [row.line_text for row in handed_on.orderBy("line_no").collect()] == [row["line_text"] for row in sound]
+    assert product_feed(spark, Store(spark, out_dir).releases()[-1].folder).count() == 1
 
 
 def download(folder: Path, name: str, text: str) -> None:
@@ -111,6 +113,17 @@ def test_line_numbers_survive_splits_parts_and_gzip(splitting, tmp_path):
     assert sorted(rows.collect()) == [(5, "CA", file, *line) for file in (1, 2) for line in enumerate(lines, 1)]
 
 
+def test_reading_one_shop_opens_no_file_of_another(spark, tmp_path):
+    folder = tmp_path / "product_lines"
+    download(folder / "shop_id=1" / "file_id=1", "export.jsonl", "{}")
+    # Opening this made-up file would fail, since it is not gzip.
+    (folder / "shop_id=2" / "file_id=1").mkdir(parents=True)
+    (folder / "shop_id=2" / "file_id=1" / "export.jsonl.gz").write_text("plain")
+    lines = read_table(spark, str(tmp_path), "product_lines", shop_id=1)
+    assert lines.select("shop_id", "line_no", "line_text").collect() == [(1, 1, "{}")]
+    assert read_table(spark, str(tmp_path), "product_lines", shop_id=3).collect() == []
+
+
 def test_a_feed_from_files_equals_the_feed_from_tables(spark, messy_dir, tmp_path):
     for export in CATALOG_FORMATS:
         lines = read_table(spark, messy_dir, export.table).distinct().orderBy("line_no").toPandas()
