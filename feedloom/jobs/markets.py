@@ -50,7 +50,7 @@ def contextual_price_export(spark: SparkSession, data_dir: str, out_dir: str | N
                 partial(release.write, "odd_countries", odd_countries.distinct()),
             ],
         )
-        feeds.write(release)
+        feeds.write(release, raw)
     return feeds.rows.drop("market")
 
 
@@ -81,7 +81,7 @@ def localized_market_feed(
         "amount IS NOT NULL AS market_priced",
     )
     feeds = uniform_feeds(rows, rows.drop("shop_id").columns, ["product_id", "variant_id"])
-    return feeds.publish(Store(spark, out_dir))
+    return feeds.publish(Store(spark, out_dir), catalog.export.raw)
 
 
 def market_price_gaps(spark: SparkSession, data_dir: str, *, tolerance_percent: int = 1) -> DataFrame:

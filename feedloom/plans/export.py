@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.operators.keyed import empty_table, union_all
 from feedloom.plans.modules import MODULES, Module
 from feedloom.plans.settings import FeedSettings, Scope
 from feedloom.plans.stitch import stitch
 from feedloom.sinks.feeds import Feeds
 from feedloom.sinks.quarantine import write_quarantine
+from feedloom.sinks.statistics import MODULE_STATISTICS, count_lines
 from feedloom.sinks.store import Release, Store
-from feedloom.sources.tables import Tables, read_table
+from feedloom.sources.tables import Tables, tables_in
 from feedloom.workspace import concurrently
 
 
@@ -29,21 +31,29 @@ class FeedRun:
 
 
 def write_export(release: Release, tables: Tables, scope: Scope, products: DataFrame | None = None) -> FeedRun:
-    """Add the feeds of ``scope`` to ``release``, with a quarantine of the lines that could not be used.
+    """Add the feeds of ``scope`` to ``release``, with each module's counts and a quarantine of the unusable lines.
 
-    With ``products``, the feeds hold only the rows of those.
+    With ``products``, the feeds hold only the rows of those. A shop that was read and gets no feed loses its old one.
     """
     spark = release.store.spark
     wanted = [module for module in MODULES if module.format.data_type in scope.needs.modules]
     modules = concurrently(spark, [partial(module, tables, scope) for module in wanted])
+    exports = [module.export for module in modules]
+    shops = scope.shops
+    if shops is None:
+        read = [empty_table(spark, "shop_id BIGINT"), *(export.raw.select("shop_id") for export in exports)]
+        shops = scope.attach(union_all(read).distinct())
 
     def write_files() -> Feeds:
         feeds = stitch(spark, modules, scope, products)
-        feeds.write(release)
+        feeds.write(release, shops)
         return feeds
 
-    quarantine = partial(write_quarantine, release, [module.export for module in modules])
-    feeds, _ = concurrently(spark, [write_files, quarantine])
+    def write_statistics() -> None:
+        shop_modules = shops.selectExpr("* EXCEPT (settings)", "explode(settings.modules) AS module")
+        MODULE_STATISTICS.replace(release, count_lines(shop_modules, exports), shops)
+
+    feeds, *_ = concurrently(spark, [write_files, write_statistics, partial(write_quarantine, release, exports)])
     return FeedRun(release, {module.name: module for module in modules}, feeds)
 
 
@@ -52,4 +62,4 @@ def export_feeds(
 ) -> FeedRun:
     """Publish one feed for every shop in the exports of ``data_dir``, replacing its earlier one."""
     with Store(spark, out_dir).publish("feeds") as release:
-        return write_export(release, partial(read_table, spark, data_dir), Scope.everyone(settings))
+        return write_export(release, tables_in(spark, data_dir), Scope.everyone(settings))

@@ -24,6 +24,10 @@ class Dialect:
     replacement: str = ""
     minimal: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.delimiter:
+            raise ValueError("A dialect needs a delimiter.")
+
 
 CSV = Dialect()
 STANDARD_CSV = Dialect(minimal=True)

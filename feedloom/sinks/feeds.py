@@ -1,7 +1,7 @@
 """Write many delimited feeds at once, each with its own header, dialect and row order.
 
-A feed is one file in its own folder. Only a feed with more rows than one task should write continues in further
-part files; in name order they concatenate to the whole feed, gzip ones too.
+A feed of any size is one file. Range-partitioned parts of it are sorted, spelled out and compressed in parallel, and
+only their finished bytes are joined.
 """
 
 from collections.abc import Sequence
@@ -9,25 +9,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feedloom.files import SharedPath
+from feedloom.files import ScratchFolder, SharedPath
 from feedloom.functions.sql import constants, exprs, literal, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
+from feedloom.sinks.concatenate import concatenate_parts
 from feedloom.sinks.delimited import CSV, Dialect, record_text, sparse_record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.jsonl import read_numbered_lines
-from feedloom.tuning import partitions_for, task_rows
-from feedloom.workspace import concurrently, stage, stage_and_measure
+from feedloom.tuning import partitions_for
+from feedloom.workspace import concurrently, stage, stage_and_measure, unused_path
 
 FEED_FILES = "feeds"
 
 # Where each shop's current feed lies. Consumers start here.
 FEED_INDEX = ShopTable(
     name="feed_index",
-    schema="""shop_id BIGINT, folder STRING, row_count BIGINT, header ARRAY<STRING>, compressed BOOLEAN,
-        request_id BIGINT""",
+    schema="""shop_id BIGINT, folder STRING, file STRING, row_count BIGINT, header ARRAY<STRING>,
+        compressed BOOLEAN, request_id BIGINT""",
     id_column="folder",
 )
 
@@ -74,19 +75,24 @@ class Feeds:
         texts = ordered_groups(self._records().selectExpr(*self._key, "place", self._text), self._key, ["place"])
         return texts.numbered("line_no").rows.selectExpr(*self._key, "line_no - 1 AS record_no", "record_text")
 
-    def write(self, release: Release) -> None:
-        """Add the feed files to ``release``, and point the feed index at them."""
+    def write(self, release: Release, shops: DataFrame | None = None) -> None:
+        """Add the feed files to ``release``, and point the feed index at them.
+
+        Any of ``shops`` that has no feed among these loses its earlier one, so withdrawn rows do not stay live.
+        """
         spark = self.rows.sparkSession
         path = release.add(FEED_FILES)
         SharedPath(spark, path).create_folder()
-        folder = ", ".join([literal(path), *(f"'/{name}=', {name}" for name in self._key)])
-        entries = self.layouts.selectExpr("*", f"concat({folder}) AS folder")
-        concurrently(spark, [partial(self._write_files, path), partial(FEED_INDEX.load, release, entries)])
-
-    def publish(self, store: Store) -> DataFrame:
-        """Publish the feeds as a release of their own, and return the rows written."""
+        folder = ", ".join([literal(path), *(f"'/{name}=', url_encode({name})" for name in self._key)])
+        name = r"IF(dialect.delimiter = '\t', '/feed.tsv', '/feed.csv'), IF(compressed, '.gz', '')"
+        entries = self.layouts.selectExpr("*", f"concat({folder}) AS folder", f"concat({folder}, {name}) AS file")
+        index = partial(FEED_INDEX.replace, release, entries, entries if shops is None else shops)
+        concurrently(spark, [partial(self._write_files, entries), index])
+
+    def publish(self, store: Store, shops: DataFrame | None = None) -> DataFrame:
+        """:meth:`write` the feeds as a release of their own, and return the rows written."""
         with store.publish(FEED_FILES) as release:
-            self.write(release)
+            self.write(release, shops)
         return self.rows
 
     def _placed_rows(self) -> DataFrame:
@@ -97,21 +103,19 @@ class Feeds:
         """The rows, and one more for each header, whose ``place`` is null and so sorts first."""
         return self._placed_rows().unionByName(self.layouts, allowMissingColumns=True)
 
-    def _write_files(self, path: str) -> None:
+    def _write_files(self, entries: DataFrame) -> None:
         """Records are spelled out after the shuffle, because finding range bounds reads its input once more."""
         spark = self.rows.sparkSession
+        parts = ScratchFolder(spark, unused_path(spark, "scratch/feed_parts"))
+        feed = f"md5(concat_ws('/', {', '.join(self._key)}))"
         for compressed in self._compressions:
-            records = self._records().where(f"compressed = {compressed}")
-            limit, partitions = task_rows(spark), partitions_for(spark, self._total)
-            if self._largest <= limit:
-                records = records.repartition(partitions, *self._key)
-            else:
-                # All rows of a small feed have the same range key, so no bound falls inside it.
-                may_cut = exprs(f"IF(row_count > {limit}, place, NULL)")
-                records = records.repartitionByRange(partitions, *self._key, *may_cut)
-            texts = records.sortWithinPartitions(*self._key, "place").selectExpr(*self._key, self._text)
-            writer = texts.write.mode("append").partitionBy(*self._key)
-            writer.text(path, compression="gzip" if compressed else "none", lineSep="\n")
+            records = self._records().where(f"compressed = {compressed}").selectExpr("*", f"{feed} AS feed")
+            ranges = records.repartitionByRange(partitions_for(spark, self._total), "feed", "place")
+            texts = ranges.sortWithinPartitions("feed", "place").selectExpr("feed", self._text)
+            writer = texts.write.mode("append").partitionBy("feed")
+            writer.text(str(parts), compression="gzip" if compressed else "none", lineSep="\n")
+        concatenate_parts(entries.selectExpr(f"concat({literal(f'{parts}/feed=')}, {feed}) AS parts", "file"))
+        parts.discard()
 
 
 def count_rows(rows: DataFrame, key: Sequence[str] = ("shop_id",)) -> DataFrame:

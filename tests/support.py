@@ -22,6 +22,10 @@ from feedloom.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 3, 1, 12)
 
+# The token is made up for the tests.
+SECRET = "made-up-token-123"
+REQUIRED_OPTIONS = {"protocol": "api", "client": "platformmodular", "oauth_token": SECRET, "shop_name": "a-shop"}
+
 
 def gid(kind: str, number: int) -> str:
     return f"gid://platform/{kind}/{number}"
@@ -106,19 +110,19 @@ def expected(name: str, data_dir: str) -> tuple[list[str], Counter]:
         return list(result.columns), Counter(_plain(result.fetchall(), lambda time: time))
 
 
-def feed_parts(spark, out_dir: str) -> dict[str, list[Path]]:
-    """The files of each current feed, by the part of its folder's path that names it."""
-    folders = [urlparse(row.folder).path for row in FEED_INDEX.read(Store(spark, out_dir)).collect()]
-    return {folder.split("shop_id=")[1]: sorted(Path(folder).glob("part-*")) for folder in folders}
+def feed_files(spark, out_dir: str) -> dict[str, Path]:
+    """The file of each current feed, by the part of its folder's path that names it. Nothing else lies beside it."""
+    files = [Path(urlparse(row.file).path) for row in FEED_INDEX.read(Store(spark, out_dir)).collect()]
+    assert all(list(file.parent.iterdir()) == [file] for file in files)
+    return {str(file.parent).split("shop_id=")[1]: file for file in files}
 
 
 def feed_texts(spark, out_dir: str) -> dict[str, str]:
-    """Each current feed as a consumer gets it who concatenates its files."""
-    texts = {}
-    for name, parts in feed_parts(spark, out_dir).items():
-        content = b"".join(part.read_bytes() for part in parts)
-        texts[name] = (gzip.decompress(content) if parts[0].suffix == ".gz" else content).decode()
-    return texts
+    """Each current feed as a consumer reads it."""
+    return {
+        name: (gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()).decode()
+        for name, file in feed_files(spark, out_dir).items()
+    }
 
 
 def parse_csv(text: str, **dialect) -> list[list[str]]:

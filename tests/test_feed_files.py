@@ -1,17 +1,21 @@
 """The files that the feed jobs publish, read as a consumer would read them."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from feedloom.jobs import feeds, fields, markets, pulls
 from feedloom.plans.export import export_feeds
 from feedloom.plans.settings import FeedSettings
+from feedloom.sinks.concatenate import concatenate_parts
+from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.store import Store
-from tests.support import export_file, feed_parts, feed_texts, fetch, parse_csv, presentment, product, record, variant
+from tests.support import export_file, feed_files, feed_texts, fetch, parse_csv, presentment, product, record, variant
 
 
-def test_each_shop_gets_one_ordered_file_or_parts_that_add_up_to_it(spark, cramped, messy_dir, tmp_path):
+def test_each_shop_gets_one_ordered_file(spark, cramped, messy_dir, tmp_path):
     whole, split = str(tmp_path / "whole"), str(tmp_path / "split")
     result = feeds.product_feed(spark, messy_dir, whole)
     rows = sorted(result.collect(), key=lambda row: (int(row.item_group_id), int(row.id or 0)))
@@ -19,13 +23,39 @@ def test_each_shop_gets_one_ordered_file_or_parts_that_add_up_to_it(spark, cramp
     assert set(texts) == {str(row.shop_id) for row in rows}
     for shop, text in texts.items():
         assert parse_csv(text) == [result.columns[1:], *(list(row[1:]) for row in rows if row.shop_id == int(shop))]
-    assert {len(parts) for parts in feed_parts(spark, whole).values()} == {1}
+    assert {file.name for file in feed_files(spark, whole).values()} == {"feed.csv"}
 
     feeds.product_feed(cramped, messy_dir, split, compressed=True)
-    assert len(feed_parts(spark, split)["1"]) > 2
     assert feed_texts(spark, split) == texts
 
 
+def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(spark, tmp_path, monkeypatch):
+    part_counts = []
+
+    def count_and_concatenate(files) -> None:
+        part_counts.extend(len(list(Path(urlparse(row.parts).path).glob("part-*"))) for row in files.collect())
+        concatenate_parts(files)
+
+    monkeypatch.setattr("feedloom.sinks.feeds.concatenate_parts", count_and_concatenate)
+    rows, out_dir = spark.range(200_010).selectExpr("IF(id < 10, 1L, 2L) AS shop_id", "id"), str(tmp_path / "a b%20é")
+    uniform_feeds(rows, ["id"], ["-id"]).publish(Store(spark, out_dir))
+    assert max(part_counts) > 1
+    assert feed_texts(spark, out_dir) == {
+        shop: "".join(f'"{cell}"\n' for cell in ["id", *reversed(ids)])
+        for shop, ids in {"1": range(10), "2": range(10, 200_010)}.items()
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "left"), [(feeds.feed_csv_lines, [variant(2)]), (markets.localized_market_feed, [product(1), variant(2)])]
+)
+def test_a_shop_left_without_rows_loses_its_old_feed(spark, make_data, out_dir, job, left):
+    listed = [product(1, publishedAt="2024-01-01T00:00:00Z"), variant(2)]
+    job(spark, make_data(product_lines=export_file(*listed) + export_file(*listed, shop_id=2)), out_dir)
+    job(spark, make_data(product_lines=export_file(*left)), out_dir)
+    assert list(feed_files(spark, out_dir)) == ["2"]
+
+
 def test_a_product_without_variants_keeps_its_own_columns(spark, make_data):
     picture = record("MediaImage", 1, preview={"image": {"url": "a.jpg"}})
     data_dir = make_data(product_lines=export_file(product(7), picture, product(8), picture, variant(9)))
@@ -54,7 +84,7 @@ def test_the_wide_feed_is_described_as_written(spark, messy_dir, out_dir):
         for number, (name, *cells) in enumerate(zip(*parse_csv(text), strict=True), 1)
     ]
     assert described == found
-    assert {part.suffix for parts in feed_parts(spark, out_dir).values() for part in parts} == {".gz"}
+    assert {file.name for file in feed_files(spark, out_dir).values()} == {"feed.csv.gz"}
 
 
 def test_split_columns_are_each_shops_own(spark, make_data, out_dir):
