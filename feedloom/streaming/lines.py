@@ -7,6 +7,7 @@ from feedloom.catalog.keys import VARIANT_KEY
 from feedloom.functions.sql import exprs
 from feedloom.functions.times import utc_hour
 from feedloom.operators.joins import enrich
+from feedloom.operators.keyed import unknown_rows
 from feedloom.sinks.quarantine import QUARANTINED_LINES, quarantine_rows
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import CounterTable, KeyedTable, Table
@@ -15,7 +16,7 @@ from feedloom.sources.exports import FILE, LINE, is_of_kind, owners_by_position
 from feedloom.sources.formats import PRESENTMENT_PRICE, PRODUCT, PRODUCTS, VARIANT
 from feedloom.sources.line_sets import line_bitmaps, lines_not_in
 from feedloom.streaming.runner import Loads, StreamJob
-from feedloom.workspace import stage_and_measure
+from feedloom.workspace import stage, stage_and_measure
 
 STAGED_VARIANTS = KeyedTable(
     name="staged_variants",
@@ -36,7 +37,7 @@ HOURLY_COUNTS = CounterTable(
         product_count BIGINT""",
     key=["shop_id", "hour_start"],
 )
-COUNTED_LINES = Table(name="counted_lines", schema="file_id BIGINT, word_no BIGINT, bitmap BIGINT")
+COUNTED_LINES = Table(name="counted_lines", schema="shop_id BIGINT, file_id BIGINT, word_no BIGINT, bitmap BIGINT")
 
 
 def _stage_batch(lines: DataFrame) -> tuple[DataFrame, Column]:
@@ -49,8 +50,8 @@ def stage_variants(batch: DataFrame, store: Store) -> Loads:
     """Attach a batch's lines to their owners, and correct the staged variants around them.
 
     A line can only affect the lines between the Product lines before and after it. So of each file, only the
-    stretch from the last known Product before the batch's lines to the first one after them is read again.
-    New lines never remove a variant, which makes every correction an upsert.
+    stretch from the last known Product before the batch's new lines to the first one after them is read again.
+    New lines never remove a variant, which makes every correction an upsert, and only corrections are written.
     """
     decoded = decode(batch, PRODUCTS, {VARIANT: ["sku", "price"]})
     lines, in_batch_files = _stage_batch(
@@ -58,10 +59,10 @@ def stage_variants(batch: DataFrame, store: Store) -> Loads:
             *LINE, "kind", "record_id", "variant.*", "reason", "IF(kind IS NULL, line_text, NULL) AS line_text"
         )
     )
-    new = lines.where("kind IS NOT NULL").drop("reason", "line_text")
+    known = FILE_OUTLINES.read(store).where(in_batch_files)
+    new = stage(unknown_rows(lines.where("kind IS NOT NULL").drop("reason", "line_text"), known, LINE), "new_lines")
 
     spans = new.groupBy(*FILE).agg(*exprs("min(line_no) AS first_new", "max(line_no) AS last_new"))
-    known = FILE_OUTLINES.read(store).where(in_batch_files)
     borders = (
         enrich(known.where(f"kind = '{PRODUCT.name}'"), spans, FILE, "inner")
         .groupBy(*FILE)
@@ -84,7 +85,18 @@ def stage_variants(batch: DataFrame, store: Store) -> Loads:
         .withColumnRenamed("variant_line", "line_no")
     )
     rejects = quarantine_rows(lines, PRODUCTS.table)
-    return [(STAGED_VARIANTS, variants), (FILE_OUTLINES, new), (QUARANTINED_LINES, rejects)]
+    changes = _changes(stage(variants, "placed_variants"), store)
+    return [(STAGED_VARIANTS, changes), (FILE_OUTLINES, new), (QUARANTINED_LINES, rejects)]
+
+
+def _changes(variants: DataFrame, store: Store) -> DataFrame:
+    """The variants that are new, stand on an earlier line than the stored one, or read differently on the same."""
+    place, reading = "struct(file_id, line_no)", "struct(product_id, presentment_count)"
+    stored = STAGED_VARIANTS.read(store, keys=variants.select(*VARIANT_KEY)).selectExpr(
+        *VARIANT_KEY, f"{place} AS stored_place", f"{reading} AS stored_reading"
+    )
+    differs = f"{place} < stored_place OR {place} = stored_place AND {reading} != stored_reading"
+    return enrich(variants, stored, VARIANT_KEY).where(f"stored_place IS NULL OR {differs}")
 
 
 def count_lines(batch: DataFrame, store: Store) -> Loads:
@@ -101,7 +113,7 @@ def count_lines(batch: DataFrame, store: Store) -> Loads:
         f"kind <=> '{PRODUCT.name}' AS is_product",
     )
     lines, in_batch_files = _stage_batch(facts.distinct())
-    new = lines_not_in(lines, COUNTED_LINES.read(store).where(in_batch_files), ["file_id"])
+    new = lines_not_in(lines, COUNTED_LINES.read(store).where(in_batch_files), FILE)
     counts = new.groupBy(*HOURLY_COUNTS.key).agg(
         *exprs(
             "count(*) AS line_count",
@@ -110,7 +122,7 @@ def count_lines(batch: DataFrame, store: Store) -> Loads:
             "count_if(is_product) AS product_count",
         )
     )
-    return [(HOURLY_COUNTS, counts), (COUNTED_LINES, line_bitmaps(lines, ["file_id"]))]
+    return [(HOURLY_COUNTS, counts), (COUNTED_LINES, line_bitmaps(lines, FILE))]
 
 
 VARIANT_STAGING = StreamJob(PRODUCTS.table, "received_at", stage_variants)

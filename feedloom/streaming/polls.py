@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.sql import exprs, literal, literals, lookup
-from feedloom.sinks.tables import KeyedTable
+from feedloom.sinks.store import Store
+from feedloom.sinks.tables import KeyedTable, Table
 from feedloom.sources.exports import FILE
-from feedloom.streaming.runner import StreamJob
+from feedloom.sources.tables import SCHEMAS
+from feedloom.streaming.runner import Loads, StreamJob
 
 # The statuses that end an export, and what each means for its file.
 OUTCOMES = {
@@ -22,26 +24,29 @@ EXPORT_STATES = KeyedTable(
         object_count BIGINT, error_code STRING, poll_count BIGINT""",
     key=FILE,
 )
+SEEN_POLLS = Table(name="seen_polls", schema=SCHEMAS["export_polls"])
 
 
 def export_states(polls: DataFrame) -> DataFrame:
-    """Each export's state. Its earliest final poll decides, and later polls never reopen it.
-
-    On a stream, Spark's state store keeps the polls seen and one running summary per export, and each batch emits
-    only the exports that it touched.
-    """
+    """Each export's state. Its earliest final poll decides, and later polls never reopen it."""
     is_final = f"status IN ({literals(OUTCOMES)})"
-    ending = f"IF({is_final}, struct(polled_at AS ended_at, status, object_count, error_code), NULL)"
+    ending = f"IF({is_final}, struct(polled_at AS ended_at, status, data_type, object_count, error_code), NULL)"
     outcome = lookup("deciding.status", {status: literal(name) for status, name in OUTCOMES.items()}, "'running'")
     return (
-        polls.dropDuplicates(["file_id", "polled_at"])
+        polls.dropDuplicates([*FILE, "polled_at"])
         .groupBy(*FILE)
         .agg(*exprs("min(polled_at) AS started_at", "count(*) AS poll_count", f"min({ending}) AS deciding"))
         .selectExpr(*FILE, f"{outcome} AS outcome", "started_at", "poll_count", "deciding.*")
     )
 
 
-EXPORT_STATUS = StreamJob("export_polls", "polled_at", lambda states, _: [(EXPORT_STATES, states)], export_states)
+def update_states(batch: DataFrame, store: Store) -> Loads:
+    """Work out again, from all their polls so far, the states of the exports that a batch touches."""
+    earlier = SEEN_POLLS.read(store, keys=batch.select(*FILE))
+    return [(EXPORT_STATES, export_states(batch.unionByName(earlier))), (SEEN_POLLS, batch)]
+
+
+EXPORT_STATUS = StreamJob("export_polls", "polled_at", update_states)
 
 
 def stream_export_status(

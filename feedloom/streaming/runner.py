@@ -1,8 +1,7 @@
 """Run a streaming job exactly once per micro-batch, on arriving files or on a replay of a stored table."""
 
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,30 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.files import SharedPath
+from feedloom.operators.joins import matching
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import Table
 from feedloom.sources.tables import SCHEMAS, read_table
 from feedloom.tuning import split_count
-from feedloom.workspace import concurrently, short_lived_stages
+from feedloom.workspace import concurrently, short_lived_stages, stage
 
 type Loads = list[tuple[Table, DataFrame]]
 
 REPLAY = "replay"
 
+_FINGERPRINT = "struct(xxhash64(1, *), xxhash64(2, *)) AS fingerprint"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """How one input table keeps stored tables current.
 
     ``loads`` gives, for a micro-batch and the store as the previous batch left it, the rows to load into each
-    table. ``prepare`` may first transform the stream, also with stateful operators. ``arrival`` is the input's
-    column for the time at which a row came in.
+    table. All state lies in those tables, and none on the executors. ``arrival`` is the input's column for the
+    time at which a row came in.
     """
 
     source: str
     arrival: str
     loads: Callable[[DataFrame, Store], Loads]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, store: Store, folder: str, *, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files arriving in ``folder``: every ``interval``, or else until all are read.
@@ -45,20 +46,16 @@ class StreamJob:
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
             if store.has_release(label):
-                # Stateful operators still have to see the batch to move their state on.
-                batch.write.format("noop").mode("append").save()
                 return
             with short_lived_stages(), store.publish(label) as release:
                 writes = [partial(table.load, release, rows) for table, rows in self.loads(batch, store)]
                 concurrently(store.spark, writes)
 
         reader = store.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.parquet(folder)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            (self.prepare(stream) if self.prepare else stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.folder}/checkpoint")
+            reader.parquet(folder)
+            .writeStream.option("checkpointLocation", f"{store.folder}/checkpoint")
             .foreachBatch(apply_batch)
             .trigger(**trigger)
             .start()
@@ -67,41 +64,32 @@ class StreamJob:
     def replay(self, spark: SparkSession, data_dir: str, out_dir: str | None, batches: int) -> Store:
         """Backfill a store by streaming the whole stored input through the job, in its order of arrival.
 
-        The input is cut into files once per store, so a replay that was stopped resumes with the same batches.
+        Rows are cut into files once per store. So a replay that was stopped resumes with the same batches, and a
+        later one streams just the rows that the input has gained.
         """
         store = Store(spark, out_dir)
-        if not store.has_release(REPLAY):
-            with store.publish(REPLAY) as release:
-                self._cut_into_files(read_table(spark, data_dir, self.source), release.add(REPLAY), batches)
-        (folder,) = store.paths(REPLAY)
-        files_per_batch = max(1, len(_files_in(spark, folder)) // batches)
-        with _state_partitions(spark, max(files_per_batch, spark.sparkContext.defaultParallelism)):
-            query = self.start(store, folder, files_per_batch=files_per_batch)
-        query.awaitTermination()
+        folder, rows = f"{store.folder}/{REPLAY}", read_table(spark, data_dir, self.source)
+        if not _files_in(spark, folder):
+            self._cut_into_files(rows, folder, batches)
+        else:
+            replayed = spark.read.schema(rows.schema).parquet(folder).selectExpr(_FINGERPRINT)
+            gained = stage(rows.selectExpr(_FINGERPRINT).subtract(replayed), "gained_rows")
+            if not gained.isEmpty():
+                new_rows = matching(rows.selectExpr("*", _FINGERPRINT), gained).drop("fingerprint")
+                self._cut_into_files(new_rows, folder, batches)
+        self.start(store, folder, files_per_batch=max(1, len(_files_in(spark, folder)) // batches)).awaitTermination()
         return store
 
     def _cut_into_files(self, rows: DataFrame, folder: str, batches: int) -> None:
         spark = rows.sparkSession
-        splits = max(1, split_count(rows))
+        earlier, splits = set(_files_in(spark, folder)), max(1, split_count(rows))
         # The leading columns identify a row and break ties, since a whole download arrives at one instant.
-        rows.repartitionByRange(batches * splits, self.arrival, *rows.columns[:2]).write.parquet(folder)
+        rows.repartitionByRange(batches * splits, self.arrival, *rows.columns[:2]).write.mode("append").parquet(folder)
         # A file stream takes the oldest files first.
         now = time.time_ns() // 1_000_000
-        for age, path in enumerate(reversed(_files_in(spark, folder))):
+        for age, path in enumerate(path for path in reversed(_files_in(spark, folder)) if path not in earlier):
             SharedPath(spark, path).set_modified(now - age)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Size a stream that starts in the block. It keeps the shuffle width it starts with, however small a batch is."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _files_in(spark: SparkSession, folder: str) -> list[str]:
     return list(SharedPath(spark, f"{folder}/part-*").matches())

@@ -69,6 +69,20 @@ def test_late_lines_correct_the_staged_variants(deliver):
     assert staged({1: product(4), 45: presentment(2)}) == [(1, 1, 20, 0), (2, 3, 40, 1), (9, 4, 2, 0)]
 
 
+def test_repeated_and_late_lines_write_only_what_they_change(deliver):
+    rows = export_file(*(line for n in range(1, 51) for line in (product(n), variant(n), presentment(n))))
+    deliver(lines.VARIANT_STAGING, rows[:2] + rows[3:-1])
+    store = deliver(lines.VARIANT_STAGING, [rows[2], rows[40], rows[100], rows[-1]])
+    written = store.latest(lines.STAGED_VARIANTS.name).select("variant_id", "presentment_count")
+    assert sorted(written.collect()) == [(1, 1), (50, 1)]
+
+
+def test_a_rerun_takes_in_the_rows_that_the_table_has_gained(spark, make_data, out_dir):
+    for fetches in ([fetch(1)], [fetch(1), fetch(2, product_id=2)]):
+        result = pulls.stream_current_products(spark, make_data(paged_products=fetches), out_dir)
+        assert sorted(row.fetch_id for row in result.collect()) == [row["fetch_id"] for row in fetches]
+
+
 def test_a_late_observation_withdraws_a_change(deliver):
     def seen(hour: int, quantity: int) -> dict:
         stock = {"inventory_management": "platform", "inventory_policy": "deny", "inventory_quantity": quantity}
@@ -99,7 +113,7 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, messy_dir, out_d
         job(spark, messy_dir, out_dir)
     assert bag(job(spark, messy_dir, out_dir)) == expected(job.__name__, messy_dir)[1]
     labels = [release.label for release in Store(spark, out_dir).releases()]
-    assert labels == ["replay", "batch-0", "batch-1", "batch-2"]
+    assert labels == ["batch-0", "batch-1", "batch-2"]
 
 
 def test_unusable_lines_are_quarantined_once(deliver):
