@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,20 @@ from feedloom.sinks.store import Store
 from feedloom.sources.tables import read_table
 from feedloom.workspace import stage
 
-# The model knows this many of the commonest words, which bounds its size however many products there are.
-VOCABULARY_SIZE = 2**17
+# Every word is hashed to a feature. There are a few features per word, up to a number that bounds the model's size.
+FEATURES_PER_WORD = 4
+MAX_FEATURES = 2**20
 
 
 def fit_category_model(examples: DataFrame) -> PipelineModel:
     """Naive Bayes from ``words`` to ``label``. It trains in one aggregate, and tolerates merchants' wrong labels."""
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
+    (word_count,) = examples.selectExpr("explode(words) AS word").selectExpr("approx_count_distinct(word)").first()
+    feature_count = min(FEATURES_PER_WORD * word_count, MAX_FEATURES)
     scorer = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(labelCol="label_no", smoothing=TEXT_WEIGHTS["title"]),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=feature_count),
+            NaiveBayes(labelCol="label_no", smoothing=TEXT_WEIGHTS["title"] / FEATURES_PER_WORD),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
     )

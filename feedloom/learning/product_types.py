@@ -15,8 +15,6 @@ from feedloom.workspace import stage
 
 # What all shops say about a type weighs as much as this many of a shop's own products.
 SHARED_VOTES = 4
-# Below this share a path of other shops is no candidate, so a type has at most ten such candidates per depth.
-MIN_SHARED_SHARE = 0.1
 
 _OWN_TYPE = ["shop_id", "type_key"]
 
@@ -42,8 +40,9 @@ def map_product_types(products: DataFrame, min_confidence: float = 0.6) -> DataF
         .groupBy(*_OWN_TYPE, "level", "category_path")
         .agg(*exprs("sum(count) AS votes"))
     )
-    offered = counts.select(*_OWN_TYPE).distinct().join(_shared_shares(own_votes), "type_key")
-    candidates = own_votes.join(offered, [*_OWN_TYPE, "level", "category_path"], "full")
+    shares, shared_path = stage(_shared_shares(own_votes), "type_shares"), ["type_key", "level", "category_path"]
+    offered = counts.select(*_OWN_TYPE).distinct().join(_contenders(shares, min_confidence), "type_key")
+    candidates = enrich(own_votes.join(offered, ["shop_id", *shared_path], "full"), shares, shared_path)
     own_totals = own_votes.groupBy(*_OWN_TYPE, "level").agg(*exprs("sum(votes) AS total"))
     blend = f"(coalesce(votes, 0) + {SHARED_VOTES} * coalesce(share, 0)) / (coalesce(total, 0) + {SHARED_VOTES})"
     scored = enrich(candidates, own_totals, [*_OWN_TYPE, "level"]).selectExpr(
@@ -89,8 +88,17 @@ def _shared_shares(own_votes: DataFrame) -> DataFrame:
     votes = namesakes.union(own_votes.select(*namesakes.columns)).where("type_key != ''")
     tallies = votes.groupBy("type_key", *path).agg(*exprs("sum(votes) AS votes"))
     totals = tallies.groupBy("type_key", "level").agg(*exprs("sum(votes) + 1 AS total"))
-    shares = enrich(tallies, totals, ["type_key", "level"]).selectExpr("type_key", *path, "votes / total AS share")
-    return shares.where(f"share >= {MIN_SHARED_SHARE}")
+    return enrich(tallies, totals, ["type_key", "level"]).selectExpr("type_key", *path, "votes / total AS share")
+
+
+def _contenders(shares: DataFrame, min_confidence: float) -> DataFrame:
+    """The paths that can win in a shop that did not vote for them.
+
+    There a path's confidence is at most its share. So it either has a share that suffices for a rule, or it is the
+    best guess, which is the top-level path with the highest share.
+    """
+    best_guesses = keep_last(shares.where("level = 0"), ["type_key"], ["share", "category_path"])
+    return shares.where(f"share >= {min_confidence}").unionByName(best_guesses).drop("share").distinct()
 
 
 def product_type_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ from feedloom.workspace import stage
 TERM_FEATURES = 2**14
 # Most words say nothing about weight. The penalty that drops them shrinks, like their noise, as examples grow.
 PENALTY = 0.07
-MAX_PASSES = 12
+# The fit ends when a pass gains less than this share. Spark wants a number of passes too; reaching it is reported.
+TOLERANCE = 1e-4
+MAX_PASSES = 10_000
 # The range in which an estimate is kept, should the terms of an odd listing add up to nonsense.
 MIN_GRAMS, MAX_GRAMS = 0.001, 1e9
 
@@ -61,6 +63,7 @@ def fit_weight_model(examples: DataFrame, total_influence: float) -> PipelineMod
                 regParam=PENALTY / math.sqrt(total_influence),
                 elasticNetParam=1.0,
                 standardization=False,
+                tol=TOLERANCE,
                 maxIter=MAX_PASSES,
             ),
         ]
@@ -72,7 +75,8 @@ def weight_imputation(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Estimate every variant's weight in grams, learning from the variants that have one.
 
     Publishes the ``model``, with which the variants are scored, and an ``evaluation``: the median absolute log
-    error on held-out variants beside that of always answering the training median.
+    error on held-out variants beside that of always answering the training median. ``fit`` says how many passes
+    training took, and whether it converged.
     """
     catalog = read_catalog(spark, data_dir, list(TEXT_WEIGHTS), ["inventoryItem", "price", "selectedOptions"])
     variants = stage(weight_examples(catalog), "weight_examples")
@@ -83,7 +87,10 @@ def weight_imputation(spark: SparkSession, data_dir: str, out_dir: str | None =
         return variants.selectExpr(*known, "CAST(NULL AS DOUBLE) AS predicted_grams")
 
     with Store(spark, out_dir).publish("weight_model") as release:
-        fit_weight_model(training, total_influence).save(release.add("model"))
+        model = fit_weight_model(training, total_influence)
+        model.save(release.add("model"))
+        passes = model.stages[-1].summary.totalIterations
+        release.write("fit", spark.range(1).selectExpr(f"{passes} AS passes", f"{passes < MAX_PASSES} AS converged"))
         scored = PipelineModel.load(release.path("model")).transform(variants)
         estimate = f"exp(least(greatest(prediction, {math.log(MIN_GRAMS)}D), {math.log(MAX_GRAMS)}D))"
         predictions = release.write("predictions", scored.selectExpr(*known, f"{estimate} AS predicted_grams"))

@@ -88,6 +88,7 @@ def test_weights_beat_the_median(spark, samples, out_dir):
     assert all(0 < row.predicted_grams < math.inf for row in rows)
     reported = Store(spark, out_dir).latest("evaluation").first()
     assert tuple(reported) == pytest.approx((len(tested), error, baseline), rel=0.01)
+    assert Store(spark, out_dir).latest("fit").first().converged
 
 
 def test_held_out_weights_teach_nothing(spark, make_data):
@@ -135,6 +136,14 @@ def test_type_rules(spark):
     ]
 
 
+def test_scattered_evidence_counts_in_full(spark):
+    products = [*((1, "Gift", f"Aisle {n:02}") for n in range(19)), (2, "Gift", "Aisle 00"), (3, "Gift", None)]
+    rules = map_product_types(frame(spark, products, "shop_id BIGINT, product_type STRING, path STRING")).collect()
+    assert {(row.category_path, row.review_reason) for row in rules} == {("Aisle 00", "low_confidence")}
+    shared = 4 * 2 / 21
+    assert [row.confidence for row in sorted(rules)] == pytest.approx([(1 + shared) / 23, (1 + shared) / 5, shared / 4])
+
+
 def test_type_rules_hold_for_held_out_products(spark, samples):
     data_dir = str(samples / "sf0.1")
     catalog = read_catalog(spark, data_dir, product=["productType"])
