@@ -20,15 +20,11 @@ from feedloom.workspace import concurrently, stage
 
 BATCH_KEY = ["shop_id", "pull_no"]
 
-# A pull lists nearly every row of its table again, so merging it in at once is cheaper than merging on every read.
-MERGE_ON_WRITE = 1
-
 VARIANT_CATEGORIES = KeyedTable(
     name="variant_categories",
     schema="shop_id BIGINT, variant_id BIGINT, node_id BIGINT, taxonomy_node STRING",
     key=VARIANT_KEY,
     precedence=["node_id"],
-    max_loads=MERGE_ON_WRITE,
 )
 INVALID_NODES = KeyedTable(
     name="invalid_nodes", schema="node_id BIGINT, shop_id BIGINT, variant_gid STRING", key=["node_id"]
@@ -40,7 +36,6 @@ LISTED_VARIANTS = KeyedTable(
         compare_at_price STRING, inventory_quantity BIGINT""",
     key=[*PRODUCT_KEY, "variant_id"],
     precedence=["fetch_id"],
-    max_loads=MERGE_ON_WRITE,
 )
 PULL_LOADS = KeyedTable(
     name="pull_loads", schema="shop_id BIGINT, pull_no INT, product_count BIGINT, variant_count BIGINT", key=BATCH_KEY
@@ -56,7 +51,6 @@ PRICED_VARIANTS = KeyedTable(
         compare_at_price STRING, inventory_quantity BIGINT, last_pull_no INT""",
     key=VARIANT_KEY,
     precedence=["last_pull_no"],
-    max_loads=MERGE_ON_WRITE,
 )
 FIRST_PULLS = KeyedTable(
     name="first_pulls", schema="shop_id BIGINT, first_pull_no INT", key=SHOP_KEY, precedence=["-first_pull_no"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from feedloom.functions.sql import exprs
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first, union_all
-from feedloom.workspace import stage, stage_and_measure
+from feedloom.workspace import stage, stage_and_measure, unstage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -72,9 +72,8 @@ def spread_labels(seeds: DataFrame, memberships: DataFrame) -> DataFrame:
     with only the undecided groups that still have an unlabelled member.
     """
     waves = [seeds.selectExpr("node", "label", "0 AS wave")]
-    members = enrich(memberships, seeds, ["node"])
+    members = stage(enrich(memberships, seeds, ["node"]), "open_groups")
     for wave in count(1):
-        members = stage(members, "open_groups")
         verdicts = _group_verdicts(members)
         unlabelled = members.where("label IS NULL").drop("label")
         votes = enrich(unlabelled, verdicts.where("label IS NOT NULL"), ["group_id"], "inner").groupBy("node", "label")
@@ -84,9 +83,12 @@ def spread_labels(seeds: DataFrame, memberships: DataFrame) -> DataFrame:
             break
         waves.append(reached.selectExpr("*", f"{wave} AS wave"))
         undecided = enrich(members, verdicts.where("label IS NULL"), ["group_id"], "left_semi")
-        members = enrich(undecided, reached.toDF("node", "taken"), ["node"]).selectExpr(
+        relabelled = enrich(undecided, reached.toDF("node", "taken"), ["node"]).selectExpr(
             "node", "group_id", "coalesce(label, taken) AS label"
         )
+        earlier, members = members, stage(relabelled, "open_groups")
+        unstage(earlier)
+    unstage(members)
     return union_all(waves)
 
 

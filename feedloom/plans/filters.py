@@ -9,18 +9,19 @@ from feedloom.catalog.fields import fields_read
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY
 from feedloom.catalog.products import bare_products
 from feedloom.functions.numbers import whole_number
-from feedloom.functions.sql import literal, lookup
+from feedloom.functions.sql import literal, lookup, struct
 from feedloom.functions.text import ascii_lower, comma_list
 from feedloom.functions.times import exported_time
 from feedloom.operators.joins import enrich, matching
 from feedloom.operators.ordered import ordered_groups
 from feedloom.sources.formats import COLLECTIONS, PRODUCTS
 from feedloom.sources.tables import Tables
+from feedloom.workspace import stage
 
 # The filter names that a request may use.
-KNOWN_PRODUCT_FILTERS = tuple(
-    """ids limit since_id title vendor handle product_type status collection_id published_status fields
-    presentment_currencies""".split()
+KNOWN_PRODUCT_FILTERS = (
+    "ids", "limit", "since_id", "title", "vendor", "handle", "product_type", "status", "collection_id",
+    "published_status", "fields", "presentment_currencies",
 )
 
 # Each filter's condition on ``product_id`` and the struct ``product``, given SQL for the filter's value.
@@ -39,6 +40,8 @@ CONDITIONS: dict[str, Callable[[str], str]] = {
     ),
     "created_at_min": lambda value: f"{exported_time('product.createdAt')} >= {exported_time(value)}",
 }
+# What a product must find in the lists that can name thousands of products.
+_LISTED_VALUES = {"ids": "CAST(product_id AS STRING)", "handle": "product.handle"}
 
 
 def _all_hold(values: Mapping[str, str]) -> str:
@@ -60,13 +63,30 @@ def select_products(tables: Tables, shop_filters: DataFrame) -> DataFrame:
 
     The filter ``limit`` is applied last, and keeps the lowest ids.
     """
-    condition = _all_hold({name: f"filters.{name}" for name in CONDITIONS if name in KNOWN_PRODUCT_FILTERS})
-    products = bare_products(tables(PRODUCTS.table), fields_read([condition], "product"))
-    passing = enrich(products, shop_filters, SHOP_KEY, "inner").where(condition)
+    direct = [name for name in CONDITIONS if name in KNOWN_PRODUCT_FILTERS and name not in _LISTED_VALUES]
+    condition = _all_hold({name: f"filters.{name}" for name in direct})
+    products = bare_products(tables(PRODUCTS.table), fields_read([condition, *_LISTED_VALUES.values()], "product"))
+    without_lists = struct(
+        **{name: f"filters.{name}" for name in (*direct, "collection_id", "limit")},
+        **{f"has_{name}": f"coalesce(filters.{name}, '') != ''" for name in _LISTED_VALUES},
+    )
+    short_filters = shop_filters.selectExpr("* EXCEPT (filters)", f"{without_lists} AS filters")
+    passing = enrich(products, short_filters, SHOP_KEY, "inner").where(condition)
+    for name in _LISTED_VALUES:
+        passing = _on_list(passing, shop_filters, name)
     passing = _in_wanted_collection(passing, tables, shop_filters)
-    limited = passing.selectExpr("* EXCEPT (filters)", f"{whole_number('filters.limit')} AS max_place")
-    ranked = ordered_groups(limited, SHOP_KEY, ["product_id"]).numbered("place").rows
-    return ranked.where("max_place IS NULL OR place <= max_place").drop("place", "max_place")
+
+    passing = stage(passing.selectExpr("* EXCEPT (filters)", f"{whole_number('filters.limit')} AS most"), "passing")
+    ranked = ordered_groups(passing.where("most IS NOT NULL"), SHOP_KEY, ["product_id"]).numbered("place").rows
+    return passing.where("most IS NULL").unionByName(ranked.where("place <= most").drop("place")).drop("most")
+
+
+def _on_list(products: DataFrame, shop_filters: DataFrame, name: str) -> DataFrame:
+    """Apply a filter whose list may be long, by splitting it once per shop and joining."""
+    listed = shop_filters.selectExpr("shop_id", f"explode(array_distinct({comma_list(f'filters.{name}')})) AS entry")
+    candidates = products.selectExpr("*", f"{_LISTED_VALUES[name]} AS entry")
+    checked = enrich(candidates, listed.selectExpr("*", "true AS is_listed"), ["shop_id", "entry"])
+    return checked.where(f"is_listed OR NOT filters.has_{name}").select(*products.columns)
 
 
 def _in_wanted_collection(products: DataFrame, tables: Tables, shop_filters: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import CounterTable, KeyedTable, ShopTable, Table
-from feedloom.workspace import shared_folder, short_lived_stages, stage
+from feedloom.workspace import shared_folder, short_lived_stages, stage, unstage
 from tests.support import frame
 
 SCHEMA = "shop_id BIGINT, item BIGINT"
@@ -75,6 +75,9 @@ def test_stages_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
         passing = file_of(stage(spark.range(1), "passing"))
     assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)
     assert lasting.exists() and not passing.exists()
+    freed = file_of(table := stage(spark.range(1), "freed"))
+    unstage(table)
+    assert not freed.exists()
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
