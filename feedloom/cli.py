@@ -11,13 +11,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from feedloom.jobs.planning import shop_summary
+from feedloom.jobs.planning import summarise_shops
 from feedloom.plans.single_request import InvalidRequest, Request
 from feedloom.registry import all_jobs
 from feedloom.session import build_session
 from feedloom.sinks.feeds import FEED_INDEX
 from feedloom.sinks.store import Store
-from feedloom.sources.tables import read_table
 from feedloom.streaming import categories, lines, polls, prices, pulls
 
 STREAMS = {
@@ -35,15 +34,13 @@ CATEGORY_STREAM = "category_feed"
 def _export(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     request = Request(spark, args.request or args.request_file.read_text("utf-8"))
-    of_shop = "true" if args.shop_id is None else f"shop_id = {args.shop_id}"
-    if request.wants_summary:
-        _print_rows(shop_summary(spark, args.data).where(of_shop))
-        return
     store = Store(spark, args.out)
-    request.export(
-        lambda name: read_table(spark, args.data, name).where(of_shop), store, apply_filters=args.apply_filters
-    )
-    _print_rows(_current_feeds(store).where(of_shop))
+    tables = request.admit(args.data, store, all_shops=args.all_shops)
+    if request.wants_summary:
+        _print_rows(summarise_shops(tables))
+    else:
+        request.export(tables, store, apply_filters=args.apply_filters)
+        _print_rows(_current_feeds(store, tables("shops").select("shop_id")))
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -67,8 +64,8 @@ def _feeds(args: argparse.Namespace) -> None:
     _print_rows(_current_feeds(Store(build_session(args.master), args.out)))
 
 
-def _current_feeds(store: Store) -> DataFrame:
-    return FEED_INDEX.read(store).drop("header").orderBy("folder")
+def _current_feeds(store: Store, shops: DataFrame | None = None) -> DataFrame:
+    return FEED_INDEX.read(store, shops).drop("header").orderBy("folder")
 
 
 def _print_rows(rows: DataFrame) -> None:
@@ -112,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     given = export.add_mutually_exclusive_group(required=True)
     given.add_argument("--request", help="the request as JSON")
     given.add_argument("--request-file", type=Path, help="a file with it, which keeps tokens off the command line")
-    export.add_argument("--shop-id", type=int, help="serve only this shop")
+    export.add_argument("--all-shops", action="store_true", help="serve every shop, not only the one that is named")
     export.add_argument("--apply-filters", action="store_true", help="the exports were made without product filters")
 
     jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")

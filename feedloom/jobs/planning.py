@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from feedloom.catalog.fields import fields_read
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY
-from feedloom.catalog.products import read_catalog, read_products
+from feedloom.catalog.products import Catalog, read_catalog, read_products
 from feedloom.functions.sql import exprs, literal, struct
 from feedloom.functions.times import exported_time
 from feedloom.operators.joins import enrich
 from feedloom.operators.ranges import bisect_ranges
 from feedloom.operators.selection import keyset_pages, offset_page
 from feedloom.plans.filters import product_condition
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import Tables, read_table, tables_in
 
 # No shop is older than the platform.
 PLATFORM_START = "2006-01-01T00:00:00Z"
@@ -26,7 +26,12 @@ _CREATED_AT = exported_time("product.createdAt")
 
 def shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's details and the size of its catalog."""
-    products = read_catalog(spark, data_dir, product=["publishedAt", "updatedAt"]).counted_products()
+    return summarise_shops(tables_in(spark, data_dir))
+
+
+def summarise_shops(tables: Tables) -> DataFrame:
+    """The answer to a summary request, for each shop in ``tables``."""
+    products = Catalog(tables("product_lines"), product=["publishedAt", "updatedAt"]).counted_products()
     counts = {
         "product_count": "count(*)",
         "published_count": "count(product.publishedAt)",
@@ -36,7 +41,7 @@ def shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     figures = counts | {"last_updated_at": f"max({exported_time('product.updatedAt')})"}
     sizes = products.groupBy(*SHOP_KEY).agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
-    shops = read_table(spark, data_dir, "shops").join(sizes, SHOP_KEY, "left").fillna(0, list(counts))
+    shops = tables("shops").join(sizes, SHOP_KEY, "left").fillna(0, list(counts))
     return shops.selectExpr(
         "shop_id", "domain", "country_code", *figures, f"published_count > {LARGE_SHOP_PRODUCTS} AS needs_chunking"
     )

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.catalog import pulls
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY, VARIANT_KEY
 from feedloom.catalog.shops import with_shop
-from feedloom.functions.sql import exprs, struct
+from feedloom.functions.sql import exprs, struct, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_last
 from feedloom.operators.ordered import ordered_groups
+from feedloom.plans.modules import DEFAULT_PRODUCT_COLUMNS, ProductsModule
+from feedloom.plans.settings import FeedSettings, Scope
+from feedloom.plans.stitch import stitch
 from feedloom.sinks.delimited import BACKSLASH_CSV, CSV, Dialect
 from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import ShopTable
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import read_table, tables_in
 
 # The variant fields whose change a channel must hear about.
 WATCHED_FIELDS = ("barcode", "compare_at_price", "inventory_quantity", "price", "sku", "title")
@@ -41,6 +44,42 @@ def legacy_v4_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _legacy_feed(Store(spark, out_dir), rows, pulls.V4_COLUMNS, pulls.V4_VARIANT_FIELDS, BACKSLASH_CSV)
 
 
+def legacy_feed_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer who moves from the older 28-column feed to the default one would see change.
+
+    A row of only one feed is ``only_old`` or ``only_new``. Of a row in both, each differing cell is ``emptied``,
+    ``filled`` or ``changed``. The two columns that the default feed never fills are not compared, nor is the older
+    separator between image links. Nothing is published.
+    """
+    tables, scope = tables_in(spark, data_dir), Scope.everyone(FeedSettings(include_presentment_prices=False))
+    key, ignored = ["shop_id", "item_group_id", "id"], ("product_id", "fulfillment_service", "inventory_management")
+    compared = [name for name in pulls.V4_COLUMNS if name in DEFAULT_PRODUCT_COLUMNS and name not in ignored]
+
+    cells = {name: or_empty(pulls.legacy_field(name, pulls.V4_VARIANT_FIELDS)) for name in pulls.V4_COLUMNS}
+    cells["additional_image_link"] = f"replace({cells['additional_image_link']}, '@@@', ',')"
+    old = with_shop(_latest_listings(spark, data_dir), tables("shops")).selectExpr(
+        "shop_id", cells["item_group_id"], cells["id"], f"array({', '.join(cells[name] for name in compared)})"
+    )
+    new = stitch(spark, [ProductsModule(tables, scope)], scope).rows.selectExpr(*key, f"array({', '.join(compared)})")
+    pairs = old.toDF(*key, "old").join(new.toDF(*key, "new"), key, "full")
+
+    names = f"IF(old IS NULL OR new IS NULL, array(''), {text_array(compared)})"
+    difference = """CASE
+        WHEN new IS NULL THEN 'only_old'
+        WHEN old IS NULL THEN 'only_new'
+        WHEN old[place] = new[place] THEN NULL
+        WHEN new[place] = '' THEN 'emptied'
+        WHEN old[place] = '' THEN 'filled'
+        ELSE 'changed' END"""
+    every_cell = pairs.selectExpr("*", f"posexplode({names}) AS (place, column_name)").selectExpr(
+        *key,
+        "column_name",
+        f"{difference} AS difference",
+        *(f"IF(column_name = '', NULL, {side}[place]) AS {side}_value" for side in ("old", "new")),
+    )
+    return every_cell.where("difference IS NOT NULL")
+
+
 def _latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = keep_last(read_table(spark, data_dir, "paged_products"), PRODUCT_KEY, ["fetch_id"])
     return pulls.listings(latest, keep_childless=True)

@@ -1,30 +1,32 @@
 """Serve, check and log the table of export requests."""
 
-import random
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.keys import PRODUCT_KEY
+from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY
 from feedloom.catalog.products import read_catalog
-from feedloom.files import SharedPath
 from feedloom.functions.numbers import whole_number
 from feedloom.functions.sql import exprs, or_no_items
 from feedloom.functions.text import comma_list, or_empty
-from feedloom.functions.times import utc_text
 from feedloom.jobs.feeds import PRODUCT_FEED_COLUMNS
+from feedloom.jobs.planning import summarise_shops
 from feedloom.operators.joins import enrich, matching
-from feedloom.operators.keyed import unknown_rows
-from feedloom.plans import requests
+from feedloom.operators.keyed import union_all, unknown_rows
+from feedloom.operators.ordered import ordered_groups
+from feedloom.plans import dispatch, requests
 from feedloom.plans.export import write_export
 from feedloom.plans.filters import select_products
 from feedloom.plans.settings import FeedSettings, Scope, lead_module
 from feedloom.sinks.feeds import FEED_INDEX
+from feedloom.sinks.statistics import MODULE_STATISTICS
 from feedloom.sinks.store import Store
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import Tables, read_table, tables_in
+from feedloom.streaming.polls import export_states
 from feedloom.workspace import concurrently, stage, unused_path
 
 _REQUEST_KEY = ["shop_id", "request_id"]
+_ASKS_FOR_FEED = "size(errors) = 0 AND coalesce(request_type, 'get') = 'get'"
 _MODULE_COLUMNS = (
     "array_join(settings.modules, ',') AS modules",
     f"{or_empty(lead_module('settings.modules'))} AS driver",
@@ -41,18 +43,89 @@ def requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     All shops are served by the same Spark jobs, whatever their modules, switches and dialects. A request whose
     feed is in ``out_dir`` already is not served again, so a restart only finishes what is missing.
     """
-    checked = requests.with_errors(_read_requests(spark, data_dir))
-    latest = requests.latest_per_shop(checked.where("size(errors) = 0 AND coalesce(request_type, 'get') = 'get'"))
-    due = stage(requests.with_settings(latest).select(*_REQUEST_KEY, "settings"), "due_requests")
+    store = Store(spark, out_dir)
+    served = _serve_latest(store, tables_in(spark, data_dir)).join(FEED_INDEX.read(store), _REQUEST_KEY)
+    return served.selectExpr(*_REQUEST_KEY, *_MODULE_COLUMNS, "row_count")
+
+
+def requested_feed_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the :func:`requested_exports`, and list the columns of each feed as it was written."""
+    store = Store(spark, out_dir)
+    served = _serve_latest(store, tables_in(spark, data_dir)).join(FEED_INDEX.read(store), _REQUEST_KEY)
+    columns = served.selectExpr(*_REQUEST_KEY, "posexplode(header) AS (slot, column_name)")
+    return columns.selectExpr(*_REQUEST_KEY, "slot + 1 AS column_no", "column_name")
+
 
+def export_module_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the :func:`requested_exports`, and return what each of their modules loaded, passed over and rejected."""
     store = Store(spark, out_dir)
+    due = _serve_latest(store, tables_in(spark, data_dir))
+    return MODULE_STATISTICS.read(store).join(due, _REQUEST_KEY, "left_semi")
+
+
+def request_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every request for the shop that it names: refuse it, give that shop's summary, or export its feed.
+
+    Of a shop's requests for a feed the latest is ``exported`` and the others are ``superseded``. Publishes the feeds,
+    ``refused_requests`` and ``listed_shops``, and logs every request in ``<out_dir>/access_log``.
+    """
+    store, tables = Store(spark, out_dir), tables_in(spark, data_dir)
+    dispatch.log_requests(tables("export_requests"), f"{store.folder}/{dispatch.ACCESS_LOG}")
+    with_secrets = dispatch.with_outcomes(tables("export_requests"), tables("shops"))
+    judged = stage(with_secrets.drop("connection_info").distinct(), "judged_requests")
+
+    latest = requests.latest_per_shop(judged.where("outcome = 'exported'"))
+    due = stage(latest.select(*_REQUEST_KEY, "settings"), "due_requests")
+    listing = judged.where("outcome = 'listed'").select(*SHOP_KEY)
+    summaries = summarise_shops(lambda name: matching(tables(name), listing))
+    _serve(store, tables, due, refused_requests=dispatch.refusals(judged), listed_shops=summaries)
+
+    written = due.join(FEED_INDEX.read(store), _REQUEST_KEY).select("request_id", "row_count")
+    sizes = store.latest("listed_shops").select("shop_id", "product_count")
+    return enrich(judged.join(written, "request_id", "left"), sizes, SHOP_KEY).selectExpr(
+        "request_id",
+        "shop_id AS named_shop_id",
+        "IF(outcome = 'exported' AND row_count IS NULL, 'superseded', outcome) AS outcome",
+        "IF(outcome = 'listed', product_count, NULL) AS product_count",
+        "row_count",
+    )
+
+
+def _serve_latest(store: Store, tables: Tables) -> DataFrame:
+    """Serve each shop's latest valid request for a feed, and return those requests with their settings."""
+    checked = requests.with_errors(tables("export_requests"))
+    latest = requests.latest_per_shop(checked.where(_ASKS_FOR_FEED))
+    due = stage(requests.with_settings(latest).select(*_REQUEST_KEY, "settings"), "due_requests")
+    _serve(store, tables, due, refused_requests=requests.refusals(checked).distinct())
+    return due
+
+
+def _serve(store: Store, tables: Tables, due: DataFrame, **reports: DataFrame) -> None:
+    """Publish the feeds of the ``due`` requests that have none yet, together with ``reports``."""
     pending = Scope.per_shop(unknown_rows(due, FEED_INDEX.read(store), _REQUEST_KEY))
     with store.publish("requested_feeds") as release:
-        serve = partial(write_export, release, partial(read_table, spark, data_dir), pending)
-        refuse = partial(release.write, "refused_requests", requests.refusals(checked).distinct(), restates=True)
-        concurrently(spark, [serve, refuse])
-    served = due.join(FEED_INDEX.read(store), _REQUEST_KEY)
-    return served.selectExpr(*_REQUEST_KEY, *_MODULE_COLUMNS, "row_count")
+        writes = [partial(release.write, name, rows, restates=True) for name, rows in reports.items()]
+        concurrently(store.spark, [partial(write_export, release, tables, pending), *writes])
+
+
+def request_export_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request for a feed and each of its modules, the newest export that was ready by then, and its age.
+
+    Requests and finished exports go onto one timeline per shop and module, along which the latest export is carried.
+    """
+    valid = requests.with_errors(_read_requests(spark, data_dir)).where(f"shop_id IS NOT NULL AND {_ASKS_FOR_FEED}")
+    asked = requests.with_settings(valid).selectExpr(
+        *_REQUEST_KEY, "requested_at AS moment", "explode(settings.modules) AS module"
+    )
+    ready = export_states(read_table(spark, data_dir, "export_polls")).where("outcome = 'ready'")
+    finished = ready.selectExpr(
+        "shop_id", "data_type AS module", "ended_at AS moment", "struct(file_id, ended_at AS ready_at) AS export"
+    )
+    # An export has no request id, so it sorts before the requests of the same moment.
+    events, order = union_all([asked.distinct(), finished]), ["moment", "request_id", "export"]
+    timeline = ordered_groups(events, ["shop_id", "module"], order).with_latest("export", "newest").rows
+    age = "(unix_micros(moment) - unix_micros(newest.ready_at)) DIV 1000000 AS age_seconds"
+    return timeline.where("request_id IS NOT NULL").selectExpr("request_id", "module", "shop_id", "newest.*", age)
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,41 +156,25 @@ def access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Requests that are in the log already are skipped, so the job can be repeated after any stop.
     """
-    to_the_second = utc_text("requested_at", "yyyy-MM-dd'T'HH:mm:ss")
-    entries = (
-        _read_requests(spark, data_dir)
-        .selectExpr(
-            "request_id",
-            f"{utc_text('requested_at', 'yyyy_MM')} AS log_month",
-            f"concat({to_the_second}, '+00:00') AS logged_time",
-            f"{requests.PUBLIC_OPTIONS} AS connection_info",
-            f"size({or_no_items('connection_info')}) - size({requests.PUBLIC_OPTIONS}) AS removed_count",
-        )
-        .distinct()
-    )
-    folder = out_dir or unused_path(spark, "access_log")
-    unlogged = entries
-    if SharedPath(spark, folder).exists():
-        unlogged = unknown_rows(entries, spark.read.schema(entries.schema).json(folder), ["request_id"])
-    # Under the default attempt number, committing would also publish the pending files of a run that was stopped.
-    writer = unlogged.write.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
-    writer.mode("append").partitionBy("log_month").json(folder, ignoreNullFields=False)
-    return entries
+    return dispatch.log_requests(_read_requests(spark, data_dir), out_dir or unused_path(spark, "access_log"))
 
 
 def filtered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that pass all filters of their shop's latest request with filters."""
-    latest = requests.latest_per_shop(_read_requests(spark, data_dir).where("size(product_filters) > 0"))
+    return _filtered_products(tables_in(spark, data_dir))
+
+
+def _filtered_products(tables: Tables) -> DataFrame:
+    latest = requests.latest_per_shop(tables("export_requests").where("size(product_filters) > 0"))
     filters = stage(requests.with_filters(latest).select(*_REQUEST_KEY, "filters"), "shop_filters")
-    selected = select_products(partial(read_table, spark, data_dir), filters)
-    return selected.select(*PRODUCT_KEY, "request_id", "product.title")
+    return select_products(tables, filters).select(*PRODUCT_KEY, "request_id", "product.title")
 
 
 def filtered_product_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The default feed of the :func:`filtered_products`, for exports that were not filtered at the source."""
-    tables, selected = partial(read_table, spark, data_dir), filtered_products(spark, data_dir)
+    tables = tables_in(spark, data_dir)
     with Store(spark, out_dir).publish("feeds") as release:
-        run = write_export(release, tables, Scope.everyone(FeedSettings()), selected)
+        run = write_export(release, tables, Scope.everyone(FeedSettings()), _filtered_products(tables))
     return run.select(*PRODUCT_FEED_COLUMNS)
 
 

@@ -60,6 +60,16 @@ class OrderedGroups:
         """Add a struct with the ``columns`` of the row after; null on a group's last row."""
         return self._with_neighbour(columns, name, "lead", "min_by")
 
+    def with_latest(self, column: str, name: str) -> Self:
+        """Add the last value of ``column`` that is not null, up to and including each row."""
+        return self._extend(
+            name,
+            inside=f"last({column}, true) OVER ({{window}} ROWS UNBOUNDED PRECEDING)",
+            summary=f"max_by({column}, struct({', '.join(self.order)})) FILTER (WHERE {column} IS NOT NULL)",
+            across="last(summary, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+            combined="coalesce({inside}, outside)",
+        )
+
     def _with_neighbour(self, columns: Sequence[str], name: str, step: str, facing_row: str) -> Self:
         value = f"struct({', '.join(columns)})"
         return self._extend(

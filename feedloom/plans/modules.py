@@ -22,12 +22,12 @@ from feedloom.sources.tables import Tables
 ID_CELLS = {"id": "variant_id", "item_group_id": "product_id"}
 
 # The default columns of the products module, in feed order.
-DEFAULT_PRODUCT_COLUMNS = tuple(
-    """parent_title description brand product_type tags published_status additional_image_link publications
-    product_id child_title gtin requires_shipping taxable weight weight_unit price inventory_item_id
-    inventory_quantity inventory_management inventory_policy fulfillment_service sku link sale_price
-    availability shipping_weight image_link color size material additional_variant_image_link
-    variant_names""".split()
+DEFAULT_PRODUCT_COLUMNS = (
+    "parent_title", "description", "brand", "product_type", "tags", "published_status", "additional_image_link",
+    "publications", "product_id", "child_title", "gtin", "requires_shipping", "taxable", "weight", "weight_unit",
+    "price", "inventory_item_id", "inventory_quantity", "inventory_management", "inventory_policy",
+    "fulfillment_service", "sku", "link", "sale_price", "availability", "shipping_weight", "image_link", "color",
+    "size", "material", "additional_variant_image_link", "variant_names",
 )
 
 _BY_LEVEL = "(settings.with_levels AND settings.inventory_level_explode)"

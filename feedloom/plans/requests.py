@@ -40,10 +40,10 @@ DIALECT_OPTIONS = {
 }
 
 # Names of the options that hold credentials.
-SECRET_OPTIONS = tuple(
-    """password oauth_token access_token client_secret auth_token refresh_token auth_consumer_key
-    auth_consumer_secret auth_access_token auth_access_token_secret shared_secret private_key secret api_key
-    token seller_token api_secret sp_api_refresh_token""".split()
+SECRET_OPTIONS = (
+    "password", "oauth_token", "access_token", "client_secret", "auth_token", "refresh_token", "auth_consumer_key",
+    "auth_consumer_secret", "auth_access_token", "auth_access_token_secret", "shared_secret", "private_key", "secret",
+    "api_key", "token", "seller_token", "api_secret", "sp_api_refresh_token",
 )
 
 
@@ -126,6 +126,10 @@ def with_settings(requests: DataFrame) -> DataFrame:
         field: f"coalesce({value_of(option)}, {literal(getattr(CSV, field))})"
         for option, field in DIALECT_OPTIONS.items()
     }
+    # Without a delimiter the fields would run together.
+    dialect["delimiter"] = f"coalesce(nullif({value_of('delimiter')}, ''), {literal(CSV.delimiter)})"
+    # Any value asks for the column, even one that lists no country.
+    tax_codes, as_given = _elements("tax_rates"), non_empty(f"array({value_of('tax_rates')})")
     settings = constants(
         defaults,
         modules=f"array_intersect(concat(array({switched_on}), {_DATA_TYPES}), {text_array(MODULE_PRECEDENCE)})",
@@ -134,7 +138,7 @@ def with_settings(requests: DataFrame) -> DataFrame:
         **{name: _switch(name, getattr(defaults, name)) for name in FEED_SWITCHES},
         fields=_elements("fields", "product_filters"),
         extra_fields=f"array_union({EXTRA_PARENT_FIELDS}, {_elements('extra_variant_fields')})",
-        tax_countries=_elements("tax_rates"),
+        tax_countries=f"IF(size({tax_codes}) > 0, {tax_codes}, {as_given})",
         currencies=_elements("presentment_currencies", "product_filters"),
         meta_namespace=or_empty(value_of("namespace", "meta_filters")),
         translations_locale=or_empty(value_of("translations_locale")),

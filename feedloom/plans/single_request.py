@@ -1,19 +1,19 @@
 """Serve one request that is given as JSON, by the same rules as the table of requests."""
 
 import json
+import time
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.plans import requests
+from feedloom.plans import dispatch, requests
 from feedloom.plans.export import FeedRun, write_export
 from feedloom.plans.filters import select_products
-from feedloom.plans.settings import FeedSettings, Scope
+from feedloom.plans.settings import Scope
 from feedloom.sinks.store import Store
-from feedloom.sources.formats import PRODUCTS
-from feedloom.sources.tables import SCHEMAS, Tables
+from feedloom.sources.tables import SCHEMAS, Tables, read_table, tables_in
 
 _FILTER_LISTS = ("product_filters", "meta_filters")
 
@@ -27,39 +27,48 @@ class InvalidRequest(ValueError):
 
 
 class Request:
-    """A checked request of the form ``{"connection_info": {...}, "file_info": {...}}``.
+    """A request of the form ``{"connection_info": {...}, "file_info": {...}}``.
 
     Among the options, ``product_filters`` and ``meta_filters`` are lists of ``{"filter": ..., "value": ...}``, or
-    the same as JSON text.
+    the same as JSON text. Its id is the time at which it came, in microseconds.
     """
 
     def __init__(self, spark: SparkSession, text: str):
         try:
-            self._row = json.dumps(_as_table_row(json.loads(text)))
+            self._row = _as_table_row(json.loads(text))
         except (ValueError, TypeError, AttributeError):
             raise InvalidRequest("invalid_json", "the request is not a JSON object of the expected form") from None
-        checked = requests.with_errors(self._for_shops(spark.range(1).toDF("shop_id")))
-        if refusal := requests.refusals(checked).first():
+        self._spark, self._id = spark, time.time_ns() // 1000
+
+    def admit(self, data_dir: str, store: Store, *, all_shops: bool = False) -> Tables:
+        """Log the request, and refuse it or return the tables of the shop that it names, or else of ``all_shops``."""
+        asked = self._for_shops(self._spark.range(1).toDF("shop_id"))
+        dispatch.log_requests(asked, f"{store.folder}/{dispatch.ACCESS_LOG}")
+        judged = dispatch.with_outcomes(asked, read_table(self._spark, data_dir, "shops"))
+        if refusal := (requests.refusals(judged) if all_shops else dispatch.refusals(judged)).first():
             raise InvalidRequest(refusal.error_code, refusal.message)
-        request_type, settings = requests.with_settings(checked).select("request_type", "settings").first()
-        self.wants_summary = request_type == "list"
-        self.settings = FeedSettings.from_row(settings)
+        return tables_in(self._spark, data_dir, None if all_shops else judged.select("shop_id").first().shop_id)
+
+    @property
+    def wants_summary(self) -> bool:
+        return self._row["request_type"] == "list"
 
     def export(self, tables: Tables, store: Store, *, apply_filters: bool = False) -> FeedRun:
-        """Publish the requested feed for every shop in ``tables``.
+        """Publish the requested feed, even if it has no rows, for every shop in ``tables``.
 
         The platform normally applies the product filters when it builds an export. For exports that were made
         without them, ``apply_filters`` does it here.
         """
-        selected = None
+        asked, selected = self._for_shops(tables("shops")), None
         if apply_filters:
-            shops = self._for_shops(tables(PRODUCTS.table).select("shop_id").distinct())
-            selected = select_products(tables, requests.with_filters(shops).select("shop_id", "filters"))
+            selected = select_products(tables, requests.with_filters(asked).select("shop_id", "filters"))
+        scope = Scope.per_shop(requests.with_settings(asked).select("shop_id", "request_id", "settings"))
         with store.publish("feeds") as release:
-            return write_export(release, tables, Scope.everyone(self.settings), selected)
+            return write_export(release, tables, scope, selected)
 
     def _for_shops(self, shops: DataFrame) -> DataFrame:
-        row = F.from_json(F.lit(self._row), SCHEMAS["export_requests"]).dropFields("shop_id")
+        row = F.from_json(F.lit(json.dumps(self._row | {"request_id": self._id})), SCHEMAS["export_requests"])
+        row = row.dropFields("shop_id").withField("requested_at", F.timestamp_micros(F.lit(self._id)))
         return shops.select("shop_id", row.alias("request")).select("shop_id", "request.*")
 
 

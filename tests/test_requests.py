@@ -13,8 +13,10 @@ from feedloom.sinks.store import Store
 from feedloom.streaming.pulls import CURRENT_PRODUCTS
 from tests.support import (
     NOON,
+    REQUIRED_OPTIONS,
+    SECRET,
     export_file,
-    feed_parts,
+    feed_files,
     feed_texts,
     fetch,
     gid,
@@ -26,10 +28,6 @@ from tests.support import (
     write_table,
 )
 
-# The token is made up for the tests.
-SECRET = "made-up-token-123"
-REQUIRED = {"protocol": "api", "client": "platformmodular", "oauth_token": SECRET, "shop_name": "a-shop"}
-
 
 def request(request_id: int, shop_id: int, fields: str = "price", **options: str) -> dict:
     return {
@@ -37,7 +35,7 @@ def request(request_id: int, shop_id: int, fields: str = "price", **options: str
         "shop_id": shop_id,
         "requested_at": NOON,
         "output_compressed": options.pop("output_compressed", None),
-        "connection_info": pairs(**REQUIRED | options),
+        "connection_info": pairs(**REQUIRED_OPTIONS | options),
         "product_filters": pairs(fields=fields),
     }
 
@@ -67,7 +65,7 @@ def test_each_shop_gets_the_feed_it_asked_for(spark, make_data, out_dir):
         request(2, 2, data_types="meta,products", extra_parent_fields="handle", output_compressed="yes"),
         request(3, 3, data_types="meta", metafields_split_columns="1", use_metafield_namespaces="on"),
         request(4, 4, inventory_level="1", inventory_level_explode="1", use_gmc_transition_id="1"),
-        request(5, 5, data_types="inventory_level"),
+        request(5, 5, data_types="inventory_level", delimiter=""),
         request(6, 1, protocol="ftp", oauth_token=""),
     ]
     rates = [{"country_id": 1, "shop_id": 1, "code": "US", "tax": 0.00001}]
@@ -92,7 +90,7 @@ def test_each_shop_gets_the_feed_it_asked_for(spark, make_data, out_dir):
     assert {(row["price"], row["gmc_transition_id"]) for row in by_location} == {("9", "platform_xxx_1_2")}
     assert texts == {"5": '"id","item_group_id"\n'}
 
-    assert [shop for shop, parts in feed_parts(spark, out_dir).items() if parts[0].suffix == ".gz"] == ["2"]
+    assert [shop for shop, file in feed_files(spark, out_dir).items() if file.suffix == ".gz"] == ["2"]
     refused = Store(spark, out_dir).latest("refused_requests").collect()
     assert refused == [(6, 1, "invalid_protocol", "protocol must be api; oauth_token is required")]
     assert not holds_secret(out_dir)
@@ -101,15 +99,15 @@ def test_each_shop_gets_the_feed_it_asked_for(spark, make_data, out_dir):
 def test_a_restart_serves_only_what_is_missing(spark, make_data, out_dir):
     exports, served = same_exports(range(1, 3)), [request(1, 1), request(2, 2)]
     requested_exports(spark, make_data(export_requests=served, **exports), out_dir)
-    before = feed_parts(spark, out_dir)
+    before = feed_files(spark, out_dir)
     data_dir = make_data(export_requests=[*served, request(3, 2, "sku")], **exports)
     requested_exports(spark, data_dir, out_dir)
-    after = feed_parts(spark, out_dir)
+    after = feed_files(spark, out_dir)
     assert after["1"] == before["1"] and after["2"] != before["2"]
 
     result = requested_exports(spark, data_dir, out_dir)
     assert sorted(result.collect()) == [(1, 1, "products", "products", 2), (2, 3, "products", "products", 2)]
-    assert feed_parts(spark, out_dir) == after
+    assert feed_files(spark, out_dir) == after
 
 
 def test_no_request_is_logged_twice(spark, make_data, out_dir):
@@ -136,8 +134,11 @@ def test_all_unknown_filters_are_named():
         product_condition({"colour": "red", "title": "Boot"}, {"Vendor": "x"})
 
 
+SHOPS = [{"shop_id": 1, "shop_name": "another"}, {"shop_id": 2, "shop_name": "a-shop"}]
+
+
 def as_json(request_type: str = "get", **options) -> str:
-    return json.dumps({"connection_info": REQUIRED | options, "file_info": {"request_type": request_type}})
+    return json.dumps({"connection_info": REQUIRED_OPTIONS | options, "file_info": {"request_type": request_type}})
 
 
 def test_a_request_never_holds_its_secrets(spark):
@@ -147,18 +148,20 @@ def test_a_request_never_holds_its_secrets(spark):
 def test_export_command(spark, make_data, out_dir, capsys):
     filters = json.dumps([{"filter": "fields", "value": "price,sale_price"}])
     asked = as_json(product_filters=filters, include_presentment_prices=False, enclosure="")
-    where = ["--data", make_data(**same_exports(range(1, 3))), "--out", out_dir]
-    assert main(["export", *where, "--request", asked, "--shop-id", "2", "--apply-filters"]) == 0
+    where = ["--data", make_data(shops=SHOPS, **same_exports(range(1, 3))), "--out", out_dir]
+    assert main(["export", *where, "--request", asked, "--apply-filters"]) == 0
     assert json.loads(capsys.readouterr().out)["row_count"] == 1
     assert feed_texts(spark, out_dir) == {"2": "id,item_group_id,price,sale_price\n2,1,9,5\n"}
     assert main(["feeds", "--out", out_dir]) == 0
     assert json.loads(capsys.readouterr().out)["folder"].endswith("shop_id=2")
 
 
-def test_a_list_request_gets_the_summary(make_data, out_dir, capsys):
-    data_dir = make_data(shops=[{"shop_id": 1, "shop_name": "a-shop"}], **same_exports(range(1, 2)))
-    assert main(["export", "--data", data_dir, "--out", out_dir, "--request", as_json("list")]) == 0
-    assert json.loads(capsys.readouterr().out)["product_count"] == 2
+@pytest.mark.parametrize(("flags", "shop_ids"), [([], [2]), (["--all-shops"], [1, 2])])
+def test_a_list_request_gets_the_summary(make_data, out_dir, capsys, flags, shop_ids):
+    data_dir = make_data(shops=SHOPS, **same_exports(range(1, 3)))
+    assert main(["export", "--data", data_dir, "--out", out_dir, "--request", as_json("list"), *flags]) == 0
+    summaries = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sorted((shop["shop_id"], shop["product_count"]) for shop in summaries) == [(n, 2) for n in shop_ids]
 
 
 @pytest.mark.parametrize(
@@ -168,13 +171,16 @@ def test_a_list_request_gets_the_summary(make_data, out_dir, capsys):
         (as_json(oauth_token=""), "invalid_token", "oauth_token"),
         (as_json()[:-1], "invalid_json", "JSON"),
         ("[]", "invalid_json", "JSON"),
+        (as_json(shop_name="nobody"), "unknown_shop", "shop_name"),
+        (as_json(use_gmc_transition_id=True), "no_country", "country"),
     ],
 )
-def test_an_invalid_request_is_refused(spark, out_dir, capsys, asked, code, hint):
-    assert main(["export", "--data", out_dir, "--out", out_dir, "--request", asked]) == 2
+def test_an_invalid_request_is_refused(spark, make_data, out_dir, capsys, asked, code, hint):
+    assert main(["export", "--data", make_data(shops=SHOPS), "--out", out_dir, "--request", asked]) == 2
     refusal = json.loads(capsys.readouterr().err)
     assert refusal["error_code"] == code and hint in refusal["message"] and SECRET not in refusal["message"]
-    assert not Path(out_dir).exists()
+    assert not Store(spark, out_dir).releases() and not holds_secret(out_dir)
+    assert len(list(Path(out_dir).glob("access_log/*/part-*"))) == (code != "invalid_json")
 
 
 def test_run_command_passes_a_jobs_options(spark, make_data, out_dir):
