@@ -43,8 +43,8 @@ PRODUCT_FIELDS = {
     "product_type": "product.productType",
     "tags": "array_join(product.tags, ', ')",
     "published_status": commerce.published_status("product.publishedAt"),
-    "image_link": "get(product.media, 0).src",
-    "additional_image_link": commerce.joined_links("product.media.src"),
+    "image_link": "get(product.pictures, 0).src",
+    "additional_image_link": commerce.joined_links("product.pictures.src"),
     "publications": f"IF(size(product.publications) > 0, {compact_json('product.publications')}, NULL)",
     "body_html": "product.descriptionHtml",
     "parent_created_at": "product.createdAt",
@@ -80,7 +80,7 @@ VARIANT_FIELDS = {
     "variant_names": commerce.options_json("variant.selectedOptions"),
     "image_link": "variant.image.url",
     "additional_variant_image_link": commerce.color_image_links(
-        "variant.image.url", "product.media", _option("color")
+        "variant.image.url", "product.pictures", _option("color")
     ),
 }
 

@@ -8,6 +8,7 @@ from feedloom.catalog.fields import OPTION_CELLS
 from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
 from feedloom.functions.naming import option_column
 from feedloom.functions.sql import exprs, struct
+from feedloom.functions.text import ascii_lower, or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
 from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, decode_in_blocks, load_export
@@ -15,6 +16,8 @@ from feedloom.sources.formats import MEDIUM, PRESENTMENT_PRICE, PRODUCT, PRODUCT
 from feedloom.sources.tables import read_table
 
 _IMAGE = "medium.preview.image"
+# All that a feed needs of a medium. Its alt text is lowered here once, not for every variant that searches it.
+_PICTURE = struct(src=f"{_IMAGE}.url", lower_alt=ascii_lower(or_empty(f"{_IMAGE}.altText")))
 
 # Lists of child lines, which can be asked for like any field of their owner.
 CHILD_LISTS = {
@@ -26,6 +29,7 @@ CHILD_LISTS = {
         ),
         where=f"{_IMAGE}.url IS NOT NULL",
     ),
+    "pictures": ChildList(MEDIUM, ("preview",), _PICTURE, where=f"{_IMAGE}.url IS NOT NULL"),
     "publications": ChildList(
         PUBLICATION, ("publication",), "listing.publication", where="listing.publication IS NOT NULL"
     ),
@@ -82,10 +86,17 @@ class Catalog:
 
     def pictured_products(self) -> DataFrame:
         """The products with an own medium that has a url. Needs their ``media``, but builds no list of them."""
-        own_media = self.export.records(MEDIUM).where(f"variant_id IS NULL AND {_IMAGE}.url != ''")
-        pictured_lines = own_media.select(*PRODUCT_KEY, "file_id", "product_line").distinct()
+        pictured_lines = self._own_media().select(*PRODUCT_KEY, "file_id", "product_line").distinct()
         return self.export.under_first_lines(pictured_lines, PRODUCT)
 
+    def pictures(self) -> DataFrame:
+        """A row with ``src``, ``lower_alt`` and ``line_no`` for each of those media. Needs the ``pictures``."""
+        lines = self._own_media().selectExpr(*LINE, "product_id", "product_line", f"inline(array({_PICTURE}))")
+        return self.export.under_first_lines(lines, PRODUCT)
+
+    def _own_media(self) -> DataFrame:
+        return self.export.records(MEDIUM).where(f"variant_id IS NULL AND {_IMAGE}.url != ''")
+
     def first_prices_by_currency(self) -> DataFrame:
         """Each variant's first presentment ``amount`` in each ``currency``. Needs its ``presentmentPrices``."""
         key = [*VARIANT_KEY, "file_id", "variant_line"]

@@ -83,11 +83,19 @@ def joined_links(urls: str, separator: str = ",") -> str:
     return f"array_join({non_empty(urls)}, {literal(separator)})"
 
 
-def color_image_links(own_image: str, media: str, color: str) -> str:
-    """The variant's own image, then the product media whose alt text names its color, each url once."""
-    shows_color = f"medium -> contains({ascii_lower(or_empty('medium.alt_text'))}, color)"
-    matches = let("color", ascii_lower(trim_white_space(or_empty(color))), f"filter({media}, {shows_color}).src")
-    return joined_links(f"array_distinct(concat(array({own_image}), {or_no_items(matches)}))")
+def color_key(color: str) -> str:
+    """A color as it is looked for in lower-cased alt texts."""
+    return ascii_lower(trim_white_space(or_empty(color)))
+
+
+def own_image_first(own_image: str, urls: str) -> str:
+    return joined_links(f"array_distinct(concat(array({own_image}), {or_no_items(urls)}))")
+
+
+def color_image_links(own_image: str, pictures: str, color: str) -> str:
+    """The variant's own image, then the product's pictures whose ``lower_alt`` names its color, each url once."""
+    matches = let("color", color_key(color), f"filter({pictures}, picture -> contains(picture.lower_alt, color)).src")
+    return own_image_first(own_image, matches)
 
 
 def presentment_json(prices: str) -> str:

@@ -10,15 +10,17 @@ from feedloom.catalog.metafields import read_metafields, with_column_name
 from feedloom.catalog.products import Catalog, read_catalog
 from feedloom.catalog.shops import tax_rates, with_shop
 from feedloom.catalog.translations import read_translations
-from feedloom.functions.sql import exprs, last_wins_map, or_no_items, struct, text_array
+from feedloom.functions.commerce import color_key, own_image_first
+from feedloom.functions.sql import exprs, ordered_list, exprs, last_wins_map, or_no_items, struct, text_array
 from feedloom.functions.text import ascii_lower, or_empty
 from feedloom.operators.joins import matching
+from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
 from feedloom.plans.headers import first_sightings
 from feedloom.plans.settings import FeedSettings, Scope, comma_separated
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import Tables, read_table, tables_in
-from feedloom.workspace import concurrently
+from feedloom.workspace import concurrently, stage
 
 
 def variant_fields(
@@ -90,8 +92,19 @@ def variant_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's own image, and the product media whose alt text names its color."""
-    return variant_fields(spark, data_dir, ["image_link", "additional_variant_image_link"])
+    """Each variant's own image, and the product media whose alt text names its color.
+
+    Media are searched once per product and color, however many variants share it, and only the matches are gathered.
+    """
+    catalog = read_catalog(spark, data_dir, product=["pictures"], variant=["image", "selectedOptions"])
+    key, color = [*PRODUCT_KEY, "color"], f"{color_key(VARIANT_FIELDS['color'])} AS color"
+    own_image = f"{or_empty(VARIANT_FIELDS['image_link'])} AS image_link"
+    variants = stage(catalog.variants().selectExpr(*VARIANT_KEY, "product_id", color, own_image), "variant_colors")
+    offered = enrich(variants.select(*key).distinct(), catalog.pictures(), PRODUCT_KEY, "inner")
+    in_file_order = exprs(f"{ordered_list('src', ['line_no'])} AS urls")
+    matches = offered.where("contains(lower_alt, color)").groupBy(*key).agg(*in_file_order)
+    links = f"{own_image_first('image_link', 'urls')} AS additional_variant_image_link"
+    return enrich(variants, matches, key).selectExpr(*VARIANT_KEY, "image_link", links)
 
 
 def presentment_prices(spark: SparkSession, data_dir: str, *, currencies: str = "") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from feedloom.plans.settings import Scope
 from feedloom.sources import formats
 from feedloom.sources.exports import Export, load_export
 from feedloom.sources.tables import Tables
+from feedloom.workspace import stage
 
 # The columns with which every feed starts.
 ID_CELLS = {"id": "variant_id", "item_group_id": "product_id"}
@@ -229,10 +231,11 @@ class MetafieldsModule(Module):
         return self._attributes(split=True) if self.scope.needs.metafields_split_columns else None
 
     def found_cells_by(self, key: list[str]) -> DataFrame | None:
-        return _of_owners(self.split_cells(), key) if self.scope.needs.metafields_split_columns else None
+        return _of_owners(self.split_cells, key) if self.scope.needs.metafields_split_columns else None
 
+    @cached_property
     def split_cells(self) -> DataFrame:
-        return metafields.attribute_cells(self._attributes(split=True))
+        return stage(metafields.attribute_cells(self._attributes(split=True)), "metafield_cells")
 
 
 def _owner_type(key: list[str]) -> str:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
-from feedloom.functions.sql import exprs, let, or_no_items, struct
+from feedloom.functions.sql import exprs, let, literal, or_no_items, struct
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich, matching
 from feedloom.operators.keyed import empty_table, union_all
@@ -46,7 +46,13 @@ def stitch(spark: SparkSession, modules: Sequence[Module], scope: Scope, product
     rows = stage(rows, "feed_rows")
     record = _record(list(cells), list(maps), found)
     order = ["product_place", "variant_place", "level_no"]
-    return Feeds(rows, headers.layouts(rows, list(cells)), record, order, sparse=bool(found))
+
+    def cell_named(name: str) -> str:
+        sources = [*(f"try_element_at({extras}, {literal(name)})" for extras in maps), "''"]
+        return name if name in cells else f"coalesce({', '.join(sources)})"
+
+    layouts = headers.layouts(rows, list(cells))
+    return Feeds(rows, layouts, record, order, sparse=bool(found), cell_named=None if found else cell_named)
 
 
 def _joined_rows(spark: SparkSession, modules: Sequence[Module], scope: Scope, headers: Headers) -> DataFrame:

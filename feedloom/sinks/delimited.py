@@ -3,9 +3,10 @@
 Spark's CSV writer cannot produce that combination, so the records are built as text.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from feedloom.functions.sql import let
+from feedloom.functions.sql import constants, let, literal
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,19 @@ def record_text(cells: str, dialect: str) -> str:
     return f"concat_ws({dialect}.delimiter, transform({cells}, cell -> {_field(dialect)}))"
 
 
+def fixed_record_text(cells: Sequence[str], dialect: Dialect) -> str:
+    """:func:`record_text` for known cells and a known dialect. The usual dialects then need no interpreted lambda."""
+    if dialect.stripped or dialect.minimal or not dialect.enclosure:
+        return record_text(f"array({', '.join(cells)})", constants(dialect))
+    enclosure, fields = literal(dialect.enclosure), []
+    for cell in cells:
+        escaped = cell
+        for special in dict.fromkeys([dialect.escape, dialect.enclosure]):
+            escaped = f"replace({escaped}, {literal(special)}, {literal(dialect.escape + special)})"
+        fields.append(f"IF({cell} != '', concat({enclosure}, {escaped}, {enclosure}), '')")
+    return f"concat_ws({literal(dialect.delimiter)}, {', '.join(fields)})"
+
+
 def sparse_record_text(cells: str, width: str, dialect: str) -> str:
     """A record of ``width`` fields that are empty but for ``cells``, an array of distinct ``slot`` and ``text``.
 

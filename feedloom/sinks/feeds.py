@@ -4,7 +4,7 @@ A feed of any size is one file. Range-partitioned parts of it are sorted, spelle
 only their finished bytes are joined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
 from feedloom.sinks.concatenate import concatenate_parts
-from feedloom.sinks.delimited import CSV, Dialect, record_text, sparse_record_text
+from feedloom.sinks.delimited import CSV, Dialect, fixed_record_text, record_text, sparse_record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.jsonl import read_numbered_lines
@@ -39,6 +39,7 @@ class Feeds:
     ``layouts`` has a row per feed with its ``row_count``, ``header``, ``dialect`` and ``compressed``. ``cells``
     is the SQL for a row's array of texts, and ``order`` for its sort keys; both may use the layout's columns.
     ``sparse`` cells are an array of ``slot`` and ``text`` instead, in any order, that may leave empty ones out.
+    ``cell_named`` gives the SQL for one cell by its column's name, which is cheaper where all feeds have one header.
     """
 
     def __init__(
@@ -50,25 +51,29 @@ class Feeds:
         key: Sequence[str] = ("shop_id",),
         *,
         sparse: bool = False,
+        cell_named: Callable[[str], str] | None = None,
     ):
         self.rows = rows
         self._cells, self._order, self._key = cells, order, key
-        self.layouts, (self._largest, self._total, self._compressions, dialect) = stage_and_measure(
+        self.layouts, (self._total, self._compressions, dialect, header) = stage_and_measure(
             layouts.selectExpr("*", "size(header) AS width"),
             "feed_layouts",
-            "max(row_count)",
             "sum(row_count)",
             "collect_set(compressed)",
             "IF(min(dialect) = max(dialect), min(dialect), NULL)",
+            "IF(min(header) = max(header), min(header), NULL)",
         )
         # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
         spelling = constants(Dialect(*dialect)) if dialect else "dialect"
         row_text = sparse_record_text(cells, "width", spelling) if sparse else record_text(cells, spelling)
+        self._all_alike = bool(dialect and header and cell_named)
+        if self._all_alike:
+            row_text = fixed_record_text([cell_named(name) for name in header], Dialect(*dialect))
         self._text = f"IF(place IS NULL, {record_text('header', spelling)}, {row_text}) AS record_text"
 
     def cells(self) -> DataFrame:
         """The ``cells`` that are written for every row, beside the key of its feed."""
-        return self._placed_rows().selectExpr(*self._key, f"{self._cells} AS cells")
+        return self._laid_out_rows().selectExpr(*self._key, f"{self._cells} AS cells")
 
     def numbered_texts(self) -> DataFrame:
         """Every record as ``record_text``, with its ``record_no``; 0 is the header."""
@@ -95,13 +100,14 @@ class Feeds:
             self.write(release, shops)
         return self.rows
 
-    def _placed_rows(self) -> DataFrame:
-        laid_out = enrich(self.rows, self.layouts.drop("header"), self._key)
-        return laid_out.selectExpr("*", f"struct({', '.join(self._order)}) AS place")
+    def _laid_out_rows(self) -> DataFrame:
+        return enrich(self.rows, self.layouts.drop("header"), self._key)
 
     def _records(self) -> DataFrame:
         """The rows, and one more for each header, whose ``place`` is null and so sorts first."""
-        return self._placed_rows().unionByName(self.layouts, allowMissingColumns=True)
+        rows = self.rows if self._all_alike and len(self._compressions) == 1 else self._laid_out_rows()
+        placed = rows.selectExpr("*", f"struct({', '.join(self._order)}) AS place")
+        return placed.unionByName(self.layouts, allowMissingColumns=True)
 
     def _write_files(self, entries: DataFrame) -> None:
         """Records are spelled out after the shuffle, because finding range bounds reads its input once more."""
@@ -109,7 +115,9 @@ class Feeds:
         parts = ScratchFolder(spark, unused_path(spark, "scratch/feed_parts"))
         feed = f"md5(concat_ws('/', {', '.join(self._key)}))"
         for compressed in self._compressions:
-            records = self._records().where(f"compressed = {compressed}").selectExpr("*", f"{feed} AS feed")
+            records = self._records().selectExpr("*", f"{feed} AS feed")
+            if len(self._compressions) > 1:
+                records = records.where(f"compressed = {compressed}")
             ranges = records.repartitionByRange(partitions_for(spark, self._total), "feed", "place")
             texts = ranges.sortWithinPartitions("feed", "place").selectExpr("feed", self._text)
             writer = texts.write.mode("append").partitionBy("feed")
@@ -140,7 +148,7 @@ def uniform_feeds(
         "*", f"{text_array(columns)} AS header", f"{constants(dialect)} AS dialect", "false AS compressed"
     )
     cells = f"array({', '.join(map(or_empty, columns))})"
-    return Feeds(staged, layouts, cells, order, key)
+    return Feeds(staged, layouts, cells, order, key, cell_named=or_empty)
 
 
 def read_feed_lines(release: Release) -> DataFrame:

@@ -10,6 +10,7 @@ from feedloom.sinks.delimited import (
     SINGLE_LINE_TSV,
     STANDARD_CSV,
     Dialect,
+    fixed_record_text,
     record_text,
     sparse_record_text,
 )
@@ -135,8 +136,8 @@ def test_a_repeated_option_keeps_its_first_place_and_last_value(value_of):
 
 @pytest.mark.parametrize(("color", "links"), [(" Red\t", "b,a"), ("Écru", "b"), ("", "b,a,c")])
 def test_media_are_matched_by_color(value_of, color, links):
-    media = """CAST(array(('a', 'layeRED'), ('b', 'écru'), ('c', NULL), ('', 'red'))
-        AS ARRAY<STRUCT<src STRING, alt_text STRING>>)"""
+    media = """CAST(array(('a', 'layered'), ('b', 'écru'), ('c', ''), ('', 'red'))
+        AS ARRAY<STRUCT<src STRING, lower_alt STRING>>)"""
     assert value_of(commerce.color_image_links("'b'", media, literal(color))) == links
 
 
@@ -167,6 +168,7 @@ def test_calendar_rules_ignore_the_session_time_zone(cramped):
 )
 def test_dialects(value_of, dialect, record):
     assert value_of(record_text(text_array(['a"b\\', "", "\t", "x\r\ny"]), constants(dialect))) == record
+    assert value_of(fixed_record_text([*map(literal, ['a"b\\', "", "\t", "x\r\ny"])], dialect)) == record
 
 
 @pytest.mark.parametrize(("slots", "record"), [((0, 5), '"a",,,,,"b"'), ((3, 2), ',,"b","a",,')])

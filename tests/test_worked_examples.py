@@ -168,7 +168,7 @@ example(
 
 OPTIONS = export_file(
     product(1, options=[{"name": "COLOR", "position": 2, "values": ["Blue", "Red", "Green", "Red"]}, {"position": 1}]),
-    *(picture("a", "layered"), picture("b"), picture("own", "RED")),
+    *(picture("a", "layeRED"), picture("b"), picture("own", "RED")),
     variant(1, image={"url": "own"}, selectedOptions=pairs(Color="Blue", Colour="x", color=" Red ", Size=None)),
     picture("of-the-variant", "red"),
     variant(2),
@@ -180,6 +180,7 @@ example(
     product_lines=OPTIONS,
 )
 example("variant_images", "*", [(1, 1, "own", "own,a"), (1, 2, "", "a,b,own")], product_lines=OPTIONS)
+example("product_feed", "id additional_variant_image_link", [("1", "own,a"), ("2", "a,b,own")], product_lines=OPTIONS)
 example(
     "option_split_feed",
     "*",
@@ -565,6 +566,21 @@ example(
         *(poll(4, "FAILED", -9), poll(4, "COMPLETED", -8), poll(5, "COMPLETED", 1)),
     ],
 )
+example(
+    "legacy_v2_feed",
+    "item_group_id parent_title id gtin weight taxable image_link additional_image_link",
+    [("1", "New", "7", "123", "2.0", "false", "b", "a@@@b@@@a"), ("2", "", "", "", "", "", "", "")],
+    paged_products=[
+        fetch(1, {"id": 6}, title="Old"),
+        fetch(
+            2,
+            {"id": 7, "barcode": "123", "weight": 2.0, "taxable": False},
+            title="New",
+            images=[{"src": "", "variant_ids": [7]}, {"src": "a"}, {"src": "b", "variant_ids": [8, 7]}, {"src": "a"}],
+        ),
+        fetch(3, product_id=2),
+    ],
+)
 example(
     "legacy_feed_migration",
     "item_group_id id column_name difference old_value new_value",
