@@ -1,5 +1,6 @@
 """Graph algorithms as sequences of joins. Every pass is staged, so a lost executor costs one pass at most."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -9,8 +10,8 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 
 from feedloom.functions.sql import exprs
-from feedloom.operators.joins import enrich
-from feedloom.operators.keyed import keep_first, union_all
+from feedloom.operators.joins import enrich, matching
+from feedloom.operators.keyed import keep_first, union_all, unknown_rows
 from feedloom.workspace import stage, stage_and_measure, unstage
 
 
@@ -68,39 +69,56 @@ def spread_labels(seeds: DataFrame, memberships: DataFrame) -> DataFrame:
     node takes for good the label with the most votes, ties going to the lowest. Returns every labelled node with
     the ``wave`` that reached it, 0 for a seed.
 
-    A group that votes gets all its members labelled, and so has no further say. Each wave therefore carries on
-    with only the undecided groups that still have an unlabelled member.
+    A group that votes gets all its members labelled, and so has no further say. Any other can only change its mind
+    when a member is labelled. So a wave asks just the groups of the nodes that the last one reached, and writes only
+    what those add to the groups' tallies, and the nodes that it reaches itself.
     """
-    waves = [seeds.selectExpr("node", "label", "0 AS wave")]
-    members = stage(enrich(memberships, seeds, ["node"]), "open_groups")
+    members = stage(memberships, "memberships")
+    reached = stage(seeds.selectExpr("node", "label", "0 AS wave"), "reached_nodes")
+    labelled, tallies = _GrowingTable("labelled_nodes"), _GrowingTable("label_tallies")
     for wave in count(1):
-        verdicts = _group_verdicts(members)
-        unlabelled = members.where("label IS NULL").drop("label")
-        votes = enrich(unlabelled, verdicts.where("label IS NOT NULL"), ["group_id"], "inner").groupBy("node", "label")
-        winners = keep_first(votes.count(), ["node"], ["-count", "label"]).drop("count")
-        reached, (reached_count,) = stage_and_measure(winners, "reached_nodes", "count(*)")
+        gains = stage(enrich(members, reached, ["node"], "inner").groupBy("group_id", "label").count(), "tally_gains")
+        labelled.add(reached)
+        tallies.add(gains)
+        verdicts = _group_verdicts(matching(tallies.rows, gains.select("group_id")))
+        votes = enrich(members, verdicts, ["group_id"], "inner").groupBy("node", "label").count()
+        winners = unknown_rows(keep_first(votes, ["node"], ["-count", "label"]), labelled.rows, ["node"])
+        reached, (reached_count,) = stage_and_measure(
+            winners.selectExpr("node", "label", f"{wave} AS wave"), "reached_nodes", "count(*)"
+        )
         if reached_count == 0:
             break
-        waves.append(reached.selectExpr("*", f"{wave} AS wave"))
-        undecided = enrich(members, verdicts.where("label IS NULL"), ["group_id"], "left_semi")
-        relabelled = enrich(undecided, reached.toDF("node", "taken"), ["node"]).selectExpr(
-            "node", "group_id", "coalesce(label, taken) AS label"
-        )
-        earlier, members = members, stage(relabelled, "open_groups")
-        unstage(earlier)
-    unstage(members)
-    return union_all(waves)
-
-
-def _group_verdicts(members: DataFrame) -> DataFrame:
-    """The groups with an unlabelled member, and the ``label`` that each votes for, if any."""
-    tallies = members.groupBy("group_id", "label").count()
-    groups = tallies.groupBy("group_id").agg(
-        *exprs(
-            "bool_or(label IS NULL) AS is_open",
-            "sum(count) FILTER (WHERE label IS NOT NULL) AS labelled",
-            "max(struct(count, label)) FILTER (WHERE label IS NOT NULL) AS leader",
-        )
-    )
-    vote = "IF(leader.count * 3 > labelled * 2, leader.label, NULL)"
-    return groups.where("is_open").selectExpr("group_id", f"{vote} AS label")
+    unstage(members, reached, *tallies.parts)
+    return labelled.rows
+
+
+class _GrowingTable:
+    """Staged parts that are read as one table. Parts of like age are merged, so there are logarithmically many."""
+
+    _MERGED_AT_ONCE = 4
+
+    def __init__(self, name: str):
+        self._name = name
+        self._by_age: defaultdict[int, list[DataFrame]] = defaultdict(list)
+
+    @property
+    def parts(self) -> list[DataFrame]:
+        return [part for parts in self._by_age.values() for part in parts]
+
+    @property
+    def rows(self) -> DataFrame:
+        return union_all(self.parts)
+
+    def add(self, part: DataFrame, age: int = 0) -> None:
+        if len(self._by_age[age]) == self._MERGED_AT_ONCE:
+            earlier = self._by_age.pop(age)
+            self.add(stage(union_all(earlier).hint("rebalance"), self._name), age + 1)
+            unstage(*earlier)
+        self._by_age[age].append(part)
+
+
+def _group_verdicts(tallies: DataFrame) -> DataFrame:
+    """The ``label`` of each group that votes, from the ``count`` that each wave added to each of its labels."""
+    totals = tallies.groupBy("group_id", "label").agg(*exprs("sum(count) AS count"))
+    groups = totals.groupBy("group_id").agg(*exprs("sum(count) AS labelled", "max(struct(count, label)) AS leader"))
+    return groups.where("leader.count * 3 > labelled * 2").select("group_id", "leader.label")

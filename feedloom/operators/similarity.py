@@ -10,7 +10,7 @@ from feedloom.operators.joins import enrich
 from feedloom.tuning import task_rows
 from feedloom.workspace import stage
 
-# A member of more sets than this would pair too many of them.
+# A member that is in this many times more sets than its set's rarest one would pair too many of them.
 WIDESPREAD = 16
 
 _SET = ["scope", "set_id"]
@@ -101,11 +101,14 @@ def _hold_back_widespread(members: DataFrame, min_percent: int) -> DataFrame:
     # Any members will do for correctness, so a huge set is ranked in independent pieces.
     piece = f"PARTITION BY scope, set_id, pmod(xxhash64(member), size DIV {task_rows(members.sparkSession)} + 1)"
     ranked = enrich(members, spread, _MEMBER, "inner").selectExpr(
-        "*", f"row_number() OVER ({piece} ORDER BY spread DESC, member) AS rank", f"count(*) OVER ({piece}) AS peers"
+        "*",
+        f"row_number() OVER ({piece} ORDER BY spread DESC, member) AS rank",
+        f"count(*) OVER ({piece}) AS peers",
+        f"min(spread) OVER ({piece}) AS least_spread",
     )
     is_usual = f"rank * 100L < {min_percent} * peers"
     is_safe = f"rank * {100 + min_percent}L < {2 * min_percent} * peers"
-    held_back = f"{is_usual} OR {is_safe} AND spread > {WIDESPREAD}"
+    held_back = f"{is_usual} OR {is_safe} AND spread > {WIDESPREAD} * least_spread"
     return ranked.where("spread > 1").selectExpr(*_SET, "member", "size", f"{held_back} AS held_back")
 
 

@@ -11,6 +11,7 @@ from feedloom.operators.graphs import connected_components, spread_labels
 from feedloom.operators.ordered import ordered_groups
 from feedloom.operators.ranges import bisect_ranges
 from feedloom.operators.similarity import closest_members, similar_sets
+from feedloom.workspace import stage
 from tests.support import bag, expected, frame
 
 
@@ -75,6 +76,19 @@ def test_similar_sets(session, min_percent):
     assert sorted(similar_sets(memberships(session, sets), min_percent).collect()) == wanted
 
 
+def test_chance_meetings_make_few_candidates(spark, monkeypatch):
+    staged = {}
+
+    def stage_and_note(rows, name):
+        staged[name] = stage(rows, name)
+        return staged[name]
+
+    monkeypatch.setattr("feedloom.operators.similarity.stage", stage_and_note)
+    sets = {(1, number): set(random.Random(number).sample(range(200), 10)) for number in range(2000)}
+    assert similar_sets(memberships(spark, sets), 50).collect() == []
+    assert staged["candidate_pairs"].count() < 3 * len(sets)
+
+
 def test_closest_members(session):
     sets = random_sets()
     shared = defaultdict(Counter)
