@@ -6,7 +6,8 @@ passage contains whole chunks wherever it stands. Chunks are deduplicated by dig
 
 A passage seldom begins or ends at a cut. The edges of each stretch of repeated chunks are therefore followed word by
 word in the document that had them first. That removes the passage whole, and measures it before anything is removed.
-A passage escapes only if every one of its chunks came first in a document that has too little of it.
+A passage escapes only if every one of its chunks came first in a document that has too little of it. Inside a
+stretch the digests are trusted, so chunks that the source has in another order or less often still count as a passage.
 """
 
 from dataclasses import dataclass
