@@ -41,7 +41,8 @@ def requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Serve each shop's latest valid request with the feed that it asks for, and refuse the invalid requests.
 
     All shops are served by the same Spark jobs, whatever their modules, switches and dialects. A request whose
-    feed is in ``out_dir`` already is not served again, so a restart only finishes what is missing.
+    feed is in ``out_dir`` already is not served again, so a restart only finishes what is missing. Shops whose
+    advertising ids lack a country are served all the same, and reported in ``shops_without_country``.
     """
     store = Store(spark, out_dir)
     served = _serve_latest(store, tables_in(spark, data_dir)).join(FEED_INDEX.read(store), _REQUEST_KEY)
@@ -96,7 +97,9 @@ def _serve_latest(store: Store, tables: Tables) -> DataFrame:
     checked = requests.with_errors(tables("export_requests"))
     latest = requests.latest_per_shop(checked.where(_ASKS_FOR_FEED))
     due = stage(requests.with_settings(latest).select(*_REQUEST_KEY, "settings"), "due_requests")
-    _serve(store, tables, due, refused_requests=requests.refusals(checked).distinct())
+    advertising = due.where("settings.use_gmc_transition_id").select(*_REQUEST_KEY)
+    lacking = unknown_rows(advertising, tables("shops").where("country_code != ''"), SHOP_KEY)
+    _serve(store, tables, due, refused_requests=requests.refusals(checked).distinct(), shops_without_country=lacking)
     return due
 
 

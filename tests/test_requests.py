@@ -93,6 +93,7 @@ def test_each_shop_gets_the_feed_it_asked_for(spark, make_data, out_dir):
     assert [shop for shop, file in feed_files(spark, out_dir).items() if file.suffix == ".gz"] == ["2"]
     refused = Store(spark, out_dir).latest("refused_requests").collect()
     assert refused == [(6, 1, "invalid_protocol", "protocol must be api; oauth_token is required")]
+    assert Store(spark, out_dir).latest("shops_without_country").collect() == [(4, 4)]
     assert not holds_secret(out_dir)
 
 
