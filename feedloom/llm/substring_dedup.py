@@ -4,15 +4,13 @@ A gear hash rolls over each text, and the text is cut before every word at which
 of words. Cuts depend only on the words around them, so an insertion moves none that are further away, and every long
 passage contains whole chunks wherever it stands. Chunks are deduplicated by digest.
 
-A passage seldom begins or ends at a cut. The edges of each stretch of repeated chunks are therefore followed word by
-word in the document that had them first. That removes the passage whole, and measures it before anything is removed.
-A passage escapes only if every one of its chunks came first in a document that has too little of it. Inside a
-stretch the digests are trusted, so chunks that the source has in another order or less often still count as a passage.
+Repeated chunks that adjoin both in a document and in their source, which had them first, form a stretch. A passage
+seldom begins or ends at a cut, so the source also supplies an excerpt around each edge of a stretch, and the document
+is compared with those word by word. Words go only if an earlier document has enough of them in the same order. They
+can escape only where each chunk around them came first in a place that has too little of the passage.
 """
 
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.sql import exprs
 from feedloom.llm.frames import map_texts, unwrapped, utf8, wrapped
 from feedloom.llm.words import Words, counting_up, is_space, mix, random_numbers, split_words
+from feedloom.operators.joins import enrich
 from feedloom.workspace import short_lived_shuffles, stage, unstage
 
 # A hash of 16 bits forgets a byte after 16 more, which is at most eight words.
@@ -109,23 +108,25 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
     texts = documents.selectExpr(*row_key, "CAST(text AS STRING) AS text").where("doc_id IS NOT NULL")
     with short_lived_shuffles(documents.sparkSession):
         chunks = stage(_chunk_rows(texts, chunker), "chunks")
-        owners = chunks.groupBy("digest").agg(*exprs("min(doc_id) AS source_id", "max(doc_id) AS last_id"))
+        owners = chunks.groupBy("digest").agg(
+            *exprs("min(doc_id) AS source_id", "min_by(first_seen, doc_id) AS source_word", "max(doc_id) AS last_id")
+        )
         sources = stage(owners.where("source_id < last_id").drop("last_id"), "chunk_sources")
         repeats = chunks.join(sources, "digest").where("doc_id > source_id")
-        edges = stage(_stretch_edges(repeats, chunker), "stretch_edges")
+        stretches = stage(_stretches(repeats, chunker), "stretches")
         unstage(chunks, sources)
-        findings = stage(_with_source_words(edges, texts, chunker), "repeated_stretches")
-        unstage(edges)
+        findings = stage(_findings(stretches, texts, min_words), "repeated_stretches")
+        unstage(stretches)
 
     @F.arrow_udf("text BINARY, n_words BIGINT, spans ARRAY<STRUCT<start: BIGINT, length: BIGINT>>")
-    def cut(affected: pa.Array, edge_lists: pa.Array) -> pa.Array:
-        rows = zip(affected.cast(pa.large_binary()), edge_lists, strict=True)
-        return pa.array([_cut(text.as_py() or b"", found.as_py() or [], min_words) for text, found in rows], _CUT)
+    def cut(affected: pa.Array, long_stretches: pa.Array, excerpts: pa.Array) -> pa.Array:
+        rows = zip(affected.cast(pa.large_binary()), long_stretches, excerpts, strict=True)
+        return pa.array([_cut(*(value.as_py() for value in row), min_words) for row in rows], _CUT)
 
     marked = wrapped(documents, *row_key).join(findings, list(_ROW), "left")
-    affected_text = F.expr("IF(edges IS NULL, NULL, CAST(row.text AS STRING))")
+    affected_text = F.expr("IF(excerpts IS NULL, NULL, CAST(row.text AS STRING))")
     return unwrapped(
-        marked.select("row", cut(affected_text, "edges").alias("cut")),
+        marked.select("row", cut(affected_text, "long_stretches", "excerpts").alias("cut")),
         text="coalesce(CAST(cut.text AS STRING), row.text)",
         removed_words="cut.n_words",
         removed_spans="cut.spans",
@@ -133,87 +134,103 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
 
 
 def _chunk_rows(texts: DataFrame, chunker: Chunker) -> DataFrame:
+    """Every chunk, with the word at which its digest is ``first_seen`` in its text.
+
+    A chunk that recurs in its text is listed once more, with the number of its recurrence added to its digest. By
+    those, a copy of a repetitive text lines up with it all the way, and not only with the first occurrences.
+    """
+
     def chunk(rows: pa.RecordBatch) -> dict:
         words = split_words(utf8(rows["text"]))
         text_numbers, firsts, ends, digests = chunker.chunks(words)
+        earliest, recurrence = _occurrences(digests + text_numbers)
+        again = np.flatnonzero(recurrence)
+        listed = np.append(np.arange(len(digests)), again)
+        places = (firsts - words.bounds[text_numbers]).astype(np.int32)
         return {
-            **{name: rows[name].take(text_numbers) for name in _ROW},
-            "first_word": (firsts - words.bounds[text_numbers]).astype(np.int32),
-            "n_words": (ends - firsts).astype(np.int32),
-            "digest": digests,
+            **{name: rows[name].take(text_numbers[listed]) for name in _ROW},
+            "first_word": places[listed],
+            "n_words": (ends - firsts).astype(np.int32)[listed],
+            "first_seen": places[np.append(earliest, again)],
+            "digest": np.append(digests, (digests + recurrence)[again]),
         }
 
-    return map_texts(texts, chunk, "doc_id BIGINT, version INT, first_word INT, n_words INT, digest BIGINT")
+    schema = "doc_id BIGINT, version INT, first_word INT, n_words INT, first_seen INT, digest BIGINT"
+    return map_texts(texts, chunk, schema)
+
 
+def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the index of the earliest equal one, and how many equal ones come before it."""
+    _, earliest, kinds, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+    recurrence = np.empty_like(kinds)
+    recurrence[np.argsort(kinds, kind="stable")] = counting_up(counts)
+    return earliest[kinds], recurrence
 
-def _stretch_edges(repeats: DataFrame, chunker: Chunker) -> DataFrame:
-    """Two rows per stretch of successive chunks from one source, with the ``digest`` of its first and its last chunk.
 
-    Adjoining stretches form a run. A run with fewer than the sure words cannot be what gives a long passage away.
+def _stretches(repeats: DataFrame, chunker: Chunker) -> DataFrame:
+    """One row per stretch, with its ``edges``: the words at which its source has its first and its last chunk.
+
+    Adjoining repeats from any sources form a run. One with fewer than the sure words cannot give a passage away.
     """
-    in_order = "OVER (PARTITION BY doc_id, version ORDER BY first_word)"
-    marked = repeats.selectExpr(
-        "*",
-        f"first_word > lag(first_word + n_words) {in_order} AS after_gap",
-        f"source_id != lag(source_id) {in_order} AS from_elsewhere",
-    )
-    numbered = marked.selectExpr(
-        "*", f"count_if(after_gap) {in_order} AS run", f"count_if(from_elsewhere) {in_order} AS stretch"
-    )
-    stretches = numbered.groupBy(*_ROW, "run", "stretch", "source_id").agg(
-        *exprs(
-            "min(first_word) AS first_word",
-            "max(first_word + n_words) AS end_word",
-            "min_by(digest, first_word) AS first_digest",
-            "max_by(digest, first_word) AS last_digest",
-        )
+
+    def numbered_by_gaps(rows: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
+        in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY first_word)"
+        marked = rows.selectExpr("*", f"first_word > lag(end_word) {in_order} AS after_gap")
+        return marked.selectExpr(*rows.columns, f"count_if(after_gap) {in_order} AS {name}")
+
+    aligned = (*_ROW, "source_id", "shift")
+    placed = repeats.selectExpr(
+        *_ROW, "source_id", "source_word - first_word AS shift", "first_word", "first_word + n_words AS end_word"
     )
     in_run = "OVER (PARTITION BY doc_id, version, run)"
-    measured = stretches.selectExpr("*", f"max(end_word) {in_run} - min(first_word) {in_run} AS run_words")
-    both_edges = "stack(2, true, first_digest, false, last_digest) AS (is_start, digest)"
-    long_enough = measured.where(f"run_words >= {chunker.sure_words}")
-    return long_enough.selectExpr(*_ROW, "source_id", "first_word", "end_word", both_edges)
+    run_words = f"max(end_word) {in_run} - min(first_word) {in_run} AS run_words"
+    runs = numbered_by_gaps(placed, _ROW, "run").selectExpr("*", run_words).where(f"run_words >= {chunker.sure_words}")
+    extent = exprs(
+        "min(first_word) AS first_word",
+        "max(end_word) AS end_word",
+        "array(min(first_word + shift), max(first_word + shift)) AS edges",
+    )
+    return numbered_by_gaps(runs, aligned, "stretch").groupBy(*aligned, "stretch").agg(*extent).drop("shift", "stretch")
+
 
+def _findings(stretches: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Each document's ``long_stretches``, which are passages as they stand, and the ``excerpts`` to compare it with."""
+    edges = stretches.selectExpr(*_ROW, "source_id", "explode(edges) AS edge").distinct()
+    quoted = enrich(edges, _excerpts(edges, texts, min_words), ["source_id", "edge"]).select(*_ROW, "excerpt")
+    long_ones = stretches.where(f"end_word - first_word >= {min_words}")
+    both = quoted.unionByName(
+        long_ones.selectExpr(*_ROW, "array(first_word, end_word) AS extent"), allowMissingColumns=True
+    )
+    lists = exprs("collect_list(extent) AS long_stretches", "collect_list(excerpt) AS excerpts")
+    return both.groupBy(*_ROW).agg(*lists)
 
-def _with_source_words(edges: DataFrame, texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """Each document's ``edges``, with the words that lie ``beyond`` each in its source.
 
-    A source is asked once per chunk, however many documents repeat it.
-    """
+def _excerpts(edges: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The words that may share a window with the chunk at an ``edge``, cut out once however many documents ask."""
 
     def look_up(rows: pa.RecordBatch) -> dict:
         words = split_words(utf8(rows["text"]))
-        chunks = chunker.chunks(words)
-        wanted = [set(digests) for digests in rows["digests"].to_pylist()]
-        candidates = np.isin(chunks[-1], rows["digests"].flatten().to_numpy())
-        digests, before, after = [], [], []
-        for number, first, end, digest in zip(*(column[candidates].tolist() for column in chunks), strict=True):
-            if digest in wanted[number]:
-                wanted[number].remove(digest)
-                digests.append(digest)
-                before.append(words.between(max(first - chunker.min_words, words.bounds[number]), first))
-                after.append(words.between(end, min(end + chunker.min_words, words.bounds[number + 1])))
-        return {
-            "digest": pa.array(digests, pa.int64()),
-            "words_before": pa.array(before, pa.binary()),
-            "words_after": pa.array(after, pa.binary()),
-        }
+        text_numbers = np.repeat(np.arange(len(rows)), rows["edges"].value_lengths().to_numpy())
+        asked = rows["edges"].flatten()
+        lowest, highest = words.bounds[text_numbers], words.bounds[text_numbers + 1]
+        firsts = np.maximum(lowest + asked.to_numpy() + _MIN_CHUNK_WORDS - min_words, lowest)
+        ends = np.minimum(lowest + asked.to_numpy() + min_words, highest)
+        excerpts = pa.array(map(words.between, firsts.tolist(), ends.tolist()), pa.binary())
+        return {"source_id": rows["doc_id"].take(text_numbers), "edge": asked, "excerpt": excerpts}
 
-    requests = edges.selectExpr("source_id AS doc_id", "digest").groupBy("doc_id")
-    asked = texts.join(requests.agg(*exprs("collect_set(digest) AS digests")), "doc_id").select("text", "digests")
-    surroundings = map_texts(asked, look_up, "digest BIGINT, words_before BINARY, words_after BINARY")
-    edge = "struct(first_word, end_word, is_start, IF(is_start, words_before, words_after) AS beyond)"
-    return edges.join(surroundings, "digest").groupBy(*_ROW).agg(*exprs(f"collect_list({edge}) AS edges"))
+    requests = edges.groupBy(*exprs("source_id AS doc_id")).agg(*exprs("collect_set(edge) AS edges"))
+    sources = texts.join(requests, "doc_id").drop("version")
+    return map_texts(sources, look_up, "source_id BIGINT, edge INT, excerpt BINARY")
 
 
-def _cut(text: bytes, edges: list[dict], min_words: int) -> dict:
+def _cut(text: bytes | None, long_stretches: list | None, excerpts: list[bytes] | None, min_words: int) -> dict:
     """The remaining ``text``, or None if it is unchanged, and what was removed."""
     kept, spans, removed_words = [], [], 0
-    if edges:
-        words = split_words([text])
-        starts = np.append(words.starts - words.offsets[0], len(text))
+    if excerpts:
+        words = split_words([text, *excerpts])
+        starts = np.append(words.starts[: words.bounds[1]] - words.offsets[0], len(text))
         resume = chars = 0
-        for first, end in _long_passages(words, edges, min_words):
+        for first, end in _passages(words, long_stretches, min_words):
             kept.append(text[resume : starts[first]])
             chars += _code_points(kept[-1])
             spans.append({"start": chars, "length": _code_points(text[starts[first] : starts[end]])})
@@ -222,34 +239,29 @@ def _cut(text: bytes, edges: list[dict], min_words: int) -> dict:
     return {"text": b"".join(kept) if spans else None, "n_words": removed_words, "spans": spans}
 
 
-def _long_passages(words: Words, edges: list[dict], min_words: int) -> list[list[int]]:
-    """The first and end word of each stretch that is long enough once extended, with those that touch made one."""
-    stretch_of, extended = itemgetter("first_word", "end_word"), []
-    for _, own_edges in groupby(sorted(edges, key=stretch_of), stretch_of):
-        firsts, ends = zip(*(_extended(words, **edge) for edge in own_edges), strict=True)
-        if max(ends) - min(firsts) >= min_words:
-            extended.append((min(firsts), max(ends)))
-    passages: list[list[int]] = []
-    for first, end in sorted(extended):
-        if passages and first <= passages[-1][1]:
-            passages[-1][1] = max(passages[-1][1], end)
-        else:
-            passages.append([first, end])
-    return passages
-
-
-def _extended(words: Words, first_word: int, end_word: int, is_start: bool, beyond: bytes) -> tuple[int, int]:
-    """A stretch, lengthened at one edge for as long as its words equal those of its source."""
-    theirs = beyond.split()
-    if is_start:
-        ours = words.between(max(first_word - len(theirs), 0), first_word).split()
-        return first_word - _common_length(ours[::-1], theirs[::-1]), end_word
-    ours = words.between(end_word, min(end_word + len(theirs), len(words.starts))).split()
-    return first_word, end_word + _common_length(ours, theirs)
-
-
-def _common_length(ours: list[bytes], theirs: list[bytes]) -> int:
-    return next((n for n, word in enumerate(ours) if word != theirs[n]), len(ours))
+def _passages(words: Words, long_stretches: list[list[int]], min_words: int) -> list[list[int]]:
+    """The first and end word of each part of the first text that long stretches and windows of the others cover."""
+    windows, own_words = _window_hashes(words, min_words), words.bounds[1]
+    firsts = np.arange(len(windows))
+    firsts = firsts[firsts + min_words <= np.repeat(words.bounds[1:], np.diff(words.bounds))[: len(windows)]]
+    ours, theirs = np.split(firsts, [np.searchsorted(firsts, own_words)])
+    shared = ours[np.isin(windows[ours], windows[theirs])]
+
+    reach = np.zeros(own_words, np.int64)
+    reach[shared] = shared + min_words
+    for first, end in long_stretches:
+        reach[first] = max(reach[first], end)
+    covered = np.maximum.accumulate(reach) > np.arange(own_words)
+    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
+def _window_hashes(words: Words, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, made by doubling."""
+    hashes, covered = words.hashes(), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = mix(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
 
 
 def _code_points(text: bytes) -> int:

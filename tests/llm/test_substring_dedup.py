@@ -57,6 +57,27 @@ def test_passages_go_whole_and_everything_else_stays(spark):
         assert row.text == text
 
 
+def remaining_words(spark, texts: list[str]) -> list[list[str]]:
+    rows = sorted(remove_repeated_passages(documents(spark, enumerate(texts))).collect())
+    return [words_in(row.text) for row in rows]
+
+
+def test_chunks_that_the_source_has_less_often_or_in_another_order_are_no_passage(spark):
+    line, words = prose(1, 20), words_in(prose(2, 70))
+    texts = [
+        *(f"{prose(3, 30)} {line} {line} {prose(4, 30)}", " ".join([line] * 8)),
+        *(" ".join([*words[22:], prose(5, 30), *words[:48]]), " ".join(words)),
+    ]
+    assert remaining_words(spark, texts) == brute_force(texts) == list(map(words_in, texts))
+
+
+def test_copies_of_repetitive_texts_and_second_copies_in_one_text_go_whole(spark):
+    shuffled = "\n".join(random.Random(1).choices([prose(n, 7) for n in range(3)], k=400))
+    passage = prose(4, 400)
+    texts = [shuffled, shuffled, passage, f"{passage} between {passage}", "same " * 60, "same " * 50_000]
+    assert remaining_words(spark, texts) == brute_force(texts)
+
+
 def test_null_and_repeated_ids(spark):
     passage, other = prose(1, 80), prose(2, 30)
     rows = [(None, passage), (1, passage), (1, passage), (2, f"{other} {passage}"), (2, "short"), (3, passage)]
