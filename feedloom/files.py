@@ -20,6 +20,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def matches(self) -> Iterator[str]:
         """The paths that this one matches as a glob pattern, in name order."""
         return (status.getPath().toString() for status in self._fs.globStatus(self._path) or ())

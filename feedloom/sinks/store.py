@@ -22,7 +22,11 @@ from feedloom.workspace import unused_path
 
 @dataclass
 class Release:
-    """The outputs of one run. Those in ``restated`` make the same output of earlier releases obsolete."""
+    """The outputs of one run.
+
+    Those in ``restated`` make the same output of earlier releases obsolete, but for as many of the oldest as they
+    have ``spared``.
+    """
 
     store: "Store"
     number: int
@@ -30,6 +34,7 @@ class Release:
     run: str
     outputs: list[str] = field(default_factory=list)
     restated: list[str] = field(default_factory=list)
+    spared: dict[str, int] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
@@ -70,11 +75,11 @@ class Store:
         return any(release.label == label for release in self.releases())
 
     def paths(self, output: str) -> list[str]:
-        """Where ``output`` lies in each release since it was last restated, oldest first."""
+        """Where ``output`` lies in each release that no later one has restated, oldest first."""
         paths: list[str] = []
         for release in self.releases():
             if output in release.restated:
-                paths.clear()
+                del paths[release.spared.get(output, 0) :]
             if output in release.outputs:
                 paths.append(release.path(output))
         return paths
@@ -92,7 +97,7 @@ class Store:
         release = Release(self, len(self.releases()) + 1, label, run=uuid.uuid4().hex)
         yield release
         marker = SharedPath(self.spark, release.path("_release.json"))
-        contents = {"label": label, "run": release.run, "outputs": release.outputs, "restated": release.restated}
+        contents = {name: getattr(release, name) for name in ("label", "run", "outputs", "restated", "spared")}
         marker.write_text(json.dumps(contents))
         marker.rename_to(self._marker(release.number))
 

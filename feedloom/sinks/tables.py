@@ -1,7 +1,8 @@
 """Tables that are kept up to date in a store, one load per release.
 
 A load writes only its own rows, so it costs what the change costs and not what the table holds. Readers merge
-the loads, and every so many loads the merged table is written out so that they never merge many.
+the loads. So that they never merge many, the small recent loads are now and then written out as one; a large old
+load is left alone until as much again has come after it.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from feedloom.files import SharedPath
 from feedloom.functions.sql import exprs
 from feedloom.operators.joins import matching
 from feedloom.operators.keyed import empty_table, keep_last
 from feedloom.sinks.store import Release, Store
 
 
+def settled_loads(sizes: Sequence[int]) -> int:
+    """How many of the oldest loads are each larger than all after it. The newest is never one of them."""
+    return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 1)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Table:
     """A table to which each load appends. A reader has to merge at most ``max_loads`` of them."""
@@ -34,12 +41,16 @@ class Table:
 
     def load(self, release: Release, rows: DataFrame) -> None:
         """Apply ``rows`` to the table, as part of ``release``."""
-        load = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", f"{release.number} AS release_no")
+        stamp = f"{release.number} AS release_no"
+        load = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", stamp)
         paths = release.store.paths(self.name)
         if len(paths) < self.max_loads:
             release.write(self.name, self._reduce(load))
-        else:
-            release.write(self.name, self._merge(self._scan(release.store, paths).union(load)), restates=True)
+            return
+        spared = settled_loads([SharedPath(release.store.spark, path).size() for path in paths])
+        merged = self._merge(self._scan(release.store, paths[spared:]).union(load))
+        release.write(self.name, merged.selectExpr("* EXCEPT (release_no)", stamp), restates=True)
+        release.spared[self.name] = spared
 
     def _scan(self, store: Store, paths: list[str]) -> DataFrame:
         schema = f"{self.schema}, release_no INT"

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from feedloom.sinks.store import Store
-from feedloom.sinks.tables import CounterTable, KeyedTable, ShopTable, Table
+from feedloom.sinks.tables import CounterTable, KeyedTable, ShopTable, Table, settled_loads
 from feedloom.workspace import shared_folder, short_lived_stages, stage, unstage
 from tests.support import frame
 
@@ -66,6 +66,38 @@ def test_a_load_replaces_only_its_shops(spark, out_dir, max_loads):
     assert sorted(table.read(store).collect()) == [(1, 3), (3, 1)]
 
 
+@pytest.mark.parametrize(
+    ("table", "items_of_first_shop"),
+    [
+        (Table(name="items", schema=SCHEMA, max_loads=3), [1, 2, 3, 4, 9]),
+        (KeyedTable(name="items", schema=SCHEMA, key=["shop_id"], max_loads=3), [4]),
+        (KeyedTable(name="items", schema=SCHEMA, key=["shop_id"], precedence=["item"], max_loads=3), [9]),
+        (CounterTable(name="items", schema=SCHEMA, key=["shop_id"], max_loads=3), [19]),
+        (ShopTable(name="items", schema=SCHEMA, id_column="item", max_loads=3), [4]),
+    ],
+)
+def test_small_loads_are_compacted_without_rewriting_a_large_one(spark, out_dir, table, items_of_first_shop):
+    store = Store(spark, out_dir)
+    for shop_count, item in ((100_000, 9), (1, 1), (1, 2), (1, 3), (1, 4)):
+        with store.publish("load") as release:
+            table.load(release, spark.range(0, shop_count, 1, 1).selectExpr("id AS shop_id", f"{item} AS item"))
+    paths = Store(spark, out_dir).paths("items")
+    assert len(paths) <= table.max_loads and paths[0] == store.releases()[0].path("items")
+    rows = table.read(Store(spark, out_dir))
+    assert sorted(row.item for row in rows.where("shop_id = 0").collect()) == items_of_first_shop
+    assert rows.where("shop_id > 0").count() == 99_999
+
+
+def test_ten_thousand_loads_rewrite_each_row_only_a_few_times():
+    sizes, rewritten = [], 0
+    for _ in range(10_000):
+        spared = settled_loads(sizes) if len(sizes) == Table.max_loads else len(sizes)
+        rewritten += sum(sizes[spared:])
+        sizes[spared:] = [sum(sizes[spared:]) + 1]
+        assert len(sizes) <= Table.max_loads
+    assert rewritten < 10 * sum(sizes)
+
+
 def test_stages_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
