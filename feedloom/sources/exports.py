@@ -142,7 +142,7 @@ def decode_in_blocks(
     Lines are normally decoded where they are read, so that only the wanted fields are shuffled. An input with
     too few splits to occupy the executors takes the shuffle into blocks first instead, and is decoded after it.
     """
-    lines = _with_block(raw.select(*LINE, "line_text"))
+    lines = with_block(raw.select(*LINE, "line_text"))
     if kinds is not None:
         lines = lines.where(may_be_of_kind(kinds))
     cores = raw.sparkSession.sparkContext.defaultParallelism
@@ -156,7 +156,8 @@ def is_of_kind(kinds: Iterable[Kind]) -> str:
     return f"kind IN ({literals(sorted(kind.name for kind in kinds))})"
 
 
-def _with_block(lines: DataFrame) -> DataFrame:
+def with_block(lines: DataFrame) -> DataFrame:
+    """Add the ``block`` of its file that each line lies in."""
     return lines.selectExpr("*", f"line_no DIV {block_lines(lines.sparkSession)} AS block")
 
 
@@ -172,7 +173,7 @@ def owners_by_position(lines: DataFrame, export: ExportFormat) -> DataFrame:
         for suffix, value in (("line", "line_no"), ("id", "record_id"))
     }
     if "block" not in lines.columns:
-        lines = _with_block(lines)
+        lines = with_block(lines)
     carried = carry_forward(lines, FILE, "line_no", markers, export.table)
     outer, *inner = (kind.column for kind in export.nesting)
     while_open = {

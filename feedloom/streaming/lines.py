@@ -12,7 +12,7 @@ from feedloom.sinks.quarantine import QUARANTINED_LINES, quarantine_rows
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import CounterTable, KeyedTable, Table
 from feedloom.sources.decode import decode
-from feedloom.sources.exports import FILE, LINE, is_of_kind, owners_by_position
+from feedloom.sources.exports import FILE, LINE, is_of_kind, owners_by_position, with_block
 from feedloom.sources.formats import PRESENTMENT_PRICE, PRODUCT, PRODUCTS, VARIANT
 from feedloom.sources.line_sets import line_bitmaps, lines_not_in
 from feedloom.streaming.runner import Loads, StreamJob
@@ -49,8 +49,8 @@ def _stage_batch(lines: DataFrame) -> tuple[DataFrame, Column]:
 def stage_variants(batch: DataFrame, store: Store) -> Loads:
     """Attach a batch's lines to their owners, and correct the staged variants around them.
 
-    A line can only affect the lines between the Product lines before and after it. So of each file, only the
-    stretch from the last known Product before the batch's new lines to the first one after them is read again.
+    A line can only affect the lines between the Product lines before and after it. So only the blocks with new
+    lines are placed again, with the products that reach into them, however far apart those blocks lie in a file.
     New lines never remove a variant, which makes every correction an upsert, and only corrections are written.
     """
     decoded = decode(batch, PRODUCTS, {VARIANT: ["sku", "price"]})
@@ -60,25 +60,10 @@ def stage_variants(batch: DataFrame, store: Store) -> Loads:
         )
     )
     known = FILE_OUTLINES.read(store).where(in_batch_files)
-    new = stage(unknown_rows(lines.where("kind IS NOT NULL").drop("reason", "line_text"), known, LINE), "new_lines")
-
-    spans = new.groupBy(*FILE).agg(*exprs("min(line_no) AS first_new", "max(line_no) AS last_new"))
-    borders = (
-        enrich(known.where(f"kind = '{PRODUCT.name}'"), spans, FILE, "inner")
-        .groupBy(*FILE)
-        .agg(
-            *exprs(
-                "max(line_no) FILTER (WHERE line_no < first_new) AS start",
-                "min(line_no) FILTER (WHERE line_no > last_new) AS stop",
-            )
-        )
-    )
-    stretches = spans.join(borders, list(FILE), "left")
-    around = enrich(known, stretches, FILE, "inner").where(
-        "(start IS NULL OR line_no >= start) AND (stop IS NULL OR line_no < stop)"
-    )
+    sound = lines.where("kind IS NOT NULL").drop("reason", "line_text")
+    new = stage(unknown_rows(sound, known.join(sound, list(LINE), "left_semi"), LINE), "new_lines")
     variants = (
-        owners_by_position(new.union(around.select(*new.columns)), PRODUCTS)
+        owners_by_position(new.unionByName(lines_around(new, known)), PRODUCTS)
         .where("variant_id IS NOT NULL")
         .groupBy("variant_line", *FILE, "variant_id", "product_id")
         .agg(*exprs("max(sku) AS sku", "max(price) AS price", "count(*) - 1 AS presentment_count"))
@@ -89,6 +74,34 @@ def stage_variants(batch: DataFrame, store: Store) -> Loads:
     return [(STAGED_VARIANTS, changes), (FILE_OUTLINES, new), (QUARANTINED_LINES, rejects)]
 
 
+def lines_around(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``known`` lines of the blocks that have ``new`` ones, and of the products that reach into those blocks.
+
+    A product is named by its line here. Each block begins within one, its ``head``, and ends within its ``tail``.
+    """
+    block, known_lines = [*FILE, "block"], with_block(known)
+    opens = f"IF(kind = '{PRODUCT.name}', line_no, NULL) AS opens"
+    sightings = known_lines.selectExpr(*block, opens, "false AS is_new")
+    summary = exprs("min(opens) AS first_product", "max(opens) AS last_product", "bool_or(is_new) AS touched")
+    blocks = sightings.union(with_block(new).selectExpr(*block, "NULL", "true")).groupBy(*block).agg(*summary)
+
+    in_file, before_any = f"PARTITION BY {', '.join(FILE)} ORDER BY block", f"{-(2**63)}L"
+    linked = (
+        blocks.selectExpr("*", f"coalesce(max(last_product) OVER ({in_file}), {before_any}) AS tail")
+        .selectExpr("*", f"lag(tail, 1, {before_any}) OVER ({in_file}) AS head")
+        .selectExpr(
+            "*",
+            f"max(IF(touched, tail, NULL)) OVER ({in_file}) AS touched_tail",
+            f"min(IF(touched, head, NULL)) OVER ({in_file} DESC) AS touched_head",
+        )
+        .selectExpr("*", "head IN (touched_tail, touched_head) AS needs_head", "tail = touched_head AS needs_tail")
+    )
+    wanted = stage(linked.where("touched OR needs_head OR needs_tail"), "touched_blocks")
+    in_head, in_tail = "coalesce(line_no < first_product, true)", "line_no >= last_product"
+    nearby = enrich(known_lines, wanted, block, "inner")
+    return nearby.where(f"touched OR needs_head AND {in_head} OR needs_tail AND {in_tail}").select(*known.columns)
+
+
 def _changes(variants: DataFrame, store: Store) -> DataFrame:
     """The variants that are new, stand on an earlier line than the stored one, or read differently on the same."""
     place, reading = "struct(file_id, line_no)", "struct(product_id, presentment_count)"

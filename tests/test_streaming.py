@@ -15,6 +15,7 @@ from tests.support import (
     expected,
     export_file,
     fetch,
+    frame,
     gid,
     presentment,
     product,
@@ -77,6 +78,15 @@ def test_repeated_and_late_lines_write_only_what_they_change(deliver):
     assert sorted(written.collect()) == [(1, 1), (50, 1)]
 
 
+def test_late_lines_bring_back_only_the_products_around_them(cramped):
+    known = cramped.range(-6, 1000).where("id NOT IN (-1, 25, 509, 995)").selectExpr(
+        "1L AS shop_id", "1L AS file_id", "id AS line_no", "IF(id % 10 = 0, 'Product', 'ProductVariant') AS kind"
+    )
+    late = frame(cramped, [(1, 1, n) for n in (-1, 25, 509, 995)], "shop_id BIGINT, file_id BIGINT, line_no BIGINT")
+    around = {row.line_no for row in lines.lines_around(late, known).collect()}
+    assert around == {*range(-6, 10), *range(20, 30), *range(500, 520), *range(990, 1000)} - {-1, 25, 509, 995}
+
+
 def test_a_rerun_takes_in_the_rows_that_the_table_has_gained(spark, make_data, out_dir):
     for fetches in ([fetch(1)], [fetch(1), fetch(2, product_id=2)]):
         result = pulls.stream_current_products(spark, make_data(paged_products=fetches), out_dir)
