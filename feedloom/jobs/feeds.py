@@ -140,7 +140,7 @@ def _snake_case(name: str) -> str:
 def feed_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A CSV feed of the text fields. Returns each shop's records as written, the header as number 0."""
     settings = FeedSettings(fields=TEXT_FIELDS, include_presentment_prices=False)
-    return export_feeds(spark, data_dir, settings, out_dir).feeds.numbered_texts()
+    return export_feeds(spark, data_dir, settings, out_dir, numbered=True).records
 
 
 def feed_tsv_gzip(

@@ -19,21 +19,25 @@ from feedloom.workspace import concurrently
 
 @dataclass(frozen=True)
 class FeedRun:
-    """What an export wrote, and the modules it was built from."""
+    """What an export wrote, and the modules it was built from. ``records`` are there if they were asked for."""
 
     release: Release
     modules: dict[str, Module]
     feeds: Feeds
+    records: DataFrame | None
 
     def select(self, *columns: str) -> DataFrame:
         """The written rows, with their shop and the given fixed columns."""
         return self.feeds.rows.select("shop_id", *columns)
 
 
-def write_export(release: Release, tables: Tables, scope: Scope, products: DataFrame | None = None) -> FeedRun:
+def write_export(
+    release: Release, tables: Tables, scope: Scope, products: DataFrame | None = None, *, numbered: bool = False
+) -> FeedRun:
     """Add the feeds of ``scope`` to ``release``, with each module's counts and a quarantine of the unusable lines.
 
     With ``products``, the feeds hold only the rows of those. A shop that was read and gets no feed loses its old one.
+    A ``numbered`` export also hands back the text and number of every record.
     """
     spark = release.store.spark
     wanted = [module for module in MODULES if module.format.data_type in scope.needs.modules]
@@ -44,22 +48,23 @@ def write_export(release: Release, tables: Tables, scope: Scope, products: DataF
         read = [empty_table(spark, "shop_id BIGINT"), *(export.raw.select("shop_id") for export in exports)]
         shops = scope.attach(union_all(read).distinct())
 
-    def write_files() -> Feeds:
+    def write_files() -> FeedRun:
         feeds = stitch(spark, modules, scope, products)
+        records = feeds.numbered_texts() if numbered else None
         feeds.write(release, shops)
-        return feeds
+        return FeedRun(release, {module.name: module for module in modules}, feeds, records)
 
     def write_statistics() -> None:
         shop_modules = shops.selectExpr("* EXCEPT (settings)", "explode(settings.modules) AS module")
         MODULE_STATISTICS.replace(release, count_lines(shop_modules, exports), shops)
 
-    feeds, *_ = concurrently(spark, [write_files, write_statistics, partial(write_quarantine, release, exports)])
-    return FeedRun(release, {module.name: module for module in modules}, feeds)
+    run, *_ = concurrently(spark, [write_files, write_statistics, partial(write_quarantine, release, exports)])
+    return run
 
 
 def export_feeds(
-    spark: SparkSession, data_dir: str, settings: FeedSettings, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: FeedSettings, out_dir: str | None = None, *, numbered: bool = False
 ) -> FeedRun:
     """Publish one feed for every shop in the exports of ``data_dir``, replacing its earlier one."""
     with Store(spark, out_dir).publish("feeds") as release:
-        return write_export(release, tables_in(spark, data_dir), Scope.everyone(settings))
+        return write_export(release, tables_in(spark, data_dir), Scope.everyone(settings), numbered=numbered)

@@ -1,45 +1,71 @@
-"""Join finished part files into whole ones, on the executors."""
+"""Write ordered records as whole files, on the executors."""
 
-import shutil
+import gzip
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-_BUFFER_BYTES = 8 << 20
+from feedloom.files import ScratchFolder
+from feedloom.workspace import unused_path
 
 
-def concatenate_parts(files: DataFrame) -> None:
-    """For each row, copy the part files in the folder ``parts``, in their order, into the one new ``file``.
+def write_whole_files(records: DataFrame, files: DataFrame) -> None:
+    """Write each ``record_text``, and a line feed, to the one new ``file`` that ``files`` names for its ``feed``.
 
-    The bytes are streamed as they are, which is also right for gzip, whose members may follow each other. A file gets
-    its name only when it is whole, so a task may be lost or run twice. Executors reach the storage through Arrow's
-    file systems: a mounted disk, HDFS, S3, Google Cloud Storage or Azure.
+    The records of a feed must be in order within and across partitions. Each task encodes its own, ``compressed`` or
+    not, into a single scratch file however many feeds it holds, and reports where each piece lies. A feed's pieces are
+    then copied as they are, which is also right for gzip, whose members may follow each other.
+
+    Only the pieces that a finished task reported are read, and a file gets its name only when it is whole, so a task
+    may be lost or run twice. Executors reach the storage through Arrow's file systems: a mounted disk, HDFS, S3,
+    Google Cloud Storage or Azure.
     """
+    spark = records.sparkSession
+    scratch = ScratchFolder(spark, unused_path(spark, "scratch/feed_parts"))
+    parts_folder = str(scratch)
 
     def locate(path: str) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
-    def concatenate(parts: str, file: str) -> None:
-        (source, folder), (storage, target) = locate(parts), locate(file)
-        paths = [part.path for part in source.get_file_info(FileSelector(folder)) if part.base_name.startswith("part-")]
-        target_folder = target.rpartition("/")[0]
-        unfinished = f"{target_folder}/.{uuid.uuid4().hex}"
-        storage.create_dir(target_folder)
-        with storage.open_output_stream(unfinished, compression=None) as whole:
-            for path in sorted(paths, key=lambda path: (len(path), path)):
-                with source.open_input_stream(path, compression=None) as part:
-                    shutil.copyfileobj(part, whole, _BUFFER_BYTES)
-        storage.move(unfinished, target)
-
-    def concatenate_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                concatenate(**row)
-            yield batch
-
-    spread = files.select("parts", "file").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    spread.mapInArrow(concatenate_each, spread.schema).write.format("noop").mode("append").save()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, path = locate(f"{parts_folder}/{uuid.uuid4().hex}")
+        with storage.open_output_stream(path, compression=None) as part:
+            for batch in batches:
+                feeds, pieces = pc.run_end_encode(batch["feed"]), []
+                bounds = [0, *feeds.run_ends.to_pylist()]
+                texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.string())), "")
+                compressions = batch["compressed"].take(bounds[:-1]).to_pylist()
+                for feed, text, compressed in zip(feeds.values.to_pylist(), texts, compressions, strict=True):
+                    start, data = part.tell(), text.as_buffer()
+                    part.write(gzip.compress(data, compresslevel=6, mtime=0) if compressed else data)
+                    pieces.append({"feed": feed, "part": path, "start": start, "length": part.tell() - start})
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, _ = locate(parts_folder)
+        for file, pieces in groupby((piece for batch in batches for piece in batch.to_pylist()), itemgetter("file")):
+            storage, target = locate(file)
+            target_folder = target.rpartition("/")[0]
+            unfinished = f"{target_folder}/.{uuid.uuid4().hex}"
+            storage.create_dir(target_folder)
+            with storage.open_output_stream(unfinished, compression=None) as whole:
+                for piece in pieces:
+                    with source.open_input_file(piece["part"]) as part:
+                        whole.write(part.read_at(piece["length"], piece["start"]))
+            storage.move(unfinished, target)
+            yield pa.record_batch({"file": [file]})
+
+    lines = records.selectExpr("feed", "compressed", r"concat(record_text, '\n') AS line")
+    encoded = lines.mapInArrow(encode, "feed STRING, part STRING, start BIGINT, length BIGINT")
+    addressed = encoded.selectExpr("*", "spark_partition_id() AS part_no").join(files.select("feed", "file"), "feed")
+    spread = addressed.repartition(spark.sparkContext.defaultParallelism, "file")
+    written = spread.sortWithinPartitions("file", "part_no", "start").mapInArrow(concatenate, "file STRING")
+    written.write.format("noop").mode("append").save()
+    scratch.discard()

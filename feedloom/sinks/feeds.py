@@ -9,18 +9,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feedloom.files import ScratchFolder, SharedPath
+from feedloom.files import SharedPath
 from feedloom.functions.sql import constants, exprs, literal, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
-from feedloom.sinks.concatenate import concatenate_parts
+from feedloom.sinks.concatenate import write_whole_files
 from feedloom.sinks.delimited import CSV, Dialect, fixed_record_text, record_text, sparse_record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.jsonl import read_numbered_lines
 from feedloom.tuning import partitions_for
-from feedloom.workspace import concurrently, stage, stage_and_measure, unused_path
+from feedloom.workspace import concurrently, stage, stage_and_measure
 
 FEED_FILES = "feeds"
 
@@ -54,21 +54,24 @@ class Feeds:
         cell_named: Callable[[str], str] | None = None,
     ):
         self.rows = rows
-        self._cells, self._order, self._key = cells, order, key
-        self.layouts, (self._total, self._compressions, dialect, header) = stage_and_measure(
+        self._cells, self._key = cells, key
+        self.layouts, (self._total, compressed, dialect, header) = stage_and_measure(
             layouts.selectExpr("*", "size(header) AS width"),
             "feed_layouts",
             "sum(row_count)",
-            "collect_set(compressed)",
-            "IF(min(dialect) = max(dialect), min(dialect), NULL)",
-            "IF(min(header) = max(header), min(header), NULL)",
+            *(f"IF(min({name}) = max({name}), min({name}), NULL)" for name in ("compressed", "dialect", "header")),
         )
         # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
         spelling = constants(Dialect(*dialect)) if dialect else "dialect"
         row_text = sparse_record_text(cells, "width", spelling) if sparse else record_text(cells, spelling)
-        self._all_alike = bool(dialect and header and cell_named)
-        if self._all_alike:
+        records = self._laid_out_rows()
+        if dialect and header and cell_named:
             row_text = fixed_record_text([cell_named(name) for name in header], Dialect(*dialect))
+            if compressed is not None:
+                records = rows.selectExpr("*", f"{compressed} AS compressed")
+        # A header is one more record, whose place is null and so sorts first.
+        placed = records.selectExpr("*", f"struct({', '.join(order)}) AS place")
+        self._records = placed.unionByName(self.layouts, allowMissingColumns=True)
         self._text = f"IF(place IS NULL, {record_text('header', spelling)}, {row_text}) AS record_text"
 
     def cells(self) -> DataFrame:
@@ -76,8 +79,13 @@ class Feeds:
         return self._laid_out_rows().selectExpr(*self._key, f"{self._cells} AS cells")
 
     def numbered_texts(self) -> DataFrame:
-        """Every record as ``record_text``, with its ``record_no``; 0 is the header."""
-        texts = ordered_groups(self._records().selectExpr(*self._key, "place", self._text), self._key, ["place"])
+        """Every record as ``record_text``, with its ``record_no``; 0 is the header.
+
+        Files that are written afterwards take these texts instead of spelling the records out again.
+        """
+        spelled = self._records.selectExpr(*self._key, "place", "compressed", self._text)
+        texts = ordered_groups(spelled, self._key, ["place"])
+        self._records, self._text = texts.rows, "record_text"
         return texts.numbered("line_no").rows.selectExpr(*self._key, "line_no - 1 AS record_no", "record_text")
 
     def write(self, release: Release, shops: DataFrame | None = None) -> None:
@@ -103,27 +111,12 @@ class Feeds:
     def _laid_out_rows(self) -> DataFrame:
         return enrich(self.rows, self.layouts.drop("header"), self._key)
 
-    def _records(self) -> DataFrame:
-        """The rows, and one more for each header, whose ``place`` is null and so sorts first."""
-        rows = self.rows if self._all_alike and len(self._compressions) == 1 else self._laid_out_rows()
-        placed = rows.selectExpr("*", f"struct({', '.join(self._order)}) AS place")
-        return placed.unionByName(self.layouts, allowMissingColumns=True)
-
     def _write_files(self, entries: DataFrame) -> None:
         """Records are spelled out after the shuffle, because finding range bounds reads its input once more."""
-        spark = self.rows.sparkSession
-        parts = ScratchFolder(spark, unused_path(spark, "scratch/feed_parts"))
-        feed = f"md5(concat_ws('/', {', '.join(self._key)}))"
-        for compressed in self._compressions:
-            records = self._records().selectExpr("*", f"{feed} AS feed")
-            if len(self._compressions) > 1:
-                records = records.where(f"compressed = {compressed}")
-            ranges = records.repartitionByRange(partitions_for(spark, self._total), "feed", "place")
-            texts = ranges.sortWithinPartitions("feed", "place").selectExpr("feed", self._text)
-            writer = texts.write.mode("append").partitionBy("feed")
-            writer.text(str(parts), compression="gzip" if compressed else "none", lineSep="\n")
-        concatenate_parts(entries.selectExpr(f"concat({literal(f'{parts}/feed=')}, {feed}) AS parts", "file"))
-        parts.discard()
+        order, feed = [*self._key, "place"], f"concat_ws('/', {', '.join(self._key)}) AS feed"
+        ranges = self._records.repartitionByRange(partitions_for(self.rows.sparkSession, self._total or 0), *order)
+        texts = ranges.sortWithinPartitions(*order).selectExpr(feed, "compressed", self._text)
+        write_whole_files(texts, entries.selectExpr(feed, "file"))
 
 
 def count_rows(rows: DataFrame, key: Sequence[str] = ("shop_id",)) -> DataFrame:

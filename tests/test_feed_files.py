@@ -1,15 +1,13 @@
 """The files that the feed jobs publish, read as a consumer would read them."""
 
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from feedloom.jobs import feeds, fields, markets, pulls
 from feedloom.plans.export import export_feeds
 from feedloom.plans.settings import FeedSettings
-from feedloom.sinks.concatenate import concatenate_parts
+from feedloom.sinks.concatenate import write_whole_files
 from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.store import Store
 from tests.support import export_file, feed_files, feed_texts, fetch, parse_csv, presentment, product, record, variant
@@ -30,16 +28,16 @@ def test_each_shop_gets_one_ordered_file(spark, cramped, messy_dir, tmp_path):
 
 
 def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(spark, tmp_path, monkeypatch):
-    part_counts = []
+    part_counts = Counter()
 
-    def count_and_concatenate(files) -> None:
-        part_counts.extend(len(list(Path(urlparse(row.parts).path).glob("part-*"))) for row in files.collect())
-        concatenate_parts(files)
+    def count_and_write(records, files) -> None:
+        part_counts.update(row.feed for row in records.selectExpr("feed", "spark_partition_id()").distinct().collect())
+        write_whole_files(records, files)
 
-    monkeypatch.setattr("feedloom.sinks.feeds.concatenate_parts", count_and_concatenate)
+    monkeypatch.setattr("feedloom.sinks.feeds.write_whole_files", count_and_write)
     rows, out_dir = spark.range(200_010).selectExpr("IF(id < 10, 1L, 2L) AS shop_id", "id"), str(tmp_path / "a b%20é")
     uniform_feeds(rows, ["id"], ["-id"]).publish(Store(spark, out_dir))
-    assert max(part_counts) > 1
+    assert part_counts["2"] > 1
     assert feed_texts(spark, out_dir) == {
         shop: "".join(f'"{cell}"\n' for cell in ["id", *reversed(ids)])
         for shop, ids in {"1": range(10), "2": range(10, 200_010)}.items()
