@@ -4,10 +4,10 @@ A gear hash rolls over each text, and the text is cut before every word at which
 of words. Cuts depend only on the words around them, so an insertion moves none that are further away, and every long
 passage contains whole chunks wherever it stands. Chunks are deduplicated by digest.
 
-Repeated chunks that adjoin both in a document and in their source, which had them first, form a stretch. A passage
-seldom begins or ends at a cut, so the source also supplies an excerpt around each edge of a stretch, and the document
-is compared with those word by word. Words go only if an earlier document has enough of them in the same order. They
-can escape only where each chunk around them came first in a place that has too little of the passage.
+Repeated chunks that adjoin both in a document and in their source, which had them first, form a stretch, and a long
+stretch is a repeated passage as it stands. That settles nearly all repeated text. But a passage seldom begins or ends
+at a cut, and its chunks may have come first in different places. So the windows of words that lie around shared chunks
+and inside no long stretch are deduplicated by digest too. The result is that of comparing all windows of all texts.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ _CUT = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("spans", pa.l
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts texts so that any shared passage of ``min_words`` has at least ``sure_words`` in shared chunks."""
+    """Cuts texts so that any shared passage of ``min_words`` has all of its ``core`` in shared chunks."""
 
     min_words: int
 
@@ -52,8 +52,9 @@ class Chunker:
         return self.min_words // 3
 
     @property
-    def sure_words(self) -> int:
-        return self.min_words - _GEAR_WORDS - 2 * self.window + 1
+    def core(self) -> range:
+        """The words of a passage that are too far from its ends for the text around it to move their cuts."""
+        return range(_GEAR_WORDS + self.window - 1, self.min_words - self.window)
 
     def chunks(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each chunk's text number, first word, end word and digest. Words are counted through all the texts."""
@@ -108,25 +109,24 @@ def remove_repeated_passages(documents: DataFrame, *, min_words: int = 50) -> Da
     texts = documents.selectExpr(*row_key, "CAST(text AS STRING) AS text").where("doc_id IS NOT NULL")
     with short_lived_shuffles(documents.sparkSession):
         chunks = stage(_chunk_rows(texts, chunker), "chunks")
-        owners = chunks.groupBy("digest").agg(
-            *exprs("min(doc_id) AS source_id", "min_by(first_seen, doc_id) AS source_word", "max(doc_id) AS last_id")
-        )
-        sources = stage(owners.where("source_id < last_id").drop("last_id"), "chunk_sources")
-        repeats = chunks.join(sources, "digest").where("doc_id > source_id")
-        stretches = stage(_stretches(repeats, chunker), "stretches")
+        sources = stage(_sources(chunks, "min_by(first_seen, doc_id) AS source_word"), "chunk_sources")
+        outlines = stage(_outlines(chunks.join(sources, "digest"), chunker), "stretches")
         unstage(chunks, sources)
-        findings = stage(_findings(stretches, texts, min_words), "repeated_stretches")
-        unstage(stretches)
+        windows = stage(_open_windows(texts.join(outlines, list(_ROW)), chunker), "windows")
+        sources = stage(_sources(windows), "window_sources")
+        repeats = windows.join(sources, "digest").where("doc_id > source_id")
+        findings = stage(_findings(outlines, repeats, min_words), "repeated_passages")
+        unstage(outlines, windows, sources)
 
     @F.arrow_udf("text BINARY, n_words BIGINT, spans ARRAY<STRUCT<start: BIGINT, length: BIGINT>>")
-    def cut(affected: pa.Array, long_stretches: pa.Array, excerpts: pa.Array) -> pa.Array:
-        rows = zip(affected.cast(pa.large_binary()), long_stretches, excerpts, strict=True)
-        return pa.array([_cut(*(value.as_py() for value in row), min_words) for row in rows], _CUT)
+    def cut(affected: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = zip(affected.cast(pa.large_binary()), passages, strict=True)
+        return pa.array([_cut(text.as_py(), found.values) for text, found in rows], _CUT)
 
     marked = wrapped(documents, *row_key).join(findings, list(_ROW), "left")
-    affected_text = F.expr("IF(excerpts IS NULL, NULL, CAST(row.text AS STRING))")
+    affected_text = F.expr("IF(passages IS NULL, NULL, CAST(row.text AS STRING))")
     return unwrapped(
-        marked.select("row", cut(affected_text, "long_stretches", "excerpts").alias("cut")),
+        marked.select("row", cut(affected_text, "passages").alias("cut")),
         text="coalesce(CAST(cut.text AS STRING), row.text)",
         removed_words="cut.n_words",
         removed_spans="cut.spans",
@@ -167,10 +167,16 @@ def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return earliest[kinds], recurrence
 
 
-def _stretches(repeats: DataFrame, chunker: Chunker) -> DataFrame:
-    """One row per stretch, with its ``edges``: the words at which its source has its first and its last chunk.
+def _sources(pieces: DataFrame, *details: str) -> DataFrame:
+    """Each ``digest`` that several documents have, with the first of them as ``source_id``."""
+    owners = pieces.groupBy("digest").agg(*exprs("min(doc_id) AS source_id", "max(doc_id) AS last_id", *details))
+    return owners.where("source_id < last_id").drop("last_id")
 
-    Adjoining repeats from any sources form a run. One with fewer than the sure words cannot give a passage away.
+
+def _outlines(shared_chunks: DataFrame, chunker: Chunker) -> DataFrame:
+    """Each text's ``stretches``, also those of which it is the source. A long one from elsewhere ``is_passage``.
+
+    Adjoining chunks from any sources form a run. One that is shorter than a core cannot give a passage away.
     """
 
     def numbered_by_gaps(rows: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
@@ -179,80 +185,80 @@ def _stretches(repeats: DataFrame, chunker: Chunker) -> DataFrame:
         return marked.selectExpr(*rows.columns, f"count_if(after_gap) {in_order} AS {name}")
 
     aligned = (*_ROW, "source_id", "shift")
-    placed = repeats.selectExpr(
+    placed = shared_chunks.selectExpr(
         *_ROW, "source_id", "source_word - first_word AS shift", "first_word", "first_word + n_words AS end_word"
     )
     in_run = "OVER (PARTITION BY doc_id, version, run)"
     run_words = f"max(end_word) {in_run} - min(first_word) {in_run} AS run_words"
-    runs = numbered_by_gaps(placed, _ROW, "run").selectExpr("*", run_words).where(f"run_words >= {chunker.sure_words}")
-    extent = exprs(
-        "min(first_word) AS first_word",
-        "max(end_word) AS end_word",
-        "array(min(first_word + shift), max(first_word + shift)) AS edges",
-    )
-    return numbered_by_gaps(runs, aligned, "stretch").groupBy(*aligned, "stretch").agg(*extent).drop("shift", "stretch")
+    runs = numbered_by_gaps(placed, _ROW, "run").selectExpr("*", run_words).where(f"run_words >= {len(chunker.core)}")
+    extent = exprs("min(first_word) AS first_word", "max(end_word) AS end_word")
+    stretches = numbered_by_gaps(runs, aligned, "stretch").groupBy(*aligned, "stretch").agg(*extent)
+    is_passage = f"source_id < doc_id AND end_word - first_word >= {chunker.min_words} AS is_passage"
+    listed = exprs(f"collect_list(struct(first_word, end_word, {is_passage})) AS stretches")
+    return stretches.groupBy(*_ROW).agg(*listed)
 
 
-def _findings(stretches: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """Each document's ``long_stretches``, which are passages as they stand, and the ``excerpts`` to compare it with."""
-    edges = stretches.selectExpr(*_ROW, "source_id", "explode(edges) AS edge").distinct()
-    quoted = enrich(edges, _excerpts(edges, texts, min_words), ["source_id", "edge"]).select(*_ROW, "excerpt")
-    long_ones = stretches.where(f"end_word - first_word >= {min_words}")
-    both = quoted.unionByName(
-        long_ones.selectExpr(*_ROW, "array(first_word, end_word) AS extent"), allowMissingColumns=True
-    )
-    lists = exprs("collect_list(extent) AS long_stretches", "collect_list(excerpt) AS excerpts")
-    return both.groupBy(*_ROW).agg(*lists)
+def _open_windows(outlined_texts: DataFrame, chunker: Chunker) -> DataFrame:
+    """The windows that chunks leave undecided: their core is shared, but no passage found so far holds them whole.
 
+    The first place of every repeated window is among them, because a passage always has an earlier source.
+    """
+    width, core = chunker.min_words, chunker.core
+
+    def list_windows(rows: pa.RecordBatch) -> dict:
+        words, stretches = split_words(utf8(rows["text"])), rows["stretches"].flatten()
+        firsts, ends = _extents(stretches) + np.repeat(words.bounds[:-1], rows["stretches"].value_lengths().to_numpy())
+        is_passage = stretches.field("is_passage").to_numpy(zero_copy_only=False)
+        places = np.arange(len(words.starts))
+        text_numbers = np.repeat(np.arange(len(rows)), np.diff(words.bounds))
+
+        settled_until = _reach(firsts[is_passage], ends[is_passage], len(places))
+        starts = places[(settled_until < places + width) & (places + width <= words.bounds[text_numbers + 1])]
+        unshared_before = np.append(0, np.cumsum(_reach(firsts, ends, len(places)) <= places))
+        starts = starts[unshared_before[starts + core.start] == unshared_before[starts + core.stop]]
+        return {
+            **{name: rows[name].take(text_numbers[starts]) for name in _ROW},
+            "first_word": (starts - words.bounds[text_numbers[starts]]).astype(np.int32),
+            "digest": _window_hashes(words, width)[starts].view(np.int64),
+        }
 
-def _excerpts(edges: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """The words that may share a window with the chunk at an ``edge``, cut out once however many documents ask."""
+    return map_texts(outlined_texts, list_windows, "doc_id BIGINT, version INT, first_word INT, digest BIGINT")
 
-    def look_up(rows: pa.RecordBatch) -> dict:
-        words = split_words(utf8(rows["text"]))
-        text_numbers = np.repeat(np.arange(len(rows)), rows["edges"].value_lengths().to_numpy())
-        asked = rows["edges"].flatten()
-        lowest, highest = words.bounds[text_numbers], words.bounds[text_numbers + 1]
-        firsts = np.maximum(lowest + asked.to_numpy() + _MIN_CHUNK_WORDS - min_words, lowest)
-        ends = np.minimum(lowest + asked.to_numpy() + min_words, highest)
-        excerpts = pa.array(map(words.between, firsts.tolist(), ends.tolist()), pa.binary())
-        return {"source_id": rows["doc_id"].take(text_numbers), "edge": asked, "excerpt": excerpts}
 
-    requests = edges.groupBy(*exprs("source_id AS doc_id")).agg(*exprs("collect_set(edge) AS edges"))
-    sources = texts.join(requests, "doc_id").drop("version")
-    return map_texts(sources, look_up, "source_id BIGINT, edge INT, excerpt BINARY")
+def _findings(outlines: DataFrame, repeated_windows: DataFrame, min_words: int) -> DataFrame:
+    """Each text's ``passages`` that an earlier document has. They may overlap."""
+    by_chunks = outlines.selectExpr(*_ROW, "inline(stretches)").where("is_passage").drop("is_passage")
+    by_windows = repeated_windows.selectExpr(*_ROW, "first_word", f"first_word + {min_words} AS end_word")
+    listed = exprs("collect_set(struct(first_word, end_word)) AS passages")
+    return by_chunks.unionByName(by_windows).groupBy(*_ROW).agg(*listed)
 
 
-def _cut(text: bytes | None, long_stretches: list | None, excerpts: list[bytes] | None, min_words: int) -> dict:
+def _cut(text: bytes | None, passages: pa.StructArray | None) -> dict:
     """The remaining ``text``, or None if it is unchanged, and what was removed."""
-    kept, spans, removed_words = [], [], 0
-    if excerpts:
-        words = split_words([text, *excerpts])
-        starts = np.append(words.starts[: words.bounds[1]] - words.offsets[0], len(text))
-        resume = chars = 0
-        for first, end in _passages(words, long_stretches, min_words):
-            kept.append(text[resume : starts[first]])
-            chars += _code_points(kept[-1])
-            spans.append({"start": chars, "length": _code_points(text[starts[first] : starts[end]])})
-            resume, chars, removed_words = starts[end], chars + spans[-1]["length"], removed_words + end - first
-        kept.append(text[resume:])
-    return {"text": b"".join(kept) if spans else None, "n_words": removed_words, "spans": spans}
-
-
-def _passages(words: Words, long_stretches: list[list[int]], min_words: int) -> list[list[int]]:
-    """The first and end word of each part of the first text that long stretches and windows of the others cover."""
-    windows, own_words = _window_hashes(words, min_words), words.bounds[1]
-    firsts = np.arange(len(windows))
-    firsts = firsts[firsts + min_words <= np.repeat(words.bounds[1:], np.diff(words.bounds))[: len(windows)]]
-    ours, theirs = np.split(firsts, [np.searchsorted(firsts, own_words)])
-    shared = ours[np.isin(windows[ours], windows[theirs])]
-
-    reach = np.zeros(own_words, np.int64)
-    reach[shared] = shared + min_words
-    for first, end in long_stretches:
-        reach[first] = max(reach[first], end)
-    covered = np.maximum.accumulate(reach) > np.arange(own_words)
-    return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()
+    if passages is None:
+        return {"text": None, "n_words": 0, "spans": []}
+    words = split_words([text])
+    starts = np.append(words.starts - words.offsets[0], len(text))
+    covered = _reach(*_extents(passages), len(words.starts)) > np.arange(len(words.starts))
+    kept, spans, resume, chars = [], [], 0, 0
+    for start, end in starts[np.diff(covered, prepend=False, append=False)].reshape(-1, 2).tolist():
+        kept.append(text[resume:start])
+        chars += _code_points(kept[-1])
+        spans.append({"start": chars, "length": _code_points(text[start:end])})
+        resume, chars = end, chars + spans[-1]["length"]
+    return {"text": b"".join([*kept, text[resume:]]), "n_words": int(covered.sum()), "spans": spans}
+
+
+def _extents(stretches: pa.StructArray) -> np.ndarray:
+    """A row of first words, and a row of end words."""
+    return np.array([stretches.field(name).to_numpy() for name in ("first_word", "end_word")], np.int64)
+
+
+def _reach(firsts: np.ndarray, ends: np.ndarray, word_count: int) -> np.ndarray:
+    """For each word, the furthest end of the extents that begin at it or before it."""
+    reach = np.zeros(word_count, np.int64)
+    np.maximum.at(reach, firsts, ends)
+    return np.maximum.accumulate(reach)
 
 
 def _window_hashes(words: Words, width: int) -> np.ndarray:

@@ -57,10 +57,6 @@ class Words:
     offsets: np.ndarray
     bounds: np.ndarray
 
-    def between(self, first: int, end: int) -> bytes:
-        """The text from word ``first`` up to word ``end``."""
-        return self.data[self.starts[first] : self.ends[end - 1]].tobytes() if first < end else b""
-
     def hashes(self) -> np.ndarray:
         """A hash of each whole word, read eight bytes at a time."""
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -29,14 +30,17 @@ def test_the_gear_hash_equals_the_rolling_definition():
 
 
 @pytest.mark.parametrize("min_words", [24, 50, 100])
-def test_a_passage_keeps_its_sure_words_in_chunks_wherever_it_is_shifted(min_words):
+def test_a_passage_keeps_its_core_in_shared_chunks_wherever_it_is_shifted(min_words):
     chunker, choose = Chunker(min_words), random.Random(2)
-    for seed in range(300):
+    for seed in range(1000):
         passage = prose(seed, min_words) if seed % 2 else " ".join(choose.choices("abcdefgh", k=min_words))
-        texts = [f"{prose(seed + n, choose.randrange(30))} {passage} {prose(n, seed % 20)}" for n in (500, 900)]
-        numbers, firsts, ends, digests = chunker.chunks(split_words([text.encode() for text in texts]))
-        shared = (numbers == 1) & [digest in digests[numbers == 0] for digest in digests]
-        assert ends[shared].max() - firsts[shared].min() >= chunker.sure_words
+        shifts = {n: choose.randrange(30) for n in (5000, 9000)}
+        texts = [f"{prose(seed + n, shift)} {passage} {prose(n, seed % 20)}" for n, shift in shifts.items()]
+        words = split_words([text.encode() for text in texts])
+        numbers, firsts, ends, digests = chunker.chunks(words)
+        shared = (numbers == 1) & np.isin(digests, digests[numbers == 0])
+        covered = set().union(*map(range, firsts[shared], ends[shared]))
+        assert covered >= {words.bounds[1] + shifts[9000] + place for place in chunker.core}
 
 
 def test_passages_go_whole_and_everything_else_stays(spark):
@@ -78,6 +82,24 @@ def test_copies_of_repetitive_texts_and_second_copies_in_one_text_go_whole(spark
     assert remaining_words(spark, texts) == brute_force(texts)
 
 
+def test_a_passage_goes_even_if_its_chunks_came_first_in_shorter_quotations(spark):
+    words = words_in(prose(1, 60))
+    texts = [" ".join(words[:48]), " ".join(words[12:]), *(f"{prose(n, 15)} {' '.join(words)}" for n in (2, 3))]
+    assert remaining_words(spark, texts) == [*map(words_in, texts[:3]), words_in(prose(3, 15))]
+
+
+def test_patchworks_of_overlapping_quotations_equal_brute_force(spark):
+    choose = random.Random(5)
+    books = [words_in(prose(1, 1500)), choose.choices("ab", k=1500), words_in(prose(2, 9)) * 170]
+
+    def quotation() -> str:
+        first = choose.randrange(1400)
+        return " ".join(choose.choice(books)[first : first + choose.randint(5, 80)])
+
+    texts = [" ".join(quotation() for _ in range(choose.randint(1, 4))) for _ in range(600)]
+    assert remaining_words(spark, texts) == brute_force(texts)
+
+
 def test_null_and_repeated_ids(spark):
     passage, other = prose(1, 80), prose(2, 30)
     rows = [(None, passage), (1, passage), (1, passage), (2, f"{other} {passage}"), (2, "short"), (3, passage)]
@@ -90,6 +112,6 @@ def test_no_rows(spark):
 
 
 def test_the_job_agrees_with_a_search_of_all_windows(spark, samples):
-    table = pd.read_parquet(samples / "sf0.01" / "documents.parquet").sort_values("doc_id")
-    rows = sorted(deduplicated_passages(spark, str(samples / "sf0.01")).collect())
+    table = pd.read_parquet(samples / "sf0.1" / "documents.parquet").sort_values("doc_id")
+    rows = sorted(deduplicated_passages(spark, str(samples / "sf0.1")).collect())
     assert [words_in(row.text) for row in rows] == brute_force(table.text.tolist())

@@ -11,7 +11,7 @@ from feedloom.llm.words import split_words
 @given(st.lists(st.text("ab \t\n\x0b\x00\x1f\xa0é", max_size=40).map(str.encode), max_size=5))
 def test_words_are_split_at_ascii_white_space_and_hashed_by_content(texts):
     words = split_words(texts)
-    found = [words.between(n, n + 1) for n in range(len(words.starts))]
+    found = [words.data[start:end].tobytes() for start, end in zip(words.starts, words.ends, strict=True)]
     assert [found[words.bounds[n] : words.bounds[n + 1]] for n in range(len(texts))] == [t.split() for t in texts]
     hashes = words.hashes().tolist()
     assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes, strict=True)))
