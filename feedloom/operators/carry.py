@@ -3,9 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedloom.functions.sql import exprs
 from feedloom.workspace import stage, stage_and_measure
 
+_SECTION_BLOCKS = 1 << 16
+_SECTION = f"block DIV {_SECTION_BLOCKS}"
+
 
 def carry_forward(
     rows: DataFrame, sequence: Sequence[str], position: str, markers: Mapping[str, str], name: str
@@ -22,7 +27,7 @@ def carry_forward(
     """
     in_block = f"PARTITION BY {', '.join(sequence)}, block ORDER BY {position}"
     so_far = f"({in_block} ROWS UNBOUNDED PRECEDING)"
-    filled, (has_several_blocks,) = stage_and_measure(
+    filled, (lowest, highest) = stage_and_measure(
         rows.selectExpr(
             "*",
             *(f"last({value}, true) OVER {so_far} AS {marker}" for marker, value in markers.items()),
@@ -31,19 +36,37 @@ def carry_forward(
         .where(f"NOT next_position <=> {position}")
         .selectExpr("* EXCEPT (next_position)", "next_position IS NULL AS ends_block"),
         name,
-        "min(block) < max(block)",
+        "min(block)",
+        "max(block)",
     )
-    if has_several_blocks:
+    if lowest != highest:
         opener = next(iter(markers))
-        heads = _continue_blocks(filled.where(f"{opener} IS NULL"), filled.where("ends_block"), sequence, list(markers))
+        heads, ends = filled.where(f"{opener} IS NULL"), filled.where("ends_block")
+        heads = _continue_sections(heads, ends, sequence, list(markers), furthest_block=max(-lowest, highest))
         filled = filled.where(f"{opener} IS NOT NULL").unionByName(stage(heads, f"{name}_heads"))
     return filled.drop("block", "ends_block")
 
 
+def _continue_sections(
+    heads: DataFrame, ends: DataFrame, sequence: Sequence[str], markers: Sequence[str], furthest_block: int
+) -> DataFrame:
+    """Fill ``heads`` within sections of blocks, then take the sections for blocks, until one section holds all.
+
+    Sparse positions leave as many blocks as rows, so the blocks of a sequence may not fit into one task either.
+    """
+    latest = exprs(*(f"max_by({name}, IF({name} IS NULL, NULL, block)) AS {name}" for name in markers))
+    while furthest_block:
+        heads = _continue_blocks(heads, ends, sequence, markers).withColumn("block", F.expr(_SECTION))
+        sections = ends.groupBy(*sequence, F.expr(f"{_SECTION} AS section")).agg(*latest)
+        ends = sections.withColumnRenamed("section", "block")
+        furthest_block //= _SECTION_BLOCKS
+    return heads
+
+
 def _continue_blocks(heads: DataFrame, ends: DataFrame, sequence: Sequence[str], markers: Sequence[str]) -> DataFrame:
-    """Fill the missing markers of ``heads`` from the last rows of the earlier blocks."""
-    block = [*sequence, "block"]
-    earlier = f"(PARTITION BY {', '.join(sequence)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    """Fill the missing markers of ``heads`` from the last rows of the earlier blocks in their section."""
+    block, section = [*sequence, "block"], ", ".join([*sequence, _SECTION])
+    earlier = f"(PARTITION BY {section} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     handed_on = ends.selectExpr(*block, *(f"last({name}, true) OVER {earlier} AS earlier_{name}" for name in markers))
     return heads.join(handed_on, block, "left").selectExpr(
         *(f"coalesce({name}, earlier_{name}) AS {name}" if name in markers else name for name in heads.columns)

@@ -50,21 +50,22 @@ def test_the_length_limit_counts_bytes(spark, make_data):
     assert line_quarantine(spark, data_dir).collect() == [("inventory_lines", 1, 1, 2, "too_long", limit + 1)]
 
 
-@pytest.mark.parametrize("block_lines", [1, 7, 100_000])
-def test_owners_equal_those_of_a_sequential_pass(spark, make_data, block_lines):
+@pytest.mark.parametrize(("block_lines", "gap"), [(1, 1), (7, 1), (100_000, 1), (7, 100_000), (2, 10**9)])
+def test_owners_equal_those_of_a_sequential_pass(spark, make_data, block_lines, gap):
     choose = random.Random(block_lines)
     rows, owners = [], []
     for file_id in (1, 2, 3):
         open_product = open_variant = None
-        for line_no in sorted(choose.sample(range(-50, 900), 300)):
+        for place in sorted(choose.sample(range(-50, 900), 300)):
+            line_no, record_id = place * gap, place + 100
             kind = choose.choices(["Product", "ProductVariant", "MediaImage", "Video"], [1, 4, 30, 5])[0]
-            rows += export_file(record(kind, line_no + 100), file_id=file_id, first_line=line_no) * choose.randint(1, 2)
+            rows += export_file(record(kind, record_id), file_id=file_id, first_line=line_no) * choose.randint(1, 2)
             if kind == "Product":
-                open_product, open_variant = line_no + 100, None
+                open_product, open_variant = record_id, None
             elif kind == "ProductVariant" and open_product:
-                open_variant = line_no + 100
+                open_variant = record_id
             if kind != "Video":
-                owners.append((1, file_id, line_no, kind, line_no + 100, open_product, open_variant))
+                owners.append((1, file_id, line_no, kind, record_id, open_product, open_variant))
     choose.shuffle(rows)
     session = spark.newSession()
     session.conf.set(tuning.BLOCK_LINES, block_lines)
