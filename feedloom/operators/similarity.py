@@ -3,6 +3,8 @@
 Sets and members count within their scope, and different scopes are never compared.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from feedloom.functions.sql import exprs
@@ -72,8 +74,7 @@ def _similar_distinct_sets(members: DataFrame, min_percent: int) -> DataFrame:
     pair = ["scope", "small", "large"]
     held_back = side(ranked.where("held_back"), "small").drop("small_size")
     meetings = (
-        side(ranked.where("NOT held_back"), "small")
-        .join(side(ranked, "large"), _MEMBER)
+        _salted_join(side(ranked.where("NOT held_back"), "small"), side(ranked, "large"))
         .where(f"array(small_size, small) < array(large_size, large) AND {is_similar('small_size')}")
         .groupBy(*pair, "small_size", "large_size")
         .agg(*exprs("count(*) AS met"))
@@ -91,6 +92,22 @@ def _similar_distinct_sets(members: DataFrame, min_percent: int) -> DataFrame:
     return scored.where(is_similar("shared")).select(*pair, "shared")
 
 
+def _salted_join(smalls: DataFrame, larges: DataFrame) -> DataFrame:
+    """Join on the member, dealing the small sets of a popular one into lanes that each meet all its large sets.
+
+    Adaptive execution would not split such a member: its input is modest, and only its output is large.
+    """
+    lane_sets = math.isqrt(task_rows(smalls.sparkSession))
+    lanes = smalls.groupBy(*_MEMBER).agg(*exprs(f"ceil(count(*) / {lane_sets}) AS lanes"))
+
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        return enrich(rows, lanes, _MEMBER, "inner").selectExpr(*rows.columns, f"{lane} AS lane")
+
+    dealt = in_lanes(smalls, "pmod(xxhash64(small), lanes)")
+    copied = in_lanes(larges, "explode(sequence(0, lanes - 1))")
+    return dealt.join(copied, [*_MEMBER, "lane"]).drop("lane")
+
+
 def _hold_back_widespread(members: DataFrame, min_percent: int) -> DataFrame:
     """The members that are in several sets, marking as ``held_back`` the most widespread ones of each set.
 
