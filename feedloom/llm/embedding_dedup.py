@@ -65,10 +65,12 @@ def near_duplicate_vectors(
             "count(*)",
             "max(size(embedding))",
         )
-        points = originals.drop("digest")
+        # Every task sends off a whole matrix of moments, so it should have many vectors to show for it.
+        task_count = partitions_for(embeddings.sparkSession, total)
+        points = originals.drop("digest").coalesce(task_count)
         axes = _principal_axes(points, min(longest or 1, _MAX_AXIS_LENGTH), grid_axes)
         sequence, (parts, places) = stage_and_measure(
-            _blocks(_in_grid_order(points, total, axes, epsilon), axes, block_vectors),
+            _blocks(_in_grid_order(points, task_count, axes, epsilon), axes, block_vectors),
             "vector_blocks",
             "coalesce(max(part), 0) + 1",
             "coalesce(max(place), 0) + 1",
@@ -124,7 +126,7 @@ def _principal_axes(points: DataFrame, length: int, axis_count: int) -> np.ndarr
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :axis_count].copy()
 
 
-def _in_grid_order(points: DataFrame, total: int, axes: np.ndarray, epsilon: float) -> DataFrame:
+def _in_grid_order(points: DataFrame, task_count: int, axes: np.ndarray, epsilon: float) -> DataFrame:
     """Sorted by kind and cells. The id comes last, so that a crowded cell is spread over partitions too."""
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +135,7 @@ def _in_grid_order(points: DataFrame, total: int, axes: np.ndarray, epsilon: flo
 
     placed = points.mapInArrow(add_cells, f"{points.schema.toDDL()}, cells ARRAY<INT>")
     order = ("kind", "cells", "vec_id")
-    return placed.repartitionByRange(partitions_for(points.sparkSession, total), *order).sortWithinPartitions(*order)
+    return placed.repartitionByRange(task_count, *order).sortWithinPartitions(*order)
 
 
 def _blocks(sequence: DataFrame, axes: np.ndarray, block_vectors: int) -> DataFrame:
