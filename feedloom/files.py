@@ -17,6 +17,10 @@ class SharedPath:
         """The absolute path, with its file system's scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -18,7 +18,7 @@ from feedloom.sources.decode import UNKNOWN
 from feedloom.sources.exports import FILE, LINE, Export, is_of_kind, load_export
 from feedloom.sources.line_sets import line_bitmaps
 from feedloom.sources.tables import Tables, read_table, tables_in
-from feedloom.workspace import concurrently
+from feedloom.workspace import concurrently, frees_stages
 
 # The kinds whose orphans a strict load refuses. Other orphans are dropped without complaint.
 FATAL_ORPHANS = {
@@ -41,6 +41,7 @@ def _source(export: Export) -> str:
     return f"'{export.format.table}' AS source_table"
 
 
+@frees_stages
 def line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every broken or orphan line of the five exports, and why. The quarantine keeps their whole text."""
     with Store(spark, out_dir).publish("quarantine") as release:
@@ -75,6 +76,7 @@ def parent_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_link.where("owner_id != named_id OR owner_type != named_type")
 
 
+@frees_stages
 def file_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether a strict load accepts each file, and else the first line at which it stops.
 

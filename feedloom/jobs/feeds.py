@@ -12,6 +12,7 @@ from feedloom.plans.modules import DEFAULT_PRODUCT_COLUMNS
 from feedloom.plans.settings import FeedSettings, comma_separated
 from feedloom.sinks.delimited import SINGLE_LINE_TSV, Dialect
 from feedloom.sinks.feeds import read_feed_lines
+from feedloom.workspace import frees_stages
 
 IDS = ("id", "item_group_id")
 PRODUCT_FEED_COLUMNS = (*IDS, *DEFAULT_PRODUCT_COLUMNS, "presentment_prices")
@@ -19,6 +20,7 @@ INVENTORY_COLUMNS = ("inventory_item", "fulfillment_service", "inventory_managem
 TEXT_FIELDS = ("parent_title", "description", "brand", "child_title", "sku")
 
 
+@frees_stages
 def product_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, compressed: bool = False
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def product_feed(
     return export_feeds(spark, data_dir, settings, out_dir).select(*PRODUCT_FEED_COLUMNS)
 
 
+@frees_stages
 def full_catalog_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Products, collections, inventory and metafields in one feed, with a row per variant that has inventory."""
     settings = FeedSettings(
@@ -36,6 +39,7 @@ def full_catalog_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return export_feeds(spark, data_dir, settings, out_dir).select(*PRODUCT_FEED_COLUMNS, *added)
 
 
+@frees_stages
 def wide_catalog_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tax_countries: str = "US,CA"
 ) -> DataFrame:
@@ -62,12 +66,14 @@ def wide_catalog_feed(
     )
 
 
+@frees_stages
 def inventory_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each variant's inventory item, its stock levels by location, and who fulfils it."""
     settings = FeedSettings(modules=("inventory_item",), with_levels=True)
     return export_feeds(spark, data_dir, settings, out_dir).select(*IDS, *INVENTORY_COLUMNS)
 
 
+@frees_stages
 def location_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The local-stock feed: titles, prices and inventory with one row per variant and stock location."""
     settings = FeedSettings(
@@ -81,36 +87,42 @@ def location_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return run.select("id", "level_no", "item_group_id", *settings.fields, *INVENTORY_COLUMNS)
 
 
+@frees_stages
 def metafield_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The custom attributes of each product and variant, as two JSON lists on every variant's row."""
     run = export_feeds(spark, data_dir, FeedSettings(modules=("meta",)), out_dir)
     return run.select(*IDS, "product_meta", "variant_meta")
 
 
+@frees_stages
 def metafield_split_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The metafield feed with one column per attribute name. Returns its filled cells, once per owner."""
     run = export_feeds(spark, data_dir, FeedSettings(modules=("meta",), metafields_split_columns=True), out_dir)
     return run.modules["meta"].split_cells.select("shop_id", "column_name", "owner_id", "cell")
 
 
+@frees_stages
 def collection_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each product's custom and smart collections, with the collections' metafields."""
     settings = FeedSettings(modules=("collections",), with_collection_meta=True)
     return export_feeds(spark, data_dir, settings, out_dir).select("item_group_id", *LIST_COLUMNS, *META_COLUMNS)
 
 
+@frees_stages
 def translation_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A feed with one column per locale and translated field. Returns its cells."""
     run = export_feeds(spark, data_dir, FeedSettings(modules=("translations",)), out_dir)
     return run.modules["translations"].found_cells_by(PRODUCT_KEY)
 
 
+@frees_stages
 def option_split_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The variants' feed with one column per option name in place of ``variant_names``. Returns those cells."""
     settings = FeedSettings(variant_names_split_columns=True, with_childless_products=False)
     return export_feeds(spark, data_dir, settings, out_dir).modules["products"].found_cells_by(VARIANT_KEY)
 
 
+@frees_stages
 def extra_fields_feed(
     spark: SparkSession,
     data_dir: str,
@@ -137,12 +149,14 @@ def _snake_case(name: str) -> str:
     return "".join(f"_{letter.lower()}" if letter.isupper() else letter for letter in name)
 
 
+@frees_stages
 def feed_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A CSV feed of the text fields. Returns each shop's records as written, the header as number 0."""
     settings = FeedSettings(fields=TEXT_FIELDS, include_presentment_prices=False)
     return export_feeds(spark, data_dir, settings, out_dir, numbered=True).records
 
 
+@frees_stages
 def feed_tsv_gzip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, dialect: Dialect = SINGLE_LINE_TSV
 ) -> DataFrame:

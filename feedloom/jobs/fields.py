@@ -20,7 +20,7 @@ from feedloom.plans.headers import first_sightings
 from feedloom.plans.settings import FeedSettings, Scope, comma_separated
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import Tables, read_table, tables_in
-from feedloom.workspace import concurrently, stage
+from feedloom.workspace import concurrently, frees_stages, stage
 
 
 def variant_fields(
@@ -69,6 +69,7 @@ def variant_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return variant_fields(spark, data_dir, names)
 
 
+@frees_stages
 def variant_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each variant's storefront link and advertising id. Reports the shops whose ids lack a country."""
     tables = tables_in(spark, data_dir)

@@ -19,9 +19,10 @@ from feedloom.sinks.store import Store
 from feedloom.sources.exports import FILE_ORDER
 from feedloom.sources.formats import PRICES
 from feedloom.sources.tables import read_table
-from feedloom.workspace import concurrently
+from feedloom.workspace import concurrently, frees_stages
 
 
+@frees_stages
 def contextual_price_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One two-column CSV of variant id and price per shop and country, in file order.
 
@@ -54,6 +55,7 @@ def contextual_price_export(spark: SparkSession, data_dir: str, out_dir: str | N
     return feeds.rows.drop("market")
 
 
+@frees_stages
 def localized_market_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, locale: str = "fr", country: str = "CA"
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from feedloom.operators.keyed import keep_last
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.exports import FILE_ORDER, LINE
+from feedloom.workspace import frees_stages
 
 # The column widths of the key-value table, in bytes of UTF-8.
 MAX_KEY_BYTES = 254
@@ -32,6 +33,7 @@ def namespace_metafields(spark: SparkSession, data_dir: str, *, namespace: str =
     return named.selectExpr(*LINE, "product_id", "variant_id", "column_name", "key AS meta_key", "value AS meta_value")
 
 
+@frees_stages
 def metafield_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store metafields as length-limited key-value rows, the last of a key winning, and list each shop's keys."""
     metafields = read_metafields(spark, data_dir)
@@ -57,6 +59,7 @@ def metafield_store(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored
 
 
+@frees_stages
 def metafield_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the metafields, and read each owner's attributes back as one JSON object from key to value."""
     entries = "map_from_entries(sort_array(collect_list(struct(store_key, store_value))))"

@@ -20,6 +20,7 @@ from feedloom.sinks.feeds import uniform_feeds
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.tables import read_table, tables_in
+from feedloom.workspace import frees_stages
 
 # The variant fields whose change a channel must hear about.
 WATCHED_FIELDS = ("barcode", "compare_at_price", "inventory_quantity", "price", "sku", "title")
@@ -32,12 +33,14 @@ PRICE_PERIODS = ShopTable(
 )
 
 
+@frees_stages
 def legacy_v2_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The older 31-column feed, with the fields of each product's latest fetch mostly as they came."""
     rows = _latest_listings(spark, data_dir)
     return _legacy_feed(Store(spark, out_dir), rows, pulls.V2_COLUMNS, pulls.V2_VARIANT_FIELDS, CSV)
 
 
+@frees_stages
 def legacy_v4_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The older 28-column feed, with computed prices, availability, links and options, escaped by backslash."""
     rows = with_shop(_latest_listings(spark, data_dir), read_table(spark, data_dir, "shops"))
@@ -94,6 +97,7 @@ def _legacy_feed(
     return feeds.publish(store).select("shop_id", *columns)
 
 
+@frees_stages
 def feed_delta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The variants added, removed or changed between each shop's two latest pulls, as one update file per shop."""
     fetches = read_table(spark, data_dir, "paged_products")
@@ -129,6 +133,7 @@ def feed_delta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return updates.publish(Store(spark, out_dir))
 
 
+@frees_stages
 def price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each variant's prices as validity periods, by the time at which the product changed at the source."""
     fetches = read_table(spark, data_dir, "paged_products")

@@ -23,7 +23,7 @@ from feedloom.sinks.statistics import MODULE_STATISTICS
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import Tables, read_table, tables_in
 from feedloom.streaming.polls import export_states
-from feedloom.workspace import concurrently, stage, unused_path
+from feedloom.workspace import concurrently, frees_stages, stage, unused_path
 
 _REQUEST_KEY = ["shop_id", "request_id"]
 _ASKS_FOR_FEED = "size(errors) = 0 AND coalesce(request_type, 'get') = 'get'"
@@ -37,6 +37,7 @@ def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_requests")
 
 
+@frees_stages
 def requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve each shop's latest valid request with the feed that it asks for, and refuse the invalid requests.
 
@@ -49,6 +50,7 @@ def requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     return served.selectExpr(*_REQUEST_KEY, *_MODULE_COLUMNS, "row_count")
 
 
+@frees_stages
 def requested_feed_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve the :func:`requested_exports`, and list the columns of each feed as it was written."""
     store = Store(spark, out_dir)
@@ -57,6 +59,7 @@ def requested_feed_headers(spark: SparkSession, data_dir: str, out_dir: str | No
     return columns.selectExpr(*_REQUEST_KEY, "slot + 1 AS column_no", "column_name")
 
 
+@frees_stages
 def export_module_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve the :func:`requested_exports`, and return what each of their modules loaded, passed over and rejected."""
     store = Store(spark, out_dir)
@@ -64,6 +67,7 @@ def export_module_statistics(spark: SparkSession, data_dir: str, out_dir: str |
     return MODULE_STATISTICS.read(store).join(due, _REQUEST_KEY, "left_semi")
 
 
+@frees_stages
 def request_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request for the shop that it names: refuse it, give that shop's summary, or export its feed.
 
@@ -154,6 +158,7 @@ def request_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.distinct()
 
 
+@frees_stages
 def access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the requests, without their secrets, as JSON lines to ``<out_dir>/log_month=<month>``.
 
@@ -173,6 +178,7 @@ def _filtered_products(tables: Tables) -> DataFrame:
     return select_products(tables, filters).select(*PRODUCT_KEY, "request_id", "product.title")
 
 
+@frees_stages
 def filtered_product_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The default feed of the :func:`filtered_products`, for exports that were not filtered at the source."""
     tables = tables_in(spark, data_dir)

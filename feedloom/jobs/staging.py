@@ -17,7 +17,7 @@ from feedloom.sinks.tables import ShopTable
 from feedloom.sources.exports import Export
 from feedloom.sources.formats import PRODUCTS
 from feedloom.sources.tables import read_table
-from feedloom.workspace import concurrently
+from feedloom.workspace import concurrently, frees_stages
 
 STAGED_PRODUCTS = ShopTable(
     name="products",
@@ -37,6 +37,7 @@ STAGED_VARIANTS = ShopTable(
 )
 
 
+@frees_stages
 def stage_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed product table, with each product's media and publications folded in."""
     columns = [
@@ -56,6 +57,7 @@ def stage_products(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _replace_shops(Store(spark, out_dir), STAGED_PRODUCTS, rows, catalog.export)
 
 
+@frees_stages
 def stage_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed variant table, each variant tied to its product and holding its prices in other currencies."""
     price = struct(

@@ -13,11 +13,12 @@ from feedloom.plans.settings import FeedSettings, Scope
 from feedloom.sinks.store import Store
 from feedloom.sources.formats import COLLECTIONS, METAFIELDS, PRODUCTS
 from feedloom.sources.tables import tables_in
-from feedloom.workspace import stage
+from feedloom.workspace import frees_stages, stage
 
 _FORMATS = (PRODUCTS, COLLECTIONS, METAFIELDS)
 
 
+@frees_stages
 def strict_catalog_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A feed of products, collections and metafields from undamaged files only, with each shop's ``refused_files``.
 

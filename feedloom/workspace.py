@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -82,18 +83,34 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def short_lived_stages() -> Iterator[None]:
+def short_lived_stages() -> Iterator[list[ScratchFolder]]:
     """Discard the tables staged inside the block when it ends, as an application that runs for weeks must."""
     folders: list[ScratchFolder] = []
     token = _short_lived.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _short_lived.reset(token)
         for folder in folders:
             folder.discard()
 
 
+def frees_stages[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` discard the tables that it staged as soon as it ends, but for those that its result reads."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_folders = _short_lived.get([])
+        with short_lived_stages() as folders:
+            result = job(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            callers_folders.extend(folder for folder in folders if folder.name in read)
+            folders[:] = [folder for folder in folders if folder.name not in read]
+        return result
+
+    return run
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
     with ThreadPoolExecutor() as pool:

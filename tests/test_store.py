@@ -8,7 +8,7 @@ import pytest
 
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import CounterTable, KeyedTable, ShopTable, Table, settled_loads
-from feedloom.workspace import shared_folder, short_lived_stages, stage, unstage
+from feedloom.workspace import frees_stages, shared_folder, short_lived_stages, stage, unstage
 from tests.support import frame
 
 SCHEMA = "shop_id BIGINT, item BIGINT"
@@ -98,10 +98,11 @@ def test_ten_thousand_loads_rewrite_each_row_only_a_few_times():
     assert rewritten < 10 * sum(sizes)
 
 
-def test_stages_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
-    def file_of(rows) -> Path:
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def file_of(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path)
+
 
+def test_stages_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     lasting = file_of(stage(spark.range(1), "lasting"))
     with short_lived_stages():
         passing = file_of(stage(spark.range(1), "passing"))
@@ -112,6 +113,22 @@ def test_stages_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     assert not freed.exists()
 
 
+def test_a_job_keeps_only_the_stages_that_its_result_reads_or_that_it_was_given(spark):
+    files = {}
+
+    @frees_stages
+    def job(given):
+        interim = stage(given.selectExpr("id + 1 AS id"), "interim")
+        final = stage(interim.selectExpr("id * 2 AS id"), "final")
+        files.update(given=file_of(given), interim=file_of(interim), final=file_of(final))
+        return final.where("id > 2")
+
+    with short_lived_stages():
+        assert job(stage(spark.range(2), "given")).collect() == [(4,)]
+        assert [name for name, file in files.items() if file.exists()] == ["given", "final"]
+    assert not any(file.exists() for file in files.values())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
