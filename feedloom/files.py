@@ -1,10 +1,16 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A path on the cluster's storage: HDFS, an object store or, in local mode, the local disk."""
 

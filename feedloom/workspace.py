@@ -4,6 +4,7 @@ A result that several steps read is written as Parquet under ``spark.checkpoint.
 survives the loss of any executor, lets each reader take only the columns it needs, and tells Spark its size.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +18,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.files import ScratchFolder
+from feedloom.files import ScratchFolder, glob_escaped
+from feedloom.operators.buckets import Buckets
 
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
     return context.getCheckpointDir()
@@ -40,14 +42,18 @@ def unused_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/feedloom/{name}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
     """Compute ``rows`` now, into a table of their own that lasts until the application ends, and return it."""
     spark = rows.sparkSession
     folder = ScratchFolder(spark, unused_path(spark, f"scratch/{name}"))
     _short_lived.get([]).append(folder)
-    # Dictionaries cost a quarter of the write and save little on ids and free text.
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(str(folder))
-    table = spark.read.schema(rows.schema).parquet(str(folder))
+    if buckets:
+        buckets.write(rows, str(folder))
+        table = buckets.read(spark, glob_escaped(str(folder)), rows.schema.toNullable().toDDL())
+    else:
+        # Dictionaries cost a quarter of the write and save little on ids and free text.
+        rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(str(folder))
+        table = spark.read.schema(rows.schema).parquet(str(folder))
     _folders[table] = folder
     return table
 
