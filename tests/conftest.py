@@ -6,15 +6,17 @@ import pytest
 from feedloom import tuning
 from feedloom.session import build_session
 from tests.messy_catalog import MessyCatalog
+from tests.meter import event_log_settings
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
