@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_LINES = "spark.feedloom.blockLines"
 TASK_ROWS = "spark.feedloom.taskRows"
+SCANNED_PICTURES = "spark.feedloom.scannedPictures"
+FILTER_BYTES = "spark.feedloom.filterBytes"
+INFLATED_BYTES = "spark.feedloom.inflatedBytes"
+TABLE_BUCKETS = "spark.feedloom.tableBuckets"
+SHOP_GROUPS = "spark.feedloom.shopGroups"
 
 
 def block_lines(spark: SparkSession) -> int:
@@ -18,6 +23,29 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
+def scanned_pictures(spark: SparkSession) -> int:
+    """The most pictures of a product that each of its variants searches itself. The others are indexed."""
+    return int(spark.conf.get(SCANNED_PICTURES, "128"))
+
+
+def filter_bytes(spark: SparkSession) -> int:
+    """The largest Bloom filter that is sent to every task."""
+    return int(spark.conf.get(FILTER_BYTES, str(32 << 20)))
+
+
+def inflated_bytes(spark: SparkSession) -> int:
+    """The most text of one gzip file that is decoded by the task that inflates it."""
+    return int(spark.conf.get(INFLATED_BYTES, str(512 << 20)))
+
+
+def table_spread(spark: SparkSession) -> dict[str, int]:
+    """Into how many buckets and groups of shops the tables of a new store are divided."""
+    return {
+        "buckets": int(spark.conf.get(TABLE_BUCKETS, str(spark.sparkContext.defaultParallelism))),
+        "shop_groups": int(spark.conf.get(SHOP_GROUPS, "8")),
+    }
+
+
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """Enough partitions to occupy every core, and more for many rows, up to the session's shuffle width."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
