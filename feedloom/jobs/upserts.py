@@ -12,11 +12,13 @@ from feedloom.functions.commerce import published_status
 from feedloom.functions.sql import exprs
 from feedloom.functions.text import compact_json
 from feedloom.operators.joins import enrich
-from feedloom.operators.keyed import clashing_keys, keep_first, keep_last, patched_rows, unknown_rows
+from feedloom.operators.keyed import keep_first, keep_last
+from feedloom.sinks.layouts import Partitioned
+from feedloom.sinks.loads import IS_WRITTEN, append_strictly, insert_ignore, upsert, upsert_effects
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import KeyedTable, Table
 from feedloom.sources.tables import read_table
-from feedloom.workspace import concurrently, stage
+from feedloom.workspace import concurrently, frees_stages, stage, unstage
 
 BATCH_KEY = ["shop_id", "pull_no"]
 
@@ -44,6 +46,7 @@ VARIANT_REGISTRY = Table(
     name="variant_registry",
     schema="""shop_id BIGINT, variant_id BIGINT, product_id BIGINT, pull_no INT, first_fetched_at TIMESTAMP,
         sku STRING, price STRING""",
+    layout=Partitioned(),
 )
 PRICED_VARIANTS = KeyedTable(
     name="priced_variants",
@@ -51,6 +54,19 @@ PRICED_VARIANTS = KeyedTable(
         compare_at_price STRING, inventory_quantity BIGINT, last_pull_no INT""",
     key=VARIANT_KEY,
     precedence=["last_pull_no"],
+    layout=Partitioned(bucket_key=VARIANT_KEY),
+)
+MIRRORED_VARIANTS = KeyedTable(
+    name="mirrored_variants",
+    schema="""shop_id BIGINT, variant_id BIGINT, product_id BIGINT, title STRING, sku STRING, barcode STRING,
+        price STRING, compare_at_price STRING, inventory_quantity BIGINT""",
+    key=VARIANT_KEY,
+    layout=Partitioned(bucket_key=VARIANT_KEY),
+)
+SYNCED_PULLS = KeyedTable(
+    name="synced_pulls",
+    schema="shop_id BIGINT, pull_no INT, inserted BIGINT, updated BIGINT, unchanged BIGINT",
+    key=BATCH_KEY,
 )
 FIRST_PULLS = KeyedTable(
     name="first_pulls", schema="shop_id BIGINT, first_pull_no INT", key=SHOP_KEY, precedence=["-first_pull_no"]
@@ -61,6 +77,7 @@ PULL_HISTORY = Table(
         updated_at TIMESTAMP, title STRING, body_html STRING, vendor STRING, product_type STRING, handle STRING,
         status STRING, published_scope STRING, tags STRING, created_at TIMESTAMP, published_at TIMESTAMP,
         options STRING, images STRING, variants STRING""",
+    layout=Partitioned(columns=["pull_no"]),
 )
 
 
@@ -139,10 +156,18 @@ def variant_first_seen(spark: SparkSession, data_dir: str, out_dir: str | None =
     for load in _consecutive_loads(read_table(spark, data_dir, "paged_products"), "fetch_id", loads):
         offered = keep_first(listings(load).selectExpr(*VARIANT_KEY, *columns), VARIANT_KEY, ["fetch_id"])
         with store.publish("listings") as release:
-            VARIANT_REGISTRY.load(release, unknown_rows(offered, VARIANT_REGISTRY.read(store), VARIANT_KEY))
+            insert_ignore(VARIANT_REGISTRY, release, offered, VARIANT_KEY)
     return VARIANT_REGISTRY.read(store)
 
 
+def _listed_per_pull(fetches: DataFrame, *variant_fields: str) -> DataFrame:
+    """Each variant once per pull, as its last fetch in that pull lists it."""
+    of_variant = [f"variant.{name}" for name in variant_fields]
+    listed = listings(fetches).select(*VARIANT_KEY, "pull_no", "fetch_id", "product_id", *of_variant)
+    return keep_last(listed, ["pull_no", *VARIANT_KEY], ["fetch_id"])
+
+
+@frees_stages
 def price_stock_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each shop's first pull in full, then refresh only price and stock from its later pulls.
 
@@ -154,21 +179,46 @@ def price_stock_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         FIRST_PULLS.load(release, fetches.selectExpr("shop_id", "pull_no AS first_pull_no"))
 
     refreshed = ["price", "compare_at_price", "inventory_quantity"]
-    of_variant = [f"variant.{name}" for name in ("title", "sku", *refreshed)]
-    listed = listings(fetches).select(*VARIANT_KEY, "pull_no", "fetch_id", "product_id", *of_variant)
-    per_pull = enrich(keep_last(listed, ["pull_no", *VARIANT_KEY], ["fetch_id"]), FIRST_PULLS.read(store), SHOP_KEY)
+    per_pull = enrich(_listed_per_pull(fetches, "title", "sku", *refreshed), FIRST_PULLS.read(store), SHOP_KEY)
     per_pull = stage(per_pull.selectExpr("*", "pull_no AS last_pull_no"), "listings")
 
     with store.publish("full_load") as release:
-        PRICED_VARIANTS.load(release, per_pull.where("pull_no = first_pull_no"))
+        upsert(PRICED_VARIANTS, release, per_pull.where("pull_no = first_pull_no"))
     later = per_pull.where("pull_no > first_pull_no")
     for pull_no in pull_numbers(later):
         patches = later.where(f"pull_no = {pull_no}").select(*VARIANT_KEY, *refreshed, "last_pull_no")
         with store.publish(f"pull-{pull_no}") as release:
-            PRICED_VARIANTS.load(release, patched_rows(patches, PRICED_VARIANTS.read(store), VARIANT_KEY))
+            upsert(PRICED_VARIANTS, release, patches)
     return PRICED_VARIANTS.read(store)
 
 
+@frees_stages
+def variant_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mirror the listed variants pull by pull, writing only those that a pull adds or alters.
+
+    Returns how many rows each pull of each shop inserted, updated and left unchanged. A pull that is not newer than the
+    last one applied for its shop is passed over, so a run can be repeated, and can be given just the new pulls.
+    """
+    store = Store(spark, out_dir)
+    applied = SYNCED_PULLS.read(store).groupBy(*SHOP_KEY).agg(*exprs("max(pull_no) AS applied"))
+    fetches = enrich(read_table(spark, data_dir, "paged_products"), applied, SHOP_KEY)
+    mirrored = ("title", "sku", "barcode", "price", "compare_at_price", "inventory_quantity")
+    pending = stage(_listed_per_pull(fetches.where("applied IS NULL OR pull_no > applied"), *mirrored), "listings")
+    counts = exprs(*(f"count_if(effect = '{effect}') AS {effect}" for effect in ("inserted", "updated", "unchanged")))
+    for pull_no in pull_numbers(pending):
+        effects = stage(upsert_effects(MIRRORED_VARIANTS, store, pending.where(f"pull_no = {pull_no}")), "effects")
+        summary = effects.groupBy(*SHOP_KEY).agg(*counts).selectExpr("*", f"{pull_no} AS pull_no")
+        with store.publish(f"pull-{pull_no}") as release:
+            writes = [
+                partial(MIRRORED_VARIANTS.load, release, effects.where(IS_WRITTEN)),
+                partial(SYNCED_PULLS.load, release, summary),
+            ]
+            concurrently(spark, writes)
+        unstage(effects)
+    return SYNCED_PULLS.read(store)
+
+
+@frees_stages
 def strict_pull_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each shop's pulls to a history table, refusing whole any pull that would repeat a key.
 
@@ -177,32 +227,20 @@ def strict_pull_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     store = Store(spark, out_dir)
     fetches = read_table(spark, data_dir, "paged_products")
-    offered = fetches.select(*BATCH_KEY, "product_id", "fetch_id").distinct()
-    clashes = clashing_keys(offered, PULL_HISTORY.read(store), [*BATCH_KEY, "product_id"])
-    refusals = clashes.groupBy(*BATCH_KEY).agg(
-        *exprs(
-            "count_if(offers > 1) AS clashing_keys",
-            "min(product_id) FILTER (WHERE offers > 1) AS first_clash",
-            "'duplicate_key' AS error_code",
-            "concat('Duplicate entry for product ', min(product_id), ' in pull ', pull_no) AS message",
-        )
-    )
     as_stored = [
         f"{compact_json(field.name)} AS {field.name}" if isinstance(field.dataType, ArrayType) else field.name
         for field in fetches.schema
     ]
+    error = [
+        "'duplicate_key' AS error_code",
+        "concat('Duplicate entry for product ', refused_id, ' in pull ', pull_no) AS message",
+    ]
+    clashes, offered = ["clashing_keys", "first_clash"], fetches.selectExpr(*as_stored).distinct()
     with store.publish("pulls") as release:
-        refused = release.write("refused_pulls", refusals)
-        accepted = enrich(fetches, refused.select(*BATCH_KEY), BATCH_KEY, "left_anti")
-        PULL_HISTORY.load(release, accepted.selectExpr(*as_stored).distinct())
-
-    sizes = offered.groupBy(*BATCH_KEY).agg(*exprs("count(*) AS offered_rows"))
-    stored = PULL_HISTORY.read(store).groupBy(*BATCH_KEY).count()
-    outcomes = sizes.join(refused, BATCH_KEY, "left").join(stored, BATCH_KEY, "left")
-    return outcomes.selectExpr(
-        *BATCH_KEY,
-        "offered_rows",
-        "coalesce(clashing_keys, 0) AS clashing_keys",
-        "first_clash",
-        "coalesce(count, 0) AS stored_rows",
-    )
+        verdicts = append_strictly(PULL_HISTORY, release, offered, BATCH_KEY, "product_id")
+        refused = verdicts.where("refused_id IS NOT NULL")
+        release.write("refused_pulls", refused.selectExpr(*BATCH_KEY, *clashes, *error))
+
+    stored = PULL_HISTORY.scan(store, verdicts.select(*BATCH_KEY)).groupBy(*BATCH_KEY).count()
+    outcomes = verdicts.join(stored, BATCH_KEY, "left")
+    return outcomes.selectExpr(*BATCH_KEY, "offered_rows", *clashes, "coalesce(count, 0) AS stored_rows")

@@ -1,4 +1,4 @@
-"""One row per key, and the three ways to write rows into a keyed table."""
+"""One row per key, and how offered keys stand to stored ones."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -38,18 +38,12 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
 
 
 def unknown_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert-ignore: the offered rows whose key is not stored yet."""
+    """The offered rows whose key is not stored yet."""
     return offered.join(stored, list(key), "left_anti").select(*offered.columns)
 
 
-def patched_rows(patches: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partial upsert: whole rows for ``patches``, whose missing columns keep their stored value or are null."""
-    untouched = [column for column in stored.columns if column not in patches.columns]
-    return patches.join(stored.select(*key, *untouched), list(key), "left").select(*stored.columns)
-
-
 def clashing_keys(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Strict append: the offered keys that would occur twice, with the number of ``offers`` of each."""
+    """The offered keys that would occur twice, with the number of ``offers`` of each."""
     uses = offered.selectExpr(*key, "true AS offered").union(stored.selectExpr(*key, "false"))
     counts = uses.groupBy(*key).agg(*exprs("count(*) AS uses", "count_if(offered) AS offers"))
     return counts.where("offers > 0 AND uses > 1").select(*key, "offers")

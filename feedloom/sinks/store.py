@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.files import SharedPath
+from feedloom.tuning import table_spread
 from feedloom.workspace import unused_path
 
 
@@ -35,6 +36,7 @@ class Release:
     outputs: list[str] = field(default_factory=list)
     restated: list[str] = field(default_factory=list)
     spared: dict[str, int] = field(default_factory=dict)
+    spread: dict[str, int] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
@@ -64,6 +66,7 @@ class Store:
         self.spark = spark
         self.folder = str(SharedPath(spark, folder or unused_path(spark, "output")))
         self._releases: list[Release] = []
+        self._new_spread = table_spread(spark)
 
     def releases(self) -> list[Release]:
         """All finished releases, oldest first."""
@@ -71,6 +74,14 @@ class Store:
             self._releases.append(Release(self, len(self._releases) + 1, **json.loads(marker.read_text())))
         return list(self._releases)
 
+    @property
+    def spread(self) -> dict[str, int]:
+        """The numbers of ``buckets`` and ``shop_groups`` of partitioned tables. The first release fixes them."""
+        releases = self.releases()
+        if releases and not releases[0].spread:
+            raise ValueError(f"{self.folder} was begun before tables were partitioned. Load them into a new folder.")
+        return releases[0].spread if releases else self._new_spread
+
     def has_release(self, label: str) -> bool:
         return any(release.label == label for release in self.releases())
 
@@ -98,7 +109,7 @@ class Store:
         yield release
         marker = SharedPath(self.spark, release.path("_release.json"))
         contents = {name: getattr(release, name) for name in ("label", "run", "outputs", "restated", "spared")}
-        marker.write_text(json.dumps(contents))
+        marker.write_text(json.dumps(contents | ({"spread": self._new_spread} if release.number == 1 else {})))
         marker.rename_to(self._marker(release.number))
 
     def _marker(self, number: int) -> str:

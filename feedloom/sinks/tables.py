@@ -15,6 +15,7 @@ from feedloom.files import SharedPath
 from feedloom.functions.sql import exprs
 from feedloom.operators.joins import matching
 from feedloom.operators.keyed import empty_table, keep_last
+from feedloom.sinks.layouts import Layout
 from feedloom.sinks.store import Release, Store
 
 
@@ -30,31 +31,40 @@ class Table:
     name: str
     schema: str
     max_loads: int = 32
+    layout: Layout = Layout()
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
         """The table as of the newest release. With values of some key columns, only their rows are merged."""
-        paths = store.paths(self.name)
-        loads = self._scan(store, paths)
-        if keys is not None:
-            loads = matching(loads, keys)
-        return (self._merge(loads) if len(paths) > 1 else loads).drop("release_no")
+        loads = self.scan(store, keys)
+        return self._current(store, loads if keys is None else self.layout.matching(loads, keys))
+
+    def scan(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of all loads, unmerged. With ``keys``, the layout may leave out files that have none of them."""
+        return self._scan(store, store.paths(self.name), keys)
 
     def load(self, release: Release, rows: DataFrame) -> None:
         """Apply ``rows`` to the table, as part of ``release``."""
-        stamp = f"{release.number} AS release_no"
+        store, stamp = release.store, f"{release.number} AS release_no"
         load = rows.to(StructType.fromDDL(self.schema)).selectExpr("*", stamp)
-        paths = release.store.paths(self.name)
+        paths = store.paths(self.name)
         if len(paths) < self.max_loads:
-            release.write(self.name, self._reduce(load))
+            self.layout.write(store, self._reduce(load), release.add(self.name))
             return
-        spared = settled_loads([SharedPath(release.store.spark, path).size() for path in paths])
-        merged = self._merge(self._scan(release.store, paths[spared:]).union(load))
-        release.write(self.name, merged.selectExpr("* EXCEPT (release_no)", stamp), restates=True)
+        spared = settled_loads([SharedPath(store.spark, path).size() for path in paths])
+        merged = self._merge(self._scan(store, paths[spared:]).union(load)).selectExpr("* EXCEPT (release_no)", stamp)
+        self.layout.write(store, merged, release.add(self.name, restates=True))
         release.spared[self.name] = spared
 
-    def _scan(self, store: Store, paths: list[str]) -> DataFrame:
+    def _scan(self, store: Store, paths: list[str], keys: DataFrame | None = None) -> DataFrame:
         schema = f"{self.schema}, release_no INT"
-        return store.spark.read.schema(schema).parquet(*paths) if paths else empty_table(store.spark, schema)
+        return self.layout.scan(store, paths, schema, keys) if paths else empty_table(store.spark, schema)
+
+    def _current(self, store: Store, loads: DataFrame) -> DataFrame:
+        return (self._merge(loads) if len(store.paths(self.name)) > 1 else loads).drop("release_no")
 
     def _reduce(self, load: DataFrame) -> DataFrame:
         """What is worth storing of one load."""
@@ -96,19 +106,23 @@ class CounterTable(Table):
 
 @dataclass(frozen=True, kw_only=True)
 class ShopTable(Table):
-    """A table in which each load replaces all rows of its shops. ``id_column`` is never null in a row."""
+    """A table in which each load replaces all rows of its shops, or of a finer ``owner``.
+
+    ``id_column`` is never null in a row.
+    """
 
     id_column: str
+    owner: Sequence[str] = ("shop_id",)
 
     def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
         return super().read(store, keys).where(f"{self.id_column} IS NOT NULL")
 
     def replace(self, release: Release, rows: DataFrame, shops: DataFrame) -> None:
         """Load ``rows``. A row without id marks each of ``shops``, so that one left with no rows is emptied."""
-        self.load(release, rows.unionByName(shops.select("shop_id").distinct(), allowMissingColumns=True))
+        self.load(release, rows.unionByName(shops.select(*self.owner).distinct(), allowMissingColumns=True))
 
     def _merge(self, loads: DataFrame) -> DataFrame:
-        newest = loads.groupBy("shop_id").agg(*exprs("max(release_no) AS release_no"))
+        newest = loads.groupBy(*self.owner).agg(*exprs("max(release_no) AS release_no"))
         # There are at most ``max_loads`` of these, and they let the scan skip loads that are wholly replaced.
         live = [row.release_no for row in newest.select("release_no").distinct().collect()]
         return matching(loads.where(loads["release_no"].isin(live)), newest)

@@ -103,7 +103,7 @@ def bag(rows) -> Counter:
 
 def expected(name: str, data_dir: str) -> tuple[list[str], Counter]:
     """The column names and rows that the SQL statement ``name`` gives on a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"max_temp_directory_size": "2GB"}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(expected_sql(name))
