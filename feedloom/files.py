@@ -1,8 +1,10 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +62,15 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(path)
 
+    def join_from(self, parts: Sequence[str]) -> None:
+        """Have the storage create this file from ``parts`` that lie beside it, and that it may use up."""
+        java_path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        sources = self._spark.sparkContext._gateway.new_array(java_path, len(parts))
+        for number, part in enumerate(parts):
+            sources[number] = java_path(part)
+        self.write_text("")
+        self._fs.concat(self._path, sources)
+
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
@@ -78,6 +89,17 @@ class ScratchFolder(SharedPath):
         self.create_folder()
         self._fs.deleteOnExit(self._path)
 
+    def can_join_files(self) -> bool:
+        """Whether the storage joins files here. One that offers it may still refuse, as HDFS does in encrypted zones."""
+        if not self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            return False
+        SharedPath(self._spark, f"{self}/trial_part").write_text("\n")
+        try:
+            SharedPath(self._spark, f"{self}/trial").join_from([f"{self}/trial_part"])
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -1,71 +1,111 @@
-"""Write ordered records as whole files, on the executors."""
+"""Write ordered records as whole files, on any storage that Spark can open.
 
-import gzip
+Spark's own writer makes the parts of a file, and a file of one part is just renamed. How several become one depends on
+the storage:
+
+- If it can join files, as HDFS does by relinking their blocks, no byte is copied.
+- Else, if Arrow can open it too, one task per file streams the finished parts together.
+- Else no file is cut into parts, and each is written by one task.
+
+Joining bytes is also right for gzip, whose members may follow each other.
+"""
+
+import re
+import shutil
 import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import quote
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-
-from feedloom.files import ScratchFolder
-from feedloom.workspace import unused_path
-
-
-def write_whole_files(records: DataFrame, files: DataFrame) -> None:
-    """Write each ``record_text``, and a line feed, to the one new ``file`` that ``files`` names for its ``feed``.
-
-    The records of a feed must be in order within and across partitions. Each task encodes its own, ``compressed`` or
-    not, into a single scratch file however many feeds it holds, and reports where each piece lies. A feed's pieces are
-    then copied as they are, which is also right for gzip, whose members may follow each other.
-
-    Only the pieces that a finished task reported are read, and a file gets its name only when it is whole, so a task
-    may be lost or run twice. Executors reach the storage through Arrow's file systems: a mounted disk, HDFS, S3,
-    Google Cloud Storage or Azure.
-    """
-    spark = records.sparkSession
-    scratch = ScratchFolder(spark, unused_path(spark, "scratch/feed_parts"))
-    parts_folder = str(scratch)
-
-    def locate(path: str) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = locate(f"{parts_folder}/{uuid.uuid4().hex}")
-        with storage.open_output_stream(path, compression=None) as part:
-            for batch in batches:
-                feeds, pieces = pc.run_end_encode(batch["feed"]), []
-                bounds = [0, *feeds.run_ends.to_pylist()]
-                texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.string())), "")
-                compressions = batch["compressed"].take(bounds[:-1]).to_pylist()
-                for feed, text, compressed in zip(feeds.values.to_pylist(), texts, compressions, strict=True):
-                    start, data = part.tell(), text.as_buffer()
-                    part.write(gzip.compress(data, compresslevel=6, mtime=0) if compressed else data)
-                    pieces.append({"feed": feed, "part": path, "start": start, "length": part.tell() - start})
-                yield pa.RecordBatch.from_pylist(pieces)
-
-    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, _ = locate(parts_folder)
-        for file, pieces in groupby((piece for batch in batches for piece in batch.to_pylist()), itemgetter("file")):
-            storage, target = locate(file)
-            target_folder = target.rpartition("/")[0]
-            unfinished = f"{target_folder}/.{uuid.uuid4().hex}"
-            storage.create_dir(target_folder)
-            with storage.open_output_stream(unfinished, compression=None) as whole:
-                for piece in pieces:
-                    with source.open_input_file(piece["part"]) as part:
-                        whole.write(part.read_at(piece["length"], piece["start"]))
-            storage.move(unfinished, target)
-            yield pa.record_batch({"file": [file]})
-
-    lines = records.selectExpr("feed", "compressed", r"concat(record_text, '\n') AS line")
-    encoded = lines.mapInArrow(encode, "feed STRING, part STRING, start BIGINT, length BIGINT")
-    addressed = encoded.selectExpr("*", "spark_partition_id() AS part_no").join(files.select("feed", "file"), "feed")
-    spread = addressed.repartition(spark.sparkContext.defaultParallelism, "file")
-    written = spread.sortWithinPartitions("file", "part_no", "start").mapInArrow(concatenate, "file STRING")
-    written.write.format("noop").mode("append").save()
-    scratch.discard()
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
+
+from feedloom.files import ScratchFolder, SharedPath, glob_escaped
+
+# On a mounted disk, Hadoop would otherwise put a checksum file beside every feed.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_RENAMING_THREADS = 32
+_COPY_BYTES = 8 << 20
+
+
+class WholeFileWriter:
+    """Writes new files once, by way of a new ``scratch`` folder on the same storage, which it then discards."""
+
+    def __init__(self, spark: SparkSession, scratch: str):
+        self._spark, self._scratch = spark, ScratchFolder(spark, scratch)
+
+    @property
+    def joins_parts(self) -> bool:
+        """Whether the records of one file may lie in several partitions."""
+        return self._storage_joins or _opens_in_arrow(str(self._scratch))
+
+    def add_parts(self, records: DataFrame, compression: str) -> None:
+        """Write each ``record_text``, and a line feed, for its ``file``. They must be in order across partitions."""
+        writer = records.select("file", "record_text").write.options(**_NO_CHECKSUMS).partitionBy("file")
+        writer.text(f"{self._scratch}/{compression}", compression=compression, lineSep="\n")
+
+    def finish(self, path_of: Callable[[str], str]) -> None:
+        """Put every ``file`` at its path. A file gets its name only when it is whole."""
+        by_file = defaultdict(list)
+        for part in SharedPath(self._spark, f"{glob_escaped(str(self._scratch))}/*/file=*/part-*").matches():
+            by_file[path_of(unquote(part.split("/")[-2].removeprefix("file=")))].append(part)
+        for parts in by_file.values():
+            parts.sort(key=_part_order)
+
+        copied = {path: parts for path, parts in by_file.items() if len(parts) > 1 and not self._storage_joins}
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(lambda path: self._rename(by_file[path], path), by_file.keys() - copied.keys()))
+        if copied:
+            _copy_together(self._spark, copied)
+        self._scratch.discard()
+
+    @cached_property
+    def _storage_joins(self) -> bool:
+        return self._scratch.can_join_files()
+
+    def _rename(self, parts: Sequence[str], path: str) -> None:
+        whole = SharedPath(self._spark, parts[0] if len(parts) == 1 else f"{parts[0]}.whole")
+        if len(parts) > 1:
+            whole.join_from(parts)
+        whole.rename_to(path)
+
+
+def _part_order(path: str) -> tuple[int, ...]:
+    """The number of the task that wrote a part, and of the part within that task."""
+    return tuple(map(int, re.search(r"/part-(\d+)-[0-9a-f-]{36}[.-]c(\d+)[^/]*$", path).groups()))
+
+
+def _arrow_uri(path: str) -> str:
+    return quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+
+
+def _opens_in_arrow(folder: str) -> bool:
+    """Arrow knows fewer schemes than Hadoop, and none of its credentials."""
+    try:
+        storage, path = FileSystem.from_uri(_arrow_uri(folder))
+        return storage.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _copy_together(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> None:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                storage, target = FileSystem.from_uri(file["target"])
+                parts = [FileSystem.from_uri(part)[1] for part in file["parts"]]
+                unfinished = f"{parts[0]}.{uuid.uuid4().hex}"
+                with storage.open_output_stream(unfinished, compression=None) as whole:
+                    for part in parts:
+                        with storage.open_input_stream(part, compression=None) as source:
+                            shutil.copyfileobj(source, whole, _COPY_BYTES)
+                storage.create_dir(target.rpartition("/")[0])
+                storage.move(unfinished, target)
+            yield batch
+
+    uris = [{"target": _arrow_uri(path), "parts": list(map(_arrow_uri, parts))} for path, parts in files.items()]
+    tasks = spark.createDataFrame(pa.Table.from_pylist(uris)).repartition(len(uris))
+    tasks.mapInArrow(copy, tasks.schema).write.format("noop").mode("append").save()

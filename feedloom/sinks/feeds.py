@@ -1,7 +1,7 @@
 """Write many delimited feeds at once, each with its own header, dialect and row order.
 
-A feed of any size is one file. Range-partitioned parts of it are sorted, spelled out and compressed in parallel, and
-only their finished bytes are joined.
+A feed of any size is one file. Range-partitioned parts of a large one are sorted, spelled out and compressed in
+parallel, and only their finished bytes are joined.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +14,12 @@ from feedloom.functions.sql import constants, exprs, literal, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
-from feedloom.sinks.concatenate import write_whole_files
+from feedloom.sinks.concatenate import WholeFileWriter
 from feedloom.sinks.delimited import CSV, Dialect, fixed_record_text, record_text, sparse_record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.jsonl import read_numbered_lines
-from feedloom.tuning import partitions_for
+from feedloom.tuning import partitions_for, task_rows
 from feedloom.workspace import concurrently, stage, stage_and_measure
 
 FEED_FILES = "feeds"
@@ -55,14 +55,16 @@ class Feeds:
     ):
         self.rows = rows
         self._cells, self._key = cells, key
-        self.layouts, (self._total, compressed, dialect, header) = stage_and_measure(
+        self.layouts, (self._total, self._largest, compressed, dialect, header) = stage_and_measure(
             layouts.selectExpr("*", "size(header) AS width"),
             "feed_layouts",
-            "sum(row_count)",
+            "coalesce(sum(row_count), 0)",
+            "coalesce(max(row_count), 0)",
             *(f"IF(min({name}) = max({name}), min({name}), NULL)" for name in ("compressed", "dialect", "header")),
         )
         # Where all feeds share a dialect it goes in as a constant, which makes escaping about three times cheaper.
         spelling = constants(Dialect(*dialect)) if dialect else "dialect"
+        self._file_name, self._compressed = _file_name(spelling), compressed
         row_text = sparse_record_text(cells, "width", spelling) if sparse else record_text(cells, spelling)
         records = self._laid_out_rows()
         if dialect and header and cell_named:
@@ -83,9 +85,10 @@ class Feeds:
 
         Files that are written afterwards take these texts instead of spelling the records out again.
         """
-        spelled = self._records.selectExpr(*self._key, "place", "compressed", self._text)
+        name = f"{self._file_name} AS file_name"
+        spelled = self._records.selectExpr(*self._key, "place", "compressed", name, self._text)
         texts = ordered_groups(spelled, self._key, ["place"])
-        self._records, self._text = texts.rows, "record_text"
+        self._records, self._text, self._file_name = texts.rows, "record_text", "file_name"
         return texts.numbered("line_no").rows.selectExpr(*self._key, "line_no - 1 AS record_no", "record_text")
 
     def write(self, release: Release, shops: DataFrame | None = None) -> None:
@@ -97,10 +100,10 @@ class Feeds:
         path = release.add(FEED_FILES)
         SharedPath(spark, path).create_folder()
         folder = ", ".join([literal(path), *(f"'/{name}=', url_encode({name})" for name in self._key)])
-        name = r"IF(dialect.delimiter = '\t', '/feed.tsv', '/feed.csv'), IF(compressed, '.gz', '')"
-        entries = self.layouts.selectExpr("*", f"concat({folder}) AS folder", f"concat({folder}, {name}) AS file")
+        file = f"concat({folder}, '/', {_file_name('dialect')}) AS file"
+        entries = self.layouts.selectExpr("*", f"concat({folder}) AS folder", file)
         index = partial(FEED_INDEX.replace, release, entries, entries if shops is None else shops)
-        concurrently(spark, [partial(self._write_files, entries), index])
+        concurrently(spark, [partial(self._write_files, path), index])
 
     def publish(self, store: Store, shops: DataFrame | None = None) -> DataFrame:
         """:meth:`write` the feeds as a release of their own, and return the rows written."""
@@ -111,12 +114,28 @@ class Feeds:
     def _laid_out_rows(self) -> DataFrame:
         return enrich(self.rows, self.layouts.drop("header"), self._key)
 
-    def _write_files(self, entries: DataFrame) -> None:
+    def _write_files(self, folder: str) -> None:
         """Records are spelled out after the shuffle, because finding range bounds reads its input once more."""
-        order, feed = [*self._key, "place"], f"concat_ws('/', {', '.join(self._key)}) AS feed"
-        ranges = self._records.repartitionByRange(partitions_for(self.rows.sparkSession, self._total or 0), *order)
-        texts = ranges.sortWithinPartitions(*order).selectExpr(feed, "compressed", self._text)
-        write_whole_files(texts, entries.selectExpr(feed, "file"))
+        spark = self.rows.sparkSession
+        writer, task_count = WholeFileWriter(spark, f"{folder}/_parts"), partitions_for(spark, self._total)
+        is_cut = self._largest > task_rows(spark) and writer.joins_parts
+        steps = [*(f"url_encode({name})" for name in self._key), self._file_name]
+        records = self._records.selectExpr("*", f"concat_ws('/', {', '.join(steps)}) AS file")
+        for compressed in (False, True) if self._compressed is None else (self._compressed,):
+            alike, order = records.where(f"compressed = {compressed}"), ("file", "place")
+            dealt = alike.repartitionByRange(task_count, *order) if is_cut else alike.repartition(task_count, "file")
+            texts = dealt.sortWithinPartitions(*order).selectExpr("file", self._text)
+            writer.add_parts(texts, "gzip" if compressed else "none")
+
+        def path_of(file: str) -> str:
+            *values, name = file.split("/")
+            return "/".join([folder, *(f"{key}={value}" for key, value in zip(self._key, values, strict=True)), name])
+
+        writer.finish(path_of)
+
+
+def _file_name(dialect: str) -> str:
+    return rf"concat(IF({dialect}.delimiter = '\t', 'feed.tsv', 'feed.csv'), IF(compressed, '.gz', ''))"
 
 
 def count_rows(rows: DataFrame, key: Sequence[str] = ("shop_id",)) -> DataFrame:

@@ -1,14 +1,16 @@
 """The files that the feed jobs publish, read as a consumer would read them."""
 
+import gzip
 from collections import Counter
 
 import pytest
 
+from feedloom.files import SharedPath
 from feedloom.jobs import feeds, fields, markets, pulls
 from feedloom.plans.export import export_feeds
 from feedloom.plans.settings import FeedSettings
-from feedloom.sinks.concatenate import write_whole_files
-from feedloom.sinks.feeds import uniform_feeds
+from feedloom.sinks.concatenate import WholeFileWriter
+from feedloom.sinks.feeds import FEED_INDEX, uniform_feeds
 from feedloom.sinks.store import Store
 from tests.support import export_file, feed_files, feed_texts, fetch, parse_csv, presentment, product, record, variant
 
@@ -27,14 +29,62 @@ def test_each_shop_gets_one_ordered_file(spark, cramped, messy_dir, tmp_path):
     assert feed_texts(spark, split) == texts
 
 
-def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(spark, tmp_path, monkeypatch):
-    part_counts = Counter()
+@pytest.fixture
+def part_counts(monkeypatch) -> Counter:
+    """How many tasks write a part of each shop's feed."""
+    counts, add_parts = Counter(), WholeFileWriter.add_parts
 
-    def count_and_write(records, files) -> None:
-        part_counts.update(row.feed for row in records.selectExpr("feed", "spark_partition_id()").distinct().collect())
-        write_whole_files(records, files)
+    def count_and_add(writer, records, compression) -> None:
+        parts = records.selectExpr("file", "spark_partition_id()").distinct().collect()
+        counts.update(part.file.split("/")[0] for part in parts)
+        add_parts(writer, records, compression)
 
-    monkeypatch.setattr("feedloom.sinks.feeds.write_whole_files", count_and_write)
+    monkeypatch.setattr(WholeFileWriter, "add_parts", count_and_add)
+    return counts
+
+
+@pytest.fixture
+def set_hadoop(spark, monkeypatch):
+    """Change Hadoop's settings for one test, in which no task may copy a feed."""
+    monkeypatch.delattr("feedloom.sinks.concatenate._copy_together")
+    configuration, changed = spark._jsc.hadoopConfiguration(), []
+
+    def change(name: str, value: str) -> None:
+        changed.append((name, configuration.get(name)))
+        configuration.set(name, value)
+
+    yield change
+    for name, before in changed:
+        if before is None:
+            configuration.unset(name)
+        else:
+            configuration.set(name, before)
+
+
+IDS_ONLY = FeedSettings(fields=("id",), include_presentment_prices=False, compressed=True)
+FORTY_PRODUCTS = export_file(*map(product, range(1, 41)))
+THEIR_FEED = '"id","item_group_id"\n' + "".join(f',"{number}"\n' for number in range(1, 41))
+
+
+def test_a_storage_that_joins_files_is_left_to_do_it(cramped, make_data, out_dir, part_counts, set_hadoop):
+    # Like HDFS, and unlike the usual local file system, this one offers to join files.
+    set_hadoop("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    set_hadoop("fs.file.impl.disable.cache", "true")
+    export_feeds(cramped, make_data(product_lines=FORTY_PRODUCTS), IDS_ONLY, out_dir)
+    assert part_counts["1"] > 1 and feed_texts(cramped, out_dir) == {"1": THEIR_FEED}
+
+
+def test_a_feed_reaches_a_storage_that_only_hadoop_knows(cramped, make_data, tmp_path, part_counts, set_hadoop):
+    set_hadoop("fs.viewfs.mounttable.feeds.link./mounted", tmp_path.as_uri())
+    export_feeds(cramped, make_data(product_lines=FORTY_PRODUCTS), IDS_ONLY, "viewfs://feeds/mounted/out")
+    (entry,) = FEED_INDEX.read(Store(cramped, "viewfs://feeds/mounted/out")).collect()
+    assert part_counts["1"] == 1 and SharedPath(cramped, entry.file).exists()
+    file = tmp_path / entry.file.removeprefix("viewfs://feeds/mounted/")
+    assert gzip.decompress(file.read_bytes()).decode() == THEIR_FEED
+    assert list(file.parents[1].iterdir()) == [file.parent]
+
+
+def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(spark, tmp_path, part_counts):
     rows, out_dir = spark.range(200_010).selectExpr("IF(id < 10, 1L, 2L) AS shop_id", "id"), str(tmp_path / "a b%20é")
     uniform_feeds(rows, ["id"], ["-id"]).publish(Store(spark, out_dir))
     assert part_counts["2"] > 1
