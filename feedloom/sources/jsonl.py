@@ -3,17 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.files import SharedPath
 from feedloom.functions.sql import exprs
 from feedloom.operators.keyed import empty_table
-from feedloom.workspace import stage
+from feedloom.tuning import inflated_bytes
+from feedloom.workspace import stage, stage_and_measure
 
 # Parts sort by name, shorter stems first, so that part-9 precedes part-10. Splits of a part sort by offset.
 _SPLIT = """struct(
     length(substring_index(_metadata.file_name, '.', 1)) AS stem_length,
     _metadata.file_name,
     _metadata.file_block_start)"""
+# The shifts of this many splits, which is over 100 TB of text, are still only some tens of megabytes.
+_MOST_BROADCAST_SPLITS = 1 << 20
 
 
 def read_export_files(
@@ -37,26 +41,46 @@ def read_numbered_lines(
     ``levels`` is the schema of the partition folders, and ``document`` names those that identify a document. It
     is one file, or several parts in name order. Only the top-level folders that match ``within`` are read.
 
-    A task reads a split in order, so a line's number is its place in the split plus the lengths of the splits
-    before it. Staging pins those places, and inflates gzip once into a table that later steps read in parallel.
+    A line's position is the byte offset of its split, and its place in the task that reads the split in order. A first
+    pass counts the lines of every split, which is all that turns such a position into a number, and the text is then
+    read where it lies. The exception is gzip that inflates to more than one task should handle: as it cannot be split,
+    it is inflated once into a table that later steps read in parallel.
     """
     if not any(SharedPath(spark, f"{folder}/{within}").matches()):
         return empty_table(spark, f"line_text STRING, {levels}, received_at TIMESTAMP, line_no BIGINT")
     reader = spark.read.schema(f"line_text STRING, {levels}").option("basePath", folder)
-    files = reader.text(f"{folder}/{within}", lineSep="\n")
-    scanned = files.selectExpr(
-        "*",
-        "_metadata.file_modification_time AS received_at",
-        f"{_SPLIT} AS split",
-        "monotonically_increasing_id() AS scan_no",
-    )
-    scanned = stage(scanned, "scanned_lines")
-    split = [*document, "split"]
+    scanned = _with_fixed_tasks(
+        reader.text(f"{folder}/{within}", lineSep="\n").selectExpr(
+            "binary(line_text) AS bytes",
+            "* EXCEPT (line_text)",
+            "_metadata.file_modification_time AS received_at",
+            f"{_SPLIT} AS split",
+            "monotonically_increasing_id() AS scan_no",
+        )
+    ).selectExpr("*", f"xxhash64({', '.join(document)}, split) AS split_id")
+
     lines_so_far = f"sum(line_count) OVER (PARTITION BY {', '.join(document)} ORDER BY split)"
-    shifts = (
-        scanned.groupBy(*split)
-        .agg(*exprs("count(*) AS line_count", "max(scan_no) AS last_scan_no"))
-        .selectExpr(*split, f"{lines_so_far} - last_scan_no AS shift")
+    shifts, (split_count, largest_gzip) = stage_and_measure(
+        scanned.groupBy(*document, "split", "split_id")
+        .agg(*exprs("count(*) AS line_count", "max(scan_no) AS last_scan_no", "sum(length(bytes)) AS size"))
+        .selectExpr("split_id", f"{lines_so_far} - last_scan_no AS shift", "size", "split.file_name"),
+        "split_shifts",
+        "count(*)",
+        "coalesce(max(IF(file_name LIKE '%.gz', size, 0)), 0)",
     )
-    numbered = scanned.join(stage(shifts, "split_shifts"), split).selectExpr("*", "scan_no + shift AS line_no")
-    return numbered.drop("split", "scan_no", "shift")
+    if largest_gzip > inflated_bytes(spark):
+        scanned = stage(scanned, "inflated_lines")
+    shifts = shifts.select("split_id", "shift")
+    numbered = scanned.join(F.broadcast(shifts) if split_count <= _MOST_BROADCAST_SPLITS else shifts, "split_id")
+    others = "* EXCEPT (bytes, split, split_id, scan_no, shift)"
+    return numbered.selectExpr("string(bytes) AS line_text", others, "scan_no + shift AS line_no")
+
+
+def _with_fixed_tasks(rows: DataFrame) -> DataFrame:
+    """``rows``, cut into the same tasks in every query that reads them.
+
+    Spark cuts and packs splits anew for each query, by its filters and by the cores that it has at the time. The tasks
+    of an RDD are fixed. This one stays in the JVM, stores nothing, and is read again from the files if a task is lost.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
