@@ -1,14 +1,14 @@
 """The feed fields of products and variants.
 
 Each is SQL over a row with ``product_id``, ``variant_id`` and the structs ``product``, ``variant``, ``shop`` and
-``settings``. Null stands for an empty cell.
+``settings``, and with the ``indexed_urls`` of its color. Null stands for an empty cell.
 """
 
 import re
 from collections.abc import Iterable
 
 from feedloom.functions import commerce
-from feedloom.functions.gid import gid_id
+from feedloom.functions.gid import gid_id, gid_of
 from feedloom.functions.naming import option_column
 from feedloom.functions.numbers import plain_decimal
 from feedloom.functions.sql import last_wins_map, struct
@@ -43,12 +43,13 @@ PRODUCT_FIELDS = {
     "product_type": "product.productType",
     "tags": "array_join(product.tags, ', ')",
     "published_status": commerce.published_status("product.publishedAt"),
-    "image_link": "get(product.pictures, 0).src",
-    "additional_image_link": commerce.joined_links("product.pictures.src"),
+    "image_link": "product.firstUrl",
+    "additional_image_link": commerce.joined_links("product.urls"),
     "publications": f"IF(size(product.publications) > 0, {compact_json('product.publications')}, NULL)",
     "body_html": "product.descriptionHtml",
     "parent_created_at": "product.createdAt",
     "parent_updated_at": "product.updatedAt",
+    "parent_admin_graphql_api_id": gid_of("Product", "product_id"),
 }
 
 VARIANT_FIELDS = {
@@ -80,7 +81,7 @@ VARIANT_FIELDS = {
     "variant_names": commerce.options_json("variant.selectedOptions"),
     "image_link": "variant.image.url",
     "additional_variant_image_link": commerce.color_image_links(
-        "variant.image.url", "product.pictures", _option("color")
+        "variant.image.url", "product.pictures", _option("color"), "indexed_urls"
     ),
 }
 

@@ -1,19 +1,24 @@
 """Products and variants from the product export."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.catalog.fields import OPTION_CELLS
+from feedloom.catalog.fields import OPTION_CELLS, VARIANT_FIELDS
 from feedloom.catalog.keys import PRODUCT_KEY, VARIANT_KEY
+from feedloom.functions.commerce import color_key
 from feedloom.functions.naming import option_column
-from feedloom.functions.sql import exprs, struct
+from feedloom.functions.sql import exprs, ordered_list, struct
 from feedloom.functions.text import ascii_lower, or_empty
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.operators.keyed import keep_first
-from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, decode_in_blocks, load_export
+from feedloom.operators.substrings import substring_join
+from feedloom.sources.exports import FILE_ORDER, LINE, ChildList, Export, FirstChild, decode_in_blocks, load_export
 from feedloom.sources.formats import MEDIUM, PRESENTMENT_PRICE, PRODUCT, PRODUCTS, PUBLICATION, VARIANT, ExportFormat
 from feedloom.sources.tables import read_table
+from feedloom.tuning import scanned_pictures
+from feedloom.workspace import stage
 
 _IMAGE = "medium.preview.image"
 # All that a feed needs of a medium. Its alt text is lowered here once, not for every variant that searches it.
@@ -29,7 +34,10 @@ CHILD_LISTS = {
         ),
         where=f"{_IMAGE}.url IS NOT NULL",
     ),
-    "pictures": ChildList(MEDIUM, ("preview",), _PICTURE, where=f"{_IMAGE}.url IS NOT NULL"),
+    "firstUrl": FirstChild(MEDIUM, ("preview",), f"{_IMAGE}.url", where=f"{_IMAGE}.url IS NOT NULL"),
+    "urls": ChildList(MEDIUM, ("preview",), f"{_IMAGE}.url", where=f"{_IMAGE}.url != ''"),
+    # Only a product's leading pictures; see ``Catalog.with_indexed_urls``.
+    "pictures": ChildList(MEDIUM, ("preview",), _PICTURE, where=f"{_IMAGE}.url != ''"),
     "publications": ChildList(
         PUBLICATION, ("publication",), "listing.publication", where="listing.publication IS NOT NULL"
     ),
@@ -41,8 +49,8 @@ class Catalog:
     """Each shop's products and variants: the first line of every id, with the children of that line.
 
     ``product`` and ``variant`` name the exported fields and child lists to decode. They come as structs of the
-    same names; everything else is left in the raw lines. The export of an ``audited`` catalog also
-    knows its broken and orphan lines.
+    same names; everything else is left in the raw lines. ``extras`` is SQL over a raw line for the names of further
+    fields, which come as a text map. The export of an ``audited`` catalog also knows its broken and orphan lines.
     """
 
     def __init__(
@@ -50,7 +58,7 @@ class Catalog:
         raw: DataFrame,
         product: Sequence[str] = (),
         variant: Sequence[str] = (),
-        extras: Sequence[str] = (),
+        extras: str | None = None,
         *,
         audited: bool = False,
     ):
@@ -59,6 +67,9 @@ class Catalog:
             kind: {name: CHILD_LISTS[name] for name in names if name in CHILD_LISTS}
             for kind, names in wanted.items()
         }
+        self._is_leading = f"line_no - product_line <= {scanned_pictures(raw.sparkSession)}"
+        if pictures := self._lists[PRODUCT].get("pictures"):
+            self._lists[PRODUCT]["pictures"] = replace(pictures, where=f"{pictures.where} AND {self._is_leading}")
         fields = {kind: [name for name in names if name not in CHILD_LISTS] for kind, names in wanted.items()}
         fields |= {child.kind: child.fields for lists in self._lists.values() for child in lists.values()}
         self.export = load_export(raw, PRODUCTS, fields, audited=audited, extras=extras)
@@ -89,11 +100,29 @@ class Catalog:
         pictured_lines = self._own_media().select(*PRODUCT_KEY, "file_id", "product_line").distinct()
         return self.export.under_first_lines(pictured_lines, PRODUCT)
 
-    def pictures(self) -> DataFrame:
-        """A row with ``src``, ``lower_alt`` and ``line_no`` for each of those media. Needs the ``pictures``."""
-        lines = self._own_media().selectExpr(*LINE, "product_id", "product_line", f"inline(array({_PICTURE}))")
+    def pictures(self, where: str = "true") -> DataFrame:
+        """A row with ``src``, ``lower_alt`` and ``line_no`` for each of those media. Needs any list of them."""
+        media = self._own_media().where(where)
+        lines = media.selectExpr(*LINE, "product_id", "product_line", f"inline(array({_PICTURE}))")
         return self.export.under_first_lines(lines, PRODUCT)
 
+    def with_indexed_urls(self, rows: DataFrame) -> DataFrame:
+        """Add to rows of a product and a ``variant`` the ``indexed_urls``: its later pictures that name their color.
+
+        A product's list of ``pictures`` holds only the leading ones, so that carrying it to each variant and searching
+        it there costs a bounded amount. All others meet the product's distinct colors through an index of their alt
+        texts. A product of any size thus costs in line with its variants, pictures and matches.
+        """
+        is_later = f"NOT ({self._is_leading})"
+        if "pictures" not in self._lists[PRODUCT] or not self._own_media().where(is_later).count():
+            return rows.selectExpr("*", "CAST(NULL AS ARRAY<STRING>) AS indexed_urls")
+        pictures = self.pictures(is_later).withColumnRenamed("lower_alt", "text").groupBy(*PRODUCT_KEY, "text", "src")
+        later = stage(pictures.agg(*exprs("min(line_no) AS line_no")), "later_pictures")
+        key, colored = [*PRODUCT_KEY, "needle"], rows.selectExpr("*", f"{color_key(VARIANT_FIELDS['color'])} AS needle")
+        matches = substring_join(later, matching(colored.select(*key), later.select(*PRODUCT_KEY)), PRODUCT_KEY)
+        urls = matches.groupBy(*key).agg(*exprs(f"{ordered_list('src', ['line_no'])} AS indexed_urls"))
+        return enrich(colored, stage(urls, "color_urls"), key).drop("needle")
+
     def _own_media(self) -> DataFrame:
         return self.export.records(MEDIUM).where(f"variant_id IS NULL AND {_IMAGE}.url != ''")
 

@@ -32,6 +32,11 @@ def availability(is_out: str) -> str:
     return f"IF({is_out}, 'out of stock', 'in stock')"
 
 
+def stock_manager(code: str) -> str:
+    """Who counts a variant's stock, in lower case; empty if nobody does."""
+    return f"coalesce(nullif({ascii_lower(code)}, 'not_managed'), '')"
+
+
 def published_status(published_at: str) -> str:
     return f"IF({published_at} IS NULL, 'unpublished', 'published')"
 
@@ -88,14 +93,11 @@ def color_key(color: str) -> str:
     return ascii_lower(trim_white_space(or_empty(color)))
 
 
-def own_image_first(own_image: str, urls: str) -> str:
-    return joined_links(f"array_distinct(concat(array({own_image}), {or_no_items(urls)}))")
-
-
-def color_image_links(own_image: str, pictures: str, color: str) -> str:
-    """The variant's own image, then the product's pictures whose ``lower_alt`` names its color, each url once."""
+def color_image_links(own_image: str, pictures: str, color: str, further_urls: str = "NULL") -> str:
+    """The variant's own image, the ``pictures`` whose ``lower_alt`` names its color, and ``further_urls``, each once."""
     matches = let("color", color_key(color), f"filter({pictures}, picture -> contains(picture.lower_alt, color)).src")
-    return own_image_first(own_image, matches)
+    urls = f"concat(array({own_image}), {or_no_items(matches)}, {or_no_items(further_urls)})"
+    return joined_links(f"array_distinct({urls})")
 
 
 def presentment_json(prices: str) -> str:

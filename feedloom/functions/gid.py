@@ -17,6 +17,11 @@ def gid_id(gid: str) -> str:
     return f"CAST({_part(gid, 2)} AS BIGINT)"
 
 
+def gid_of(type_name: str, number: str) -> str:
+    """The gid of a record with the id ``number``; null without one."""
+    return f"concat('gid://platform/{type_name}/', {number})"
+
+
 def last_segment(text: str) -> str:
     """What follows the last ``/``, or the whole text. Price exports use this lenient form of an id."""
     return f"substring_index({text}, '/', -1)"

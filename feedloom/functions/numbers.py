@@ -27,6 +27,11 @@ def whole_number(text: str) -> str:
     return rf"IF({text} RLIKE r'\A[0-9]{{1,18}}\z', try_cast({text} AS BIGINT), NULL)"
 
 
+def clamped(number: str, lowest: int, highest: int) -> str:
+    """The nearest value within the bounds; null stays null."""
+    return f"CASE WHEN {number} < {lowest} THEN {lowest} WHEN {number} > {highest} THEN {highest} ELSE {number} END"
+
+
 def plain_decimal(number: str) -> str:
     """A double as the shortest decimal without exponent and with a fraction: 2.0, 2.5, 0.0001."""
     shortest = f"CAST({number} AS STRING)"

@@ -10,12 +10,12 @@ from feedloom.catalog.metafields import read_metafields, with_column_name
 from feedloom.catalog.products import Catalog, read_catalog
 from feedloom.catalog.shops import tax_rates, with_shop
 from feedloom.catalog.translations import read_translations
-from feedloom.functions.commerce import color_key, own_image_first
-from feedloom.functions.sql import exprs, ordered_list, exprs, last_wins_map, or_no_items, struct, text_array
+from feedloom.functions.commerce import color_key
+from feedloom.functions.sql import exprs, last_wins_map, or_no_items, struct, text_array
 from feedloom.functions.text import ascii_lower, or_empty
 from feedloom.operators.joins import matching
-from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
+from feedloom.operators.substrings import substring_join
 from feedloom.plans.headers import first_sightings
 from feedloom.plans.settings import FeedSettings, Scope, comma_separated
 from feedloom.sinks.store import Store
@@ -34,7 +34,7 @@ def _variant_fields(tables: Tables, names: Sequence[str], settings: FeedSettings
     rules = [VARIANT_FIELDS[name] for name in names]
     of_product = fields_read(rules, "product")
     catalog = Catalog(tables("product_lines"), of_product, fields_read(rules, "variant"))
-    rows = catalog.variants_with_products() if of_product else catalog.variants()
+    rows = catalog.with_indexed_urls(catalog.variants_with_products() if of_product else catalog.variants())
     if fields_read(rules, "shop"):
         rows = with_shop(rows, tables("shops"))
     rows = Scope.everyone(settings or FeedSettings()).attach(rows)
@@ -93,19 +93,33 @@ def variant_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's own image, and the product media whose alt text names its color.
+    """Each variant's own image, and the product media whose alt text names its color."""
+    return variant_fields(spark, data_dir, ["image_link", "additional_variant_image_link"])
 
-    Media are searched once per product and color, however many variants share it, and only the matches are gathered.
+
+def color_picture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each color that a shop sells, how well alt texts let a feed find its pictures.
+
+    Counts the variants and products in that color, the ``pictured_products`` among those that have a picture naming it,
+    those ``matched_pictures``, and the ``stray_pictures`` that name it on products which do not come in it. Many strays
+    point to mislabelled pictures, or to a name that hides in other words, as red does in layered.
     """
-    catalog = read_catalog(spark, data_dir, product=["pictures"], variant=["image", "selectedOptions"])
-    key, color = [*PRODUCT_KEY, "color"], f"{color_key(VARIANT_FIELDS['color'])} AS color"
-    own_image = f"{or_empty(VARIANT_FIELDS['image_link'])} AS image_link"
-    variants = stage(catalog.variants().selectExpr(*VARIANT_KEY, "product_id", color, own_image), "variant_colors")
-    offered = enrich(variants.select(*key).distinct(), catalog.pictures(), PRODUCT_KEY, "inner")
-    in_file_order = exprs(f"{ordered_list('src', ['line_no'])} AS urls")
-    matches = offered.where("contains(lower_alt, color)").groupBy(*key).agg(*in_file_order)
-    links = f"{own_image_first('image_link', 'urls')} AS additional_variant_image_link"
-    return enrich(variants, matches, key).selectExpr(*VARIANT_KEY, "image_link", links)
+    catalog = read_catalog(spark, data_dir, product=["urls"], variant=["selectedOptions"])
+    key, color = [*PRODUCT_KEY, "needle"], f"{color_key(VARIANT_FIELDS['color'])} AS needle"
+    colored = catalog.variants().selectExpr(*PRODUCT_KEY, color).where("needle != ''")
+    offered = stage(colored.groupBy(*key).agg(*exprs("count(*) AS variants")), "product_colors")
+    pictures = stage(catalog.pictures().selectExpr(*PRODUCT_KEY, "lower_alt AS text"), "alt_texts")
+    named = substring_join(pictures, offered, SHOP_KEY).groupBy(*key).agg(*exprs("count(*) AS pictures"))
+    products = offered.join(named, key, "full").fillna(0, ["variants", "pictures"]).withColumnRenamed("needle", "color")
+    return products.groupBy("shop_id", "color").agg(
+        *exprs(
+            "sum(variants) AS variant_count",
+            "count_if(variants > 0) AS product_count",
+            "count_if(variants > 0 AND pictures > 0) AS pictured_products",
+            "sum(IF(variants > 0, pictures, 0)) AS matched_pictures",
+            "sum(IF(variants > 0, 0, pictures)) AS stray_pictures",
+        )
+    )
 
 
 def presentment_prices(spark: SparkSession, data_dir: str, *, currencies: str = "") -> DataFrame:

@@ -1,18 +1,34 @@
-"""Profiles of prices and tags, from which feed labels and shared rules are set."""
+"""Profiles of prices, tags and exported fields, from which feed labels, shared rules and extra columns are chosen."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.keys import SHOP_KEY
 from feedloom.catalog.products import read_catalog, read_products
 from feedloom.functions.numbers import money, reported
-from feedloom.functions.sql import exprs, or_no_items
+from feedloom.functions.sql import exprs, literals, or_no_items, struct
 from feedloom.functions.text import ascii_lower
+from feedloom.functions.trees import depth_bound, leaves
+from feedloom.operators.joins import enrich
+from feedloom.operators.keyed import union_all
+from feedloom.sources.decode import decode
+from feedloom.sources.exports import LINE, is_of_kind, spread_blocks, with_block
+from feedloom.sources.formats import CATALOG_FORMATS, ExportFormat
+from feedloom.sources.tables import read_table
+from feedloom.tuning import split_count
 from feedloom.workspace import stage
 
 PERCENTILES = (25, 50, 75, 99)
 # The size of the quantile sketch. It misplaces a price by about 0.1 percent of the shop's prices.
 SKETCH_SIZE = 4096
 
+_TALLIES = {
+    "line_count": ["line"],
+    "text_count": ["text", "empty"],
+    "number_count": ["number"],
+    "boolean_count": ["boolean"],
+    "empty_count": ["empty"],
+}
+
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's exact price range and its price quantiles from a mergeable sketch.
@@ -48,3 +64,33 @@ def frequent_tags(spark: SparkSession, data_dir: str, *, min_percent: float = 1.
     return counts.withColumn("product_total", total).where(
         f"tag != '' AND product_estimate * 100 >= product_total * {min_percent}"
     )
+
+
+def export_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that any shop's records of a kind have, at any depth, and how often each shop fills it, by type.
+
+    A shop that lacks a field has zeros for it. Orphans and repeated ids count; broken and foreign lines do not.
+    """
+    record_kind = ["source_table", "kind"]
+    of_shop = ["source_table", "shop_id", "kind"]
+
+    def leaves_of_lines(export: ExportFormat) -> DataFrame:
+        raw = read_table(spark, data_dir, export.table).select(*LINE, "line_text")
+        records = decode(spread_blocks(with_block(raw), split_count(raw)), export, {}, with_trees=True)
+        found = f"{leaves('tree', depth_bound('line_text'))} AS leaves"
+        sound = records.where(is_of_kind(export.kinds))
+        return sound.selectExpr(f"'{export.table}' AS source_table", *LINE, "block", "kind", found).distinct()
+
+    # Most lines of a shop fill the same fields, so they are counted by shape before any leaf gets a row of its own.
+    shapes = union_all(map(leaves_of_lines, CATALOG_FORMATS)).groupBy(*of_shop, "leaves").count()
+    # A line counts once under each of its paths, and once under the null path.
+    as_line = struct(path="path", type="'line'")
+    entries = f"concat(leaves, transform(array_union(leaves.path, array(NULL)), path -> {as_line}))"
+    sums = exprs(*(f"sum(IF(type IN ({literals(types)}), count, 0)) AS {name}" for name, types in _TALLIES.items()))
+    spelled_out = shapes.selectExpr(*of_shop, "count", f"inline({entries}) AS (field_path, type)")
+    counts = stage(spelled_out.groupBy(*of_shop, "field_path").agg(*sums), "field_counts")
+
+    sizes = counts.where("field_path IS NULL").selectExpr(*of_shop, "line_count AS kind_lines")
+    paths = counts.select(*record_kind, "field_path").dropna().distinct()
+    profile = enrich(sizes, paths, record_kind, "inner").join(counts, [*of_shop, "field_path"], "left")
+    return profile.select(*of_shop, "field_path", "kind_lines", *_TALLIES).fillna(0, list(_TALLIES))

@@ -14,7 +14,7 @@ from feedloom.functions.sql import text_array
 from feedloom.functions.text import json_list
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import union_all
-from feedloom.plans.settings import Scope
+from feedloom.plans.settings import EXPORTED_FIELDS, Scope
 from feedloom.sources import formats
 from feedloom.sources.exports import Export, load_export
 from feedloom.sources.tables import Tables
@@ -52,7 +52,7 @@ class Module(ABC):
         self.tables = tables
         self.scope = scope
         self.name = self.format.data_type
-        self.export = self.load(scope.where(tables(self.format.table), self.is_wanted))
+        self.export = self.load(scope.attach(tables(self.format.table)).where(self.is_wanted))
 
     @property
     def is_wanted(self) -> str:
@@ -60,7 +60,7 @@ class Module(ABC):
 
     @abstractmethod
     def load(self, raw: DataFrame) -> Export:
-        """Decode and stage the module's records."""
+        """Decode and stage the module's records, from raw lines that have their shop's ``settings``."""
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -70,8 +70,8 @@ class Module(ABC):
         """What it adds to the rows of each product, or of each variant, if another module leads."""
         return None
 
-    def add_shop_data(self, rows: DataFrame) -> DataFrame:
-        """Add what its cells need to know about each row's shop."""
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Add to the stitched rows what else its cells need, such as each row's shop."""
         return rows
 
     def columns(self) -> str:
@@ -109,11 +109,10 @@ class ProductsModule(Module):
         names = [*(needs.fields or DEFAULT_PRODUCT_COLUMNS), *needs.extra_fields]
         names += [name for name, wanted in optional.items() if wanted]
         self._computed = {name: sql for name in names if (sql := feed_field(name))}
-        self._extras = [name for name in names if name not in ID_CELLS | self._computed]
+        self._extras = EXPORTED_FIELDS if set(names) - {*ID_CELLS, *self._computed} else None
         rules = [*self._computed.values(), *([OPTION_CELLS] if needs.variant_names_split_columns else [])]
-        self.catalog = Catalog(
-            raw, fields_read(rules, "product"), fields_read(rules, "variant"), self._extras, audited=True
-        )
+        wanted = fields_read(rules, "product"), fields_read(rules, "variant")
+        self.catalog = Catalog(raw, *wanted, self._extras, audited=True)
         return self.catalog.export
 
     def rows(self) -> DataFrame:
@@ -122,7 +121,8 @@ class ProductsModule(Module):
     def data_by(self, key: list[str]) -> DataFrame:
         return self.catalog.products() if key == PRODUCT_KEY else self.catalog.variants().drop("product_id")
 
-    def add_shop_data(self, rows: DataFrame) -> DataFrame:
+    def complete(self, rows: DataFrame) -> DataFrame:
+        rows = self.catalog.with_indexed_urls(rows)
         if fields_read(self._computed.values(), "shop"):
             rows = shops.with_shop(rows, self.tables("shops"))
         if self.scope.needs.tax_countries:

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from feedloom.catalog.fields import PRODUCT_FIELDS, VARIANT_FIELDS
 from feedloom.catalog.keys import SHOP_KEY
 from feedloom.functions.sql import constants, text_array
 from feedloom.operators.joins import enrich
@@ -15,6 +16,11 @@ from feedloom.workspace import stage
 # The modules by precedence. The first that a request asks for leads: it alone decides which rows the feed has.
 MODULE_PRECEDENCE = ("inventory_item", "products", "meta", "translations", "collections")
 
+_REQUESTED_FIELDS = "concat(settings.fields, settings.extra_fields)"
+_COMPUTED_FIELDS = text_array(["id", "item_group_id", *PRODUCT_FIELDS, *VARIANT_FIELDS])
+# The names that a shop asks for and no rule computes. They are looked up in the exported records.
+EXPORTED_FIELDS = f"array_except({_REQUESTED_FIELDS}, {_COMPUTED_FIELDS})"
+
 
 def comma_separated(*texts: str) -> tuple[str, ...]:
     """The elements of comma-separated options, trimmed, without blanks and repeats."""
@@ -57,6 +63,8 @@ class FeedSettings:
     """The only locale to keep; empty keeps all."""
     dialect: Dialect = CSV
     compressed: bool = False
+    strict: bool = False
+    """Publish nothing for a shop that has a damaged file in any of its modules."""
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.modules) - set(MODULE_PRECEDENCE)):
@@ -82,15 +90,20 @@ class Scope:
 
     @classmethod
     def per_shop(cls, shops: DataFrame) -> Self:
-        """The given shops, each with its own ``settings`` struct."""
+        """The given shops, each with its own ``settings`` struct.
+
+        Shops may ask for any number of different exported fields and tax countries. The plan only depends on whether
+        some shop does, so those names stay on the cluster, and ``needs`` has a ``*`` in their place.
+        """
         shops = stage(shops, "shop_settings")
+        extra_fields = f"concat(array_intersect({_COMPUTED_FIELDS}, {_REQUESTED_FIELDS}), {_star(EXPORTED_FIELDS)})"
         switches = [field.name for field in fields(FeedSettings) if field.type is bool]
-        summary = shops.selectExpr(
+        summary = shops.selectExpr("settings", f"explode_outer({extra_fields}) AS extra_field").selectExpr(
             f"struct({', '.join(f'bool_or(settings.{name}) <=> true AS {name}' for name in switches)}) AS on",
             f"collect_set({lead_module('settings.modules')}) AS leads",
             f"{_union('settings.modules')} AS modules",
-            f"{_union('concat(settings.fields, settings.extra_fields)')} AS extra_fields",
-            f"{_union('settings.tax_countries')} AS tax_countries",
+            "sort_array(collect_set(extra_field)) AS extra_fields",
+            f"{_union(_star('settings.tax_countries'))} AS tax_countries",
         ).first()
         lists = {name: tuple(summary[name]) for name in ("modules", "extra_fields", "tax_countries")}
         return cls(FeedSettings(**lists, **summary.on.asDict()), sorted(summary.leads), shops)
@@ -108,3 +121,7 @@ class Scope:
 
 def _union(names: str) -> str:
     return f"sort_array(array_distinct(flatten(collect_set({names}))))"
+
+
+def _star(names: str) -> str:
+    return f"IF(size({names}) > 0, array('*'), array())"

@@ -66,7 +66,7 @@ def _joined_rows(spark: SparkSession, modules: Sequence[Module], scope: Scope, h
         table = _side_by_side([*(module.data_by(key) for module in others), _found_cells(modules, headers, key)], key)
         if table is not None:
             rows = enrich(rows.drop(*(set(table.columns) - set(key))), table, key)
-    return reduce(lambda so_far, module: module.add_shop_data(so_far), modules, rows)
+    return reduce(lambda so_far, module: module.complete(so_far), modules, rows)
 
 
 def _side_by_side(tables: Iterable[DataFrame | None], key: list[str]) -> DataFrame | None:

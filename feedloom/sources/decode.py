@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from feedloom.functions.gid import gid_id, gid_type
 from feedloom.functions.sql import evaluated_once, literal, literals, lookup, struct
 from feedloom.functions.text import ascii_lower
+from feedloom.functions.trees import named_fields
 from feedloom.sources.formats import PRESENTMENT_PRICE, PUBLICATION, VARIANT, ExportFormat, Kind
 
 type Fields = Mapping[Kind, Sequence[str]]
@@ -37,14 +38,32 @@ def _parse_enclosed(fields: Mapping[str, str]) -> str:
     return f"""from_json(concat('{{"{_SEAL}":[', line_text, ',{{"{_SEAL}":true}}]}}'), '{schema}', {_STRICT_JSON})"""
 
 
-def parse_objects(lines: DataFrame, fields: Mapping[str, str], *, where: str = "true") -> DataFrame:
-    """Add ``record``: the given fields of ``line_text``, or null unless it is one whole JSON object."""
+def parse_objects(
+    lines: DataFrame, fields: Mapping[str, str], *, where: str = "true", whole: str | None = None
+) -> DataFrame:
+    """Add ``record``: the given fields of ``line_text``, or null unless it is one whole JSON object.
+
+    With a condition ``whole``, the lines that meet it are parsed into a VARIANT ``tree`` instead, which holds fields of
+    any name, and their record is taken from that. A line that VARIANT cannot hold, as one that repeats a key, has a
+    record but no tree, so what is asked for never changes which lines are broken.
+    """
     one_item = f"size(parsed.{_SEAL}) = 2 AND get(parsed.{_SEAL}, 1).{_SEAL}"
     # A field of an unexpected type is reported as damage too. It only makes that field null.
     well_formed = f"parsed.damage IS NULL OR {_parse_enclosed({'id': 'STRING'})}.damage IS NULL"
-    parsed = evaluated_once(f"IF({where}, {_parse_enclosed(fields)}, NULL)")
-    record = evaluated_once(f"IF({one_item} AND ({well_formed}), get(parsed.{_SEAL}, 0), NULL)")
-    return lines.selectExpr("*", f"{parsed} AS parsed").selectExpr(*lines.columns, f"{record} AS record")
+    record = f"IF({one_item} AND ({well_formed}), get(parsed.{_SEAL}, 0), NULL)"
+    if whole:
+        lines, where = _with_trees(lines, f"({where}) AND ({whole})"), f"({where}) AND tree IS NULL"
+        record = f"IF(tree IS NULL, {record}, try_cast(tree AS {_struct_type({**fields, _SEAL: 'BOOLEAN'})}))"
+    parsed = lines.selectExpr("*", evaluated_once(f"IF({where}, {_parse_enclosed(fields)}, NULL)") + " AS parsed")
+    return parsed.selectExpr(*lines.columns, f"{evaluated_once(record)} AS record")
+
+
+def _with_trees(lines: DataFrame, where: str) -> DataFrame:
+    """This parser too ignores whatever follows the first value, so the line is again enclosed in a list."""
+    enclosed = f"""try_parse_json(concat('[', line_text, ',"{_SEAL}"]'))"""
+    parsed = evaluated_once(rf"IF({where} AND line_text RLIKE r'^\s*\{{', {enclosed}, NULL)")
+    tree = f"IF(try_variant_get(parsed, '$[1]', 'STRING') = '{_SEAL}', variant_get(parsed, '$[0]'), NULL)"
+    return lines.selectExpr("*", f"{parsed} AS parsed").selectExpr(*lines.columns, f"{evaluated_once(tree)} AS tree")
 
 
 def may_be_of_kind(kinds: Collection[Kind]) -> str:
@@ -61,16 +80,23 @@ def may_be_of_kind(kinds: Collection[Kind]) -> str:
     patterns = [names("id", sorted(kind.name for kind in kinds))]
     if PRESENTMENT_PRICE in kinds:
         patterns.append(names("__parentId", [VARIANT.name]))
+    if PUBLICATION in kinds:
+        patterns.append(r'"publication"\s*:')
     return " OR ".join([*(f"line_text RLIKE r'{pattern}'" for pattern in patterns), r"contains(line_text, r'\u')"])
 
 
-def decode(lines: DataFrame, export: ExportFormat, fields: Fields, extras: Sequence[str] = ()) -> DataFrame:
+def decode(lines: DataFrame, export: ExportFormat, fields: Fields, *, with_trees: bool = False) -> DataFrame:
     """Decode the wanted ``fields`` of each kind, keeping all input columns.
 
     Adds ``line_bytes``; ``reason``, why the line is broken; ``kind``, null for a broken line; ``record_id``;
-    ``parent_gid``; and for each kind with wanted fields a struct that is null on other lines. ``extras`` names
-    further fields of products and variants, which need no schema and come as a text map ``extras``.
+    ``parent_gid``; and for each kind with wanted fields a struct that is null on other lines. On request it also
+    adds the whole line as a VARIANT ``tree``.
+
+    If the lines have a column ``extra_names``, the fields of products and variants that it lists need no schema, and
+    come as a text map ``extras`` in their struct. Either way a sound line is parsed once.
     """
+    has_extras = "extra_names" in lines.columns
+    whole = "true" if with_trees else "size(extra_names) > 0" if has_extras else None
     fits = f"line_bytes <= {export.max_line_bytes}"
     anonymous_kinds = PUBLICATION in export.kinds
     own_gid = "nullif(record.id, '')"
@@ -94,7 +120,7 @@ def decode(lines: DataFrame, export: ExportFormat, fields: Fields, extras: Seque
 
     sized = lines.selectExpr("*", "CAST(octet_length(line_text) AS BIGINT) AS line_bytes")
     return (
-        parse_objects(sized, _shared_schema(export, fields), where=fits)
+        parse_objects(sized, _shared_schema(export, fields), where=fits, whole=whole)
         .selectExpr("*", f"{evaluated_once(gid_type(deciding_gid))} AS gid_type")
         .selectExpr("*", f"{evaluated_once(kind)} AS kind")
         .selectExpr(
@@ -104,7 +130,8 @@ def decode(lines: DataFrame, export: ExportFormat, fields: Fields, extras: Seque
             "kind",
             f"{gid_id(record_gid)} AS record_id",
             "record.__parentId AS parent_gid",
-            *_payloads(export, fields, extras),
+            *_payloads(export, fields, has_extras),
+            *(["tree"] if with_trees else []),
         )
     )
 
@@ -127,13 +154,12 @@ def _shared_schema(export: ExportFormat, fields: Fields) -> dict[str, str]:
     return schema
 
 
-def _payloads(export: ExportFormat, fields: Fields, extras: Sequence[str]) -> list[str]:
-    every_field = "from_json(line_text, 'MAP<STRING, STRING>')"
+def _payloads(export: ExportFormat, fields: Fields, has_extras: bool) -> list[str]:
     payloads = []
     for kind, names in fields.items():
         values = {name: f"record.{name}" for name in names}
-        if extras and kind in export.nesting:
-            values["extras"] = f"map_filter({every_field}, (name, value) -> name IN ({literals(extras)}))"
+        if has_extras and kind in export.nesting:
+            values["extras"] = named_fields("tree", "extra_names")
         if not values:
             continue
         payload = struct(**values)

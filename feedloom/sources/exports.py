@@ -35,6 +35,14 @@ class ChildList:
         return ordered_list(self.item, ["line_no"], where=f"kind = '{self.kind.name}' AND {self.where}")
 
 
+class FirstChild(ChildList):
+    """Just the first item of such a list, or null, found without gathering the others."""
+
+    @property
+    def aggregate(self) -> str:
+        return f"min_by({self.item}, IF(kind = '{self.kind.name}' AND {self.where}, line_no, NULL))"
+
+
 @dataclass(frozen=True)
 class Export:
     """The lines of one export, each once.
@@ -110,14 +118,14 @@ def load_export(
     fields: Fields,
     *,
     audited: bool = False,
-    extras: Sequence[str] = (),
+    extras: str | None = None,
     keep: Sequence[str] = (),
 ) -> Export:
     """Decode raw lines into a staged table of their own and attach children to their owners.
 
     ``fields`` names the kinds that the caller reads, and their fields. Lines of other kinds are not even parsed,
-    unless the export is ``audited``: then it accounts for every line, broken ones included. ``keep`` lists further
-    select-list items over the decoded lines.
+    unless the export is ``audited``: then it accounts for every line, broken ones included. ``extras`` is SQL over a
+    raw line for the names of further fields, and ``keep`` lists further select-list items over the decoded lines.
     """
     owners = [owner for kind in fields for owner in kind.owners]
     decoded = decode_in_blocks(raw, export, fields, None if audited else {*fields, *owners, *export.nesting}, extras)
@@ -135,23 +143,26 @@ def load_export(
 
 
 def decode_in_blocks(
-    raw: DataFrame, export: ExportFormat, fields: Fields, kinds: Collection[Kind] | None, extras: Sequence[str] = ()
+    raw: DataFrame, export: ExportFormat, fields: Fields, kinds: Collection[Kind] | None, extras: str | None = None
 ) -> DataFrame:
     """The decoded lines of the given ``kinds``, or all lines, with the ``block`` of their file that they lie in.
 
     Lines are normally decoded where they are read, so that only the wanted fields are shuffled. An input with
     too few splits to occupy the executors takes the shuffle into blocks first instead, and is decoded after it.
     """
-    lines = with_block(raw.select(*LINE, "line_text"))
+    lines = with_block(raw.selectExpr(*LINE, "line_text", *([f"{extras} AS extra_names"] if extras else [])))
     if kinds is not None:
         lines = lines.where(may_be_of_kind(kinds))
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if split_count(raw) * 2 <= cores:
-        lines = lines.repartition(cores, *FILE, "block")
-    decoded = decode(lines, export, fields, extras)
+    decoded = decode(spread_blocks(lines, split_count(raw)), export, fields)
     return decoded if kinds is None else decoded.where(is_of_kind(kinds))
 
 
+def spread_blocks(lines: DataFrame, splits: int) -> DataFrame:
+    """Deal ``lines`` to the cores by their block, if they are read in so few ``splits`` that most would be idle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, *FILE, "block") if splits * 2 <= cores else lines
+
+
 def is_of_kind(kinds: Iterable[Kind]) -> str:
     return f"kind IN ({literals(sorted(kind.name for kind in kinds))})"
 

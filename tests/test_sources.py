@@ -6,14 +6,17 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom import tuning
 from feedloom.jobs.audits import file_verdicts, line_attribution, line_quarantine
 from feedloom.jobs.feeds import full_catalog_feed, product_feed
+from feedloom.jobs.profiles import export_field_profile
 from feedloom.sinks.store import Store
 from feedloom.sources.decode import decode
-from feedloom.sources.formats import CATALOG_FORMATS, INVENTORY, PRODUCTS
+from feedloom.sources.formats import CATALOG_FORMATS, INVENTORY, PRODUCT, PRODUCTS, VARIANT
 from feedloom.sources.tables import read_table
+from tests.meter import metered
 from tests.support import bag, expected, export_file, gid, presentment, product, record, variant
 
 # The damaged lines are made up for the test.
@@ -34,12 +37,47 @@ ROUTES = [
 ]
 
 
-def test_lines_are_routed_to_a_kind_or_a_reason(spark, make_data):
+@pytest.mark.parametrize("with_trees", [False, True])
+def test_lines_are_routed_to_a_kind_or_a_reason(spark, make_data, with_trees):
     raw = read_table(spark, make_data(product_lines=export_file(*(line for line, _ in ROUTES))), "product_lines")
-    routed = decode(raw, PRODUCTS, {}).orderBy("line_no").collect()
+    routed = decode(raw, PRODUCTS, {}, with_trees=with_trees).orderBy("line_no").collect()
     assert [row.kind or row.reason for row in routed] == [route for _, route in ROUTES]
 
 
+def test_records_taken_from_trees_equal_those_parsed_by_schema(spark, messy_dir):
+    raw = read_table(spark, messy_dir, "product_lines")
+    fields = {kind: list(kind.fields) for kind in PRODUCTS.kinds}
+    assert bag(decode(raw, PRODUCTS, fields, with_trees=True).drop("tree")) == bag(decode(raw, PRODUCTS, fields))
+
+
+def test_extra_fields_of_any_name_and_type_come_as_text(spark, make_data):
+    fields = {"a.b": "dotted", "it's \"odd\"?": True, "size": 100.5, "grams": 2000, "seo": {"title": [1]}, "no": None}
+    # The second line repeats a key on purpose.
+    lines = export_file(product(1, unasked="x", **fields), json.dumps(variant(2, size=1)).replace("{", '{"size": 0, '))
+    raw = read_table(spark, make_data(product_lines=lines), "product_lines")
+    decoded = decode(raw.withColumn("extra_names", F.lit([*fields, "absent"])), PRODUCTS, {PRODUCT: [], VARIANT: []})
+    first, second = decoded.orderBy("line_no").collect()
+    texts = ["dotted", "true", "100.5", "2000", '{"title":[1]}', None]
+    assert first.product.extras == dict(zip(fields, texts, strict=True))
+    assert (second.kind, second.record_id, second.variant.extras) == ("ProductVariant", 2, None)
+
+
+def test_the_field_profile_by_hand(spark, make_data):
+    nested = product(1, a={"b": "", "none": None}, rows=[[1, "[2]"], [], {"ok": False}], **{"a.b": 2.5e300})
+    lines = export_file(nested, record("Video", 1, unseen=1)) * 2 + export_file(product(1), shop_id=2, file_id=2)
+    profile = export_field_profile(spark, make_data(product_lines=lines)).drop("source_table", "kind")
+    assert sorted(profile.collect()) == [
+        (1, "a.b", 1, 1, 1, 1, 0, 1),
+        (1, "id", 1, 1, 1, 0, 0, 0),
+        (1, "rows[].ok", 1, 1, 0, 0, 1, 0),
+        (1, "rows[][]", 1, 1, 1, 1, 0, 0),
+        (2, "a.b", 1, 0, 0, 0, 0, 0),
+        (2, "id", 1, 1, 1, 0, 0, 0),
+        (2, "rows[].ok", 1, 0, 0, 0, 0, 0),
+        (2, "rows[][]", 1, 0, 0, 0, 0, 0),
+    ]
+
+
 def test_the_length_limit_counts_bytes(spark, make_data):
     def line_of(size: int) -> str:
         frame = json.dumps(variant(1, note="é" * 1000 + "@"), ensure_ascii=False)
@@ -114,6 +152,20 @@ def test_line_numbers_survive_splits_parts_and_gzip(splitting, tmp_path):
     assert sorted(rows.collect()) == [(5, "CA", file, *line) for file in (1, 2) for line in enumerate(lines, 1)]
 
 
+@pytest.mark.parametrize(("name", "is_copied"), [("export.jsonl", False), ("export.jsonl.gz", True)])
+def test_text_is_read_where_it_lies_unless_it_is_large_gzip(splitting, tmp_path, name, is_copied):
+    splitting.conf.set(tuning.INFLATED_BYTES, "50000")
+    lines = [f"line {number}" for number in range(1, 10_001)]
+    for shop_id in (1, 2):
+        download(tmp_path / "product_lines" / f"shop_id={shop_id}" / "file_id=1", name, "\n".join(lines))
+    with metered(splitting) as work:
+        rows = read_table(splitting, str(tmp_path), "product_lines")
+        # Either of these would make Spark cut a plain scan into other tasks.
+        splitting.conf.set("spark.sql.files.maxPartitionBytes", "7k")
+        assert sorted(rows.where("shop_id = 2").select("line_no", "line_text").collect()) == list(enumerate(lines, 1))
+    assert work.totals["rows_shuffled"] < 100 and (work.totals["rows_written"] > 100) == is_copied
+
+
 def test_reading_one_shop_opens_no_file_of_another(spark, tmp_path):
     folder = tmp_path / "product_lines"
     download(folder / "shop_id=1" / "file_id=1", "export.jsonl", "{}")
