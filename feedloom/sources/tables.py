@@ -56,13 +56,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, shop_id: int | Non
     An export may instead lie in the folder ``<data_dir>/<name>`` as the JSON-lines files that were downloaded,
     plain or gzip. Both forms give the same columns, so every job takes either.
     """
-    path = f"{data_dir}/{name}"
-    if name.endswith("_lines") and SharedPath(spark, path).exists():
+    path = _path_of(spark, data_dir, name)
+    if not path.endswith(".parquet"):
         return read_export_files(spark, path, by_country=name == "price_lines", shop_id=shop_id)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return rows if shop_id is None else rows.where(rows["shop_id"] == shop_id)
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever a file of the table comes, goes or is written again. No file is opened for it."""
+    files = spark.read.load(_path_of(spark, data_dir, name), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+def _path_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder = f"{data_dir}/{name}"
+    return folder if name.endswith("_lines") and SharedPath(spark, folder).exists() else f"{folder}.parquet"
+
+
 def tables_in(spark: SparkSession, data_dir: str, shop_id: int | None = None) -> Tables:
     """The tables of a data folder for one job. Each is opened once, however many of its steps ask for it."""
     return cache(partial(read_table, spark, data_dir, shop_id=shop_id))
