@@ -16,16 +16,10 @@ from feedloom.sinks.store import Store
 from feedloom.sources import formats
 from feedloom.sources.decode import UNKNOWN
 from feedloom.sources.exports import FILE, LINE, Export, is_of_kind, load_export
-from feedloom.sources.line_sets import line_bitmaps
 from feedloom.sources.tables import Tables, read_table, tables_in
+from feedloom.sources.verdicts import completeness, soundness
 from feedloom.workspace import concurrently, frees_stages
 
-# The kinds whose orphans a strict load refuses. Other orphans are dropped without complaint.
-FATAL_ORPHANS = {
-    formats.PRODUCTS: (formats.VARIANT, formats.MEDIUM, formats.PUBLICATION),
-    formats.METAFIELDS: (formats.VARIANT, formats.METAFIELD),
-}
-
 
 def _read_export(spark: SparkSession, data_dir: str, export: formats.ExportFormat, keep: Sequence[str] = ()) -> Export:
     return load_export(read_table(spark, data_dir, export.table), export, {}, audited=True, keep=keep)
@@ -100,47 +94,16 @@ def accepted_lines(tables: Tables, verdicts: DataFrame, name: str) -> DataFrame:
 def judge_files(spark: SparkSession, tables: Tables, wanted: Sequence[formats.ExportFormat]) -> DataFrame:
     """Each file's counts of lines and faults, whether it is ``accepted``, and its first fault."""
     loads = [partial(load_export, tables(export.table), export, {}, audited=True) for export in wanted]
-    exports = concurrently(spark, loads)
-
-    def faults(export: Export) -> DataFrame:
-        fatal_orphan = " OR ".join(f"kind = '{kind.name}'" for kind in FATAL_ORPHANS.get(export.format, ()))
-        fault = f"IF(reason != 'orphan' OR {fatal_orphan or 'false'}, reason, NULL) AS fault"
-        return export.lines.selectExpr(_source(export), *LINE, fault)
-
-    files = union_all(map(faults, exports)).groupBy("source_table", *FILE)
-    return files.agg(
-        *exprs(
-            "count(*) AS line_count",
-            "count(fault) AS fault_count",
-            "count(fault) = 0 AS accepted",
-            "min(line_no) FILTER (WHERE fault IS NOT NULL) AS first_fault_line",
-            "min_by(fault, line_no) FILTER (WHERE fault IS NOT NULL) AS first_reason",
-        )
-    )
+    return soundness(spark, concurrently(spark, loads))
 
 
 def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's line count against the one the platform reported, so that a cut file shrinks no feed."""
-    file = ["shop_id", "data_type", "file_id"]
     lines = union_all(
         read_table(spark, data_dir, export.table).selectExpr(*LINE, f"'{export.data_type}' AS data_type")
         for export in (*formats.CATALOG_FORMATS, formats.PRICES)
     )
-    found = line_bitmaps(lines, file).groupBy(*file).agg(*exprs("sum(bit_count(bitmap)) AS lines_found"))
-    completion = "min_by(struct(object_count), polled_at) FILTER (WHERE status = 'COMPLETED') AS completion"
-    reported = read_table(spark, data_dir, "export_polls").groupBy(*file).agg(*exprs(completion))
-    return found.join(reported, file, "full").selectExpr(
-        *file,
-        "coalesce(lines_found, 0) AS lines_found",
-        "completion.object_count AS lines_reported",
-        """CASE
-            WHEN completion IS NULL THEN 'not_completed'
-            WHEN lines_found IS NULL THEN 'missing'
-            WHEN completion.object_count IS NULL THEN 'unreported'
-            WHEN lines_found < completion.object_count THEN 'short'
-            WHEN lines_found > completion.object_count THEN 'long'
-            ELSE 'complete' END AS verdict""",
-    )
+    return completeness(lines, read_table(spark, data_dir, "export_polls"))
 
 
 def pull_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.catalog.keys import PRODUCT_KEY, SHOP_KEY
-from feedloom.catalog.products import read_catalog
-from feedloom.functions.numbers import whole_number
-from feedloom.functions.sql import exprs, or_no_items
-from feedloom.functions.text import comma_list, or_empty
+from feedloom.functions.text import or_empty
 from feedloom.jobs.feeds import PRODUCT_FEED_COLUMNS
 from feedloom.jobs.planning import summarise_shops
 from feedloom.operators.joins import enrich, matching
@@ -18,6 +16,7 @@ from feedloom.plans import dispatch, requests
 from feedloom.plans.export import write_export
 from feedloom.plans.filters import select_products
 from feedloom.plans.settings import FeedSettings, Scope, lead_module
+from feedloom.plans.strictness import STRICT_OUTCOMES
 from feedloom.sinks.feeds import FEED_INDEX
 from feedloom.sinks.statistics import MODULE_STATISTICS
 from feedloom.sinks.store import Store
@@ -43,13 +42,36 @@ def requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     All shops are served by the same Spark jobs, whatever their modules, switches and dialects. A request whose
     feed is in ``out_dir`` already is not served again, so a restart only finishes what is missing. Shops whose
-    advertising ids lack a country are served all the same, and reported in ``shops_without_country``.
+    advertising ids lack a country are served all the same, and reported in ``shops_without_country``. A request
+    that asks for a strict export and is aborted has no ``row_count``.
     """
     store = Store(spark, out_dir)
-    served = _serve_latest(store, tables_in(spark, data_dir)).join(FEED_INDEX.read(store), _REQUEST_KEY)
+    served = _serve_latest(store, tables_in(spark, data_dir)).join(FEED_INDEX.read(store), _REQUEST_KEY, "left")
     return served.selectExpr(*_REQUEST_KEY, *_MODULE_COLUMNS, "row_count")
 
 
+@frees_stages
+def strict_requested_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the :func:`requested_exports` all or nothing, whether or not they ask for that.
+
+    A damaged file in any requested module aborts its shop's export, and leaves the shop's earlier feed in place.
+    Returns each request's outcome, with the first fault in the first of its modules that has one. The stored
+    ``strict_outcomes`` also have an error code and a message, and ``damaged_files`` lists every refused file.
+    """
+    store = Store(spark, out_dir)
+    due = _serve_latest(store, tables_in(spark, data_dir), strict=True)
+    judged = due.join(STRICT_OUTCOMES.read(store), _REQUEST_KEY)
+    return judged.join(FEED_INDEX.read(store), _REQUEST_KEY, "left").selectExpr(
+        *_REQUEST_KEY,
+        "array_join(settings.modules, ',') AS modules",
+        "outcome",
+        "file_count",
+        "refused_files",
+        "IF(outcome = 'exported', row_count, NULL) AS row_count",
+        *(f"fault_{detail}" for detail in ("module", "file_id", "line_no", "reason")),
+    )
+
+
 @frees_stages
 def requested_feed_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve the :func:`requested_exports`, and list the columns of each feed as it was written."""
@@ -71,8 +93,9 @@ def export_module_statistics(spark: SparkSession, data_dir: str, out_dir: str |
 def request_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request for the shop that it names: refuse it, give that shop's summary, or export its feed.
 
-    Of a shop's requests for a feed the latest is ``exported`` and the others are ``superseded``. Publishes the feeds,
-    ``refused_requests`` and ``listed_shops``, and logs every request in ``<out_dir>/access_log``.
+    Of a shop's requests for a feed the latest is ``exported``, or ``aborted`` if it is strict and meets damage, and
+    the others are ``superseded``. Publishes the feeds, ``refused_requests`` and ``listed_shops``, and logs every
+    request in ``<out_dir>/access_log``.
     """
     store, tables = Store(spark, out_dir), tables_in(spark, data_dir)
     dispatch.log_requests(tables("export_requests"), f"{store.folder}/{dispatch.ACCESS_LOG}")
@@ -85,22 +108,25 @@ def request_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     summaries = summarise_shops(lambda name: matching(tables(name), listing))
     _serve(store, tables, due, refused_requests=dispatch.refusals(judged), listed_shops=summaries)
 
-    written = due.join(FEED_INDEX.read(store), _REQUEST_KEY).select("request_id", "row_count")
+    written = due.join(FEED_INDEX.read(store), _REQUEST_KEY, "left").selectExpr(
+        "request_id", "row_count", "IF(row_count IS NULL, 'aborted', 'exported') AS ending"
+    )
     sizes = store.latest("listed_shops").select("shop_id", "product_count")
     return enrich(judged.join(written, "request_id", "left"), sizes, SHOP_KEY).selectExpr(
         "request_id",
         "shop_id AS named_shop_id",
-        "IF(outcome = 'exported' AND row_count IS NULL, 'superseded', outcome) AS outcome",
+        "IF(outcome = 'exported', coalesce(ending, 'superseded'), outcome) AS outcome",
         "IF(outcome = 'listed', product_count, NULL) AS product_count",
         "row_count",
     )
 
 
-def _serve_latest(store: Store, tables: Tables) -> DataFrame:
+def _serve_latest(store: Store, tables: Tables, *, strict: bool = False) -> DataFrame:
     """Serve each shop's latest valid request for a feed, and return those requests with their settings."""
     checked = requests.with_errors(tables("export_requests"))
-    latest = requests.latest_per_shop(checked.where(_ASKS_FOR_FEED))
-    due = stage(requests.with_settings(latest).select(*_REQUEST_KEY, "settings"), "due_requests")
+    latest = requests.with_settings(requests.latest_per_shop(checked.where(_ASKS_FOR_FEED)))
+    settings = F.col("settings").withField("strict", F.expr(f"settings.strict OR {strict}"))
+    due = stage(latest.select(*_REQUEST_KEY, settings.alias("settings")), "due_requests")
     advertising = due.where("settings.use_gmc_transition_id").select(*_REQUEST_KEY)
     lacking = unknown_rows(advertising, tables("shops").where("country_code != ''"), SHOP_KEY)
     _serve(store, tables, due, refused_requests=requests.refusals(checked).distinct(), shops_without_country=lacking)
@@ -109,7 +135,10 @@ def _serve_latest(store: Store, tables: Tables) -> DataFrame:
 
 def _serve(store: Store, tables: Tables, due: DataFrame, **reports: DataFrame) -> None:
     """Publish the feeds of the ``due`` requests that have none yet, together with ``reports``."""
-    pending = Scope.per_shop(unknown_rows(due, FEED_INDEX.read(store), _REQUEST_KEY))
+    served = FEED_INDEX.read(store).selectExpr(*_REQUEST_KEY, "false AS strict")
+    passed = STRICT_OUTCOMES.read(store).where("outcome = 'exported'").selectExpr(*_REQUEST_KEY, "true AS strict")
+    unserved = unknown_rows(due.select("*", "settings.strict"), served.union(passed), served.columns)
+    pending = Scope.per_shop(unserved.drop("strict"))
     with store.publish("requested_feeds") as release:
         writes = [partial(release.write, name, rows, restates=True) for name, rows in reports.items()]
         concurrently(store.spark, [partial(write_export, release, tables, pending), *writes])
@@ -185,22 +214,3 @@ def filtered_product_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
     with Store(spark, out_dir).publish("feeds") as release:
         run = write_export(release, tables, Scope.everyone(FeedSettings()), _filtered_products(tables))
     return run.select(*PRODUCT_FEED_COLUMNS)
-
-
-def requested_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all requests for particular product ids at once: each product's title and its variants in order."""
-    elements = comma_list(requests.value_of("ids", "product_filters"))
-    numbers = f"array_compact(transform({elements}, element -> {whole_number('element')}))"
-    asked = _read_requests(spark, data_dir).selectExpr(*_REQUEST_KEY, f"explode({numbers}) AS product_id")
-
-    catalog = read_catalog(spark, data_dir, product=["title"])
-    variants = matching(catalog.variants(), asked.select(*PRODUCT_KEY))
-    variant_lists = variants.groupBy(*PRODUCT_KEY).agg(*exprs("sort_array(collect_list(variant_id)) AS ids"))
-    answers = catalog.products().join(variant_lists, PRODUCT_KEY, "left")
-    return enrich(asked.distinct(), answers, PRODUCT_KEY).selectExpr(
-        "request_id",
-        "product_id",
-        "product IS NOT NULL AS found",
-        "product.title",
-        f"{or_no_items('ids')} AS variant_ids",
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.collections import LIST_COLUMNS, META_COLUMNS
 from feedloom.catalog.keys import SHOP_KEY
-from feedloom.functions.sql import constants, exprs, literal, lookup
+from feedloom.functions.sql import constants, exprs
 from feedloom.jobs.audits import accepted_lines, judge_files
 from feedloom.jobs.feeds import PRODUCT_FEED_COLUMNS
 from feedloom.operators.joins import enrich
@@ -13,6 +13,7 @@ from feedloom.plans.settings import FeedSettings, Scope
 from feedloom.sinks.store import Store
 from feedloom.sources.formats import COLLECTIONS, METAFIELDS, PRODUCTS
 from feedloom.sources.tables import tables_in
+from feedloom.sources.verdicts import MODULE_OF_FILE
 from feedloom.workspace import frees_stages, stage
 
 _FORMATS = (PRODUCTS, COLLECTIONS, METAFIELDS)
@@ -27,8 +28,7 @@ def strict_catalog_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     tables = tables_in(spark, data_dir)
     settings = FeedSettings(modules=tuple(export.data_type for export in _FORMATS), with_collection_meta=True)
-    module = lookup("source_table", {export.table: literal(export.data_type) for export in _FORMATS})
-    verdicts = stage(judge_files(spark, tables, _FORMATS).selectExpr("*", f"{module} AS module"), "file_verdicts")
+    verdicts = stage(judge_files(spark, tables, _FORMATS).selectExpr("*", f"{MODULE_OF_FILE} AS module"), "verdicts")
     per_module = exprs(
         "count_if(accepted) AS accepted_files",
         "count_if(NOT accepted) AS refused_files",

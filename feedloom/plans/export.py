@@ -9,6 +9,7 @@ from feedloom.operators.keyed import empty_table, union_all
 from feedloom.plans.modules import MODULES, Module
 from feedloom.plans.settings import FeedSettings, Scope
 from feedloom.plans.stitch import stitch
+from feedloom.plans.strictness import undamaged_shops
 from feedloom.sinks.feeds import Feeds
 from feedloom.sinks.quarantine import write_quarantine
 from feedloom.sinks.statistics import MODULE_STATISTICS, count_lines
@@ -32,11 +33,18 @@ class FeedRun:
 
 
 def write_export(
-    release: Release, tables: Tables, scope: Scope, products: DataFrame | None = None, *, numbered: bool = False
+    release: Release,
+    tables: Tables,
+    scope: Scope,
+    products: DataFrame | None = None,
+    *,
+    numbered: bool = False,
+    also_read: DataFrame | None = None,
 ) -> FeedRun:
     """Add the feeds of ``scope`` to ``release``, with each module's counts and a quarantine of the unusable lines.
 
-    With ``products``, the feeds hold only the rows of those. A shop that was read and gets no feed loses its old one.
+    With ``products``, the feeds hold only the rows of those. A shop that has lines, or is among ``also_read``, and gets
+    no feed loses its old one; a shop whose strict export is aborted keeps it.
     A ``numbered`` export also hands back the text and number of every record.
     """
     spark = release.store.spark
@@ -45,8 +53,12 @@ def write_export(
     exports = [module.export for module in modules]
     shops = scope.shops
     if shops is None:
-        read = [empty_table(spark, "shop_id BIGINT"), *(export.raw.select("shop_id") for export in exports)]
-        shops = scope.attach(union_all(read).distinct())
+        without_lines = empty_table(spark, "shop_id BIGINT") if also_read is None else also_read
+        read = union_all([without_lines, *(export.lines.select("shop_id") for export in exports)])
+        shops = scope.attach(read.distinct())
+    if scope.needs.strict:
+        shops = undamaged_shops(release, shops, exports)
+        scope = Scope(scope.needs, scope.leads, shops)
 
     def write_files() -> FeedRun:
         feeds = stitch(spark, modules, scope, products)

@@ -31,6 +31,7 @@ FEED_SWITCHES = (
     "use_gmc_transition_id",
     "use_metafield_namespaces",
 )
+STRICT_SWITCH = "strict_export"
 DIALECT_OPTIONS = {
     "delimiter": "delimiter",
     "enclosure": "enclosure",
@@ -144,6 +145,7 @@ def with_settings(requests: DataFrame) -> DataFrame:
         translations_locale=or_empty(value_of("translations_locale")),
         dialect=constants(CSV, **dialect),
         compressed=f"coalesce({is_on('output_compressed')}, false)",
+        strict=_switch(STRICT_SWITCH),
     )
     return requests.selectExpr("*", f"{settings} AS settings")
 

@@ -12,6 +12,7 @@ from feedloom.plans import dispatch, requests
 from feedloom.plans.export import FeedRun, write_export
 from feedloom.plans.filters import select_products
 from feedloom.plans.settings import Scope
+from feedloom.plans.strictness import STRICT_OUTCOMES
 from feedloom.sinks.store import Store
 from feedloom.sources.tables import SCHEMAS, Tables, read_table, tables_in
 
@@ -30,14 +31,17 @@ class Request:
     """A request of the form ``{"connection_info": {...}, "file_info": {...}}``.
 
     Among the options, ``product_filters`` and ``meta_filters`` are lists of ``{"filter": ..., "value": ...}``, or
-    the same as JSON text. Its id is the time at which it came, in microseconds.
+    the same as JSON text. Its id is the time at which it came, in microseconds. A ``strict`` one has its switch
+    ``strict_export`` on, whatever the text says.
     """
 
-    def __init__(self, spark: SparkSession, text: str):
+    def __init__(self, spark: SparkSession, text: str, *, strict: bool = False):
         try:
             self._row = _as_table_row(json.loads(text))
         except (ValueError, TypeError, AttributeError):
             raise InvalidRequest("invalid_json", "the request is not a JSON object of the expected form") from None
+        if strict:
+            self._row["connection_info"].append({"name": requests.STRICT_SWITCH, "value": "true"})
         self._spark, self._id = spark, time.time_ns() // 1000
 
     def admit(self, data_dir: str, store: Store, *, all_shops: bool = False) -> Tables:
@@ -66,6 +70,11 @@ class Request:
         with store.publish("feeds") as release:
             return write_export(release, tables, scope, selected)
 
+    def aborts(self, store: Store) -> DataFrame:
+        """The ``error_code`` and ``message`` for each shop whose strict export this request could not publish."""
+        outcomes = STRICT_OUTCOMES.read(store).where(f"request_id = {self._id} AND outcome = 'aborted'")
+        return outcomes.select("shop_id", "error_code", "message")
+
     def _for_shops(self, shops: DataFrame) -> DataFrame:
         row = F.from_json(F.lit(json.dumps(self._row | {"request_id": self._id})), SCHEMAS["export_requests"])
         row = row.dropFields("shop_id").withField("requested_at", F.timestamp_micros(F.lit(self._id)))
