@@ -9,7 +9,7 @@ import string
 from functools import cache
 from pathlib import Path
 
-# Shorthands, written as ``@name`` in the statements.
+# Shorthands, written as ``@name`` in the statements. The name of a statement stands for its complete query.
 _TERMS = {
     "ascii_case": f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'",
     "gid": r"'^gid://platform/([A-Za-z0-9_]+)/([1-9][0-9]{0,17})(\?|$)'",
@@ -36,4 +36,4 @@ def expected_sql(name: str) -> str:
     """One complete query for the job ``name``, over views that are named like the input tables."""
     parts = [f"{used} AS MATERIALIZED (\n{_statements()[used]})" for used in (*_used_by(name), name)]
     query = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
-    return re.sub(r"@(\w+)", lambda term: _TERMS[term[1]], query)
+    return re.sub(r"@(\w+)", lambda term: _TERMS.get(term[1]) or expected_sql(term[1]), query)

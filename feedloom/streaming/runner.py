@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.files import SharedPath
 from feedloom.operators.joins import matching
-from feedloom.sinks.store import Store
+from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import Table
 from feedloom.sources.tables import SCHEMAS, read_table
 from feedloom.tuning import split_count
@@ -37,58 +37,73 @@ class StreamJob:
     loads: Callable[[DataFrame, Store], Loads]
 
     def start(self, store: Store, folder: str, *, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files arriving in ``folder``: every ``interval``, or else until all are read.
+        """Follow the Parquet files arriving in ``folder``: every ``interval``, or else until all are read."""
 
-        The checkpoint lies in the store, so starting again with the same store resumes. Each batch is one release,
-        and a batch that Spark repeats after a stop is recognised by its release and skipped.
-        """
+        def load_batch(batch: DataFrame, release: Release) -> None:
+            concurrently(store.spark, [partial(table.load, release, rows) for table, rows in self.loads(batch, store)])
 
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch-{batch_id}"
-            if store.has_release(label):
-                return
-            with short_lived_stages(), store.publish(label) as release:
-                writes = [partial(table.load, release, rows) for table, rows in self.loads(batch, store)]
-                concurrently(store.spark, writes)
-
-        reader = store.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            reader.parquet(folder)
-            .writeStream.option("checkpointLocation", f"{store.folder}/checkpoint")
-            .foreachBatch(apply_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        return publish_batches(store, arrivals(store.spark, self.source, folder, files_per_batch), load_batch, interval)
 
     def replay(self, spark: SparkSession, data_dir: str, out_dir: str | None, batches: int) -> Store:
-        """Backfill a store by streaming the whole stored input through the job, in its order of arrival.
-
-        Rows are cut into files once per store. So a replay that was stopped resumes with the same batches, and a
-        later one streams just the rows that the input has gained.
-        """
+        """Backfill a store by streaming the whole stored input through the job, in its order of arrival."""
         store = Store(spark, out_dir)
-        folder, rows = f"{store.folder}/{REPLAY}", read_table(spark, data_dir, self.source)
-        if not _files_in(spark, folder):
-            self._cut_into_files(rows, folder, batches)
-        else:
-            replayed = spark.read.schema(rows.schema).parquet(folder).selectExpr(_FINGERPRINT)
-            gained = stage(rows.selectExpr(_FINGERPRINT).subtract(replayed), "gained_rows")
-            if not gained.isEmpty():
-                new_rows = matching(rows.selectExpr("*", _FINGERPRINT), gained).drop("fingerprint")
-                self._cut_into_files(new_rows, folder, batches)
-        self.start(store, folder, files_per_batch=max(1, len(_files_in(spark, folder)) // batches)).awaitTermination()
+        folder = f"{store.folder}/{REPLAY}"
+        files_per_batch = prepare_replay(read_table(spark, data_dir, self.source), self.arrival, folder, batches)
+        self.start(store, folder, files_per_batch=files_per_batch).awaitTermination()
         return store
 
-    def _cut_into_files(self, rows: DataFrame, folder: str, batches: int) -> None:
-        spark = rows.sparkSession
-        earlier, splits = set(_files_in(spark, folder)), max(1, split_count(rows))
-        # The leading columns identify a row and break ties, since a whole download arrives at one instant.
-        rows.repartitionByRange(batches * splits, self.arrival, *rows.columns[:2]).write.mode("append").parquet(folder)
-        # A file stream takes the oldest files first.
-        now = time.time_ns() // 1_000_000
-        for age, path in enumerate(path for path in reversed(_files_in(spark, folder)) if path not in earlier):
-            SharedPath(spark, path).set_modified(now - age)
+
+def arrivals(spark: SparkSession, source: str, folder: str, files_per_batch: int) -> DataFrame:
+    """The stream of rows of the input table ``source`` that arrive as Parquet files in ``folder``."""
+    return spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def publish_batches(
+    store: Store, stream: DataFrame, apply: Callable[[DataFrame, Release], None], interval: str | None = None
+) -> StreamingQuery:
+    """Let ``apply`` turn each micro-batch into one release.
+
+    The checkpoint lies in the store, so starting again with the same store resumes. A batch that Spark repeats after
+    a stop is recognised by its release and skipped.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not store.has_release(label := f"batch-{batch_id}"):
+            with short_lived_stages(), store.publish(label) as release:
+                apply(batch, release)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{store.folder}/checkpoint")
+    return writer.foreachBatch(publish).trigger(**trigger).start()
+
+
+def prepare_replay(rows: DataFrame, arrival: str, folder: str, batches: int) -> int:
+    """Cut stored ``rows`` into files in their order of ``arrival``, and return how many of them make a batch.
+
+    Rows are cut once per folder. So a replay that was stopped resumes with the same batches, and a later one streams
+    just the rows that the input has gained.
+    """
+    spark = rows.sparkSession
+    if not _files_in(spark, folder):
+        _cut_into_files(rows, arrival, folder, batches)
+    else:
+        replayed = spark.read.schema(rows.schema).parquet(folder).selectExpr(_FINGERPRINT)
+        gained = stage(rows.selectExpr(_FINGERPRINT).subtract(replayed), "gained_rows")
+        if not gained.isEmpty():
+            new_rows = matching(rows.selectExpr("*", _FINGERPRINT), gained).drop("fingerprint")
+            _cut_into_files(new_rows, arrival, folder, batches)
+    return max(1, len(_files_in(spark, folder)) // batches)
+
+
+def _cut_into_files(rows: DataFrame, arrival: str, folder: str, batches: int) -> None:
+    spark = rows.sparkSession
+    earlier, splits = set(_files_in(spark, folder)), max(1, split_count(rows))
+    # The leading columns identify a row and break ties, since a whole download arrives at one instant.
+    rows.repartitionByRange(batches * splits, arrival, *rows.columns[:2]).write.mode("append").parquet(folder)
+    # A file stream takes the oldest files first.
+    now = time.time_ns() // 1_000_000
+    for age, path in enumerate(path for path in reversed(_files_in(spark, folder)) if path not in earlier):
+        SharedPath(spark, path).set_modified(now - age)
 
 
 def _files_in(spark: SparkSession, folder: str) -> list[str]:
