@@ -7,17 +7,21 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from pathlib import Path
-from typing import Any
+from typing import Any, TextIO
 
 from pyspark.sql import DataFrame
 
+from feedloom.jobs.lookups import look_up_products, page_products
 from feedloom.jobs.planning import summarise_shops
 from feedloom.plans.single_request import InvalidRequest, Request
 from feedloom.registry import all_jobs
 from feedloom.session import build_session
 from feedloom.sinks.feeds import FEED_INDEX
 from feedloom.sinks.store import Store
+from feedloom.sources.tables import read_table
 from feedloom.streaming import categories, lines, polls, prices, pulls
+from feedloom.streaming.releases import start_feed_release
+from feedloom.streaming.runner import arrivals
 
 STREAMS = {
     "variant_staging": lines.VARIANT_STAGING,
@@ -29,18 +33,26 @@ STREAMS = {
 }
 # This stream is built for a catalog.
 CATEGORY_STREAM = "category_feed"
+# This one also follows a second folder, of polls.
+RELEASE_STREAM = "feed_release"
 
+# Exit statuses.
+REFUSED, ABORTED = 2, 3
 
-def _export(args: argparse.Namespace) -> None:
+
+def _export(args: argparse.Namespace) -> int:
     spark = build_session(args.master)
-    request = Request(spark, args.request or args.request_file.read_text("utf-8"))
+    request = Request(spark, args.request or args.request_file.read_text("utf-8"), strict=args.strict)
     store = Store(spark, args.out)
     tables = request.admit(args.data, store, all_shops=args.all_shops)
     if request.wants_summary:
         _print_rows(summarise_shops(tables))
-    else:
-        request.export(tables, store, apply_filters=args.apply_filters)
-        _print_rows(_current_feeds(store, tables("shops").select("shop_id")))
+        return 0
+    request.export(tables, store, apply_filters=args.apply_filters)
+    aborts = request.aborts(store)
+    _print_rows(_current_feeds(store, tables("shops").join(aborts, "shop_id", "left_anti").select("shop_id")))
+    _print_rows(aborts, sys.stderr)
+    return 0 if aborts.isEmpty() else ABORTED
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -60,6 +72,26 @@ def _follow(args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _release(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    folders = {"product_lines": args.incoming, "export_polls": args.polls}
+    streams = [arrivals(spark, source, folder, args.files_per_batch) for source, folder in folders.items()]
+    shops = read_table(spark, args.data, "shops")
+    start_feed_release(Store(spark, args.out), *streams, shops, args.interval).awaitTermination()
+
+
+def _products(args: argparse.Namespace) -> None:
+    store = Store(build_session(args.master), args.out)
+    shop = store.spark.range(1).selectExpr(f"{args.shop}L AS shop_id")
+    if args.ids:
+        ids = f"explode(array({', '.join(f'{number}L' for number in args.ids)})) AS product_id"
+        answers = look_up_products(store, shop.selectExpr("*", ids))
+    else:
+        size = f"bigint({'NULL' if args.limit is None else args.limit}) AS page_size"
+        answers = page_products(store, shop.selectExpr("*", f"{args.after}L AS after_id", size))
+    _print_rows(answers.orderBy("product_id"))
+
+
 def _feeds(args: argparse.Namespace) -> None:
     _print_rows(_current_feeds(Store(build_session(args.master), args.out)))
 
@@ -68,9 +100,9 @@ def _current_feeds(store: Store, shops: DataFrame | None = None) -> DataFrame:
     return FEED_INDEX.read(store, shops).drop("header").orderBy("folder")
 
 
-def _print_rows(rows: DataFrame) -> None:
+def _print_rows(rows: DataFrame, file: TextIO | None = None) -> None:
     for row in rows.toLocalIterator():
-        print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
+        print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str), file=file)
 
 
 def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
@@ -111,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     given.add_argument("--request-file", type=Path, help="a file with it, which keeps tokens off the command line")
     export.add_argument("--all-shops", action="store_true", help="serve every shop, not only the one that is named")
     export.add_argument("--apply-filters", action="store_true", help="the exports were made without product filters")
+    export.add_argument("--strict", action="store_true", help="publish nothing for a shop with a damaged file")
 
     jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -118,15 +151,27 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = commands.add_parser("follow", help="keep a table current while files arrive")
     streams = follow.add_subparsers(required=True, dest="stream")
-    for name in (*STREAMS, CATEGORY_STREAM):
+    for name in (*STREAMS, CATEGORY_STREAM, RELEASE_STREAM):
         stream = streams.add_parser(name)
-        stream.set_defaults(command=_follow)
+        stream.set_defaults(command=_release if name == RELEASE_STREAM else _follow)
         stream.add_argument("--incoming", required=True, help="folder in which Parquet files arrive")
         stream.add_argument("--out", required=True, help="folder for the tables and the checkpoint")
         stream.add_argument("--files-per-batch", type=int, default=1000)
         stream.add_argument("--interval", help='such as "5 minutes"; without it, stop once all files are read')
         if name == CATEGORY_STREAM:
             stream.add_argument("--data", required=True, help="folder with the product export")
+        if name == RELEASE_STREAM:
+            stream.add_argument("--polls", required=True, help="folder in which Parquet files of polls arrive")
+            stream.add_argument("--data", required=True, help="folder with the shops")
+
+    products = commands.add_parser("products", help="look up products, or a page of them, in a catalog_index")
+    products.set_defaults(command=_products)
+    products.add_argument("--out", required=True, help="folder that the index was published into")
+    products.add_argument("--shop", required=True, type=int, help="the shop's id")
+    wanted = products.add_mutually_exclusive_group()
+    wanted.add_argument("--ids", type=int, nargs="+", help="product ids")
+    wanted.add_argument("--after", type=int, default=0, help="the id after which the page starts")
+    products.add_argument("--limit", type=int, help="the size of the page")
 
     feeds = commands.add_parser("feeds", help="list where each shop's current feed lies")
     feeds.set_defaults(command=_feeds)
@@ -138,8 +183,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = _parser().parse_args(arguments)
     try:
-        args.command(args)
+        return args.command(args) or 0
     except InvalidRequest as refusal:
         print(json.dumps({"error_code": refusal.code, "message": str(refusal)}), file=sys.stderr)
-        return 2
-    return 0
+        return REFUSED
