@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.sql import exprs
-from feedloom.llm.frames import ids_and_texts, map_texts, utf8
+from feedloom.llm.frames import ids_and_texts, map_texts, matrix_column, utf8
+from feedloom.workspace import stage, unstage
 
 # A text is compressed in pieces of about this size. In longer ones its own history would drown out the dictionary.
 _PIECE_BYTES = 256
@@ -34,7 +35,8 @@ class CompressionClassifier:
 
     def savings(self, texts: Sequence[bytes]) -> np.ndarray:
         """How much smaller each text is with the good dictionary than with the bad one, per byte of it."""
-        return _per_byte(_bytes_saved(texts, self.bad_dictionary, self.good_dictionary), texts, self.typical_saving)
+        saved = _bytes_saved(texts, self.bad_dictionary, self.good_dictionary)
+        return _per_byte(saved, np.array([len(text) for text in texts]), self.typical_saving)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row its ``doc_id``, the ``saving`` on its whole text, and as ``score`` the chance that it is good.
@@ -56,13 +58,12 @@ def fit_compression_classifier(
     labels: DataFrame,
     *,
     examples_per_class: int = 2000,
-    example_bytes: int = 4096,
     dictionary_sizes: Sequence[int] = (1 << 10, 1 << 13, 1 << 16),
 ) -> CompressionClassifier:
     """Learn from the ``documents`` (``doc_id``, ``text``) whose ``quality`` in ``labels`` is 1 (good) or 0 (bad).
 
-    The sample is bounded: ``examples_per_class`` documents chosen by a hash of their id, and of a long one an excerpt
-    of ``example_bytes`` from anywhere in it. The calibration restores the true shares of the classes. Null ids, other
+    The sample is bounded: ``examples_per_class`` documents chosen by a hash of their id. Their whole texts are used,
+    and stay on the executors. The calibration restores the true shares of the classes. Null ids, other
     labels and ids with both labels are left out, and a repeated row counts once. Without two examples of each class,
     every text gets the smoothed share of good labels.
     """
@@ -72,28 +73,48 @@ def fit_compression_classifier(
     if class_sizes.min() < 2:
         return CompressionClassifier(b"", b"", intercept=math.log((class_sizes[1] + 1) / (class_sizes[0] + 1)))
 
-    bad, good = _sample(documents, labelled, examples_per_class, example_bytes)
-    is_good = np.repeat([0, 1], [len(bad[1::2]), len(good[1::2])])
-    weights = (class_sizes / class_sizes.sum() / np.bincount(is_good) * len(is_good))[is_good]
-    held_back, candidates = bad[1::2] + good[1::2], []
-    for size in dictionary_sizes:
-        dictionaries = _dictionary(bad[::2], size), _dictionary(good[::2], size)
-        saved = _bytes_saved(held_back, *dictionaries)
-        typical = float(weights @ saved / max(weights @ list(map(len, held_back)), 1))
-        loss, slope, intercept = _calibrate(_per_byte(saved, held_back, typical), is_good, weights)
+    sample = stage(_sample(documents, labelled, examples_per_class), "labelled_sample")
+    pairs = _dictionary_pairs(sample.where("place % 2 = 1"), dictionary_sizes)
+    is_good, lengths, savings = _trial_savings(sample.where("place % 2 = 0"), pairs)
+    unstage(sample)
+    weights, candidates = (class_sizes / class_sizes.sum() / np.bincount(is_good) * len(is_good))[is_good], []
+    for dictionaries, saved in zip(pairs, savings.T, strict=True):
+        typical = float(weights @ saved / max(weights @ lengths, 1))
+        loss, slope, intercept = _calibrate(_per_byte(saved, lengths, typical), is_good, weights)
         candidates.append((loss, CompressionClassifier(*dictionaries, typical, slope, intercept)))
     return min(candidates, key=lambda candidate: candidate[0])[1]
 
 
-def _sample(documents: DataFrame, labelled: DataFrame, per_class: int, example_bytes: int) -> list[list[bytes]]:
-    """The bad and the good examples, each in an order that does not depend on how the tables are stored."""
+def _sample(documents: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
+    """Each example's ``label``, ``text`` and ``place`` in its class, which does not depend on how tables are stored."""
     bad, good = (labelled.where(f"label = {n}").orderBy(F.xxhash64("doc_id")).limit(per_class) for n in (0, 1))
-    texts = documents.selectExpr("doc_id", "CAST(coalesce(text, '') AS BINARY) AS content")
-    chosen = texts.join(F.broadcast(bad.union(good)), "doc_id")
-    start = f"1 + pmod(hash(content), greatest(1, length(content) - {example_bytes} + 1))"
-    excerpt = exprs(f"min(substring(content, {start}, {example_bytes})) AS excerpt")
-    examples = sorted(chosen.groupBy(F.xxhash64("doc_id"), "label").agg(*excerpt).collect())
-    return [[bytes(example.excerpt) for example in examples if example.label == n] for n in (0, 1)]
+    place = "row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id)) AS place"
+    chosen = F.broadcast(bad.union(good).selectExpr("doc_id", "int(label) AS label", place))
+    texts = documents.selectExpr("doc_id", "string(text) AS text").join(chosen, "doc_id")
+    return texts.groupBy("label", "place").agg(*exprs("min(text) AS text"))
+
+
+def _dictionary_pairs(examples: DataFrame, sizes: Sequence[int]) -> list[tuple[bytes, bytes]]:
+    """The bad and the good dictionary of each size."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        texts = utf8(rows.sort_by("place")["text"])
+        return pa.table({"label": rows["label"][:1], "dictionaries": [[_dictionary(texts, size) for size in sizes]]})
+
+    bad, good = sorted(examples.groupBy("label").applyInArrow(train, "label INT, dictionaries ARRAY<BINARY>").collect())
+    return list(zip(map(bytes, bad.dictionaries), map(bytes, good.dictionaries), strict=True))
+
+
+def _trial_savings(examples: DataFrame, pairs: Sequence[tuple[bytes, bytes]]) -> list[np.ndarray]:
+    """Each example's label, its length, and the bytes that it saves with each pair of dictionaries."""
+
+    def measure(rows: pa.RecordBatch) -> dict:
+        texts = utf8(rows["text"])
+        saved = matrix_column(np.column_stack([_bytes_saved(texts, *pair) for pair in pairs]))
+        return {"label": rows["label"], "place": rows["place"], "length": list(map(len, texts)), "saved": saved}
+
+    trials = sorted(map_texts(examples, measure, "label INT, place INT, length BIGINT, saved ARRAY<BIGINT>").collect())
+    return [np.array([trial[name] for trial in trials]) for name in ("label", "length", "saved")]
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -115,8 +136,7 @@ def _bytes_saved(texts: Sequence[bytes], bad_dictionary: bytes, good_dictionary:
     return _compressed_sizes(pieces, bad_dictionary) - _compressed_sizes(pieces, good_dictionary)
 
 
-def _per_byte(saved: np.ndarray, texts: Sequence[bytes], typical_saving: float) -> np.ndarray:
-    lengths = np.array([len(text) for text in texts])
+def _per_byte(saved: np.ndarray, lengths: np.ndarray, typical_saving: float) -> np.ndarray:
     return np.where(lengths > 0, (saved + _PRIOR_BYTES * typical_saving) / (lengths + _PRIOR_BYTES), 0.0)
 
 

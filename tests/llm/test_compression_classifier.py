@@ -1,8 +1,10 @@
+import math
 import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
+import zstandard
 
 from feedloom.llm.compression_classifier import fit_compression_classifier
 from feedloom.llm.jobs import quality_scores
@@ -51,6 +53,28 @@ def test_odd_rows_and_whole_texts(spark):
     assert classifier.score(documents(spark, [])).collect() == []
 
 
+def test_the_fit_and_a_score_equal_plain_compression_of_whole_texts(spark):
+    bad, good = junk(1, 3000), prose(2, 5000)
+    table = documents(spark, enumerate([bad, good] * 2))
+    classifier = fit_compression_classifier(table, labels_of(spark, [(n, n % 2) for n in range(4)]))
+
+    def saved(text: str) -> int:
+        data, sizes = text.encode(), []
+        count = math.ceil(len(data) / 256)
+        for dictionary in map(zstandard.ZstdCompressionDict, (classifier.bad_dictionary, classifier.good_dictionary)):
+            compressor = zstandard.ZstdCompressor(level=1, dict_data=dictionary, write_dict_id=False)
+            pieces = (data[len(data) * n // count : len(data) * (n + 1) // count] for n in range(count))
+            sizes.append(sum(len(compressor.compress(piece)) for piece in pieces))
+        return sizes[0] - sizes[1]
+
+    typical = (saved(bad) + saved(good)) / len((bad + good).encode())
+    assert classifier.typical_saving == pytest.approx(typical)
+    text = prose(3, 900) + junk(4, 400)
+    saving = (saved(text) + 128 * typical) / (len(text.encode()) + 128)
+    score = 1 / (1 + math.exp(-classifier.slope * saving - classifier.intercept))
+    assert tuple(classifier.score(documents(spark, [(1, text)])).first()) == pytest.approx((1, saving, score))
+
+
 @pytest.mark.parametrize(("qualities", "share"), [([], 0.5), ([1, 1, 1], 0.8), ([0, 0, 1, 1], 0.5)])
 def test_labels_that_tell_nothing_give_their_smoothed_share(spark, qualities, share):
     table = documents(spark, [(n, "") for n in range(4)])
