@@ -1,7 +1,8 @@
 """Find a page's main text by the distribution of text over blocks of lines.
 
 With the markup stripped, the lengths of the lines are summed over a sliding window. An article shows as a surge in
-that curve, and ends where the curve dives back to zero.
+that curve, and ends where the curve dives back to zero. Class names and links only weigh a line's length; what they
+cast doubt on is still kept if the page has nothing better.
 """
 
 import numpy as np
@@ -9,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedloom.llm.frames import map_texts, utf8
-from feedloom.llm.markup import text_lines
+from feedloom.llm.markup import Line, text_lines
+
+_BLANK = Line("", weight=0, doubts=0, after_break=False)
 
 
 def extract_main_text(pages: DataFrame, *, window_lines: int = 3, surge_share: float = 0.5) -> DataFrame:
@@ -32,22 +35,23 @@ def extract_main_text(pages: DataFrame, *, window_lines: int = 3, surge_share: f
 
 
 def main_text(page: str, window_lines: int = 3, surge_share: float = 0.5) -> str:
-    texts, weights = [], []
+    lines = []
     for line in text_lines(page):
-        blanks = window_lines * line.after_break
-        texts += [""] * blanks + [line.text]
-        weights += [0] * blanks + [line.weight]
-    return "\n".join(filter(None, texts[surge_to_dive(weights, window_lines, surge_share)]))
+        lines += [_BLANK] * (window_lines * line.after_break) + [line]
+    span = lines[surge_to_dive([line.weight for line in lines], window_lines, surge_share)]
+    # What is more doubtful than the peak is set into the article, as an advert is.
+    peak = max(span, key=lambda line: line.weight, default=_BLANK)
+    return "\n".join(line.text for line in span if line.text and line.doubts <= peak.doubts)
 
 
-def surge_to_dive(lengths: list[int], window_lines: int, surge_share: float) -> slice:
+def surge_to_dive(lengths: list[float], window_lines: int, surge_share: float) -> slice:
     """The lines from the foot of the first surge to the dive after the last.
 
     A surge is a block with ``surge_share`` of the highest block's length, so equal peaks are both kept. Its foot and
     its dive are the nearest empty blocks, which keeps a headline before it and a short last paragraph after it.
     """
     # Block n is the sum of the window that ends with line n - 1, so the first and the last block are empty.
-    blocks = np.convolve([0, *lengths, 0], np.ones(window_lines, np.int64))
+    blocks = np.convolve([0, *lengths, 0], np.ones(window_lines))
     if not blocks.any():
         return slice(0, 0)
     surges, empty = np.flatnonzero(blocks >= surge_share * blocks.max()), np.flatnonzero(blocks == 0)

@@ -39,6 +39,7 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 # Words that give away an element's purpose in its class, id or role.
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 _CONTENT_NAMES = {"content", "main"}
+_COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 _FURNITURE_NAMES = {
     *("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pager", "pagination", "toolbar", "topbar"),
     *("contentinfo", "copyright", "foot", "footer", "header", "legal", "logo", "masthead"),
@@ -46,21 +47,35 @@ _FURNITURE_NAMES = {
     *("alert", "consent", "cookie", "cookies", "dialog", "disclaimer", "gdpr", "modal", "notice", "popup"),
     *("ad", "ads", "advert", "advertisement", "advertising", "adverts", "banner", "promo", "sponsor", "sponsored"),
     *("login", "newsletter", "search", "signup", "subscribe"),
-    *("comment", "comments", "disqus", "replies", "reply", "respond"),
+    *_COMMENT_NAMES,
 }
+# Words that may stand beside those in a name without making it a topic, as "effects" does in "side-effects".
+_LAYOUT_NAMES = {
+    *("area", "bar", "block", "box", "container", "inner", "panel", "section", "slot", "unit", "wrap", "wrapper"),
+    *("articles", "body", "buttons", "form", "item", "links", "list", "posts", "stories", "thread", "tools"),
+    *("bottom", "inline", "left", "right", "site", "top", *_ARTICLE_NAMES, *_CONTENT_NAMES),
+}
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (comments?|responses?|replies|reply)( (on|to) .*)?|comments ?\(\d+\)|leave a (comment|reply)", re.IGNORECASE
+)
+# Each sign that an element is furniture divides the weight of its text by this.
+_DOUBT_FACTOR = 32
 
 
 @dataclass(eq=False)
 class _Element:
     """The counts include all descendants. ``landmarks`` are headlines, articles and main elements.
 
-    A ``region`` is an article, or else the innermost container that holds several lines.
+    A ``region`` is an article, or else the innermost container that holds several lines. ``plain_names`` come from
+    names that say nothing but a purpose. ``doubts`` counts the signs of furniture on the element and around it.
     """
 
     tag: str
     names: set[str]
     parent: Self | None = None
     block: Self | None = None
+    plain_names: frozenset[str] = frozenset()
+    doubts: int = 0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -70,24 +85,27 @@ class _Element:
     region: Self | None = None
     in_content: bool = False
     in_article: bool = False
+    in_comments: bool = False
 
 
 @dataclass(frozen=True)
 class Line:
-    """``weight`` is the length outside links, multiplied where the markup says that this is the page's content."""
+    """``weight`` is the length outside links, raised where the markup says content and lowered by ``doubts``."""
 
     text: str
-    weight: int
+    weight: float
+    doubts: int
     after_break: bool
 
 
 def text_lines(page: str) -> list[Line]:
-    """The blocks of text in a page, but for those in elements that are plainly no part of an article."""
+    """The blocks of text in a page, but for those that are hidden, or whose tags say that they are no article."""
     elements, fragments = _scan(page)
     _classify(elements)
     visible = [fragment for fragment in fragments if not fragment[1].dropped]
     # Of several articles most are teasers.
-    article_emphasis = 16 if len({element.region for _, element, _ in visible if element.in_article}) == 1 else 2
+    articles = {element.region for _, element, _ in visible if element.in_article and not element.doubts}
+    article_emphasis = 16 if len(articles) == 1 else 2
     lines, previous = [], elements[0]
     for _, group in groupby(visible, key=itemgetter(0)):
         parts = list(group)
@@ -95,7 +113,8 @@ def text_lines(page: str) -> list[Line]:
             block = parts[0][1].block
             plain_share = 1 - block.link_chars / max(block.chars, 1)
             emphasis = (3 if block.in_content else 1) * (article_emphasis if block.in_article else 1)
-            lines.append(Line(text, max(1, round(len(text) * plain_share * emphasis)), _is_break(previous, block)))
+            factor = 1 / _DOUBT_FACTOR ** min(block.doubts, 9) if block.doubts else emphasis
+            lines.append(Line(text, max(1, len(text) * plain_share) * factor, block.doubts, _is_break(previous, block)))
             previous = block
     return lines
 
@@ -133,6 +152,8 @@ def _scan(page: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
         if text:
             fragments.append((line, current, text))
         if length := len(text.strip()):
+            if current.block.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(text.strip()):
+                _mark_comments(current.block, elements)
             current.chars += length
             current.lines += line != last_counted
             last_counted = line
@@ -150,6 +171,14 @@ def _scan(page: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
     return elements, fragments
 
 
+def _mark_comments(heading: _Element, elements: list[_Element]) -> None:
+    """An element that opens with such a heading is as good as named after it."""
+    holder = heading.parent
+    if holder.tag in ("div", "section") and holder in elements[-3:] and not holder.chars:
+        holder.names.add("comments")
+        holder.plain_names |= {"comments"}
+
+
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, set(), parent, parent.block, landmarks=int(tag in ("h1", "article", "main")))
     if tag in _BLOCKS:
@@ -158,14 +187,20 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
         name = name.lower()
         # The id of a heading is made from its words, and says nothing about its purpose.
         if name in ("class", "role", "itemprop") or name == "id" and tag not in _HEADINGS:
-            element.names.update(part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", value)))
+            for one_name in _MODIFIER.sub("", value).split():
+                parts = {part.lower() for part in _NAME_PART.findall(one_name)}
+                element.names |= parts
+                # So is that of a section, often enough.
+                purposes = _COMMENT_NAMES if (tag, name) == ("section", "id") else _FURNITURE_NAMES
+                if parts - purposes <= _LAYOUT_NAMES:
+                    element.plain_names |= parts
         element.links |= tag == "a" and name == "href"
         element.dropped |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value))
     return element
 
 
 def _classify(elements: list[_Element]) -> None:
-    """Add the counts up the tree, then hand down from the root what is dropped and which region each element is in."""
+    """Add the counts up the tree, then hand down from the root what is dropped or doubted, and each one's region."""
     page, *inner = elements
     for element in reversed(inner):
         parent = element.parent
@@ -174,27 +209,53 @@ def _classify(elements: list[_Element]) -> None:
         parent.links += element.links
         parent.lines += element.lines
         parent.landmarks += element.landmarks
+    article = _declared_article(inner)
+    around_article, element = set(), article
+    while element:
+        around_article.add(element)
+        element = element.parent
+
     for element in inner:
         parent = element.parent
         is_container = element.tag in _CONTAINERS and element.lines > 1
         names = {element.tag} | (element.names if is_container else set())
         element.in_content = parent.in_content or bool(names & _CONTENT_NAMES)
-        element.in_article = parent.in_article or bool(names & _ARTICLE_NAMES)
-        element.dropped |= parent.dropped or _is_furniture(element, page)
-        element.region = element if (is_container or element.in_article) and not parent.in_article else parent.region
+        element.in_article = parent.in_article or element is article or bool(names & _ARTICLE_NAMES)
+        # Some sites put everything into one form, or into a wrapper named after the sidebar, or forget an end tag.
+        is_wrapper = element.landmarks == page.landmarks > 0 and element.lines > 2 and 2 * element.chars > page.chars
+        element.dropped |= parent.dropped or _has_furniture_tag(element) and not is_wrapper
+        element.doubts = parent.doubts + (not is_wrapper and element not in around_article and _is_doubtful(element))
+        opens_region = is_container or element.in_article or element.doubts > parent.doubts
+        element.region = element if opens_region and not parent.in_article else parent.region
+
+
+def _declared_article(elements: list[_Element]) -> _Element | None:
+    """The longest article that is no comment, preferably one with a headline; without any, the main element."""
+    for element in elements:
+        element.in_comments = element.parent.in_comments or bool(element.plain_names & _COMMENT_NAMES)
+    declared = (element for element in elements if element.tag in ("article", "main") and not element.in_comments)
+    return max(declared, key=lambda one: (one.tag == "article", one.landmarks > 1, one.chars), default=None)
+
+
+def _heads_the_article(element: _Element) -> bool:
+    return element.in_article or bool(element.landmarks and (element.in_content or element.names & _ARTICLE_NAMES))
+
+
+def _has_furniture_tag(element: _Element) -> bool:
+    if element.tag == "header":
+        return not _heads_the_article(element)
+    return element.tag in _FURNITURE or element.tag in _WIDGETS
 
 
-def _is_furniture(element: _Element, page: _Element) -> bool:
-    if element.tag in ("html", "body", "main"):
+def _is_doubtful(element: _Element) -> bool:
+    """Whether a block's names, or its share of links, suggest furniture. Within the content that takes plain signs."""
+    if element.tag not in _BLOCKS:
         return False
-    signs = element.names & _FURNITURE_NAMES
-    if element.tag in _FURNITURE or element.tag in _WIDGETS:
-        signs.add(element.tag)
-    if element.in_article or element.landmarks and (element.in_content or element.names & _ARTICLE_NAMES):
-        signs.discard("header")
-    least_links = 1 if element.tag in ("div", "center") else 2 if element.tag in _LISTS else 3
-    if element.tag in _BLOCKS and element.links >= least_links and element.link_chars > 0.7 * element.chars:
-        return bool(signs) or not element.landmarks
-    # Some sites put everything into one form, or into a wrapper named after the sidebar, or forget an end tag.
-    holds_the_page = element.landmarks == page.landmarks > 0 and element.lines > 2 and 2 * element.chars > page.chars
-    return bool(signs) and not holds_the_page
+    is_inside = element.parent.in_article or element.parent.in_content
+    signs = (element.plain_names if is_inside else element.names) & _FURNITURE_NAMES
+    if signs - ({"header"} if _heads_the_article(element) else set()):
+        return True
+    is_box = element.tag in ("div", "center")
+    least_links = 1 if is_box else 2 if element.tag in _LISTS else 3
+    is_mostly_links = element.links >= least_links and element.link_chars > 0.7 * element.chars
+    return is_mostly_links and not element.landmarks and (is_box or not element.in_article)

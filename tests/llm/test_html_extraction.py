@@ -40,6 +40,14 @@ LAYOUTS = [
     "<form><div>{note}</div><div>{headline}{in_divs}</div><div>{note}</div></form>",
     "<title>Title</title><script>let a = '</p><p>{note}'</script><!-- <p>{note}</p> -->{headline}{unclosed}<a hre",
     "{essay}<article>{headline}{upper}{lower}</article>{remarks}",
+    "<header><h1>Site</h1></header><article class='post comments-open'>{headline}{upper}{lower}</article>",
+    "<header><h1>Site</h1></header><div class='layout sidebar-right'><article>{headline}{upper}{lower}</article></div>",
+    "<header><h1>Site</h1></header><div class='layout sidebar-right'>{headline}{upper}{lower}</div>",
+    "<article><section id=binary-search>{headline}</section><div id=side-effects>{upper}</div>"
+    "<section id=legal-status>{lower}</section><div class=share-buttons>{note}</div></article>",
+    "<main>{headline}<div>{upper}</div><div>{lower}</div></main><div>{remarks}</div>",
+    "<article>{headline}{upper}{lower}</article><div><h3>3 Comments</h3>{essay}{essay}{essay}</div>",
+    "<div>{headline}{upper}{lower}</div><div><h3>3 Comments</h3>{essay}</div>",
 ]
 
 
@@ -48,6 +56,20 @@ def test_the_article_is_found_whole_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{layout.format(**PARTS)}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("body", "lines"),
+    [
+        ("<p>Take the <span class='side'>left</span> road</p>", ["Take the left road"]),
+        ("<ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul>", ["One", "Two"]),
+        (f"<div><p>a<p>b</div><div><p>{BLOCKS[1]}<p>c</div><div><p>d<p>e</div>", ["a", "b", BLOCKS[1], "c", "d", "e"]),
+    ],
+    ids=["a class on inline text", "a list of links", "short sections beside a long one"],
+)
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_nothing_of_an_article_is_dropped(tag, body, lines):
+    assert main_text(f"<p>Welcome</p><{tag}><h1>Title</h1>{body}</{tag}><p>Bye</p>").split("\n") == ["Title", *lines]
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p title='a > b'> x\n\t&amp;lt; <b>bo</b>ld&nbsp;&#x1F600; &lt;p&gt; 1 < 2 </p><p><a href=/>a link</a></p>"
     assert main_text(page) == "x &lt; bold 😀 <p> 1 < 2\na link"
@@ -59,6 +81,23 @@ def test_text_is_kept_from_the_first_surge_to_the_last_dive():
     assert lengths[surge_to_dive(lengths, window_lines=3, surge_share=1)] == [4, 80, 2]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 7, 40, 90]), max_size=30), st.integers(1, 4))
+def test_the_windows_equal_a_plain_loop(lengths, window):
+    def block(start: int) -> int:
+        return sum(lengths[max(start, 0) : max(start + window, 0)])
+
+    starts, kept = range(-window, len(lengths) + 1), []
+    if surges := [start for start in starts if 2 * block(start) >= max(map(block, starts)) > 0]:
+        foot, dive = surges[0], surges[-1]
+        while block(foot):
+            foot -= 1
+        while block(dive):
+            dive += 1
+        kept = list(range(foot + window, dive))
+    assert list(range(len(lengths)))[surge_to_dive(lengths, window, surge_share=0.5)] == kept
+
+
 TAG_NAMES = ("p", "a href", "b", "div", "li", "td", "article", "h1", "nav")
 TAGS = [f"<{slash}{name}>" for name in TAG_NAMES for slash in ("", "/")]
 
