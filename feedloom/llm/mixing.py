@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from feedloom.functions.sql import evaluated_once, exprs, lookup
 from feedloom.llm.frames import unwrapped, wrapped
 from feedloom.llm.words import words_of
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.operators.ordered import ordered_groups
 from feedloom.workspace import stage, stage_and_measure, unstage
 
@@ -35,9 +35,13 @@ _SOURCE_KEY = f"coalesce(concat('{_NAMED}', source), '{_UNNAMED}') AS source_key
 
 @dataclass(frozen=True)
 class Mixture:
-    """A decided mix. ``sources`` has each source's ``source_size``, ``target``, ``tilt`` and rounding ``cutoff``."""
+    """A decided mix. ``sources`` has each source's ``source_size``, ``target``, ``tilt`` and rounding ``cutoff``.
+
+    ``shared_draws`` are those that several rows of a source have, if there are any.
+    """
 
     documents: DataFrame
+    shared_draws: DataFrame | None
     sizes: DataFrame
     sources: DataFrame
     max_copies: int
@@ -51,7 +55,7 @@ class Mixture:
 
     def rows(self) -> DataFrame:
         """Each row with all its columns, as often as the mix takes it."""
-        sized = wrapped(self.documents, *_measures(self.seed))
+        sized = _drawn_apart(wrapped(self.documents, *_measures(self.seed)), self.shared_draws)
         return unwrapped(self._with_copies(sized).selectExpr("row", "explode(array_repeat(0, int(copies)))"))
 
     def _with_copies(self, sized: DataFrame) -> DataFrame:
@@ -74,13 +78,17 @@ def mix_sources(
     shared among the others by weight. Each source comes within about half a document of its target.
 
     Null is a source of its own, and comes last. A text that is null or has no words has size 0 and is never taken.
-    Draws depend on ``seed``, id and text alone, so reruns agree, ids may be null, and repeated rows each count and get
-    the same number of copies. Other columns play no part, and no rows give no rows.
+    Draws depend on ``seed``, id and text alone, so reruns agree, ids may be null, and repeated rows each count and are
+    each rounded by themselves. Other columns play no part, and no rows give no rows.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(values) < 0 or budget < 0 or max_copies < 1:
         raise ValueError("A mix needs weights and a budget that are not negative, and at least one copy.")
     sizes = stage(documents.selectExpr("doc_id", *_measures(seed)), "document_sizes")
+    repeats = sizes.groupBy("source_key", "draw").count().where("count > 1").drop("count")
+    repeats, (repeat_count,) = stage_and_measure(repeats, "shared_draws", "count(*)")
+    if repeat_count:
+        sizes = stage(_drawn_apart(sizes, repeats), "document_sizes")
     histogram = stage(sizes.groupBy("source_key", "size").count(), "size_histogram")
     squares = _exact_sum("1D * size * size * count")
     moments = exprs("sum(size * count) AS source_size", f"{squares} AS squares", "max(size) AS longest")
@@ -88,13 +96,26 @@ def mix_sources(
     tilted = _solve_tilts(histogram, _with_targets(sources, budget, max_copies), max_copies)
     decided = stage(tilted.join(_cutoffs(sizes, tilted, max_copies), "source_key", "left"), "mixed_sources")
     unstage(histogram)
-    return Mixture(documents, sizes, decided, max_copies, seed)
+    return Mixture(documents, repeats if repeat_count else None, sizes, decided, max_copies, seed)
 
 
 def _measures(seed: int) -> list[str]:
-    draw = f"(shiftrightunsigned(xxhash64({seed}L, doc_id, text), 12) + 0.5D) / {2**52}D AS draw"
     size = f"bigint(size({words_of('text')}))"
-    return [_SOURCE_KEY, draw, f"{evaluated_once(size)} AS size"]
+    return [_SOURCE_KEY, _draw(f"{seed}L, doc_id, text"), f"{evaluated_once(size)} AS size"]
+
+
+def _draw(inputs: str) -> str:
+    return f"(shiftrightunsigned(xxhash64({inputs}), 12) + 0.5D) / {2**52}D AS draw"
+
+
+def _drawn_apart(sized: DataFrame, shared_draws: DataFrame | None) -> DataFrame:
+    """Draw again for repeated rows, by their number among their equals. They would else all be rounded one way."""
+    if shared_draws is None:
+        return sized
+    equals = matching(sized, shared_draws).selectExpr("*", "monotonically_increasing_id() AS row_no")
+    numbered = ordered_groups(equals, shared_draws.columns, ["row_no"]).numbered("copy_no").rows
+    redrawn = numbered.selectExpr("* EXCEPT (draw, row_no, copy_no)", _draw("draw, copy_no"))
+    return enrich(sized, shared_draws, shared_draws.columns, "left_anti").unionByName(redrawn)
 
 
 def _rate(max_copies: int) -> str:

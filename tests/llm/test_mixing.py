@@ -67,6 +67,24 @@ def test_odd_rows_by_hand(spark):
     )
 
 
+def test_rounding_equals_plain_order_sampling(spark):
+    choose = random.Random(2)
+    mixture = mix_sources(corpus(spark, [(n, "a", "w " * choose.randint(1, 99)) for n in range(400)]), [1], budget=1.3)
+    rows = mixture.allocation().join(mixture.sizes.select("doc_id", "draw"), "doc_id").collect()
+    copies = {row.doc_id: int(row.rate) for row in rows}
+    missing = rows[0].target - sum(int(row.rate) * row["size"] for row in rows)
+    for row in sorted(rows, key=lambda row: row.draw / (1 - row.draw) * (1 - row.rate % 1) / (row.rate % 1)):
+        copies[row.doc_id] += 2 * missing > row["size"]
+        missing -= row["size"]
+    assert copies == {row.doc_id: row.copies for row in rows}
+
+
+def test_equal_rows_are_rounded_one_by_one(spark):
+    mixture = training_mixture(corpus(spark, [(1, "a", "w " * 100)] * 200))
+    assert sum(row.taken for row in mixture.allocation().collect()) == 30_000
+    assert mixture.rows().count() == 300
+
+
 def test_a_budget_beyond_the_limit_takes_all_there_is(spark):
     table = corpus(spark, [(1, "a", "x y"), (2, "b", "z")])
     assert bag(mix_sources(table, [1], budget=5).rows()) == bag(table.union(table))
