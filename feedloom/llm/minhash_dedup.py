@@ -5,6 +5,8 @@
 3. Each suspect is compared in full with its *anchor*, the best connected document in any of its buckets. Those
    that are alike form the anchor's *core*: one component, inside which nothing more needs comparing. The others
    form its *fringe*. A group of near copies of any size thus costs about one comparison per member.
+   A large fringe means that texts crowd into buckets without being alike, as pages from one template do. Those
+   buckets are then replaced by the texts' rarest shingles, which is exact, and the step is taken once more.
 4. What remains is compared exactly, block against block: each fringe with itself, and any two cores or fringes as
    far as their members share buckets.
 5. Large-star and small-star steps turn the links into components.
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.sql import exprs
 from feedloom.llm.components import star_components, unite
 from feedloom.llm.frames import ids_and_texts, map_texts, matrix_column, text_slices, unwrapped, utf8, wrapped
+from feedloom.llm.prefix_filter import rare_shingle_buckets
 from feedloom.llm.shingles import SIGNATURE_LONGS, Resemblance
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import keep_first
@@ -34,6 +37,7 @@ class TaskLimits:
     bucket_documents: int = 64
     block_documents: int = 256
     block_bytes: int = 2 << 20
+    fringe_documents: int = 2048
 
 
 def near_duplicates(
@@ -51,9 +55,12 @@ def near_duplicates(
         sketches = stage(_sketches(texts, resemblance), "sketches")
         originals = stage(keep_first(sketches.where("digest IS NOT NULL"), ["digest"], ["doc_id"]), "distinct_texts")
         suspects = stage(_suspects(originals, resemblance, limits), "suspects")
-        anchored = stage(_with_anchors(suspects, texts), "anchored_suspects")
-        members = stage(_compared_with_anchors(anchored, resemblance), "cores_and_fringes")
-        unstage(suspects, anchored)
+        members = _cores_and_fringes(suspects, texts, resemblance)
+        fringes = members.where("NOT in_core").groupBy("anchor").count()
+        if not fringes.where(f"count > {limits.fringe_documents}").isEmpty():
+            crowded, suspects = members, stage(_without_crowds(members, resemblance, limits), "suspects")
+            members = _cores_and_fringes(suspects, crowded.select("doc_id", "text"), resemblance)
+            unstage(crowded)
         core_links = members.where("in_core").selectExpr("doc_id AS a", "anchor AS b")
         components = star_components(core_links.union(_remaining_links(members, resemblance, limits)))
         unstage(members)
@@ -120,6 +127,26 @@ def _suspects(originals: DataFrame, resemblance: Resemblance, limits: TaskLimits
     )
 
 
+def _cores_and_fringes(suspects: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The staged ``suspects``, which are used up, with their ``anchor`` and whether they are ``in_core``."""
+    anchored = stage(_with_anchors(suspects, texts), "anchored_suspects")
+    members = stage(_compared_with_anchors(anchored, resemblance), "cores_and_fringes")
+    unstage(suspects, anchored)
+    return members
+
+
+def _without_crowds(members: DataFrame, resemblance: Resemblance, limits: TaskLimits) -> DataFrame:
+    """The suspects that are left once all large buckets are replaced by ones that only their alike members must share."""
+    entries = members.selectExpr("doc_id", "signature", "explode(buckets) AS bucket")
+    sized = enrich(entries, entries.groupBy("bucket").count(), ["bucket"])
+    is_large = f"count > {limits.bucket_documents}"
+    crowded = members.join(sized.where(is_large), "doc_id", "left_semi")
+    finer = rare_shingle_buckets(crowded, resemblance).join(members.select("doc_id", "signature"), "doc_id")
+    return sized.where(f"NOT {is_large}").unionByName(finer).groupBy("doc_id", "signature").agg(
+        *exprs("collect_set(bucket) AS buckets", "sum(count) AS company")
+    )
+
+
 def _with_anchors(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each suspect's ``text``, and as its ``anchor`` the document with the most company in any of its buckets."""
     entries = suspects.selectExpr("doc_id", "company", "explode(buckets) AS bucket")

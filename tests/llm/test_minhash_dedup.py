@@ -8,6 +8,7 @@ from feedloom.llm.jobs import document_duplicates
 from feedloom.llm.minhash_dedup import TaskLimits, near_duplicates
 from feedloom.llm.shingles import Resemblance, hash_minima
 from tests.llm.support import by_sql, documents, edited, lowest_reachable, prose, words_in
+from tests.meter import metered
 from tests.support import bag
 
 
@@ -25,7 +26,12 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
 
 
 @pytest.mark.parametrize(
-    ("width", "limits"), [(2, TaskLimits()), (5, TaskLimits(bucket_documents=4, block_documents=16))]
+    ("width", "limits"),
+    [
+        (2, TaskLimits()),
+        (5, TaskLimits(bucket_documents=4, block_documents=16)),
+        (2, TaskLimits(bucket_documents=1, fringe_documents=0)),
+    ],
 )
 def test_equals_brute_force(spark, width, limits):
     base, long_text, drifting = prose(1, 120), prose(2, 150_000), prose(3, 500).split()
@@ -43,6 +49,20 @@ def test_equals_brute_force(spark, width, limits):
     assert bag(near_duplicates(documents(spark, rows), Resemblance(width), limits)) == brute_force(rows, width)
 
 
+def test_pages_from_one_template_cost_in_line_with_their_number(spark):
+    template, shuffled = prose(1, 200), []
+    for count in (600, 1800):
+        texts = [f"{template} {prose(100 + n, 40)}" for n in range(count)]
+        texts.append(edited(texts[7], 0, 2))
+        limits = TaskLimits(block_documents=32, fringe_documents=64)
+        with metered(spark) as work:
+            found = near_duplicates(documents(spark, enumerate(texts)).coalesce(2), Resemblance(2), limits)
+        assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(count, 7)]
+        shuffled.append(work.totals["bytes_shuffled"])
+    # Comparing all pairs would take nine times as much.
+    assert shuffled[1] < 4 * shuffled[0]
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     def run(name, length):
         return " ".join(f"{name}{n}" for n in range(length + 1))
