@@ -30,13 +30,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long passage in its first document only, and drop the documents that lose all their words.
 
-    A shortened text gets a new ``n_chars``. Null texts and rows without an id stay as they are, and repeated rows are
-    not cut against each other.
+    A shortened text gets a new ``n_chars``, if there is such a column. Null texts and rows without an id stay as they
+    are, and repeated rows are not cut against each other.
     """
     beside_text = docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS row")
     remaining = remove_repeated_passages(beside_text).where(r"removed_words = 0 OR text RLIKE r'\S'")
-    n_chars = "IF(removed_words = 0, row.n_chars, length(text))"
-    return unwrapped(remaining, text="text", n_chars=n_chars).to(docs.schema.toNullable())
+    lengths = {"n_chars": "IF(removed_words = 0, row.n_chars, length(text))"} if "n_chars" in docs.columns else {}
+    return unwrapped(remaining, text="text", **lengths).to(docs.schema.toNullable())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
