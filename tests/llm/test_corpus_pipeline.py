@@ -51,3 +51,8 @@ def test_a_stage_on_odd_rows_and_on_none(spark, name, apply):
         texts = Counter((ODD_ROWS[case][0], (ODD_ROWS[case][1] or "").encode()) for case in GIVEN)
         assert bag(decode_documents(result)) == texts
     assert apply(spark, table([]), "").collect() == []
+
+
+def test_passages_are_cut_in_a_table_without_lengths(spark):
+    table = frame(spark, [(1, CLEAN, "a"), (2, f"{CLEAN} more", "a")], "doc_id BIGINT, text STRING, source STRING")
+    assert sorted(dict(STAGES)["substring_dedup"](spark, table, "").collect()) == [(1, CLEAN, "a"), (2, "more", "a")]
