@@ -1,8 +1,10 @@
 """Train a log-bilinear language model on a whole corpus, and score texts with it.
 
-Tokens are words with A to Z lowered, known by their 64-bit hashes, and one end per text. The network predicts the
-end, each of the commonest words, or "another word". Which other word is then decided by add-one counts over the
-whole training corpus, with one more share for any unseen word, so the probabilities of all tokens sum to one.
+Tokens are words with A to Z lowered, known by their 64-bit hashes, and one end per text. Every word has a symbol, and
+so a vector as a context and one as a prediction. The commonest words have theirs alone; any other gets one by the hash
+of the whole word. The network predicts a class and a symbol within it. Words with the same symbol share its probability
+by their add-one counts in the whole training corpus, with one more share for unseen ones, so all probabilities sum to
+one.
 
 The table of counts grows with the corpus and stays on the cluster. Only its frequent words are sent to the tasks; the
 rest are looked up by a join, in which no seen word can therefore be a hot key.
@@ -11,13 +13,13 @@ rest are looked up by a join, in which no seen word can therefore be a hot key.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.functions.sql import exprs
 from feedloom.llm.frames import (
@@ -34,17 +36,18 @@ from feedloom.llm.log_bilinear import LogBilinear
 from feedloom.llm.words import Words, split_words
 from feedloom.workspace import short_lived_shuffles, stage, stage_and_measure
 
-_END, _OTHER_WORD, _FIRST_WORD = 0, 1, 2
-# As a context, an uncommon word stands for its last byte, and the start of a text for a blank, in which no word ends.
-_BYTE_CONTEXTS, _START = 256, ord(" ")
+# As a context, the end stands for the start.
+_END, _FIRST_WORD = 0, 1
+# Beside the two words before it, a token's context has the last byte before it, which shows endings and punctuation.
+_BYTE_CONTEXTS = 256
+_COMMON_CONTEXTS = 1024
 
 # A word is frequent if it makes up one in this many tokens, so there are at most this many.
 MAX_FREQUENT_WORDS = 1 << 22
 _WORDS_PER_TALLY = 1 << 21
-_TOKENS_PER_REPLICA = 1 << 22
-# The documents fall into sixteen lots. Replicas are averaged early and often at first, while they still drift apart.
-_LOTS = 16
-_AVERAGED_AFTER_LOTS = (1, 4, _LOTS)
+# An epoch has so many rounds, after each of which the replicas are averaged.
+_ROUNDS = 4
+_TOKENS_PER_REPLICA = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,15 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``words`` by falling count. So many of the first have a symbol, and a context, of their own."""
+    """The frequent ``words`` by falling count, of which the first ``own_symbols`` have their symbol alone.
+
+    ``hashed_totals`` has, for each of the other symbols, the add-one counts of its words and one for unseen ones.
+    """
 
     words: pd.Index
     counts: np.ndarray
-    symbol_words: int
-    context_words: int
+    own_symbols: int
+    hashed_totals: np.ndarray
     text_count: int
     word_count: int
     distinct_words: int
@@ -85,14 +91,8 @@ class Vocabulary:
         """All tokens, one more of each distinct one, and one for any unseen token."""
         return self.token_count + self.distinct_words + min(self.text_count, 1) + 1
 
-    @property
-    def other_word_total(self) -> int:
-        """The part of ``add_one_total`` that falls on words without a symbol."""
-        return self.word_count + self.distinct_words + 1 - int((self.counts[: self.symbol_words] + 1).sum())
-
-    def symbol_shares(self) -> np.ndarray:
-        totals = np.concatenate([[self.text_count + 1, self.other_word_total], self.counts[: self.symbol_words] + 1])
-        return totals / totals.sum()
+    def symbol_totals(self) -> np.ndarray:
+        return np.concatenate([[self.text_count + 1], self.counts[: self.own_symbols] + 1, self.hashed_totals])
 
     def tokenize(self, texts: Sequence[bytes]) -> Tokens:
         words = _lowered_words(texts)
@@ -101,17 +101,17 @@ class Vocabulary:
         is_frequent, rare_places = ranks >= 0, np.flatnonzero(ranks < 0)
         counts = np.zeros(len(ranks), np.int64)
         counts[is_frequent] = self.counts[ranks[is_frequent]]
-        symbols = np.where(is_frequent & (ranks < self.symbol_words), _FIRST_WORD + ranks, _OTHER_WORD)
-        has_context = is_frequent & (ranks < self.context_words)
-        as_context = np.where(has_context, _BYTE_CONTEXTS + ranks, words.data[words.ends - 1])
+        hashed = self.own_symbols + hashes % len(self.hashed_totals)
+        symbols = _FIRST_WORD + np.where(is_frequent & (ranks < self.own_symbols), ranks, hashed)
 
         bounds = words.bounds + np.arange(len(words.bounds))
-        later = np.insert(as_context, words.bounds[:-1], _START)
+        later = np.insert(symbols, words.bounds[:-1], _END)
         earlier = np.roll(later, 1)
-        earlier[bounds[:-1]] = _START
+        earlier[bounds[:-1]] = _END
+        last_bytes = np.insert(words.data[words.ends - 1], words.bounds[:-1], ord(" "))
         return Tokens(
             bounds=bounds,
-            contexts=np.column_stack([earlier, later]),
+            contexts=np.column_stack([_BYTE_CONTEXTS + earlier, _BYTE_CONTEXTS + later, last_bytes]),
             symbols=np.insert(symbols, words.bounds[1:], _END),
             counts=np.insert(counts, words.bounds[1:], self.text_count),
             rare_words=list_column(hashes[rare_places], np.searchsorted(rare_places, words.bounds)),
@@ -134,13 +134,13 @@ class LanguageModel:
         Each row is scored alone, so null or repeated ids change nothing. Other columns are ignored, and no rows give
         no rows.
         """
-        vocabulary, network, log_normalisers = self.vocabulary, self.network, self.network.log_normalisers()
+        vocabulary, network, log_totals = self.vocabulary, self.network, np.log10(self.vocabulary.symbol_totals())
 
         def score_frequent(rows: pa.RecordBatch) -> dict:
             tokens = vocabulary.tokenize(utf8(rows["text"]))
             log_counts = np.log10(tokens.counts + 1)
-            log_chances = network.log_chances(tokens.contexts, tokens.symbols, log_normalisers) / math.log(10)
-            log_chances += (tokens.symbols == _OTHER_WORD) * (log_counts - math.log10(vocabulary.other_word_total))
+            log_chances = network.log_chances(tokens.contexts, tokens.symbols) / math.log(10)
+            log_chances += log_counts - log_totals[tokens.symbols]
             return {
                 "doc_id": rows["doc_id"],
                 "n_tokens": np.diff(tokens.bounds),
@@ -170,17 +170,17 @@ class LanguageModel:
 def train_language_model(
     documents: DataFrame,
     *,
-    symbol_words: int = 8190,
-    context_words: int = 768,
+    own_symbols: int = 8191,
+    hashed_symbols: int = 8192,
     dimensions: int = 16,
     epochs: int = 1,
     max_frequent_words: int = MAX_FREQUENT_WORDS,
 ) -> LanguageModel:
     """Count every token of ``documents`` (``doc_id``, ``text``), and train on every one ``epochs`` times.
 
-    A null text is empty, a repeated row counts each time, and words of equal count are ranked by their hash. Without
-    any rows the model knows no word. The counts never depend on how the rows are partitioned; the network's weights
-    do, slightly.
+    ``own_symbols`` and ``hashed_symbols`` set the size of the network, which every training task holds. A null text is
+    empty, a repeated row counts each time, and words of equal count are ranked by their hash. Without any rows the
+    model knows no word. Neither counts nor weights depend on how the rows are partitioned, or on the cluster's size.
     """
     texts = ids_and_texts(documents)
     with short_lived_shuffles(documents.sparkSession):
@@ -189,23 +189,36 @@ def train_language_model(
         )
         frequent = word_counts.where(f"count >= {math.ceil(word_count / max_frequent_words)}").toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+        common = frequent.slice(0, own_symbols)
+        # Each hashed symbol keeps a share for unseen words, which in a small corpus would outweigh the seen ones.
+        hashed_symbols = min(hashed_symbols, (distinct_words - len(common)) // 8 + 1)
         vocabulary = Vocabulary(
             words=pd.Index(frequent["word"].to_numpy()),
             counts=frequent["count"].to_numpy(),
-            symbol_words=min(symbol_words, len(frequent)),
-            context_words=min(context_words, len(frequent)),
+            own_symbols=len(common),
+            hashed_totals=_hashed_totals(word_counts, common, hashed_symbols),
             text_count=texts.count(),
             word_count=word_count,
             distinct_words=distinct_words,
         )
-        context_count = _BYTE_CONTEXTS + vocabulary.context_words
-        network = LogBilinear.untrained(vocabulary.symbol_shares(), context_count, dimensions)
-        for seed, (first, end) in enumerate(epochs * list(pairwise((0, *_AVERAGED_AFTER_LOTS)))):
-            lots = texts.where(f"pmod(xxhash64(doc_id), {_LOTS}) BETWEEN {first} AND {end - 1}")
-            network = _train_replicas(lots, vocabulary.token_count * (end - first) / _LOTS, vocabulary, network, seed)
+        totals = vocabulary.symbol_totals()
+        is_common = np.arange(_BYTE_CONTEXTS + len(totals)) < _COMMON_CONTEXTS
+        network = LogBilinear.untrained(totals / totals.sum(), is_common, dimensions)
+        for number in range(epochs * _ROUNDS):
+            lot = texts.where(f"pmod(xxhash64(doc_id), {_ROUNDS}) = {number % _ROUNDS}")
+            network = _train_replicas(lot, vocabulary.token_count / _ROUNDS, vocabulary, network, seed=number)
     return LanguageModel(vocabulary, network, word_counts)
 
 
+def _hashed_totals(word_counts: DataFrame, common: pa.Table, symbol_count: int) -> np.ndarray:
+    """All words are added up on the cluster, and the ``common`` ones, which are not hashed, are taken off again."""
+    by_symbol = word_counts.groupBy(*exprs(f"pmod(word, {symbol_count}) AS symbol"))
+    sums, totals = by_symbol.agg(*exprs("sum(count + 1) AS total")).toArrow(), np.ones(symbol_count, np.int64)
+    totals[sums["symbol"].to_numpy()] += sums["total"].to_numpy()
+    np.subtract.at(totals, common["word"].to_numpy() % symbol_count, common["count"].to_numpy() + 1)
+    return totals
+
+
 def _lowered_words(texts: Sequence[bytes]) -> Words:
     return split_words([text.lower() for text in texts])
 
@@ -232,7 +245,11 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _train_replicas(
     texts: DataFrame, token_estimate: float, vocabulary: Vocabulary, network: LogBilinear, seed: int
 ) -> LogBilinear:
-    """Let every task train a copy of ``network`` on its texts, and average the copies by the tokens that each saw."""
+    """Train copies of ``network`` side by side, and average them by the tokens that each saw.
+
+    The number of copies follows from the number of tokens, and a text's copy and turn from its hash.
+    """
+    replica_count = math.floor(token_estimate / _TOKENS_PER_REPLICA) + 1
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replica, seen = network.copy(), 0
@@ -242,10 +259,12 @@ def _train_replicas(
             replica.learn(tokens.contexts, tokens.symbols, random)
             seen += len(tokens.symbols)
         if seen:
-            yield segments(np.append(replica.state.ravel(), 1.0) * seen)
+            # Whole numbers add up alike in any order.
+            yield segments(np.rint(np.append(replica.state, 1.0) * (2**24 * seen * replica_count / token_estimate)))
 
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    replicas = texts.select("text").coalesce(max(cores, math.ceil(token_estimate / _TOKENS_PER_REPLICA)))
+    dealt = texts.selectExpr("text", f"xxhash64({seed}, doc_id, text) AS turn")
+    replica = F.expr(f"int(pmod(turn, {replica_count}))")
+    replicas = dealt.repartitionById(replica_count, replica).sortWithinPartitions("turn").select("text")
     sums = sum_segments(replicas.mapInArrow(train, SEGMENT_SCHEMA), network.state.size + 1)
     if not sums[-1]:
         return network

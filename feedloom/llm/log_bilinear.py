@@ -1,43 +1,57 @@
-"""A log-bilinear model of a symbol given the two before it, trained by noise-contrastive estimation.
+"""A log-bilinear model of a symbol given its context, trained by noise-contrastive estimation.
 
-The two context vectors, each through the matrix of its position, add up to a predicted vector. A symbol's score is
-its own vector times that, plus the log of its frequency. See Mnih and Teh, "A fast and simple algorithm for training
-neural probabilistic language models" (ICML 2012).
+The context's vectors, each through the matrix of its position, add up to a predicted vector. A symbol is predicted in
+two steps, first its class and then the symbol within it, so that normalising takes two small products instead of one
+over all symbols. A choice scores its own vector times the predicted one, plus the log of its frequency. See Mnih and
+Teh, "A fast and simple algorithm for training neural probabilistic language models" (ICML 2012).
 """
 
-import math
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 
-# Each group of examples is told apart from the same few noise symbols, which makes the step a batch of products.
-_GROUP_EXAMPLES = 64
-_NOISE_SAMPLES = 8
-_BATCH_GROUPS = 48
+from feedloom.llm.frames import runs
+from feedloom.llm.words import counting_up
+
+CLASS_SYMBOLS = 128
+POSITIONS = 3
+
+# Each group of examples is told apart from the same few noise samples, which makes the step a batch of products.
+_GROUP_EXAMPLES = 32
+_NOISE_SAMPLES = 6
+_BATCH_GROUPS = 192
 _LEARNING_RATE = 0.15
-_SYMBOLS_PER_PRODUCT = 1024
+_EXAMPLES_PER_PRODUCT = 1024
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """``noise`` is the symbols' unigram distribution. ``state`` holds all weights, and below them Adagrad's sums.
+    """``shares`` has a row per class with its symbols' frequencies. ``state`` has all weights, then Adagrad's sums.
 
-    The last coordinate of every predicted vector is one, so that a symbol's last coordinate is its bias.
+    The last coordinate of every predicted vector is one, so that a choice's last coordinate is its bias.
     """
 
-    noise: np.ndarray
+    shares: np.ndarray
     context_count: int
     dimensions: int
     state: np.ndarray
 
     @classmethod
-    def untrained(cls, noise: np.ndarray, context_count: int, dimensions: int) -> Self:
-        """A model that equals the unigram distribution."""
-        state = np.zeros((2, len(noise) + context_count + 2 * dimensions, dimensions), np.float32)
-        state[0, len(noise) :] = np.random.default_rng(0).normal(0, 0.2, state[0, len(noise) :].shape)
-        state[1] = 1
-        return cls(noise, context_count, dimensions, state)
+    def untrained(cls, shares: np.ndarray, is_common_context: np.ndarray, dimensions: int) -> Self:
+        """A model that equals the unigram distribution. Uncommon contexts start at zero, so they add no noise."""
+        by_class = np.pad(shares, (0, -len(shares) % CLASS_SYMBOLS)).reshape(-1, CLASS_SYMBOLS)
+        row_count = len(by_class) + by_class.size + len(is_common_context) + POSITIONS * dimensions
+        model = cls(by_class, len(is_common_context), dimensions, np.zeros((2, row_count, dimensions), np.float32))
+        random, (*_, contexts, positions) = np.random.default_rng(0), model.parts(model.state[0])
+        contexts[:] = random.normal(0, 0.2, contexts.shape) * is_common_context[:, None]
+        positions[:] = random.normal(0, 0.2, positions.shape)
+        model.state[1] = 1
+        return model
+
+    def parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the vectors of classes, symbols and contexts, and of the position matrices one above the other."""
+        return np.split(weights, np.cumsum([len(self.shares), self.shares.size, self.context_count]))
 
     def copy(self) -> Self:
         """A copy to train. The cast matters: ``add.at`` is many times slower on the dtype of an unpickled array."""
@@ -45,73 +59,95 @@ class LogBilinear:
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
         """Update the weights in place, with one pass over the examples in random order."""
-        group_count = math.ceil(len(symbols) / _GROUP_EXAMPLES)
-        groups = np.resize(random.permutation(len(symbols)), (group_count, _GROUP_EXAMPLES))
-        noise = random.choice(len(self.noise), (group_count, _NOISE_SAMPLES), p=self.noise)
+        groups = _groups_of_one_class(symbols // CLASS_SYMBOLS, random)
+        noise = self._draw_noise(symbols[groups[:, 0]] // CLASS_SYMBOLS, random)
         weights, squares = self.state
-        for first in range(0, group_count, _BATCH_GROUPS):
-            batch = groups[first : first + _BATCH_GROUPS].ravel()
-            gradient = self.gradient(contexts.take(batch, axis=0), symbols[batch], noise[first : first + _BATCH_GROUPS])
+        for first in range(0, len(groups), _BATCH_GROUPS):
+            some = slice(first, first + _BATCH_GROUPS)
+            batch = groups[some].ravel()
+            gradient = self.gradient(contexts.take(batch, axis=0), symbols[batch], noise[:, some], batch >= 0)
             squares += gradient**2
-            weights += _LEARNING_RATE * gradient / np.sqrt(squares)
+            gradient /= np.sqrt(squares)
+            gradient *= _LEARNING_RATE
+            weights += gradient
+
+    def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The gradient of the log chance of telling each class and symbol that ``counts`` from its group's ``noise``.
+
+        ``noise`` has first a row of classes for each group, and then a row of symbols.
+        """
+        history, predicted = self._predict(contexts)
+        predicted *= counts[:, None]
+        grouped, pull = predicted.reshape(noise.shape[1], -1, self.dimensions), np.zeros_like(predicted)
+        gradient = np.zeros_like(self.state[0])
+        *for_choices, for_contexts, for_positions = self.parts(gradient)
+        steps = zip(self.parts(self.state[0]), for_choices, (symbols // CLASS_SYMBOLS, symbols), noise, strict=False)
+        for vectors, for_vectors, truths, decoys in steps:
+            true_vectors, noise_vectors = vectors.take(truths, axis=0), vectors.take(decoys, axis=0)
+            true_errors = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true_vectors), noise.shape[2])[:, None]
+            noise_errors = -_chance_of_data(grouped @ noise_vectors.mT, noise.shape[2])
+            pull += true_errors * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
+            _add_rows(for_vectors, truths, true_errors * predicted)
+            _add_rows(for_vectors, decoys, noise_errors.mT @ grouped)
+
+        pull *= counts[:, None]
+        pull[:, -1] = 0
+        _add_rows(for_contexts, contexts, pull @ self.parts(self.state[0])[-1].T)
+        for_positions += history.T @ pull
+        return gradient
 
-    def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log chance of telling each symbol from its group's row of ``noise``."""
-        symbol_vectors, context_vectors, positions = self._parts(self.state[0])
+    def log_chances(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The natural log of each symbol's exactly normalised probability in its context."""
+        class_vectors, symbol_vectors, *_ = self.parts(self.state[0])
+        members, class_shares = symbol_vectors.reshape(len(self.shares), CLASS_SYMBOLS, -1), self.shares.sum(axis=1)
+        classes, places = np.divmod(symbols, CLASS_SYMBOLS)
+        by_class, result = np.argsort(classes.astype(np.uint16), kind="stable"), np.empty(len(symbols))
+        for start, end in runs(classes[by_class]):
+            own = classes[by_class[start]]
+            for first in range(start, end, _EXAMPLES_PER_PRODUCT):
+                some = by_class[first : min(first + _EXAMPLES_PER_PRODUCT, end)]
+                _, predicted = self._predict(contexts.take(some, axis=0))
+                result[some] = _log_softmax(predicted @ class_vectors.T, class_shares, classes[some])
+                result[some] += _log_softmax(predicted @ members[own].T, self.shares[own], places[some])
+        return result
+
+    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each example's context vectors side by side, and the vector that they predict."""
+        *_, context_vectors, positions = self.parts(self.state[0])
         history = context_vectors.take(contexts, axis=0).reshape(len(contexts), -1)
         predicted = history @ positions
         predicted[:, -1] = 1
-        grouped = predicted.reshape(len(noise), -1, self.dimensions)
-        true_vectors, noise_vectors = symbol_vectors.take(symbols, axis=0), symbol_vectors.take(noise, axis=0)
+        return history, predicted
 
-        true_errors = 1 - _chance_of_being_data(np.einsum("ij,ij->i", predicted, true_vectors))[:, None]
-        noise_errors = -_chance_of_being_data(grouped @ noise_vectors.mT)
-        pull = true_errors * true_vectors + (noise_errors @ noise_vectors).reshape(predicted.shape)
-        pull[:, -1] = 0
+    def _draw_noise(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """By frequency: any classes, and symbols from within each of ``classes``."""
+        edges, (anywhere, within) = np.append(0, self.shares.cumsum()), random.random((2, len(classes), _NOISE_SAMPLES))
+        low, high = (edges[(classes[:, None] + step) * CLASS_SYMBOLS] for step in (0, 1))
+        drawn = np.searchsorted(edges[1:-1], [anywhere * edges[-1], low + within * (high - low)], side="right")
+        drawn[0] //= CLASS_SYMBOLS
+        return drawn
 
-        gradient = np.zeros_like(self.state[0])
-        for_symbols, for_contexts, for_positions = self._parts(gradient)
-        _add_rows(for_symbols, symbols, true_errors * predicted)
-        _add_rows(for_symbols, noise, noise_errors.mT @ grouped)
-        _add_rows(for_contexts, contexts, pull @ positions.T)
-        for_positions += history.T @ pull
-        return gradient
 
-    def log_normalisers(self) -> np.ndarray:
-        """The exact log of the sum of all symbols' exponentiated scores, for every pair of contexts.
+def _groups_of_one_class(classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Shuffled rows of the numbers of examples with the same class. The last row of a class is filled up with -1."""
+    shuffled, sizes = random.permutation(len(classes)), np.bincount(classes)
+    padded = sizes + -sizes % _GROUP_EXAMPLES
+    slots = np.full(padded.sum(), -1)
+    by_class = shuffled[np.argsort(classes[shuffled].astype(np.uint16), kind="stable")]
+    slots[np.repeat(padded.cumsum() - padded, sizes) + counting_up(sizes)] = by_class
+    return random.permutation(slots.reshape(-1, _GROUP_EXAMPLES))
 
-        A score is a sum of one term per position, so its exponential is a product, and all the sums together are one
-        matrix product. Scoring a token then takes a lookup instead of a softmax.
-        """
-        symbol_vectors, bias, earlier, later = self._score_terms()
-        totals = np.zeros((self.context_count, self.context_count))
-        for first in range(0, len(bias), _SYMBOLS_PER_PRODUCT):
-            some = slice(first, first + _SYMBOLS_PER_PRODUCT)
-            vectors = symbol_vectors[some].T.astype(np.float64)
-            totals += np.exp(earlier @ vectors + bias[some]) @ np.exp(later @ vectors).T
-        return np.log(totals).astype(np.float32)
-
-    def log_chances(self, contexts: np.ndarray, symbols: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
-        """The natural log of each symbol's probability after its two contexts."""
-        symbol_vectors, bias, earlier, later = self._score_terms()
-        predicted = earlier.take(contexts[:, 0], axis=0) + later.take(contexts[:, 1], axis=0)
-        scores = np.einsum("ij,ij->i", predicted, symbol_vectors.take(symbols, axis=0)) + bias[symbols]
-        return scores - log_normalisers[contexts[:, 0], contexts[:, 1]]
-
-    def _parts(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Views of the symbol vectors, the context vectors, and the two position matrices one above the other."""
-        return np.split(weights, [len(self.noise), len(self.noise) + self.context_count])
-
-    def _score_terms(self) -> tuple[np.ndarray, ...]:
-        """The symbols' vectors and whole biases, and what each context predicts from either position."""
-        symbol_vectors, context_vectors, positions = self._parts(self.state[0])
-        earlier, later = (context_vectors @ matrix[:, :-1] for matrix in np.split(positions, 2))
-        return symbol_vectors[:, :-1], np.log(self.noise) + symbol_vectors[:, -1], earlier, later
-
-
-def _chance_of_being_data(log_ratios: np.ndarray) -> np.ndarray:
-    """From the log of how much likelier the model finds a symbol than the noise does."""
-    return 1 / (1 + _NOISE_SAMPLES * np.exp(np.minimum(-log_ratios, 50)))
+
+def _log_softmax(scores: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of each row's chosen column, where a column's share multiplies its exponentiated score."""
+    np.clip(scores, -60, 60, out=scores)
+    of_chosen = scores[np.arange(len(chosen)), chosen] + np.log(shares[chosen])
+    return of_chosen - np.log(np.exp(scores, out=scores) @ shares.astype(np.float32))
+
+
+def _chance_of_data(log_ratios: np.ndarray, noise_samples: int) -> np.ndarray:
+    """That a choice is no noise, from the log of how much likelier the model finds it than the noise does."""
+    return 1 / (1 + noise_samples * np.exp(np.minimum(-log_ratios, 50)))
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

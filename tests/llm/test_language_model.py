@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 
 from feedloom.llm.jobs import language_model_scores
 from feedloom.llm.language_model import train_language_model
-from feedloom.llm.log_bilinear import LogBilinear
+from feedloom.llm.log_bilinear import CLASS_SYMBOLS, LogBilinear
 from tests.llm.support import documents, prose, words_in
 
 
@@ -50,14 +51,72 @@ def test_word_order_is_learnt(spark):
     assert right.score > right.base_score / 4 > wrong.score
 
 
+def random_network(symbol_count: int) -> LogBilinear:
+    network = LogBilinear.untrained(np.random.default_rng(1).dirichlet(np.ones(symbol_count)), np.ones(20), 8)
+    return replace(network, state=np.random.default_rng(2).normal(0, 0.4, network.state.shape))
+
+
+def predicted_vector(network: LogBilinear, context) -> np.ndarray:
+    *_, context_vectors, positions = network.parts(network.state[0].astype(float))
+    vector = sum(context_vectors[item] @ matrix for item, matrix in zip(context, np.split(positions, 3), strict=True))
+    return np.append(vector[:-1], 1)
+
+
+def plain_chance(network: LogBilinear, context, symbol: int) -> float:
+    class_vectors, symbol_vectors, *_ = network.parts(network.state[0])
+    vector, (own, place) = predicted_vector(network, context), divmod(symbol, CLASS_SYMBOLS)
+    classes = network.shares.sum(axis=1) * np.exp(class_vectors @ vector)
+    members = network.shares[own] * np.exp(symbol_vectors[own * CLASS_SYMBOLS :][:CLASS_SYMBOLS] @ vector)
+    return classes[own] / classes.sum() * members[place] / members.sum()
+
+
 def test_probabilities_sum_to_one_after_any_context():
-    network = LogBilinear.untrained(np.random.default_rng(1).dirichlet(np.ones(2500)), context_count=20, dimensions=8)
-    network.state[0] = np.random.default_rng(2).normal(0, 0.6, network.state[0].shape)
-    for context in ([0, 0], [3, 19], [19, 3]):
-        log_chances = network.log_chances(np.tile(context, (2500, 1)), np.arange(2500), network.log_normalisers())
+    network = random_network(2500)
+    for context in ([0, 0, 0], [3, 19, 5], [19, 3, 5]):
+        log_chances = network.log_chances(np.tile(context, (2500, 1)), np.arange(2500))
         assert np.exp(log_chances).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_gradient_is_that_of_the_contrastive_objective():
+    network, draw = random_network(300), np.random.default_rng(3)
+    contexts, symbols, counts = draw.integers(20, size=(8, 3)), draw.integers(300, size=8), np.arange(8) != 5
+    noise = np.stack([draw.integers(3, size=(2, 4)), draw.integers(300, size=(2, 4))])
+
+    def objective(state: np.ndarray) -> float:
+        model, total = replace(network, state=state), 0
+        for n in np.flatnonzero(counts):
+            for step, truth in enumerate((symbols[n] // CLASS_SYMBOLS, symbols[n])):
+                odds = np.exp(model.parts(state[0])[step] @ predicted_vector(model, contexts[n])) / 4
+                total += np.log(odds[truth] / (1 + odds[truth])) - np.log1p(odds[noise[step, n // 4]]).sum()
+        return total
+
+    gradient = network.gradient(contexts, symbols, noise, counts)
+    for nudge in draw.normal(0, 1e-6, (5, *network.state.shape)):
+        rise = objective(network.state + nudge) - objective(network.state - nudge)
+        assert rise / 2 == pytest.approx((gradient * nudge[0]).sum(), rel=1e-5)
+
+
+def test_scores_equal_a_plain_loop_under_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr("feedloom.llm.language_model._TOKENS_PER_REPLICA", 1000)
+    texts = [prose(n, 100) for n in range(100)]
+    table, sizes = documents(spark, enumerate(texts)), {"own_symbols": 150, "max_frequent_words": 3000}
+    model, other = (train_language_model(table.repartition(count), **sizes) for count in (1, 32))
+    assert (model.network.state == other.network.state).all()
+
+    counts = Counter(word for text in texts for word in words_in(text))
+    shares = Counter()
+    for word, symbol in zip(counts, model.vocabulary.tokenize([" ".join(counts).encode()]).symbols, strict=False):
+        shares[symbol] += counts[word] + 1
+    assert len(shares) > 500
+
+    text = prose(500, 60)
+    tokens, expected = model.vocabulary.tokenize([text.encode()]), 0
+    for word, context, symbol in zip([*words_in(text), None], tokens.contexts, tokens.symbols, strict=True):
+        within_symbol = (counts[word] + 1) / (shares[symbol] + 1) if symbol > 150 else 1
+        expected += math.log10(plain_chance(model.network, context, symbol) * within_symbol)
+    assert model.score(documents(spark, [(1, text)])).first().score == pytest.approx(expected, rel=1e-6)
+
+
 def test_no_rows(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
