@@ -25,7 +25,7 @@ _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + _PIECE_ENDS).encode(), (string.ascii_lowercase + "\n" * len(_PIECE_ENDS)).encode()
 )
-_BYTES_PER_TALLY = 32 << 20
+_BYTES_PER_TALLY = 4 << 20
 _PHRASES_PER_FILTER_WORD = 2
 # 16 MB, which is enough for about ten million phrases. With more, a filter lets more of the others through.
 MAX_FILTER_WORDS = 1 << 21
