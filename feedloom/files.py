@@ -90,7 +90,7 @@ class ScratchFolder(SharedPath):
         self._fs.deleteOnExit(self._path)
 
     def can_join_files(self) -> bool:
-        """Whether the storage joins files here. One that offers it may still refuse, as HDFS does in encrypted zones."""
+        """Whether the storage joins files here. It may offer that and still refuse, as HDFS does if encrypted."""
         if not self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
             return False
         SharedPath(self._spark, f"{self}/trial_part").write_text("\n")

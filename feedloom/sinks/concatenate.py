@@ -1,76 +1,138 @@
 """Write ordered records as whole files, on any storage that Spark can open.
 
-Spark's own writer makes the parts of a file, and a file of one part is just renamed. How several become one depends on
-the storage:
+A file that lies in one task is written once and renamed. How the parts of a larger one become one file depends on the
+storage:
 
-- If it can join files, as HDFS does by relinking their blocks, no byte is copied.
-- Else, if Arrow can open it too, one task per file streams the finished parts together.
-- Else no file is cut into parts, and each is written by one task.
+- If it can join files, as HDFS does by relinking their blocks, Spark's own writer makes the parts and none is copied.
+- Else, if Arrow can open it too, the parts are written through Arrow, and one task per file streams them together.
+- Else Spark's own writer is used, and no file is cut into parts.
 
 Joining bytes is also right for gzip, whose members may follow each other.
 """
 
+import gzip
 import re
 import shutil
 import uuid
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.files import ScratchFolder, SharedPath, glob_escaped
 
-# On a mounted disk, Hadoop would otherwise put a checksum file beside every feed.
-_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _RENAMING_THREADS = 32
 _COPY_BYTES = 8 << 20
 
 
-class WholeFileWriter:
-    """Writes new files once, by way of a new ``scratch`` folder on the same storage, which it then discards."""
+@dataclass(frozen=True)
+class FileWriter(ABC):
+    """Makes new files in ``scratch``, and gives each its ``path_of`` only when it is whole.
 
-    def __init__(self, spark: SparkSession, scratch: str):
-        self._spark, self._scratch = spark, ScratchFolder(spark, scratch)
+    So a task may be lost or run twice. ``joins_parts`` says whether a file may lie in several partitions.
+    """
 
-    @property
-    def joins_parts(self) -> bool:
-        """Whether the records of one file may lie in several partitions."""
-        return self._storage_joins or _opens_in_arrow(str(self._scratch))
+    scratch: str
+    path_of: Callable[[str], str]
+    joins_parts: bool
 
-    def add_parts(self, records: DataFrame, compression: str) -> None:
-        """Write each ``record_text``, and a line feed, for its ``file``. They must be in order across partitions."""
-        writer = records.select("file", "record_text").write.options(**_NO_CHECKSUMS).partitionBy("file")
-        writer.text(f"{self._scratch}/{compression}", compression=compression, lineSep="\n")
+    def write(self, records: DataFrame, *, compressed: bool, is_cut: bool) -> None:
+        """Write each ``record_text``, and a line feed, to its ``file``. They must be in order across partitions."""
+        self._write(records.select("file", "record_text"), compressed, is_cut)
 
-    def finish(self, path_of: Callable[[str], str]) -> None:
-        """Put every ``file`` at its path. A file gets its name only when it is whole."""
-        by_file = defaultdict(list)
-        for part in SharedPath(self._spark, f"{glob_escaped(str(self._scratch))}/*/file=*/part-*").matches():
-            by_file[path_of(unquote(part.split("/")[-2].removeprefix("file=")))].append(part)
-        for parts in by_file.values():
-            parts.sort(key=_part_order)
+    @abstractmethod
+    def _write(self, records: DataFrame, compressed: bool, is_cut: bool) -> None: ...
 
-        copied = {path: parts for path, parts in by_file.items() if len(parts) > 1 and not self._storage_joins}
-        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-            list(pool.map(lambda path: self._rename(by_file[path], path), by_file.keys() - copied.keys()))
-        if copied:
-            _copy_together(self._spark, copied)
-        self._scratch.discard()
 
-    @cached_property
-    def _storage_joins(self) -> bool:
-        return self._scratch.can_join_files()
+@contextmanager
+def file_writer(spark: SparkSession, scratch: str, path_of: Callable[[str], str]) -> Iterator[FileWriter]:
+    """The writer that suits the storage of ``scratch``, a folder that is created for the block."""
+    folder = ScratchFolder(spark, scratch)
+    storage_joins = folder.can_join_files()
+    if storage_joins or not _opens_in_arrow(str(folder)):
+        yield _HadoopWriter(str(folder), path_of, storage_joins)
+    else:
+        yield _ArrowWriter(str(folder), path_of, joins_parts=True)
+    folder.discard()
+
+
+class _HadoopWriter(FileWriter):
+    def _write(self, records: DataFrame, compressed: bool, is_cut: bool) -> None:
+        spark, codec, parts_of = records.sparkSession, "gzip" if compressed else "none", defaultdict(list)
+        records.write.partitionBy("file").text(f"{self.scratch}/{codec}", compression=codec, lineSep="\n")
+        for part in SharedPath(spark, f"{glob_escaped(self.scratch)}/{codec}/file=*/part-*").matches():
+            parts_of[unquote(part.split("/")[-2].removeprefix("file="))].append(part)
+
+        def finish(file: str) -> None:
+            first, *others = sorted(parts_of[file], key=_part_order)
+            whole = SharedPath(spark, f"{first}.whole" if others else first)
+            if others:
+                whole.join_from([first, *others])
+            whole.rename_to(self.path_of(file))
+
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(finish, parts_of))
+
+
+class _ArrowWriter(FileWriter):
+    """Its tasks use nothing of this package, so executors need no copy of it."""
+
+    def _write(self, records: DataFrame, compressed: bool, is_cut: bool) -> None:
+        scratch, path_of = self.scratch, self.path_of
+        locate = _arrow_locator()
+
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer | bytes]]:
+            for batch in batches:
+                files = pc.run_end_encode(batch["file"])
+                lines = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["line"].cast(pa.string()))
+                for file, text in zip(files.values.to_pylist(), pc.binary_join(lines, ""), strict=True):
+                    yield file, gzip.compress(text.as_buffer(), 6, mtime=0) if compressed else text.as_buffer()
+
+        def finish(storage: FileSystem, whole: str, file: str) -> None:
+            _, target = locate(path_of(file))
+            storage.create_dir(target.rpartition("/")[0])
+            storage.move(whole, target)
+
+        def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Finish the files that lie in this task alone. Its first and last one may go on in another."""
+            (storage, folder), parts = locate(scratch), []
+            for file, own_pieces in groupby(pieces(batches), itemgetter(0)):
+                parts.append({"file": file, "part": f"{folder}/{uuid.uuid4().hex}"})
+                with storage.open_output_stream(parts[-1]["part"], compression=None) as part:
+                    part.writelines(data for _, data in own_pieces)
+            for part in parts:
+                if is_cut and part in (parts[0], parts[-1]):
+                    yield pa.RecordBatch.from_pylist([part])
+                else:
+                    finish(storage, part["part"], part["file"])
+
+        def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, folder = locate(scratch)
+            for file, parts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+                with storage.open_output_stream(whole := f"{folder}/{uuid.uuid4().hex}", compression=None) as target:
+                    for part in parts:
+                        with storage.open_input_stream(part["part"], compression=None) as source:
+                            shutil.copyfileobj(source, target, _COPY_BYTES)
+                finish(storage, whole, file)
+                yield pa.record_batch({"file": [file]})
 
-    def _rename(self, parts: Sequence[str], path: str) -> None:
-        whole = SharedPath(self._spark, parts[0] if len(parts) == 1 else f"{parts[0]}.whole")
-        if len(parts) > 1:
-            whole.join_from(parts)
-        whole.rename_to(path)
+        lines = records.selectExpr("file", r"concat(record_text, '\n') AS line")
+        work = lines.mapInArrow(write_parts, "file STRING, part STRING")
+        if is_cut:
+            numbered = work.selectExpr("*", "spark_partition_id() AS part_no")
+            by_file = numbered.repartition(records.sparkSession.sparkContext.defaultParallelism, "file")
+            work = by_file.sortWithinPartitions("file", "part_no").mapInArrow(join_parts, "file STRING")
+        work.write.format("noop").mode("append").save()
 
 
 def _part_order(path: str) -> tuple[int, ...]:
@@ -78,34 +140,15 @@ def _part_order(path: str) -> tuple[int, ...]:
     return tuple(map(int, re.search(r"/part-(\d+)-[0-9a-f-]{36}[.-]c(\d+)[^/]*$", path).groups()))
 
 
-def _arrow_uri(path: str) -> str:
-    return quote(path, safe=":/@").replace("s3a://", "s3://", 1)
+def _arrow_locator() -> Callable[[str], tuple[FileSystem, str]]:
+    """A function from one of Hadoop's paths to Arrow's file system and path. As a lambda, it travels with tasks."""
+    return lambda path: FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def _opens_in_arrow(folder: str) -> bool:
     """Arrow knows fewer schemes than Hadoop, and none of its credentials."""
     try:
-        storage, path = FileSystem.from_uri(_arrow_uri(folder))
+        storage, path = _arrow_locator()(folder)
         return storage.get_file_info(path).type == FileType.Directory
     except (pa.ArrowException, OSError):
         return False
-
-
-def _copy_together(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> None:
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                storage, target = FileSystem.from_uri(file["target"])
-                parts = [FileSystem.from_uri(part)[1] for part in file["parts"]]
-                unfinished = f"{parts[0]}.{uuid.uuid4().hex}"
-                with storage.open_output_stream(unfinished, compression=None) as whole:
-                    for part in parts:
-                        with storage.open_input_stream(part, compression=None) as source:
-                            shutil.copyfileobj(source, whole, _COPY_BYTES)
-                storage.create_dir(target.rpartition("/")[0])
-                storage.move(unfinished, target)
-            yield batch
-
-    uris = [{"target": _arrow_uri(path), "parts": list(map(_arrow_uri, parts))} for path, parts in files.items()]
-    tasks = spark.createDataFrame(pa.Table.from_pylist(uris)).repartition(len(uris))
-    tasks.mapInArrow(copy, tasks.schema).write.format("noop").mode("append").save()

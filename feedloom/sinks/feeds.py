@@ -14,7 +14,7 @@ from feedloom.functions.sql import constants, exprs, literal, text_array
 from feedloom.functions.text import or_empty
 from feedloom.operators.joins import enrich
 from feedloom.operators.ordered import ordered_groups
-from feedloom.sinks.concatenate import WholeFileWriter
+from feedloom.sinks.concatenate import file_writer
 from feedloom.sinks.delimited import CSV, Dialect, fixed_record_text, record_text, sparse_record_text
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import ShopTable
@@ -116,22 +116,21 @@ class Feeds:
 
     def _write_files(self, folder: str) -> None:
         """Records are spelled out after the shuffle, because finding range bounds reads its input once more."""
-        spark = self.rows.sparkSession
-        writer, task_count = WholeFileWriter(spark, f"{folder}/_parts"), partitions_for(spark, self._total)
-        is_cut = self._largest > task_rows(spark) and writer.joins_parts
-        steps = [*(f"url_encode({name})" for name in self._key), self._file_name]
+        spark, key, order = self.rows.sparkSession, self._key, ("file", "place")
+        steps = [*(f"url_encode({name})" for name in key), self._file_name]
         records = self._records.selectExpr("*", f"concat_ws('/', {', '.join(steps)}) AS file")
-        for compressed in (False, True) if self._compressed is None else (self._compressed,):
-            alike, order = records.where(f"compressed = {compressed}"), ("file", "place")
-            dealt = alike.repartitionByRange(task_count, *order) if is_cut else alike.repartition(task_count, "file")
-            texts = dealt.sortWithinPartitions(*order).selectExpr("file", self._text)
-            writer.add_parts(texts, "gzip" if compressed else "none")
 
         def path_of(file: str) -> str:
             *values, name = file.split("/")
-            return "/".join([folder, *(f"{key}={value}" for key, value in zip(self._key, values, strict=True)), name])
-
-        writer.finish(path_of)
+            return "/".join([folder, *(f"{column}={value}" for column, value in zip(key, values, strict=True)), name])
+
+        with file_writer(spark, f"{folder}/_parts", path_of) as writer:
+            is_cut, tasks = writer.joins_parts and self._largest > task_rows(spark), partitions_for(spark, self._total)
+            for compressed in (False, True) if self._compressed is None else (self._compressed,):
+                alike = records.where(f"compressed = {compressed}")
+                dealt = alike.repartitionByRange(tasks, *order) if is_cut else alike.repartition(tasks, "file")
+                texts = dealt.sortWithinPartitions(*order).selectExpr("file", self._text)
+                writer.write(texts, compressed=compressed, is_cut=is_cut)
 
 
 def _file_name(dialect: str) -> str:

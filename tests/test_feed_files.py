@@ -9,7 +9,7 @@ from feedloom.files import SharedPath
 from feedloom.jobs import feeds, fields, markets, pulls
 from feedloom.plans.export import export_feeds
 from feedloom.plans.settings import FeedSettings
-from feedloom.sinks.concatenate import WholeFileWriter
+from feedloom.sinks.concatenate import FileWriter
 from feedloom.sinks.feeds import FEED_INDEX, uniform_feeds
 from feedloom.sinks.store import Store
 from tests.support import export_file, feed_files, feed_texts, fetch, parse_csv, presentment, product, record, variant
@@ -32,21 +32,21 @@ def test_each_shop_gets_one_ordered_file(spark, cramped, messy_dir, tmp_path):
 @pytest.fixture
 def part_counts(monkeypatch) -> Counter:
     """How many tasks write a part of each shop's feed."""
-    counts, add_parts = Counter(), WholeFileWriter.add_parts
+    counts, write = Counter(), FileWriter.write
 
-    def count_and_add(writer, records, compression) -> None:
+    def count_and_write(writer, records, **options) -> None:
         parts = records.selectExpr("file", "spark_partition_id()").distinct().collect()
         counts.update(part.file.split("/")[0] for part in parts)
-        add_parts(writer, records, compression)
+        write(writer, records, **options)
 
-    monkeypatch.setattr(WholeFileWriter, "add_parts", count_and_add)
+    monkeypatch.setattr(FileWriter, "write", count_and_write)
     return counts
 
 
 @pytest.fixture
 def set_hadoop(spark, monkeypatch):
     """Change Hadoop's settings for one test, in which no task may copy a feed."""
-    monkeypatch.delattr("feedloom.sinks.concatenate._copy_together")
+    monkeypatch.delattr("feedloom.sinks.concatenate._ArrowWriter")
     configuration, changed = spark._jsc.hadoopConfiguration(), []
 
     def change(name: str, value: str) -> None:
