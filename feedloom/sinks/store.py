@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,13 +67,15 @@ class Store:
         self.spark = spark
         self.folder = str(SharedPath(spark, folder or unused_path(spark, "output")))
         self._releases: list[Release] = []
+        self._reading = Lock()
         self._new_spread = table_spread(spark)
 
     def releases(self) -> list[Release]:
         """All finished releases, oldest first."""
-        while (marker := SharedPath(self.spark, self._marker(len(self._releases) + 1))).exists():
-            self._releases.append(Release(self, len(self._releases) + 1, **json.loads(marker.read_text())))
-        return list(self._releases)
+        with self._reading:
+            while (marker := SharedPath(self.spark, self._marker(len(self._releases) + 1))).exists():
+                self._releases.append(Release(self, len(self._releases) + 1, **json.loads(marker.read_text())))
+            return list(self._releases)
 
     @property
     def spread(self) -> dict[str, int]:

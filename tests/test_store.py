@@ -8,7 +8,7 @@ import pytest
 
 from feedloom.sinks.store import Store
 from feedloom.sinks.tables import CounterTable, KeyedTable, ShopTable, Table, settled_loads
-from feedloom.workspace import frees_stages, shared_folder, short_lived_stages, stage, unstage
+from feedloom.workspace import concurrently, frees_stages, shared_folder, short_lived_stages, stage, unstage
 from tests.support import frame
 
 SCHEMA = "shop_id BIGINT, item BIGINT"
@@ -37,6 +37,14 @@ def test_the_second_of_two_writers_is_refused(spark, out_dir):
     assert [release.label for release in Store(spark, out_dir).releases()] == ["quick"]
 
 
+def test_readers_side_by_side_see_each_release_once(spark, out_dir):
+    for label in "abc":
+        with Store(spark, out_dir).publish(label):
+            pass
+    for releases in concurrently(spark, [Store(spark, out_dir).releases] * 8):
+        assert [release.label for release in releases] == list("abc")
+
+
 @pytest.mark.parametrize("max_loads", [1, 32])
 def test_precedence_beats_load_order(spark, out_dir, max_loads):
     schema = "id INT, version INT, text STRING"
