@@ -136,7 +136,7 @@ def _cores_and_fringes(suspects: DataFrame, texts: DataFrame, resemblance: Resem
 
 
 def _without_crowds(members: DataFrame, resemblance: Resemblance, limits: TaskLimits) -> DataFrame:
-    """The suspects that are left once all large buckets are replaced by ones that only their alike members must share."""
+    """The suspects that are left once all large buckets are replaced by ones that their alike members must share."""
     entries = members.selectExpr("doc_id", "signature", "explode(buckets) AS bucket")
     sized = enrich(entries, entries.groupBy("bucket").count(), ["bucket"])
     is_large = f"count > {limits.bucket_documents}"

@@ -1,8 +1,9 @@
+import random
 from collections import Counter
 
 from feedloom.llm.jobs import document_quality
 from feedloom.llm.quality_rules import RULES, Trial, drop_low_quality, first_failed_rule, judge_documents, run_trial
-from tests.llm.support import by_sql, documents, prose
+from tests.llm.support import by_sql, documents, prose, words_in
 from tests.support import bag
 
 WORDS = prose(1, 200).split()
@@ -17,6 +18,23 @@ BREAKING_ONE_RULE = {
 }
 
 
+def plain_measures(text: str | None) -> tuple:
+    words, lines = words_in(text), [line for line in (text or "").split("\n") if words_in(line)]
+    windows = [tuple(words[n : n + 3]) for n in range(len(words) - 2)]
+    repeated = {n + step for n, window in enumerate(windows) if windows.count(window) > 1 for step in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    fails = len(words) < 50 or 2 * len(repeated) > len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), fails
+
+
+def test_the_job_equals_brute_force(spark, tmp_path):
+    choose, bits = random.Random(0), ["a", "b", "é😀", "#", "<", "\xa0", " ", " ", " ", "\t", "\n", "\r\n"]
+    texts = [None, *("".join(choose.choices(bits, k=length)) for length in range(0, 900, 3))]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    measured = document_quality(spark, str(tmp_path)).drop("kept")
+    assert sorted(measured.collect()) == [(doc_id, *plain_measures(text)) for doc_id, text in enumerate(texts)]
+
+
 def test_measures_by_hand(spark):
     long_text = " ".join(f"w{n:06}" for n in range(200_000)) + " w000000 w000001 w000002"
     cases = [
