@@ -94,7 +94,7 @@ def color_key(color: str) -> str:
 
 
 def color_image_links(own_image: str, pictures: str, color: str, further_urls: str = "NULL") -> str:
-    """The variant's own image, the ``pictures`` whose ``lower_alt`` names its color, and ``further_urls``, each once."""
+    """The own image, the ``pictures`` whose ``lower_alt`` names the color, and ``further_urls``; each url once."""
     matches = let("color", color_key(color), f"filter({pictures}, picture -> contains(picture.lower_alt, color)).src")
     urls = f"concat(array({own_image}), {or_no_items(matches)}, {or_no_items(further_urls)})"
     return joined_links(f"array_distinct({urls})")

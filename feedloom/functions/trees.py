@@ -10,7 +10,7 @@ _LEAVES = "ARRAY<STRUCT<path: STRING, type: STRING>>"
 
 
 def named_fields(tree: str, names: str) -> str:
-    """A map with those top-level fields that the array ``names`` lists, as text. A list or an object is compact JSON."""
+    """A map of the top-level fields that the array ``names`` lists, as text. A list or an object is compact JSON."""
     return f"map_filter(try_cast({tree} AS MAP<STRING, STRING>), (name, text) -> array_contains({names}, name))"
 
 

@@ -11,7 +11,6 @@ from pathlib import Path
 _METRICS = {
     "rows_read": ("Input Metrics", "Records Read"),
     "rows_written": ("Output Metrics", "Records Written"),
-    "bytes_written": ("Output Metrics", "Bytes Written"),
     "rows_shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
     "bytes_shuffled": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
 }
@@ -19,7 +18,7 @@ _TAG = "feedloom.test.meter"
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
-    """Settings for one plain log file, without the bulky plans that adaptive execution reports after each stage."""
+    """Settings for one plain log file, without the bulky events that hold plans."""
     return {
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(folder),
@@ -28,6 +27,7 @@ def event_log_settings(folder: Path) -> dict[str, str]:
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
         "spark.eventLog.excludedPatterns": ",".join([
             "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+            "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
             "SparkListenerTaskStart",
             "SparkListenerStageSubmitted",
             "SparkListenerStageCompleted",
@@ -37,10 +37,9 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 @dataclass
 class Work:
-    """Sums over all tasks, and the physical plans of the queries that they belong to."""
+    """Sums over all tasks."""
 
     totals: Counter = field(default_factory=Counter)
-    plans: list[str] = field(default_factory=list)
 
 
 @contextmanager
@@ -62,9 +61,6 @@ def metered(spark) -> Iterator[Work]:
 
     jobs = [event for event in events if "Stage IDs" in event and event["Properties"].get(_TAG) == tag]
     stages = {stage for job in jobs for stage in job["Stage IDs"]}
-    queries = {job["Properties"].get("spark.sql.execution.id") for job in jobs}
     for event in events:
         if "Task Metrics" in event and event["Stage ID"] in stages:
             work.totals.update({name: event["Task Metrics"][group][key] for name, (group, key) in _METRICS.items()})
-        elif "physicalPlanDescription" in event and str(event["executionId"]) in queries:
-            work.plans.append(event["physicalPlanDescription"])
