@@ -1,9 +1,12 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem, FileType
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,20 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def arrow_locator() -> Callable[[str], tuple[FileSystem, str]]:
+    """A function from one of Hadoop's paths to Arrow's file system and path. As a lambda, it travels with tasks."""
+    return lambda path: FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def opens_in_arrow(folder: str) -> bool:
+    """Arrow knows fewer schemes than Hadoop, and none of its credentials."""
+    try:
+        storage, path = arrow_locator()(folder)
+        return storage.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
 class SharedPath:
     """A path on the cluster's storage: HDFS, an object store or, in local mode, the local disk."""
 

@@ -22,14 +22,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.files import ScratchFolder, SharedPath, glob_escaped
+from feedloom.files import ScratchFolder, SharedPath, arrow_locator, glob_escaped, opens_in_arrow
 
 _RENAMING_THREADS = 32
 _COPY_BYTES = 8 << 20
@@ -59,7 +59,7 @@ def file_writer(spark: SparkSession, scratch: str, path_of: Callable[[str], str]
     """The writer that suits the storage of ``scratch``, a folder that is created for the block."""
     folder = ScratchFolder(spark, scratch)
     storage_joins = folder.can_join_files()
-    if storage_joins or not _opens_in_arrow(str(folder)):
+    if storage_joins or not opens_in_arrow(str(folder)):
         yield _HadoopWriter(str(folder), path_of, storage_joins)
     else:
         yield _ArrowWriter(str(folder), path_of, joins_parts=True)
@@ -89,7 +89,7 @@ class _ArrowWriter(FileWriter):
 
     def _write(self, records: DataFrame, compressed: bool, is_cut: bool) -> None:
         scratch, path_of = self.scratch, self.path_of
-        locate = _arrow_locator()
+        locate = arrow_locator()
 
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer | bytes]]:
             for batch in batches:
@@ -138,17 +138,3 @@ class _ArrowWriter(FileWriter):
 def _part_order(path: str) -> tuple[int, ...]:
     """The number of the task that wrote a part, and of the part within that task."""
     return tuple(map(int, re.search(r"/part-(\d+)-[0-9a-f-]{36}[.-]c(\d+)[^/]*$", path).groups()))
-
-
-def _arrow_locator() -> Callable[[str], tuple[FileSystem, str]]:
-    """A function from one of Hadoop's paths to Arrow's file system and path. As a lambda, it travels with tasks."""
-    return lambda path: FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
-
-
-def _opens_in_arrow(folder: str) -> bool:
-    """Arrow knows fewer schemes than Hadoop, and none of its credentials."""
-    try:
-        storage, path = _arrow_locator()(folder)
-        return storage.get_file_info(path).type == FileType.Directory
-    except (pa.ArrowException, OSError):
-        return False

@@ -21,6 +21,13 @@ from pyspark.sql import functions as F
 from feedloom.files import ScratchFolder, glob_escaped
 from feedloom.operators.buckets import Buckets
 
+# Left alone, Parquet looks at the size of a row group only every hundred rows or more.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1 << 18,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
@@ -42,8 +49,11 @@ def unused_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/feedloom/{name}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, name: str, buckets: Buckets | None = None) -> DataFrame:
-    """Compute ``rows`` now, into a table of their own that lasts until the application ends, and return it."""
+def stage(rows: DataFrame, name: str, buckets: Buckets | None = None, *, large_rows: bool = False) -> DataFrame:
+    """Compute ``rows`` now, into a table of their own that lasts until the application ends, and return it.
+
+    ``large_rows`` are written in row groups so small that one of them can be read without many others.
+    """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, unused_path(spark, f"scratch/{name}"))
     _short_lived.get([]).append(folder)
@@ -52,20 +62,26 @@ def stage(rows: DataFrame, name: str, buckets: Buckets | None = None) -> DataFra
         table = buckets.read(spark, glob_escaped(str(folder)), rows.schema.toNullable().toDDL())
     else:
         # Dictionaries cost a quarter of the write and save little on ids and free text.
-        rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(str(folder))
+        writer = rows.write.mode("append").option("parquet.enable.dictionary", False)
+        writer.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(str(folder))
         table = spark.read.schema(rows.schema).parquet(str(folder))
     _folders[table] = folder
     return table
 
 
-def stage_and_measure(rows: DataFrame, name: str, *aggregates: str) -> tuple[DataFrame, list]:
+def stage_and_measure(rows: DataFrame, name: str, *aggregates: str, large_rows: bool = False) -> tuple[DataFrame, list]:
     """:func:`stage`, also returning the values of SQL ``aggregates`` over the rows, taken while they are written."""
     observation = Observation()
     measures = [F.expr(f"{aggregate} AS measure_{number}") for number, aggregate in enumerate(aggregates)]
-    table = stage(rows.observe(observation, *measures), name)
+    table = stage(rows.observe(observation, *measures), name, large_rows=large_rows)
     return table, list(observation.get.values())
 
 
+def folder_of(table: DataFrame) -> str:
+    """Where a table that :func:`stage` returned lies."""
+    return str(_folders[table])
+
+
 def unstage(*tables: DataFrame) -> None:
     """Free the storage of tables that :func:`stage` returned, once nothing will read them again."""
     for table in tables:
