@@ -5,19 +5,24 @@ projections on any orthonormal axes. The vectors are sorted by their cells in a
 principal axes. Two intervals of the sorted sequence are joined by joining their parts, unless their bounding boxes
 prove them further apart than epsilon. Spark does this recursion down to blocks, and tasks continue it inside each
 remaining pair of blocks. See Böhm, Braunmüller, Krebs and Kriegel, "Epsilon Grid Order" (SIGMOD 2001).
+
+Neighbouring blocks form a stripe, and the remaining pairs between two stripes a tile. A task is sent only the addresses
+of a tile's blocks, and reads each once from the staged sequence. Where only Spark can open the shared folder, a block
+is shuffled instead, once for each of its tiles.
 """
 
 import io
 import math
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from feedloom.functions.sql import exprs
+from feedloom.llm.addresses import StagedValues
 from feedloom.llm.components import star_components, unite
 from feedloom.llm.frames import SEGMENT_SCHEMA, matrix_column, runs, segments, sum_segments
 from feedloom.operators.joins import enrich
@@ -28,6 +33,9 @@ from feedloom.workspace import short_lived_shuffles, stage, stage_and_measure, u
 _MAX_AXIS_LENGTH = 2048
 _FAN_OUT = 32
 _LEAF_VECTORS = 256
+# A task holds two stripes at a time.
+_STRIPE_BYTES = 32 << 20
+_TASKS_PER_STRIPE = 3
 # Keeps rounding in the projections from ever skipping a pair that lies right at the threshold.
 _ROUNDING_ALLOWANCE = 1e-6
 
@@ -69,15 +77,20 @@ def near_duplicate_vectors(
         task_count = partitions_for(embeddings.sparkSession, total)
         points = originals.drop("digest").coalesce(task_count)
         axes = _principal_axes(points, min(longest or 1, _MAX_AXIS_LENGTH), grid_axes)
-        sequence, (parts, places) = stage_and_measure(
+        sequence, (parts, places, block_bytes) = stage_and_measure(
             _blocks(_in_grid_order(points, task_count, axes, epsilon), axes, block_vectors),
             "vector_blocks",
             "coalesce(max(part), 0) + 1",
             "coalesce(max(place), 0) + 1",
+            "coalesce(max(length(vectors)), 1)",
+            large_rows=True,
         )
-        blocks = sequence.selectExpr("*", f"part * {places}L + place AS node")
+        contents = StagedValues.of(sequence, "vectors")
+        blocks = sequence.selectExpr("*", f"part * {places}L + place AS node", f"{contents.handle} AS handle")
         pairs = near_block_pairs(blocks, parts * places, axes.shape[1], epsilon)
-        found = stage(_join_blocks(blocks, pairs, min_cosine, epsilon), "vector_links")
+        stripe_blocks = max(1, min(_STRIPE_BYTES // block_bytes, parts * places // task_count))
+        tiles = _tiles(blocks, pairs, parts * places, stripe_blocks)
+        found = stage(_join_tiles(tiles, contents, min_cosine, epsilon), "vector_links")
         unstage(sequence)
         components = star_components(found.selectExpr("vec_id AS a", "root_id AS b"))
 
@@ -154,6 +167,7 @@ def _blocks(sequence: DataFrame, axes: np.ndarray, block_vectors: int) -> DataFr
                 np.save(packed := io.BytesIO(), block)
                 summary = {
                     "place": next(places),
+                    "dimensions": units.shape[1],
                     "first_kind": block["kind"][0],
                     "last_kind": block["kind"][-1],
                     "low": block["point"].min(axis=0),
@@ -162,7 +176,8 @@ def _blocks(sequence: DataFrame, axes: np.ndarray, block_vectors: int) -> DataFr
                 }
                 yield pa.RecordBatch.from_pylist([summary])
 
-    schema = "place BIGINT, first_kind BIGINT, last_kind BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, vectors BINARY"
+    schema = """place BIGINT, dimensions BIGINT, first_kind BIGINT, last_kind BIGINT,
+        low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, vectors BINARY"""
     return sequence.mapInArrow(cut, schema).selectExpr("*", "spark_partition_id() AS part")
 
 
@@ -198,25 +213,45 @@ def near_block_pairs(blocks: DataFrame, block_limit: int, axis_count: int, epsil
     return pairs
 
 
-def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
-    """For each pair of blocks, one row per vector that has links in it: how many, and one vector that it reaches."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in zip(batch["a_vectors"], batch["b_vectors"], strict=True):
-                sides = [np.load(io.BytesIO(side.as_py())) for side in packed if side.is_valid]
-                records = np.concatenate(sides)
-                link_counts, roots = np.zeros(len(records), np.int64), np.arange(len(records))
-                whole = slice(0, len(sides[0])), slice(len(records) - len(sides[-1]), len(records))
-                for a, b in _near_leaves(records, *whole, epsilon):
+def _tiles(blocks: DataFrame, pairs: DataFrame, block_limit: int, stripe_blocks: int) -> GroupedData:
+    """The blocks of each tile, each with its ``handle`` and the same or later blocks there that are its ``partners``."""
+    ends = pairs.selectExpr(
+        f"a DIV {stripe_blocks} AS a_stripe",
+        f"b DIV {stripe_blocks} AS b_stripe",
+        "stack(2, a, b, b, NULL) AS (node, partner)",
+    )
+    members = ends.groupBy("a_stripe", "b_stripe", "node").agg(*exprs("collect_list(partner) AS partners"))
+    located = members.join(blocks.select("node", "dimensions", "handle"), "node")
+    # These few bytes stand for all the work, so Spark must not choose the number of tasks by their size.
+    task_count = _TASKS_PER_STRIPE * math.ceil(block_limit / stripe_blocks)
+    tile = ("a_stripe", "b_stripe", "dimensions")
+    return located.repartition(task_count, *tile).groupBy(*tile)
+
+
+def _join_tiles(tiles: GroupedData, contents: StagedValues, min_cosine: float, epsilon: float) -> DataFrame:
+    """For each tile, one row per vector that has links in it: how many, and one vector that it reaches."""
+
+    def join(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        nodes = tile["node"].to_pylist()
+        records, intervals = _unpack(contents.fetch(tile["handle"]))
+        interval_of = dict(zip(nodes, intervals, strict=True))
+        link_counts, roots = np.zeros(len(records), np.int64), np.arange(len(records))
+        for interval, partners in zip(intervals, tile["partners"].to_pylist(), strict=True):
+            for partner in sorted(partners):
+                for a, b in _near_leaves(records, interval, interval_of[partner], epsilon):
                     _compare(records, a, b, min_cosine, link_counts, roots)
-                found = {"vec_id": records["vec_id"], "n_links": link_counts, "root_id": records["vec_id"][roots]}
-                yield pa.record_batch({name: values[link_counts > 0] for name, values in found.items()})
+        found = {"vec_id": records["vec_id"], "n_links": link_counts, "root_id": records["vec_id"][roots]}
+        return pa.table({name: values[link_counts > 0] for name, values in found.items()})
+
+    return tiles.applyInArrow(join, "vec_id BIGINT, n_links BIGINT, root_id BIGINT")
+
 
-    contents = blocks.select("node", "vectors")
-    loaded = pairs.join(contents.toDF("a", "a_vectors"), "a").join(contents.toDF("b", "b_vectors"), "b")
-    sides = loaded.selectExpr("a_vectors", "IF(a = b, NULL, b_vectors) AS b_vectors")
-    return sides.mapInArrow(join, "vec_id BIGINT, n_links BIGINT, root_id BIGINT")
+def _unpack(packed: list[bytes]) -> tuple[np.ndarray, list[slice]]:
+    """The records of several blocks in one array, and the interval of each block in it."""
+    blocks = [np.load(io.BytesIO(block)) for block in packed]
+    bounds = accumulate(map(len, blocks), initial=0)
+    return np.concatenate(blocks), [slice(start, end) for start, end in pairwise(bounds)]
 
 
 def _near_leaves(records: np.ndarray, a: slice, b: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:

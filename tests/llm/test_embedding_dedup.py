@@ -7,6 +7,7 @@ import pytest
 from feedloom.llm.embedding_dedup import near_block_pairs, near_duplicate_vectors
 from feedloom.llm.jobs import embedding_duplicates
 from tests.llm.support import by_sql, lowest_reachable, with_clashing_columns
+from tests.meter import metered
 from tests.support import bag, frame
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -19,8 +20,10 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray) -> Counter:
     return Counter((n, int(linked[n].sum()) - 1, root, n == root) for n, root in lowest.items())
 
 
-@pytest.mark.parametrize("block_vectors", [40, 4096])
-def test_equals_brute_force_with_copies_chains_and_a_crowded_cell(spark, block_vectors):
+@pytest.mark.parametrize(("block_vectors", "by_address"), [(40, True), (4096, True), (40, False)])
+def test_equals_brute_force_with_copies_chains_and_a_crowded_cell(spark, monkeypatch, block_vectors, by_address):
+    if not by_address:
+        monkeypatch.setattr("feedloom.llm.addresses.opens_in_arrow", lambda folder: False)
     random = np.random.default_rng(3)
     spread = random.normal(size=(2400, 6)) * [3, 2, 1, 1, 0.5, 0.2]
     crowd = spread[0] + random.normal(0, 0.15, (700, 6))
@@ -30,6 +33,25 @@ def test_equals_brute_force_with_copies_chains_and_a_crowded_cell(spark, block_v
     assert bag(near_duplicate_vectors(table, block_vectors=block_vectors)) == brute_force(vectors, labels)
 
 
+def test_the_shuffle_grows_in_line_with_vectors_that_the_grid_cannot_tell_apart(spark):
+    def shuffled_per_vector(vector_count):
+        components = ", ".join(f"randn({1000 * seed})" for seed in range(64))
+        table = spark.range(vector_count).selectExpr("id AS vec_id", f"array({components}) AS embedding", "1 AS label")
+        with metered(spark) as work:
+            assert near_duplicate_vectors(table, block_vectors=128).where("kept").count() == vector_count
+        return work.totals["bytes_shuffled"] / vector_count
+
+    few, many = shuffled_per_vector(2000), shuffled_per_vector(8000)
+    assert many <= 1.1 * few
+    assert many < 3 * 64 * 8
+
+
+def test_vectors_of_many_lengths_share_a_stripe(spark):
+    rows = [(10 * size + n, [1.0 + n] * size, 1) for size in range(1, 41) for n in range(3)]
+    expected = Counter((vec_id, 2, vec_id // 10 * 10, vec_id % 10 == 0) for vec_id, _, _ in rows)
+    assert bag(near_duplicate_vectors(frame(spark, rows, SCHEMA), block_vectors=2)) == expected
+
+
 def test_odd_rows(spark):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
