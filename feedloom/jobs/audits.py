@@ -15,7 +15,7 @@ from feedloom.sinks.quarantine import write_quarantine
 from feedloom.sinks.store import Store
 from feedloom.sources import formats
 from feedloom.sources.decode import UNKNOWN
-from feedloom.sources.exports import FILE, LINE, Export, is_of_kind, load_export
+from feedloom.sources.exports import BROKEN_TEXT, FILE, LINE, Export, is_of_kind, load_export
 from feedloom.sources.tables import Tables, read_table, tables_in
 from feedloom.sources.verdicts import completeness, soundness
 from feedloom.workspace import concurrently, frees_stages
@@ -39,7 +39,7 @@ def _source(export: Export) -> str:
 def line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every broken or orphan line of the five exports, and why. The quarantine keeps their whole text."""
     with Store(spark, out_dir).publish("quarantine") as release:
-        rejects = write_quarantine(release, _read_exports(spark, data_dir, formats.CATALOG_FORMATS))
+        rejects = write_quarantine(release, _read_exports(spark, data_dir, formats.CATALOG_FORMATS, [BROKEN_TEXT]))
     return rejects.drop("line_text")
 
 
@@ -93,7 +93,7 @@ def accepted_lines(tables: Tables, verdicts: DataFrame, name: str) -> DataFrame:
 
 def judge_files(spark: SparkSession, tables: Tables, wanted: Sequence[formats.ExportFormat]) -> DataFrame:
     """Each file's counts of lines and faults, whether it is ``accepted``, and its first fault."""
-    loads = [partial(load_export, tables(export.table), export, {}, audited=True) for export in wanted]
+    loads = [partial(load_export, tables(export.table), export, {}, audited=True, keep=()) for export in wanted]
     return soundness(spark, concurrently(spark, loads))
 
 

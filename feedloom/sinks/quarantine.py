@@ -1,13 +1,14 @@
 """The table of lines that could not be loaded. One bad line never stops a job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from feedloom.functions.sql import exprs
 from feedloom.operators.keyed import empty_table, union_all
 from feedloom.sinks.store import Release
 from feedloom.sinks.tables import KeyedTable
-from feedloom.sources.exports import LINE, Export
+from feedloom.sources.exports import FILE, LINE, Export
 from feedloom.workspace import stage
 
 QUARANTINE = "quarantine"
@@ -17,6 +18,9 @@ QUARANTINE_SCHEMA = """source_table STRING, shop_id BIGINT, file_id BIGINT, line
 # A batch job writes a whole quarantine with every release. A stream adds to this table instead.
 QUARANTINED_LINES = KeyedTable(name="quarantined_lines", schema=QUARANTINE_SCHEMA, key=LINE)
 
+# A scan is told of at most this many files with orphans. If there are more, it looks in all files.
+_MOST_NAMED_FILES = 4096
+
 
 def quarantine_rows(lines: DataFrame, source_table: str) -> DataFrame:
     """The ``lines`` that have a ``reason``, in the layout of the quarantine."""
@@ -28,15 +32,41 @@ def quarantine_rows(lines: DataFrame, source_table: str) -> DataFrame:
 def write_quarantine(release: Release, exports: Sequence[Export]) -> DataFrame:
     """Set the broken and orphan lines of audited ``exports`` aside, with their reason and whole text.
 
-    The text is fetched from the raw lines rather than carried along with every line. The reasons are written out
-    first, because Spark then knows their size and need not shuffle the raw text to meet a few of them.
+    A broken line kept its text when it was decoded. An orphan is known only later, so its text is fetched from the raw
+    lines, of the files that have orphans. An export without any is not read again.
     """
-    spark = release.store.spark
-    marked = [export.lines.selectExpr(f"{n} AS export_no", *LINE, "reason") for n, export in enumerate(exports)]
-    parts = [empty_table(spark, QUARANTINE_SCHEMA)]
-    if marked:
-        reasons = stage(union_all(marked).where("reason IS NOT NULL").hint("rebalance"), "rejects")
-        for number, export in enumerate(exports):
-            rejects = export.raw.join(reasons.where(f"export_no = {number}"), list(LINE))
-            parts.append(quarantine_rows(rejects, export.format.table))
+    parts = [empty_table(release.store.spark, QUARANTINE_SCHEMA), *map(_broken_lines, exports), *_orphans(exports)]
     return release.write(QUARANTINE, union_all(parts).distinct())
+
+
+def _broken_lines(export: Export) -> DataFrame:
+    broken = export.lines.where("reason != 'orphan'").selectExpr(*LINE, "reason", "broken_text AS line_text")
+    return quarantine_rows(broken, export.format.table)
+
+
+def _orphans(exports: Sequence[Export]) -> Iterator[DataFrame]:
+    """Their places are written out first: Spark then knows how few they are, and shuffles no raw text to meet them."""
+    exports = [export for export in exports if any(kind.owners for kind in export.format.kinds)]
+    if not exports:
+        return
+    marked = [export.lines.selectExpr(f"{n} AS export_no", *LINE, "reason") for n, export in enumerate(exports)]
+    places = stage(union_all(marked).where("reason = 'orphan'").hint("rebalance"), "orphans")
+    ends = places.groupBy("export_no", *FILE).agg(*exprs("max(line_no) AS last_line"))
+    files = ends.limit(_MOST_NAMED_FILES + 1).collect()
+    for number, export in enumerate(exports):
+        if len(files) > _MOST_NAMED_FILES:
+            raw = export.raw
+        elif own_files := [file for file in files if file.export_no == number]:
+            raw = export.raw.where(_may_lie_in(own_files))
+        else:
+            continue
+        yield quarantine_rows(raw.join(places.where(f"export_no = {number}"), list(LINE)), export.format.table)
+
+
+def _may_lie_in(files: Sequence[Row]) -> str:
+    """A condition on single columns, by which a scan can skip folders and row groups."""
+    ids = {column: sorted({file[column] for file in files} - {None}) for column in (*FILE, "last_line")}
+    if not all(ids.values()):
+        return "false"
+    named = [f"{column} IN ({', '.join(f'{value}L' for value in ids[column])})" for column in FILE]
+    return " AND ".join([*named, f"line_no <= {ids['last_line'][-1]}L"])

@@ -20,6 +20,8 @@ FILE_ORDER = ("file_id", "line_no")
 LIST_ORDER = (*FILE_ORDER, "list_place")
 LINE = ("shop_id", *FILE_ORDER)
 
+BROKEN_TEXT = "IF(reason IS NULL, NULL, line_text) AS broken_text"
+
 
 @dataclass(frozen=True)
 class ChildList:
@@ -119,14 +121,17 @@ def load_export(
     *,
     audited: bool = False,
     extras: str | None = None,
-    keep: Sequence[str] = (),
+    keep: Sequence[str] | None = None,
 ) -> Export:
     """Decode raw lines into a staged table of their own and attach children to their owners.
 
     ``fields`` names the kinds that the caller reads, and their fields. Lines of other kinds are not even parsed,
     unless the export is ``audited``: then it accounts for every line, broken ones included. ``extras`` is SQL over a
     raw line for the names of further fields, and ``keep`` lists further select-list items over the decoded lines.
+    Unless told otherwise, an audited export keeps the ``BROKEN_TEXT`` that its quarantine needs.
     """
+    if keep is None:
+        keep = [BROKEN_TEXT] if audited else []
     owners = [owner for kind in fields for owner in kind.owners]
     decoded = decode_in_blocks(raw, export, fields, None if audited else {*fields, *owners, *export.nesting}, extras)
     payloads = [kind.column for kind in export.kinds if kind.column in decoded.columns]
