@@ -135,6 +135,13 @@ def frees_stages[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
+
+    def run(action: Callable[[], T]) -> T:
+        # A new thread has no active session, so Spark would use its default settings there. Some are read only once
+        # for the whole application, such as the size of the cache of generated code.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]

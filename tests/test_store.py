@@ -142,3 +142,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_concurrent_actions_run_under_the_settings_of_their_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "37")
+
+    def width_that_spark_sees() -> int:
+        return session._jvm.org.apache.spark.sql.internal.SQLConf.get().defaultNumShufflePartitions()
+
+    assert concurrently(session, [width_that_spark_sees] * 3) == [37] * 3
