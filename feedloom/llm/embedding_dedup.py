@@ -214,7 +214,7 @@ def near_block_pairs(blocks: DataFrame, block_limit: int, axis_count: int, epsil
 
 
 def _tiles(blocks: DataFrame, pairs: DataFrame, block_limit: int, stripe_blocks: int) -> GroupedData:
-    """The blocks of each tile, each with its ``handle`` and the same or later blocks there that are its ``partners``."""
+    """The blocks of each tile, with their ``handle``, and as ``partners`` the same or later blocks that they meet."""
     ends = pairs.selectExpr(
         f"a DIV {stripe_blocks} AS a_stripe",
         f"b DIV {stripe_blocks} AS b_stripe",
