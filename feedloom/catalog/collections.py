@@ -67,7 +67,7 @@ class Collections:
             for kind in COLLECTION_KINDS
         ]
         described = enrich(memberships, collections, COLLECTION_KEY, "inner")
-        return described.groupBy(*PRODUCT_KEY).agg(*exprs(*lists)).selectExpr(*PRODUCT_KEY, *columns)
+        return described.groupBy(*reversed(PRODUCT_KEY)).agg(*exprs(*lists)).selectExpr(*PRODUCT_KEY, *columns)
 
     def _member_lines(self) -> DataFrame:
         return self.export.records(MEMBER).selectExpr(*COLLECTION_KEY, "record_id AS product_id", *FILE_ORDER)

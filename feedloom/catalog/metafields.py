@@ -48,11 +48,14 @@ def with_column_name(attributes: DataFrame, namespaced: str = "false") -> DataFr
     return attributes.selectExpr("*", f"{name} AS column_name")
 
 
-def attribute_lists(attributes: DataFrame) -> DataFrame:
-    """Each owner's attributes as one JSON list ``meta``, in reverse file order."""
+def attribute_lists(attributes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The attributes of each owner ``key`` as one JSON list ``meta``, in reverse file order.
+
+    They are grouped by id and then by shop, as the owners' records are, so that both land in the same partitions.
+    """
     entry = struct(key="key", value="value", namespace="namespace", description=or_empty("description"))
     entries = ordered_list(entry, FILE_ORDER, reverse=True)
-    return attributes.groupBy(*OWNER_KEY).agg(*exprs(f"{compact_json(entries)} AS meta"))
+    return attributes.groupBy(*reversed(key)).agg(*exprs(f"{compact_json(entries)} AS meta"))
 
 
 def attribute_cells(named_attributes: DataFrame) -> DataFrame:

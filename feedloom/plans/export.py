@@ -1,21 +1,21 @@
 """Run a feed export from raw lines to published files."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators.keyed import empty_table, union_all
+from feedloom.operators.keyed import union_all
 from feedloom.plans.modules import MODULES, Module
 from feedloom.plans.settings import FeedSettings, Scope
 from feedloom.plans.stitch import stitch
 from feedloom.plans.strictness import undamaged_shops
 from feedloom.sinks.feeds import Feeds
 from feedloom.sinks.quarantine import write_quarantine
-from feedloom.sinks.statistics import MODULE_STATISTICS, count_lines
+from feedloom.sinks.statistics import count_lines, write_statistics
 from feedloom.sinks.store import Release, Store
 from feedloom.sources.tables import Tables, tables_in
-from feedloom.workspace import concurrently
+from feedloom.workspace import concurrently, stage
 
 
 @dataclass(frozen=True)
@@ -51,26 +51,27 @@ def write_export(
     wanted = [module for module in MODULES if module.format.data_type in scope.needs.modules]
     modules = concurrently(spark, [partial(module, tables, scope) for module in wanted])
     exports = [module.export for module in modules]
-    shops = scope.shops
-    if shops is None:
-        without_lines = empty_table(spark, "shop_id BIGINT") if also_read is None else also_read
-        read = union_all([without_lines, *(export.lines.select("shop_id") for export in exports)])
-        shops = scope.attach(read.distinct())
+    line_counts = cache(lambda: stage(count_lines(spark, exports), "line_counts"))
+
+    def served_shops() -> DataFrame:
+        if scope.shops is not None:
+            return scope.shops
+        read = line_counts().select("shop_id")
+        return scope.attach((read if also_read is None else union_all([also_read, read])).distinct())
+
     if scope.needs.strict:
-        shops = undamaged_shops(release, shops, exports)
-        scope = Scope(scope.needs, scope.leads, shops)
+        scope = Scope(scope.needs, scope.leads, undamaged_shops(release, served_shops(), exports))
+
+    def write_counts() -> None:
+        write_statistics(release, served_shops(), line_counts())
 
     def write_files() -> FeedRun:
-        feeds = stitch(spark, modules, scope, products)
+        feeds, _ = concurrently(spark, [partial(stitch, spark, modules, scope, products), write_counts])
         records = feeds.numbered_texts() if numbered else None
-        feeds.write(release, shops)
+        feeds.write(release, served_shops())
         return FeedRun(release, {module.name: module for module in modules}, feeds, records)
 
-    def write_statistics() -> None:
-        shop_modules = shops.selectExpr("* EXCEPT (settings)", "explode(settings.modules) AS module")
-        MODULE_STATISTICS.replace(release, count_lines(shop_modules, exports), shops)
-
-    run, *_ = concurrently(spark, [write_files, write_statistics, partial(write_quarantine, release, exports)])
+    run, _ = concurrently(spark, [write_files, partial(write_quarantine, release, exports)])
     return run
 
 

@@ -43,10 +43,12 @@ class Module(ABC):
     """One part of a feed. Creating it loads its export, for the shops that ask for it.
 
     ``tables`` gives an input table by name. All SQL that a module returns may read the struct ``settings``.
+    ``grouped_by`` is the key by which its :meth:`rows` already lie together, if no value of that key can be hot.
     """
 
     format: formats.ExportFormat
     export: Export
+    grouped_by: list[str] | None = None
 
     def __init__(self, tables: Tables, scope: Scope):
         self.tables = tables
@@ -164,6 +166,7 @@ class InventoryModule(Module):
     """Inventory items and stock levels. It leads whenever it is asked for, so it never adds to other rows."""
 
     format = formats.INVENTORY
+    grouped_by = VARIANT_KEY
 
     def load(self, raw: DataFrame) -> Export:
         return load_export(raw, self.format, inventory.ALL_FIELDS, audited=True)
@@ -215,8 +218,8 @@ class MetafieldsModule(Module):
         return enrich(with_variants, self.data_by(PRODUCT_KEY), PRODUCT_KEY)
 
     def data_by(self, key: list[str]) -> DataFrame:
-        lists = _of_owners(metafields.attribute_lists(self._attributes(split=False)), key)
-        return lists.selectExpr(*key, f"meta AS {_owner_type(key)}_meta")
+        attributes = self._attributes(split=False).where(f"owner_type = '{_owner_type(key)}'")
+        return metafields.attribute_lists(attributes, key).selectExpr(*key, f"meta AS {_owner_type(key)}_meta")
 
     def columns(self) -> str:
         return _if_on("NOT settings.metafields_split_columns", "product_meta", "variant_meta")

@@ -1,6 +1,6 @@
 """Stitch modules into feeds: the lead module gives the rows, and the others are looked up by id."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,16 +63,22 @@ def _joined_rows(spark: SparkSession, modules: Sequence[Module], scope: Scope, h
     # A module that leads in every shop brings its data along; otherwise it is looked up like the others.
     others = [module for module in modules if [module] != leads]
     for key in (VARIANT_KEY, PRODUCT_KEY):
-        table = _side_by_side([*(module.data_by(key) for module in others), _found_cells(modules, headers, key)], key)
-        if table is not None:
-            rows = enrich(rows.drop(*(set(table.columns) - set(key))), table, key)
+        offered = [*(module.data_by(key) for module in others), _found_cells(modules, headers, key)]
+        if tables := [table for table in offered if table is not None]:
+            rows = _look_up(rows, tables, key, in_place=all(lead.grouped_by == key for lead in leads))
     return reduce(lambda so_far, module: module.complete(so_far), modules, rows)
 
 
-def _side_by_side(tables: Iterable[DataFrame | None], key: list[str]) -> DataFrame | None:
-    """Tables with one row per key as one, so that the many feed rows are shuffled once for all of them."""
-    present = [table for table in tables if table is not None]
-    return reduce(lambda left, right: left.join(right, key, "full"), present) if present else None
+def _look_up(rows: DataFrame, tables: Sequence[DataFrame], key: list[str], *, in_place: bool) -> DataFrame:
+    """Add to ``rows`` the columns of ``tables``, each of which was grouped into one row per ``key``.
+
+    Rows that were grouped by that key too meet them ``in_place``, without another shuffle. Among other rows a key may
+    be hot. The tables are then made one first, so that those rows are shuffled once, in a join that Spark can split.
+    """
+    rows = rows.drop(*(name for table in tables for name in table.columns if name not in key))
+    if in_place:
+        return reduce(lambda so_far, table: so_far.join(table, key, "left"), tables, rows)
+    return enrich(rows, reduce(lambda left, right: left.join(right, key, "full"), tables), key)
 
 
 def _found_cells(modules: Sequence[Module], headers: Headers, key: list[str]) -> DataFrame | None:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.sql import exprs, literal, lookup
 from feedloom.operators.keyed import empty_table, union_all
+from feedloom.sinks.store import Release
 from feedloom.sinks.tables import ShopTable
 from feedloom.sources.decode import SKIPPED, UNKNOWN
 from feedloom.sources.exports import Export
@@ -28,12 +29,18 @@ _TALLY_OF_KIND = {
 }
 
 
-def count_lines(shop_modules: DataFrame, exports: Sequence[Export]) -> DataFrame:
-    """Add to each ``shop_id`` and ``module`` the counts of its lines in the audited ``exports``; each counts in one."""
+def count_lines(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
+    """The counts of each ``shop_id`` and ``module`` that has lines in the audited ``exports``; each counts in one."""
     by_kind = lookup("kind", {kind: literal(name) for kind, name in _TALLY_OF_KIND.items()}, "'other_count'")
     tally = f"IF(reason IS NULL, {by_kind}, 'error_count') AS tally"
     lines = [export.lines.selectExpr("shop_id", f"'{export.format.data_type}' AS module", tally) for export in exports]
-    no_lines = empty_table(shop_modules.sparkSession, "shop_id BIGINT, module STRING, tally STRING")
+    no_lines = empty_table(spark, "shop_id BIGINT, module STRING, tally STRING")
     sums = exprs("count(*) AS line_count", *(f"count_if(tally = '{name}') AS {name}" for name in _TALLIES))
-    counts = union_all([no_lines, *lines]).groupBy("shop_id", "module").agg(*sums)
-    return shop_modules.join(counts, ["shop_id", "module"], "left").fillna(0, ["line_count", *_TALLIES])
+    return union_all([no_lines, *lines]).groupBy("shop_id", "module").agg(*sums)
+
+
+def write_statistics(release: Release, shops: DataFrame, line_counts: DataFrame) -> None:
+    """Replace the counts of ``shops`` with a row for each module in their ``settings``, also one without lines."""
+    shop_modules = shops.selectExpr("* EXCEPT (settings)", "explode(settings.modules) AS module")
+    counted = shop_modules.join(line_counts, ["shop_id", "module"], "left").fillna(0, ["line_count", *_TALLIES])
+    MODULE_STATISTICS.replace(release, counted, shops)

@@ -6,6 +6,12 @@ import pytest
 
 from feedloom.catalog.products import read_catalog, read_products
 from feedloom.operators.joins import enrich
+from feedloom.plans.modules import InventoryModule, MetafieldsModule, ProductsModule
+from feedloom.plans.settings import FeedSettings, Scope
+from feedloom.plans.stitch import stitch
+from feedloom.sources.tables import tables_in
+from tests.meter import metered
+from tests.support import export_file, gid, product, record, variant
 
 
 @pytest.fixture
@@ -44,3 +50,21 @@ def test_only_the_wanted_fields_are_decoded_and_no_filter_parses_again(spark, me
 
 def test_a_filter_on_the_shop_reaches_the_scan(spark, messy_dir, plan_of):
     assert "EqualTo(shop_id,2)" in plan_of(read_products(spark, messy_dir).where("shop_id = 2"), "formatted")
+
+
+def test_stocked_variants_meet_their_fields_and_metafields_where_they_were_grouped(spark, make_data):
+    session, ids = spark.newSession(), range(1, 1001)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    described = [line for n in ids for line in (variant(n), record("Metafield", n, key="fit", value=f"fit {n}"))]
+    data_dir = make_data(
+        product_lines=export_file(product(1), *(variant(n, sku=f"sku {n}") for n in ids)),
+        inventory_lines=export_file(*(variant(n, product={"id": gid("Product", 1)}) for n in ids)),
+        metafield_lines=export_file(product(1), *described),
+    )
+    tables, scope = tables_in(session, data_dir), Scope.everyone(FeedSettings(("products", "inventory_item", "meta")))
+    modules = [module(tables, scope) for module in (InventoryModule, MetafieldsModule, ProductsModule)]
+    with metered(session) as work:
+        rows = stitch(session, modules, scope).rows
+    # Each export's lines move once to be grouped, and the stitched rows once more to meet their product.
+    assert work.totals["rows_shuffled"] < 4.1 * len(ids)
+    assert rows.where("sku = 'sku ' || id AND contains(variant_meta, 'fit ' || id)").count() == len(ids)
