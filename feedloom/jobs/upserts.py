@@ -46,7 +46,7 @@ VARIANT_REGISTRY = Table(
     name="variant_registry",
     schema="""shop_id BIGINT, variant_id BIGINT, product_id BIGINT, pull_no INT, first_fetched_at TIMESTAMP,
         sku STRING, price STRING""",
-    layout=Partitioned(),
+    layout=Partitioned(sort_key=VARIANT_KEY),
 )
 PRICED_VARIANTS = KeyedTable(
     name="priced_variants",

@@ -17,11 +17,11 @@ class Buckets:
     key: Sequence[str]
     count: int
 
-    def write(self, rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
+    def write(self, rows: DataFrame, path: str, partitions: Sequence[str] = (), **options: int | str) -> None:
         """Write without a shuffle: every task makes a file for each bucket and partition that it has rows of."""
         writer = rows.write.partitionBy(*partitions).bucketBy(self.count, *self.key).sortBy(*self.key)
         with _borrowed_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, format="parquet", path=path)
+            writer.saveAsTable(name, format="parquet", path=path, **options)
 
     def read(self, spark: SparkSession, pattern: str, schema: str) -> DataFrame:
         """The rows of all folders that match a glob ``pattern``, and were written with these buckets."""

@@ -9,6 +9,7 @@ from feedloom.files import SharedPath, glob_escaped
 from feedloom.operators.buckets import Buckets
 from feedloom.operators.joins import matching
 from feedloom.operators.keyed import empty_table
+from feedloom.operators.spans import covering_condition
 from feedloom.sinks.store import Store
 
 
@@ -37,19 +38,25 @@ class Partitioned(Layout):
 
     With a ``bucket_key``, the folders are also bucketed and sorted by it. Stored rows are then merged, and met by
     offered ones, where they lie. A large shop is spread over all buckets, as long as the key is finer than the shop.
+    A ``sort_key`` only sorts the files. Either key is the shop and a whole-number id, and lets a reader with such keys
+    skip the pages, of ``page_rows`` each, that lie far from them.
     """
 
     columns: Sequence[str] = ()
     bucket_key: Sequence[str] = ()
+    sort_key: Sequence[str] = ()
+    page_rows: int = 1024
 
     def write(self, store: Store, load: DataFrame, path: str) -> None:
         levels = self._levels(store)
         placed = load.selectExpr("*", *(f"{value} AS {level}" for level, value in levels.values()))
         folders = [level for level, _ in levels.values()]
+        pages = {"parquet.page.row.count.limit": self.page_rows}
         if buckets := self._buckets(store):
-            buckets.write(placed.repartition(buckets.count, *buckets.key), path, folders)
+            buckets.write(placed.repartition(buckets.count, *buckets.key), path, folders, **pages)
         else:
-            placed.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+            in_order = placed.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.sort_key)
+            in_order.write.options(**pages).partitionBy(*folders).parquet(path)
 
     def scan(self, store: Store, paths: Sequence[str], schema: str, keys: DataFrame | None) -> DataFrame:
         loads = _any_of(path.removeprefix(f"{store.folder}/") for path in paths)
@@ -57,8 +64,13 @@ class Partitioned(Layout):
         if not any(SharedPath(store.spark, pattern).matches()):
             return empty_table(store.spark, schema)
         if buckets := self._buckets(store):
-            return buckets.read(store.spark, pattern, schema)
-        return store.spark.read.schema(schema).parquet(pattern)
+            rows = buckets.read(store.spark, pattern, schema)
+        else:
+            rows = store.spark.read.schema(schema).parquet(pattern)
+        order = self.bucket_key or self.sort_key
+        if order and keys is not None and set(order) <= set(keys.columns):
+            return rows.where(covering_condition(keys, *order))
+        return rows
 
     def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         if set(keys.columns) != set(self.bucket_key):

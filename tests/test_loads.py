@@ -7,7 +7,9 @@ import pytest
 
 from feedloom import tuning
 from feedloom.jobs import upserts
+from feedloom.operators.keyed import union_all
 from feedloom.operators.sieve import sieved
+from feedloom.operators.spans import MOST_GROUPS, MOST_SPANS, covering_condition
 from feedloom.sinks.layouts import Partitioned
 from feedloom.sinks.loads import append_strictly, insert_ignore, upsert, upsert_effects
 from feedloom.sinks.store import Store
@@ -119,6 +121,53 @@ def test_a_sieve_of_any_size_loses_no_match(spark, limit, most_strangers):
     assert matches == 20_000 and strangers <= most_strangers
 
 
+def one_shops_items(store: Store, *ranges: tuple[int, int], pull_no: str = "1"):
+    rows = union_all(items(store, *ends, pull_no) for ends in ranges)
+    return rows.selectExpr("7L AS shop_id", "* EXCEPT (shop_id)")
+
+
+def test_an_upsert_into_a_large_shop_reads_only_the_pages_near_its_keys(store):
+    with store.publish("fill") as release:
+        PRICES.load(release, one_shops_items(store, (0, 300_000)))
+    patches = one_shops_items(store, (50, 150), (150_000, 150_100), (299_950, 300_050), pull_no="2")
+    with metered(store.spark) as work:
+        effects = upsert_effects(PRICES, store, patches).groupBy("effect").count().collect()
+    assert dict(effects) == {"updated": 250, "inserted": 50} and work.totals["rows_read"] < 300_000 / 15
+
+
+def test_an_insert_into_a_large_shop_reads_only_the_pages_near_its_keys(store):
+    table = replace(REGISTRY, layout=Partitioned(sort_key=KEY))
+    with store.publish("fill") as release:
+        table.load(release, one_shops_items(store, (0, 300_000)).repartition(5))
+    offered = one_shops_items(store, (50, 150), (299_950, 300_050), pull_no="2")
+    with metered(store.spark) as work, store.publish("more") as release:
+        insert_ignore(table, release, offered, KEY)
+    assert work.totals["rows_read"] < 300_000 / 50
+    assert dict(table.read(store).groupBy("pull_no").count().collect()) == {1: 300_000, 2: 50}
+
+
+KEY_SETS = {
+    "none": ([], 0),
+    "nulls": ([(None, 1), (1, None)], 0),
+    "extreme ids": ([(-1, -(2**63)), (-1, 2**63 - 1), (2, -5), (2, -5)], 0),
+    "clusters": ([(shop, start + n) for shop in (1, 2) for start in (-900, 0, 900) for n in range(40)], 0),
+    "too many clusters": ([(1, 3 * n) for n in range(100)] + [(1, -999), (1, 999)], 200),
+    "many shops": ([(2 * shop, shop) for shop in range(MOST_SPANS + 1)], 2 * MOST_SPANS),
+    "too many shops": ([(shop, 0) for shop in range(MOST_GROUPS + 1)], 4 * 2000),
+}
+
+
+@pytest.mark.parametrize("name", KEY_SETS)
+def test_a_covering_condition_is_short_and_loses_no_key(spark, name):
+    keys, most_strangers = KEY_SETS[name]
+    whole_keys, schema = {key for key in keys if None not in key}, "shop_id BIGINT, item BIGINT"
+    stored = whole_keys | {(shop, item) for shop in range(4) for item in range(-1000, 1000)}
+    condition = covering_condition(frame(spark, keys, schema), *KEY)
+    passed = set(frame(spark, list(stored), schema).where(condition).collect())
+    assert whole_keys <= passed and len(passed - whole_keys) <= most_strangers
+    assert condition.count(" OR ") < MOST_SPANS
+
+
 def test_a_sync_writes_only_changes_and_passes_over_old_pulls(spark, make_data, out_dir):
     first = [fetch(1, {"id": 1, "price": "1"}, {"id": 2, "price": "1"})]
     second = [fetch(2, {"id": 1, "price": "1"}, {"id": 2}, {"id": 3}, pull_no=2)]
