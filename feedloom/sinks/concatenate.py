@@ -4,32 +4,36 @@ A file that lies in one task is written once and renamed. How the parts of a lar
 storage:
 
 - If it can join files, as HDFS does by relinking their blocks, Spark's own writer makes the parts and none is copied.
-- Else, if Arrow can open it too, the parts are written through Arrow, and one task per file streams them together.
+- Else, if Arrow can open it too, the parts are written through Arrow. On a disk that takes shared writes, tasks then
+  put all later parts behind the first at once, each at its offset. Elsewhere one task per file streams them together.
 - Else Spark's own writer is used, and no file is cut into parts.
 
 Joining bytes is also right for gzip, whose members may follow each other.
 """
 
 import gzip
+import os
 import re
 import shutil
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import accumulate, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from feedloom.files import ScratchFolder, SharedPath, arrow_locator, glob_escaped, opens_in_arrow
+from feedloom.tuning import shared_writes
 
 _RENAMING_THREADS = 32
 _COPY_BYTES = 8 << 20
@@ -88,7 +92,7 @@ class _ArrowWriter(FileWriter):
     """Its tasks use nothing of this package, so executors need no copy of it."""
 
     def _write(self, records: DataFrame, compressed: bool, is_cut: bool) -> None:
-        scratch, path_of = self.scratch, self.path_of
+        spark, scratch, path_of = records.sparkSession, self.scratch, self.path_of
         locate = arrow_locator()
 
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer | bytes]]:
@@ -110,29 +114,64 @@ class _ArrowWriter(FileWriter):
                 parts.append({"file": file, "part": f"{folder}/{uuid.uuid4().hex}"})
                 with storage.open_output_stream(parts[-1]["part"], compression=None) as part:
                     part.writelines(data for _, data in own_pieces)
+                    parts[-1]["size"] = part.tell()
             for part in parts:
                 if is_cut and part in (parts[0], parts[-1]):
                     yield pa.RecordBatch.from_pylist([part])
                 else:
                     finish(storage, part["part"], part["file"])
 
-        def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, folder = locate(scratch)
-            for file, parts in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
-                with storage.open_output_stream(whole := f"{folder}/{uuid.uuid4().hex}", compression=None) as target:
-                    for part in parts:
-                        with storage.open_input_stream(part["part"], compression=None) as source:
-                            shutil.copyfileobj(source, target, _COPY_BYTES)
-                finish(storage, whole, file)
-                yield pa.record_batch({"file": [file]})
-
         lines = records.selectExpr("file", r"concat(record_text, '\n') AS line")
-        work = lines.mapInArrow(write_parts, "file STRING, part STRING")
-        if is_cut:
-            numbered = work.selectExpr("*", "spark_partition_id() AS part_no")
-            by_file = numbered.repartition(records.sparkSession.sparkContext.defaultParallelism, "file")
-            work = by_file.sortWithinPartitions("file", "part_no").mapInArrow(join_parts, "file STRING")
-        work.write.format("noop").mode("append").save()
+        # These are the names of at most two parts per task, in order.
+        unfinished = lines.mapInArrow(write_parts, "file STRING, part STRING, size BIGINT").collect()
+        parts_of = {file: list(parts) for file, parts in groupby(unfinished, itemgetter("file"))}
+        wholes = {file: parts[0].part for file, parts in parts_of.items()}
+        if cut := {file: parts for file, parts in parts_of.items() if len(parts) > 1}:
+            if scratch.startswith("file:") and shared_writes(spark):
+                _extend_first_parts(spark, cut.values())
+            else:
+                wholes |= _stream_together(spark, cut, scratch)
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(partial(finish, locate(scratch)[0]), wholes.values(), wholes))
+
+
+def _extend_first_parts(spark: SparkSession, files: Iterable[Sequence[Row]]) -> None:
+    """Put each file's later parts behind its first. A task that runs twice writes the same bytes to the same place."""
+    copies = [
+        {"source": part.part, "target": parts[0].part, "offset": offset, "size": part.size}
+        for parts in files
+        for part, offset in zip(parts[1:], accumulate(part.size for part in parts[:-1]), strict=True)
+    ]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for copy in (row for batch in batches for row in batch.to_pylist()):
+            with open(copy["source"], "rb") as source, open(copy["target"], "r+b") as target:
+                target.seek(copy["offset"])
+                # Without a lock on its range, an NFS client may write back whole pages, and so undo its neighbours.
+                os.lockf(target.fileno(), os.F_LOCK, copy["size"])
+                shutil.copyfileobj(source, target, _COPY_BYTES)
+            yield pa.record_batch({"size": [copy["size"]]})
+
+    placing = spark.createDataFrame(pa.Table.from_pylist(copies)).mapInArrow(place, "size BIGINT")
+    placing.write.format("noop").mode("append").save()
+
+
+def _stream_together(spark: SparkSession, parts_of: Mapping[str, Sequence[Row]], scratch: str) -> dict[str, str]:
+    """Copy each file's parts into a new one, and return its path. Of a task that runs twice, one copy is used."""
+    locate = arrow_locator()
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, folder = locate(scratch)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with storage.open_output_stream(whole := f"{folder}/{uuid.uuid4().hex}", compression=None) as target:
+                for part in file["parts"]:
+                    with storage.open_input_stream(part, compression=None) as source:
+                        shutil.copyfileobj(source, target, _COPY_BYTES)
+            yield pa.record_batch({"name": [file["name"]], "whole": [whole]})
+
+    files = [{"name": name, "parts": [part.part for part in parts]} for name, parts in parts_of.items()]
+    streaming = spark.createDataFrame(pa.Table.from_pylist(files)).mapInArrow(stream, "name STRING, whole STRING")
+    return dict(streaming.collect())
 
 
 def _part_order(path: str) -> tuple[int, ...]:

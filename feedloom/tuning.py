@@ -1,6 +1,7 @@
 """Limits on what one task is given. They are session settings, and never change a result."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ FILTER_BYTES = "spark.feedloom.filterBytes"
 INFLATED_BYTES = "spark.feedloom.inflatedBytes"
 TABLE_BUCKETS = "spark.feedloom.tableBuckets"
 SHOP_GROUPS = "spark.feedloom.shopGroups"
+SHARED_WRITES = "spark.feedloom.sharedWrites"
 
 
 def block_lines(spark: SparkSession) -> int:
@@ -46,6 +48,18 @@ def table_spread(spark: SparkSession) -> dict[str, int]:
     }
 
 
+def shared_writes(spark: SparkSession) -> bool:
+    """Whether several tasks may write to different ranges of one file on a mounted disk.
+
+    On a cluster this has to be turned on: a mounted object store looks the same, and would keep one task's bytes only.
+    """
+    return spark.conf.get(SHARED_WRITES, str(is_one_machine(spark))).lower() == "true"
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """Enough partitions to occupy every core, and more for many rows, up to the session's shuffle width."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))

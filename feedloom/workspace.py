@@ -4,7 +4,6 @@ A result that several steps read is written as Parquet under ``spark.checkpoint.
 survives the loss of any executor, lets each reader take only the columns it needs, and tells Spark its size.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedloom.files import ScratchFolder, glob_escaped
 from feedloom.operators.buckets import Buckets
+from feedloom.tuning import is_one_machine
 
 # Left alone, Parquet looks at the size of a row group only every hundred rows or more.
 _SMALL_ROW_GROUPS = {
@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
     return context.getCheckpointDir()

@@ -2,13 +2,17 @@
 
 import gzip
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 
+from feedloom import tuning
 from feedloom.files import SharedPath
 from feedloom.jobs import feeds, fields, markets, pulls
 from feedloom.plans.export import export_feeds
 from feedloom.plans.settings import FeedSettings
+from feedloom.sinks import concatenate
 from feedloom.sinks.concatenate import FileWriter
 from feedloom.sinks.feeds import FEED_INDEX, uniform_feeds
 from feedloom.sinks.store import Store
@@ -84,7 +88,13 @@ def test_a_feed_reaches_a_storage_that_only_hadoop_knows(cramped, make_data, tmp
     assert list(file.parents[1].iterdir()) == [file.parent]
 
 
-def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(spark, tmp_path, part_counts):
+@pytest.mark.parametrize(("shared_writes", "unused"), [(True, "_stream_together"), (False, "_extend_first_parts")])
+def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(
+    spark, tmp_path, part_counts, monkeypatch, shared_writes, unused
+):
+    spark = spark.newSession()
+    spark.conf.set(tuning.SHARED_WRITES, shared_writes)
+    monkeypatch.delattr(concatenate, unused)
     rows, out_dir = spark.range(200_010).selectExpr("IF(id < 10, 1L, 2L) AS shop_id", "id"), str(tmp_path / "a b%20é")
     uniform_feeds(rows, ["id"], ["-id"]).publish(Store(spark, out_dir))
     assert part_counts["2"] > 1
@@ -94,6 +104,20 @@ def test_a_large_feed_is_made_by_many_tasks_and_is_still_one_file(spark, tmp_pat
     }
 
 
+def test_parts_that_are_put_in_place_twice_give_the_same_file(spark, tmp_path):
+    contents = [b"first\n", b"2", b"third" * 100_000, b"\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    parts = [Row(part=str(tmp_path / str(number)), size=len(content)) for number, content in enumerate(contents)]
+    concatenate._extend_first_parts(spark, [parts, parts])
+    assert (tmp_path / "0").read_bytes() == b"".join(contents)
+
+
+@pytest.mark.parametrize(("master", "is_on"), [("local[2]", True), ("yarn", False), ("local-cluster[2,1,512]", False)])
+def test_tasks_share_a_file_by_default_only_on_one_machine(master, is_on):
+    assert tuning.shared_writes(SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={})) == is_on
+
+
 @pytest.mark.parametrize(
     ("job", "left"), [(feeds.feed_csv_lines, [variant(2)]), (markets.localized_market_feed, [product(1), variant(2)])]
 )
