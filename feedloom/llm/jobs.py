@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.functions.sql import exprs
 from feedloom.llm.bpe import round_trip_documents
 from feedloom.llm.chat_format import format_conversations, read_back
 from feedloom.llm.collocations import mine_collocations
 from feedloom.llm.compression_classifier import fit_compression_classifier
 from feedloom.llm.embedding_dedup import near_duplicate_vectors
 from feedloom.llm.exact_dedup import mark_exact_duplicates
+from feedloom.llm.fixed_point import scaled_deviation, to_fixed_point
 from feedloom.llm.html_extraction import extract_main_text
 from feedloom.llm.language_model import train_language_model
 from feedloom.llm.minhash_dedup import near_duplicates
@@ -108,18 +108,15 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     the squared distance from the mean times ``n`` squared, which makes it a whole number. It is null beyond 64 bits,
     which a few million vectors reach; ``wide_deviation`` holds up to 38 digits.
     """
-    fixed_point = "transform(embedding, entry -> try_add(floor(1024 * double(entry)), 100000)) AS x"
-    embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    vectors = embeddings.where("forall(embedding, entry -> abs(entry) < 9e15)").selectExpr("vec_id", fixed_point)
-    whitening = fit_whitening(vectors, "x", components=8)
-    fitted, count = vectors.where(f"size(x) = {whitening.dimension}"), whitening.moments.count
-    deviation = f"{_scaled_deviation(fitted, count)} AS wide_deviation"
-    rows = stage(whitening.apply(fitted, "x").selectExpr("vec_id", "whitened", deviation), "whitened")
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(embeddings, components=8, convert=to_fixed_point)
+    deviation = scaled_deviation(embeddings, whitening.moments).alias("wide_deviation")
+    rows = stage(whitening.apply(embeddings).select("vec_id", "whitened", deviation), "whitened")
     shares = ", ".join(f"{share}D" for share in whitening.explained)
     return rows.selectExpr("vec_id", "wide_deviation", "posexplode(whitened) AS (place, whitened)").selectExpr(
         "vec_id",
         "place + 1 AS component",
-        f"{count}L AS n",
+        f"{whitening.moments.count}L AS n",
         "try_cast(wide_deviation AS BIGINT) AS deviation",
         "whitened",
         f"double(array({shares})[place]) AS explained",
@@ -128,16 +125,6 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scaled_deviation(vectors: DataFrame, count: int) -> str:
-    """SQL for the exact sum over dimensions of ``(count * x - S)^2``, where S is the sum of all ``vectors``."""
-    exact = "DECIMAL(38, 0)"
-    entries = vectors.selectExpr("posexplode(x) AS (dimension, entry)")
-    sums = sorted(entries.groupBy("dimension").agg(*exprs(f"sum(CAST(entry AS {exact}))")).collect())
-    totals = f"CAST(array({', '.join(f'{total}BD' for _, total in sums)}) AS ARRAY<{exact}>)"
-    offsets = f"zip_with(x, {totals}, (entry, total) -> CAST({count} AS {exact}) * entry - total)"
-    return f"aggregate({offsets}, CAST(0 AS {exact}), (so_far, one) -> try_add(so_far, try_multiply(one, one)))"
-
-
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ``documents`` that differ in nothing but the kind and length of their gaps, and keep one of each."""
     return mark_exact_duplicates(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")

@@ -6,25 +6,72 @@ eigenvectors and broadcasts them.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.eigen import EPSILON, leading_eigenpairs
-from feedloom.llm.frames import SEGMENT_SCHEMA, matrix_column, segments, sum_segments, unwrapped, wrapped
+from feedloom.llm.frames import SEGMENT_SCHEMA, matrix_column, segments, sum_segments, unwrapped
 
 # Sums of the squares of larger entries could overflow.
 _LARGEST_ENTRY = 1e140
 
+type Conversion = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class VectorColumn:
+    """A column of lists, read as vectors of ``dimension`` entries, after ``convert`` has been applied to each entry."""
+
+    name: str
+    convert: Conversion
+    dimension: int = 0
+
+    @property
+    def doubles(self) -> Column:
+        return F.expr(f"CAST({self.name} AS ARRAY<DOUBLE>)")
+
+    def sound_lengths(self, lists: pa.Array) -> np.ndarray:
+        """The length of each list; 0 if it is null, or has an entry that is null, not finite or too large."""
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy().copy()
+        odd_entries = np.flatnonzero(~(np.abs(self._entries(lists)) < _LARGEST_ENTRY))
+        lengths[np.searchsorted(np.cumsum(lengths), odd_entries, side="right")] = 0
+        return lengths
+
+    def sound(self, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sound vectors as the rows of a matrix, and for every list whether it is one of them."""
+        is_sound = pc.list_value_length(lists).fill_null(-1).to_numpy() == self.dimension
+        matrix = self._entries(lists.filter(is_sound)).reshape(is_sound.sum(), self.dimension)
+        is_finite = (np.abs(matrix) < _LARGEST_ENTRY).all(axis=1)
+        is_sound[is_sound] = is_finite
+        return matrix[is_finite], is_sound
+
+    def total(self, rows: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of ``term`` over all batches of sound vectors. A task adds up its own batches first."""
+        shape = term(np.zeros((0, self.dimension))).shape
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for batch in batches:
+                total += term(self.sound(batch["vector"])[0])
+            yield segments(total.ravel())
+
+        shares = rows.select(self.doubles.alias("vector")).mapInArrow(add_up, SEGMENT_SCHEMA)
+        return sum_segments(shares, np.prod(shape)).reshape(shape)
+
+    def _entries(self, lists: pa.Array) -> np.ndarray:
+        return self.convert(pc.list_flatten(lists).to_numpy(zero_copy_only=False))
+
 
 @dataclass(frozen=True)
 class Moments:
-    """The ``mean`` of so many vectors, and their ``covariance`` with ``count`` as its divisor."""
+    """The ``mean`` of so many ``vectors``, and their ``covariance`` with ``count`` as its divisor."""
 
+    vectors: VectorColumn
     count: int
     mean: np.ndarray
     covariance: np.ndarray
@@ -38,10 +85,6 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
-    @property
-    def dimension(self) -> int:
-        return len(self.moments.mean)
-
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -52,51 +95,52 @@ class Whitening:
 
         It is null for a vector that could not have been fitted on. Each row is projected alone, so ids play no part.
         """
-        projection = self.components.T / np.sqrt(self.variances)
+        vectors, projection = replace(self.moments.vectors, name=column), self.components.T / np.sqrt(self.variances)
         shared = rows.sparkSession.sparkContext.broadcast((self.moments.mean, projection))
 
         @F.arrow_udf("ARRAY<DOUBLE>")
-        def whiten(vectors: pa.Array) -> pa.Array:
+        def whiten(lists: pa.Array) -> pa.Array:
             mean, projection = shared.value
-            matrix, is_sound = _sound_vectors(vectors, len(mean))
+            matrix, is_sound = vectors.sound(lists)
             return matrix_column((matrix - mean) @ projection).take(pa.array(np.cumsum(is_sound) - 1, mask=~is_sound))
 
-        projected = wrapped(rows, _as_doubles(column)).select("row", whiten("vector").alias("whitened"))
+        projected = rows.select(F.expr("struct(*) AS row"), whiten(vectors.doubles).alias("whitened"))
         return unwrapped(projected, whitened="whitened")
 
 
-def fit_whitening(rows: DataFrame, column: str = "embedding", *, components: int = 8) -> Whitening:
+def fit_whitening(
+    rows: DataFrame, column: str = "embedding", *, components: int = 8, convert: Conversion = np.asarray
+) -> Whitening:
     """Fit on every sound vector in ``column``; a repeated row counts each time.
 
     A vector is sound if it has the commonest length (of equally common ones, the greatest), and no entry that is null,
     not finite or beyond 1e140. Directions without variance cannot be scaled, so there are fewer ``components`` if the
     vectors span fewer dimensions, and none for one vector or none. Equal variances get any orthogonal directions.
+
+    ``convert`` maps an array of entries, each on its own, to those that are meant, here and when the fit is applied.
     """
-    moments = measure_moments(rows, column)
+    moments = measure_moments(rows, column, convert)
     variances, directions = leading_eigenpairs(moments.covariance, components)
     rounding = EPSILON * variances.max(initial=0) + (EPSILON * np.abs(moments.mean).max(initial=0)) ** 2
     is_real = variances > 4 * len(moments.mean) * rounding
     return Whitening(moments, variances[is_real], directions[is_real])
 
 
-def measure_moments(rows: DataFrame, column: str) -> Moments:
+def measure_moments(rows: DataFrame, column: str, convert: Conversion = np.asarray) -> Moments:
     """The moments of the sound vectors in ``column``."""
-    vectors = rows.selectExpr(_as_doubles(column))
-    finite = vectors.where(f"size(vector) > 0 AND forall(vector, entry -> abs(entry) < {_LARGEST_ENTRY})")
-    lengths = finite.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    if commonest is None:
-        return Moments(0, np.zeros(0), np.zeros((0, 0)))
-    dimension, count = commonest
-    rough_mean = _sum_over(vectors, dimension, lambda matrix: matrix.sum(axis=0)) / count
+    dimension, count = _commonest_length(rows, VectorColumn(column, convert))
+    vectors = VectorColumn(column, convert, dimension)
+    if not count:
+        return Moments(vectors, 0, np.zeros(0), np.zeros((0, 0)))
+    rough_mean = vectors.total(rows, lambda matrix: matrix.sum(axis=0)) / count
 
     def centred_sums(matrix: np.ndarray) -> np.ndarray:
         centred = matrix - rough_mean
         return np.vstack([centred.sum(axis=0), centred.T @ centred])
 
     # What the centred vectors still add up to is the rounding error of the first pass.
-    averages = _sum_over(vectors, dimension, centred_sums) / count
-    return Moments(count, rough_mean + averages[0], averages[1:] - np.outer(averages[0], averages[0]))
+    averages = vectors.total(rows, centred_sums) / count
+    return Moments(vectors, count, rough_mean + averages[0], averages[1:] - np.outer(averages[0], averages[0]))
 
 
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
@@ -105,28 +149,14 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
-def _as_doubles(column: str) -> str:
-    return f"CAST({column} AS ARRAY<DOUBLE>) AS vector"
-
-
-def _sound_vectors(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sound vectors as the rows of a matrix, and for every vector whether it is one of them."""
-    is_sound = pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimension
-    entries = pc.list_flatten(vectors.filter(is_sound)).to_numpy(zero_copy_only=False)
-    matrix = entries.reshape(is_sound.sum(), dimension)
-    is_finite = (np.abs(matrix) < _LARGEST_ENTRY).all(axis=1)
-    is_sound[is_sound] = is_finite
-    return matrix[is_finite], is_sound
-
-
-def _sum_over(vectors: DataFrame, dimension: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``term`` over all batches of sound vectors. A task adds up its own batches first."""
-    shape = term(np.zeros((0, dimension))).shape
+def _commonest_length(rows: DataFrame, vectors: VectorColumn) -> tuple[int, int]:
+    """The commonest length of the lists that have entries and no odd one, and how many have it."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total += term(_sound_vectors(batch["vector"], dimension)[0])
-        yield segments(total.ravel())
+            lengths, counts = np.unique(vectors.sound_lengths(batch["vector"]), return_counts=True)
+            yield pa.record_batch({"length": lengths.astype(np.int64), "count": counts})
 
-    return sum_segments(vectors.mapInArrow(add_up, SEGMENT_SCHEMA), np.prod(shape)).reshape(shape)
+    tallies = rows.select(vectors.doubles.alias("vector")).mapInArrow(tally, "length BIGINT, count BIGINT")
+    counts = tallies.where("length > 0").groupBy("length").agg(F.sum("count").alias("count"))
+    return counts.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)

@@ -92,6 +92,19 @@ def test_a_deviation_beyond_64_bits_stays_exact_in_the_wide_column(spark, tmp_pa
     assert sorted(rows.collect()) == [(vec_id, None, (1024 * 10**9) ** 2) for vec_id in (1, 2)]
 
 
+@pytest.mark.parametrize(("middle", "spread"), [(0, 1), (-8e15, 1e3), (0, 3e14)], ids=["small", "far out", "wide"])
+def test_deviations_equal_those_of_plain_integers(spark, tmp_path, middle, spread):
+    sound = (middle + spread * np.random.default_rng(3).uniform(-1, 1, (37, 3))).tolist()
+    odd = [None, [], [None, 1.0, 1.0], [1.0, 1.0, math.nan], [1.0, -9.1e15, 1.0], [1.0, 1.0]]
+    vectors_of(spark, list(enumerate(sound + odd))).repartition(3).write.parquet(str(tmp_path / "embeddings.parquet"))
+    xs = [[math.floor(1024 * entry) + 100_000 for entry in vector] for vector in sound]
+    sums = [sum(entries) for entries in zip(*xs, strict=True)]
+    exact = [sum((len(xs) * entry - total) ** 2 for entry, total in zip(x, sums, strict=True)) for x in xs]
+
+    rows = whitened_embeddings(spark, str(tmp_path)).select("vec_id", "wide_deviation")
+    assert dict(rows.collect()) == {vec_id: value if value < 10**38 else None for vec_id, value in enumerate(exact)}
+
+
 def test_the_job_equals_a_full_decomposition(spark, samples):
     table = pd.read_parquet(samples / "sf0.1" / "embeddings.parquet").sort_values("vec_id")
     x = np.floor(1024 * np.stack(table.embedding).astype(np.float64)).astype(np.int64) + 100_000
