@@ -61,7 +61,8 @@ class PagedTable(IndexTable):
         rows = self._read_spans(store, spans, lambda low, high: f"place BETWEEN {low} AND {high}")
         slots = asked.selectExpr("*", "explode(sequence(1, int(page_size))) AS page_place")
         places = slots.selectExpr("* EXCEPT (first_place)", "first_place + page_place - 1 AS place")
-        return enrich(places, rows, ["shop_id", "place"], "inner")
+        # Spark takes exploded rows for as few as their source, and would gather every page on the driver to broadcast.
+        return enrich(places.hint("merge"), rows, ["shop_id", "place"], "inner")
 
     def _first_places(self, store: Store, cursors: DataFrame) -> DataFrame:
         """Cursors and the rows near them go onto one line of ids per shop, along which the latest row is carried."""

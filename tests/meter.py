@@ -64,3 +64,4 @@ def metered(spark) -> Iterator[Work]:
     for event in events:
         if "Task Metrics" in event and event["Stage ID"] in stages:
             work.totals.update({name: event["Task Metrics"][group][key] for name, (group, key) in _METRICS.items()})
+            work.totals["bytes_collected"] += event["Task Metrics"]["Result Size"]

@@ -86,3 +86,14 @@ def test_page_sizes_are_kept_within_the_platforms_bounds(spark, make_data):
     pages = lookups.requested_product_pages(spark, data_dir).toPandas().groupby(["request_id", "page_size"]).product_id
     spans = pages.agg(["min", "max"]).reset_index().to_numpy().tolist()
     assert spans == [[0, 1, 1, 1], [1, 250, 1, 250], [2, 50, 11, 60], [3, 7, 299, 300]]
+
+
+def test_longer_pages_bring_no_more_to_sparks_driver(spark, store):
+    collected = []
+    for size in (1, 250):
+        cursors = frame(spark, [(0, 100 * n, size) for n in range(2000)], CURSOR)
+        pages = ITEMS.pages(store, cursors)
+        with metered(spark) as work:
+            assert pages.selectExpr("count(*)", "max(hash(*))").first()[0] == 2000 * size
+        collected.append(work.totals["bytes_collected"])
+    assert collected[1] < collected[0] + 500_000
