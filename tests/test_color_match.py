@@ -66,3 +66,24 @@ def test_color_coverage_by_hand(spark, make_data):
     lines = export_file(*boot, *coat, product(3), in_color(5, "red"))
     coverage = color_picture_coverage(spark, make_data(product_lines=lines))
     assert sorted(coverage.collect()) == [(1, "blue", 1, 1, 0, 0, 0), (1, "red", 3, 2, 1, 2, 1)]
+
+
+def test_stocked_variants_find_later_pictures_without_stitching_the_feed_twice(spark, make_data):
+    session, ids, shuffled = spark.newSession(), range(1, 501), []
+    # The few matched urls are broadcast, so only stitching again would shuffle the bulky variants more often.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    noise = random.Random(0).randbytes
+    bulky = [in_color(n, "Red") | {"sku": noise(2000).hex()} for n in ids]
+    # Inventory puts the variants under the pictured product, and has one that the product export lacks.
+    data_dir = make_data(
+        product_lines=export_file(product(1), picture(1, "red"), picture(2, "blue"), product(2), *bulky),
+        inventory_lines=export_file(*(variant(n, product={"id": product(1)["id"]}) for n in (*ids, 999))),
+    )
+    settings = FeedSettings(("products", "inventory_item"), fields=("sku", "additional_variant_image_link"))
+    for scanned in (128, 0):
+        session.conf.set(tuning.SCANNED_PICTURES, scanned)
+        with metered(session) as work:
+            rows = export_feeds(session, data_dir, settings).select("id", "additional_variant_image_link")
+        assert bag(rows) == Counter([*((1, str(n), "1.jpg") for n in ids), (1, "999", "1.jpg,2.jpg")])
+        shuffled.append(work.totals["bytes_shuffled"])
+    assert shuffled[1] - shuffled[0] < 1000 * len(ids)

@@ -11,6 +11,7 @@ from feedloom.sinks.delimited import (
     STANDARD_CSV,
     Dialect,
     fixed_record_text,
+    mixed_record_text,
     record_text,
     sparse_record_text,
 )
@@ -175,3 +176,9 @@ def test_dialects(value_of, dialect, record):
 def test_a_sparse_record_has_all_its_fields(value_of, slots, record):
     cells = "array(struct({} AS slot, 'a' AS text), struct({} AS slot, 'b' AS text))".format(*slots)
     assert value_of(sparse_record_text(cells, "6", constants(CSV))) == record
+
+
+def test_sparse_cells_fill_the_stretches_between_fixed_ones(value_of):
+    sparse = "array(named_struct('slot', 6, 'text', 'z'), named_struct('slot', 2, 'text', 'y'))"
+    record = mixed_record_text("""array('a"b', NULL, '', NULL)""", "array(0, 1, 4, 5)", sparse, "8", constants(CSV))
+    assert value_of(record) == '"a""b",,"y",,,,"z",'
