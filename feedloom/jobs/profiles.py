@@ -1,5 +1,7 @@
 """Profiles of prices, tags and exported fields, from which feed labels, shared rules and extra columns are chosen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog.keys import SHOP_KEY
@@ -7,15 +9,16 @@ from feedloom.catalog.products import read_catalog, read_products
 from feedloom.functions.numbers import money, reported
 from feedloom.functions.sql import exprs, literals, or_no_items, struct
 from feedloom.functions.text import ascii_lower
-from feedloom.functions.trees import depth_bound, leaves
+from feedloom.functions.trees import depth_bound, leaves, outline
 from feedloom.operators.joins import enrich
 from feedloom.operators.keyed import union_all
 from feedloom.sources.decode import decode
-from feedloom.sources.exports import LINE, is_of_kind, spread_blocks, with_block
+from feedloom.sources.exports import FILE, LINE, is_of_kind, spread_blocks, with_block
 from feedloom.sources.formats import CATALOG_FORMATS, ExportFormat
+from feedloom.sources.line_sets import repeated_lines
 from feedloom.sources.tables import read_table
 from feedloom.tuning import split_count
-from feedloom.workspace import stage
+from feedloom.workspace import concurrently, stage
 
 PERCENTILES = (25, 50, 75, 99)
 # The size of the quantile sketch. It misplaces a price by about 0.1 percent of the shop's prices.
@@ -74,15 +77,20 @@ def export_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     record_kind = ["source_table", "kind"]
     of_shop = ["source_table", "shop_id", "kind"]
 
-    def leaves_of_lines(export: ExportFormat) -> DataFrame:
+    def outlines_of_lines(export: ExportFormat) -> DataFrame:
+        """Lines are counted where they are read. Their surplus copies are taken off again by a negative weight."""
         raw = read_table(spark, data_dir, export.table).select(*LINE, "line_text")
-        records = decode(spread_blocks(with_block(raw), split_count(raw)), export, {}, with_trees=True)
-        found = f"{leaves('tree', depth_bound('line_text'))} AS leaves"
-        sound = records.where(is_of_kind(export.kinds))
-        return sound.selectExpr(f"'{export.table}' AS source_table", *LINE, "block", "kind", found).distinct()
-
-    # Most lines of a shop fill the same fields, so they are counted by shape before any leaf gets a row of its own.
-    shapes = union_all(map(leaves_of_lines, CATALOG_FORMATS)).groupBy(*of_shop, "leaves").count()
+        surplus = repeated_lines(raw, FILE).selectExpr(*raw.columns, "1 - copies AS weight")
+        weighted = with_block(raw.selectExpr("*", "1L AS weight").union(surplus))
+        sound = decode(spread_blocks(weighted, split_count(raw)), export, {}).where(is_of_kind(export.kinds))
+        shape = f"{outline('line_text')} AS outline"
+        return sound.selectExpr(f"'{export.table}' AS source_table", "shop_id", "kind", "weight", shape)
+
+    # Most lines of a shop fill the same fields, so they are counted by outline, and only each outline is taken apart.
+    lines = union_all(concurrently(spark, [partial(outlines_of_lines, export) for export in CATALOG_FORMATS]))
+    outlines = lines.groupBy(*of_shop, "outline").agg(*exprs("sum(weight) AS count"))
+    found = f"{leaves('try_parse_json(outline)', depth_bound('outline'))} AS leaves"
+    shapes = outlines.selectExpr(*of_shop, "count", found)
     # A line counts once under each of its paths, and once under the null path.
     as_line = struct(path="path", type="'line'")
     entries = f"concat(leaves, transform(array_union(leaves.path, array(NULL)), path -> {as_line}))"

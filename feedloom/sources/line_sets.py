@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedloom.functions.sql import exprs
+from feedloom.operators.sieve import sieved
+from feedloom.workspace import stage
 
 _WORD = "shiftright(line_no, 6) AS word_no"
 _BIT = "shiftleft(1L, CAST(line_no & 63 AS INT))"
@@ -21,3 +23,23 @@ def lines_not_in(lines: DataFrame, bitmaps: DataFrame, file: Sequence[str]) -> D
     merged = bitmaps.groupBy(*word).agg(*exprs("bit_or(bitmap) AS bitmap"))
     checked = lines.selectExpr("*", _WORD).join(merged, word, "left")
     return checked.where(f"coalesce(bitmap, 0) & {_BIT} = 0").select(*lines.columns)
+
+
+def repeated_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The rows that ``lines`` holds more than once, with their number of ``copies``. Few others are shuffled."""
+    suspects = stage(_suspect_places(lines, file), "suspect_lines")
+    candidates = sieved(lines.where("line_no IS NOT NULL"), suspects).union(lines.where("line_no IS NULL"))
+    return candidates.groupBy(*lines.columns).agg(*exprs("count(*) AS copies")).where("copies > 1")
+
+
+def _suspect_places(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """At least every ``line_no`` that a file has more than once.
+
+    Those that come an even number of times cancel out in an exclusive or. If a second copy of each does not account for
+    all the rows of their word, some line came three times or more, and the whole word is suspect.
+    """
+    tallies = exprs("count(*) AS deliveries", f"bit_or({_BIT}) AS seen", f"bit_or({_BIT}) ^ bit_xor({_BIT}) AS even")
+    words = lines.groupBy(*file, *exprs(_WORD)).agg(*tallies).where("deliveries > bit_count(seen)")
+    bitmap = "IF(deliveries = bit_count(seen) + bit_count(even), even, seen) AS bitmap"
+    bits = words.selectExpr(*file, "word_no", bitmap, "explode(sequence(0, 63)) AS bit_no")
+    return bits.where("bit_get(bitmap, bit_no) = 1").selectExpr(*file, "shiftleft(word_no, 6) + bit_no AS line_no")

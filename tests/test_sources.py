@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom import tuning
+from feedloom.functions.trees import outline
 from feedloom.jobs.audits import file_verdicts, line_attribution, line_quarantine
 from feedloom.jobs.feeds import full_catalog_feed, product_feed
 from feedloom.jobs.profiles import export_field_profile
@@ -17,7 +18,7 @@ from feedloom.sources.decode import decode
 from feedloom.sources.formats import CATALOG_FORMATS, INVENTORY, PRODUCT, PRODUCTS, VARIANT
 from feedloom.sources.tables import read_table
 from tests.meter import metered
-from tests.support import bag, expected, export_file, gid, presentment, product, record, variant
+from tests.support import bag, expected, export_file, frame, gid, presentment, product, record, variant
 
 # The damaged lines are made up for the test.
 ROUTES = [
@@ -78,6 +79,26 @@ def test_the_field_profile_by_hand(spark, make_data):
     ]
 
 
+def test_the_field_profile_counts_each_line_once_without_shuffling_them_all(spark, make_data):
+    lines = export_file(*(product(n, tags=["new"] * (n % 4)) for n in range(1, 20_001)), first_line=-70)
+    lines[9]["line_no"] = None
+    copies = [lines[1], lines[9], lines[133], *[lines[1001]] * 2, *[lines[2002]] * 3, lines[2003], *[lines[3003]] * 500]
+    data_dir, session = make_data(product_lines=lines + copies), spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    with metered(session) as work:
+        profile = export_field_profile(session, data_dir).select("field_path", "kind_lines", "line_count", "text_count")
+        assert sorted(profile.collect()) == [("id", 20_000, 20_000, 20_000), ("tags[]", 20_000, 15_000, 30_000)]
+    assert work.totals["rows_shuffled"] < len(lines) / 10
+
+
+def test_an_outline_keeps_keys_and_types_and_drops_values(spark):
+    given = {'a1": 2': ['"k": 3', "", "\\", -2.5e-30, 10], "": {"": "", "b": '"\n' * 200_000}, "-7": [True, None, ":"]}
+    kept = {'a1": 2': ["x", "", "x", 0, 0], "": {"": "", "b": "x"}, "-7": [True, None, "x"]}
+    texts = [(json.dumps(given, separators=marks),) for marks in ((",", ":"), (" , ", "\t: "))]
+    outlines = frame(spark, texts, "line STRING").selectExpr(outline("line")).collect()
+    assert [json.loads(text) for (text,) in outlines] == [kept, kept]
+
+
 def test_the_length_limit_counts_bytes(spark, make_data):
     def line_of(size: int) -> str:
         frame = json.dumps(variant(1, note="é" * 1000 + "@"), ensure_ascii=False)
