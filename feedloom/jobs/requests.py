@@ -102,8 +102,7 @@ def request_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with_secrets = dispatch.with_outcomes(tables("export_requests"), tables("shops"))
     judged = stage(with_secrets.drop("connection_info").distinct(), "judged_requests")
 
-    latest = requests.latest_per_shop(judged.where("outcome = 'exported'"))
-    due = stage(latest.select(*_REQUEST_KEY, "settings"), "due_requests")
+    due = stage(dispatch.due_requests(judged, tables("export_requests"), tables("shops")), "due_requests")
     listing = judged.where("outcome = 'listed'").select(*SHOP_KEY)
     summaries = summarise_shops(lambda name: matching(tables(name), listing))
     _serve(store, tables, due, refused_requests=dispatch.refusals(judged), listed_shops=summaries)

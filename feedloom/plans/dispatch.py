@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from feedloom.files import SharedPath
 from feedloom.functions.sql import exprs, literal, literals, lookup, or_no_items
 from feedloom.functions.times import utc_text
-from feedloom.operators.joins import enrich
+from feedloom.operators.joins import enrich, matching
 from feedloom.operators.keyed import unknown_rows
 from feedloom.plans import requests
+from feedloom.workspace import stage
 
 ACCESS_LOG = "access_log"
 
@@ -21,7 +22,7 @@ _SHOP_REFUSALS = {
 
 
 def with_outcomes(asked: DataFrame, shops: DataFrame) -> DataFrame:
-    """Make ``shop_id`` the one shop that each request names, and add its ``errors``, ``settings`` and ``outcome``.
+    """Make ``shop_id`` the one shop that each request names, and add its ``errors`` and ``outcome``.
 
     The outcome is ``invalid``, ``unknown_shop`` or ``no_country`` for a refusal, else ``listed`` or ``exported``.
     """
@@ -30,13 +31,22 @@ def with_outcomes(asked: DataFrame, shops: DataFrame) -> DataFrame:
     )
     named = asked.drop("shop_id").selectExpr("*", f"{requests.value_of('shop_name')} AS shop_name")
     resolved = enrich(named, namesakes.where("shops = 1").drop("shops"), ["shop_name"])
-    outcome = """CASE
+    outcome = f"""CASE
         WHEN size(errors) > 0 THEN 'invalid'
         WHEN shop_id IS NULL THEN 'unknown_shop'
         WHEN request_type = 'list' THEN 'listed'
-        WHEN settings.use_gmc_transition_id AND coalesce(country_code, '') = '' THEN 'no_country'
+        WHEN {requests.USES_TRANSITION_ID} AND coalesce(country_code, '') = '' THEN 'no_country'
         ELSE 'exported' END"""
-    return requests.with_settings(requests.with_errors(resolved)).selectExpr("*", f"{outcome} AS outcome")
+    return requests.with_errors(resolved).selectExpr("*", f"{outcome} AS outcome")
+
+
+def due_requests(judged: DataFrame, asked: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each shop's latest request that was ``judged`` to get a feed. Only these are turned into ``settings``."""
+    order = ["requested_at", "request_id"]
+    latest = requests.latest_per_shop(judged.where("outcome = 'exported'").select("shop_id", *order))
+    chosen = matching(asked, stage(latest.select("request_id"), "latest_requests"))
+    due = requests.latest_per_shop(with_outcomes(chosen, shops).where("outcome = 'exported'"))
+    return requests.with_settings(due).select("shop_id", "request_id", "settings")
 
 
 def refusals(judged: DataFrame) -> DataFrame:

@@ -92,6 +92,7 @@ CHECKS = {
     "request_type": ("coalesce(request_type, 'get') IN ('get', 'list')", "request_type must be get or list"),
 }
 
+USES_TRANSITION_ID = _switch("use_gmc_transition_id", FeedSettings.use_gmc_transition_id)
 EXTRA_PARENT_FIELDS = _elements("extra_parent_fields")
 PUBLIC_OPTIONS = f"""filter(
     {or_no_items("connection_info")}, pair -> pair.name IS NULL OR pair.name NOT IN ({literals(SECRET_OPTIONS)}))"""

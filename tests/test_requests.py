@@ -1,16 +1,18 @@
 """Serving requests, from their table and from the command line."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
 
 from feedloom.cli import main
-from feedloom.jobs.requests import access_log, requested_exports
+from feedloom.jobs.requests import access_log, request_dispatch, requested_exports
 from feedloom.plans.filters import product_condition
 from feedloom.plans.single_request import Request
 from feedloom.sinks.store import Store
 from feedloom.streaming.pulls import CURRENT_PRODUCTS
+from tests.meter import metered
 from tests.support import (
     NOON,
     REQUIRED_OPTIONS,
@@ -195,3 +197,19 @@ def test_follow_command(spark, tmp_path_factory, out_dir):
     write_table(incoming / "pull.parquet", "paged_products", [fetch(1), fetch(2)])
     assert main(["follow", "current_products", "--incoming", str(incoming), "--out", out_dir]) == 0
     assert [row.fetch_id for row in CURRENT_PRODUCTS.read(Store(spark, out_dir)).collect()] == [2]
+
+
+def test_only_the_served_requests_have_their_settings_shuffled(spark, make_data, out_dir):
+    noise, size = random.Random(0).randbytes, 10_000
+    asked = [request(n, 1, translations_locale=noise(size // 2).hex()) for n in range(200)]
+    data_dir = make_data(
+        export_requests=[*asked, request(200, 1, "sku", include_presentment_prices="0")],
+        product_lines=export_file(product(1), variant(2, sku="boot")),
+        shops=[{"shop_id": 1, "shop_name": REQUIRED_OPTIONS["shop_name"]}],
+    )
+    with metered(spark) as work:
+        outcomes = dict(request_dispatch(spark, data_dir, out_dir).select("request_id", "outcome").collect())
+    assert outcomes == dict.fromkeys(range(200), "superseded") | {200: "exported"}
+    assert parse_csv(feed_texts(spark, out_dir)["1"]) == [["id", "item_group_id", "sku"], ["2", "1", "boot"]]
+    # The options of all requests move once, into the access log.
+    assert work.totals["bytes_shuffled"] < 1.5 * size * len(asked)
