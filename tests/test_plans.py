@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import random
 import re
 
 import pytest
 
 from feedloom.catalog.products import read_catalog, read_products
+from feedloom.functions.sql import constants
 from feedloom.operators.joins import enrich
 from feedloom.plans.modules import InventoryModule, MetafieldsModule, ProductsModule
 from feedloom.plans.settings import FeedSettings, Scope
@@ -68,3 +70,21 @@ def test_stocked_variants_meet_their_fields_and_metafields_where_they_were_group
     # Each export's lines move once to be grouped, and the stitched rows once more to meet their product.
     assert work.totals["rows_shuffled"] < 4.1 * len(ids)
     assert rows.where("sku = 'sku ' || id AND contains(variant_meta, 'fit ' || id)").count() == len(ids)
+
+
+def test_variants_are_grouped_only_once_where_shops_have_different_leads(spark, make_data):
+    session, ids, noise, size = spark.newSession(), range(1, 501), random.Random(0).randbytes, 4000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    skus = {str(n): noise(size // 2).hex() for n in ids}
+    data_dir = make_data(
+        product_lines=export_file(product(1), *(variant(n, sku=skus[str(n)]) for n in ids), product(2)),
+        inventory_lines=export_file(variant(900), shop_id=2),
+    )
+    settings = constants(FeedSettings(), modules="array(IF(id = 1, 'products', 'inventory_item'))")
+    scope = Scope.per_shop(session.range(1, 3).selectExpr("id AS shop_id", f"{settings} AS settings"))
+    modules = [module(tables_in(session, data_dir), scope) for module in (InventoryModule, ProductsModule)]
+    with metered(session) as work:
+        rows = stitch(session, modules, scope).rows
+    assert sorted(rows.select("id", "sku").collect()) == sorted([*skus.items(), ("", ""), ("900", "")])
+    # Once to be grouped, once to meet the rows, and once with those to meet their product.
+    assert work.totals["bytes_shuffled"] < 3.5 * size * len(ids)
