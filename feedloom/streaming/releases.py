@@ -16,7 +16,7 @@ from feedloom.operators.joins import enrich, matching
 from feedloom.operators.keyed import union_all, unknown_rows
 from feedloom.plans.export import write_export
 from feedloom.plans.settings import FeedSettings, Scope
-from feedloom.sinks.layouts import Partitioned
+from feedloom.sinks.layouts import Archived
 from feedloom.sinks.quarantine import QUARANTINED_LINES, quarantine_rows
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import KeyedTable, ShopTable, Table
@@ -29,7 +29,7 @@ from feedloom.streaming.polls import SEEN_POLLS, export_states
 from feedloom.streaming.runner import REPLAY, arrivals, prepare_replay, publish_batches
 from feedloom.workspace import concurrently, stage, stage_and_measure
 
-ARRIVED_LINES = Table(name="arrived_lines", schema=SCHEMAS[PRODUCTS.table], layout=Partitioned())
+ARRIVED_LINES = Table(name="arrived_lines", schema=SCHEMAS[PRODUCTS.table], layout=Archived())
 # Every file that has lines. One without a ``hold_reason`` is released.
 PRODUCT_FILES = KeyedTable(
     name="product_files",
@@ -60,9 +60,12 @@ def start_feed_release(
 
 def _apply_batch(batch: DataFrame, release: Release, shops: DataFrame) -> None:
     """Judge again the files that a batch touches, and publish anew the feeds of the shops in which that matters."""
-    store, batch = release.store, stage(batch, "batch")
-    new_lines, new_polls = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("line", "poll"))
-    touched = stage(new_lines.select(*FILE).union(new_polls.select(*FILE)).distinct(), "touched_files")
+    # The text of the lines is read from the arriving files wherever it is needed, and copied only into the archive.
+    store, new_lines = release.store, batch.where("line IS NOT NULL").select("line.*")
+    notices = batch.selectExpr(*(f"coalesce(line.{name}, poll.{name}) AS {name}" for name in FILE), "poll")
+    notices = stage(notices.distinct(), "notices")
+    new_polls = notices.where("poll IS NOT NULL").select("poll.*")
+    touched = stage(notices.select(*FILE).distinct(), "touched_files")
     lines = ARRIVED_LINES.scan(store, touched).drop("release_no").unionByName(new_lines)
     polls = SEEN_POLLS.read(store, touched).unionByName(new_polls)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.files import SharedPath
 from feedloom.operators.joins import matching
+from feedloom.sinks.layouts import RAW_COPY
 from feedloom.sinks.store import Release, Store
 from feedloom.sinks.tables import Table
 from feedloom.sources.tables import SCHEMAS, read_table
@@ -99,7 +100,8 @@ def _cut_into_files(rows: DataFrame, arrival: str, folder: str, batches: int) ->
     spark = rows.sparkSession
     earlier, splits = set(_files_in(spark, folder)), max(1, split_count(rows))
     # The leading columns identify a row and break ties, since a whole download arrives at one instant.
-    rows.repartitionByRange(batches * splits, arrival, *rows.columns[:2]).write.mode("append").parquet(folder)
+    in_order = rows.repartitionByRange(batches * splits, arrival, *rows.columns[:2])
+    in_order.write.options(**RAW_COPY).mode("append").parquet(folder)
     # A file stream takes the oldest files first.
     now = time.time_ns() // 1_000_000
     for age, path in enumerate(path for path in reversed(_files_in(spark, folder)) if path not in earlier):

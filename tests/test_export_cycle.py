@@ -1,6 +1,7 @@
 """What gets published when files are damaged, unfinished or overtaken. The damaged lines are made up for the tests."""
 
 import json
+import random
 from datetime import timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from feedloom.plans.strictness import DAMAGED_FILES
 from feedloom.sinks.quarantine import QUARANTINED_LINES
 from feedloom.sinks.store import Store
 from feedloom.streaming import releases
+from tests.meter import metered
 from tests.support import (
     NOON,
     REQUIRED_OPTIONS,
@@ -131,6 +133,18 @@ def test_files_are_held_released_corrected_and_withdrawn(spark, make_data, tmp_p
     assert QUARANTINED_LINES.read(Store(spark, out_dir)).select("line_no", "reason").collect() == [(4, "bad_json")]
 
 
+def test_arriving_text_is_archived_without_a_shuffle_or_a_further_copy(spark, make_data, out_dir):
+    noise, size = random.Random(0).randbytes, 4000
+    lines = export_file(*(product(n, title=noise(size // 2).hex()) for n in range(1, 1001)))
+    with metered(spark) as work:
+        releases.stream_feed_release(spark, make_data(product_lines=lines), out_dir, batches=2)
+    archived = releases.ARRIVED_LINES.read(Store(spark, out_dir)).orderBy("line_no")
+    assert [row.line_text for row in archived.collect()] == [line["line_text"] for line in lines]
+    # Cutting the replay shuffles and writes the text once, and the archive writes it once.
+    assert work.totals["bytes_shuffled"] < 1.5 * size * len(lines)
+    assert 2 * len(lines) <= work.totals["rows_written"] < 2.1 * len(lines)
+
+
 def test_the_newer_state_of_a_product_wins_whole(spark, make_data, out_dir):
     tracked = variant(10, inventoryItem={"tracked": True}, inventoryPolicy="DENY")
     tied, older = product(1, updatedAt="2024-03-01T12:00:00Z"), product(2, updatedAt="2024-03-01T11:59:59Z")
